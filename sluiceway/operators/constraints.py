@@ -50,7 +50,7 @@ def load_violations(candidates: DataFrame, dataset: Dataset, *extra: Column) ->
     whole_key = all_of(column(name).isNotNull() for name in dataset.key)
     counted = candidates.groupBy(LOGICAL_DATE).agg(
         F.sum(SOURCE_ROWS).alias("survivor_rows"),
-        *(F.sum(column(name)).alias(name) for name in _row_faults(dataset)),
+        *(F.sum(column(name)).alias(name) for name in _row_fault_names(dataset)),
         F.count_if(whole_key & (F.col(SOURCE_ROWS) > 1)).alias("repeated_keys"),
         *extra,
     )
@@ -60,12 +60,21 @@ def load_violations(candidates: DataFrame, dataset: Dataset, *extra: Column) ->
 
 def fatal_violations(dataset: Dataset) -> list[str]:
     """The counts of :func:`load_violations` that must be 0 for a load to be written."""
-    return [*_row_faults(dataset), *([] if dataset.latest_by else ["repeated_keys"])]
+    return [*_row_fault_names(dataset), *([] if dataset.latest_by else ["repeated_keys"])]
+
+
+def _row_fault_names(dataset: Dataset) -> list[str]:
+    malformed = [malformed_flag(field.name) for field in dataset.converted]
+    return [*malformed, *map(_null_flag, dataset.required)]
 
 
 def _row_faults(dataset: Dataset) -> dict[str, Column]:
     faults = {(flag := malformed_flag(field.name)): column(flag) for field in dataset.converted}
     for name in dataset.required:
         malformed = faults.get(malformed_flag(name), F.lit(False))
-        faults[f"null_{name}"] = column(name).isNull() & ~malformed
+        faults[_null_flag(name)] = column(name).isNull() & ~malformed
     return faults
+
+
+def _null_flag(field_name: str) -> str:
+    return f"null_{field_name}"

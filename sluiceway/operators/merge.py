@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.functions.text import column
+from sluiceway.functions.text import column, quote_name
 
 
 def upsert(
@@ -24,12 +24,12 @@ def upsert(
     stored = target.withColumn("_present", F.lit(True)).alias("stored")
     incoming = source.withColumn("_present", F.lit(True)).alias("incoming")
 
-    def merged(name: str):
+    def merged(name: str) -> Column:
         if name in keys:
             return column(name)
         first, second = ("incoming", "stored") if name in updated else ("stored", "incoming")
-        preferred = F.when(F.col(f"{first}._present"), F.col(f"{first}.`{name}`"))
-        return preferred.otherwise(F.col(f"{second}.`{name}`")).alias(name)
+        preferred = F.when(F.col(f"{first}._present"), F.col(f"{first}.{quote_name(name)}"))
+        return preferred.otherwise(F.col(f"{second}.{quote_name(name)}")).alias(name)
 
     return stored.join(incoming, list(keys), "full").select(*map(merged, target.columns))
 
@@ -49,3 +49,19 @@ def dedup_latest(
     )
     kept = (column(n) if n in keys else F.col("_winner")[n].alias(n) for n in rows.columns)
     return winners.select(*kept, *([F.col("_rows").alias(count_as)] if count_as else []))
+
+
+def latest_in_key_order(versions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key, the greatest by ``order``, with each task holding a sorted range of keys.
+
+    One shuffle and one sort thus both pick the winners and lay them out for writing. All versions
+    of a key meet in one task, so reduce them with :func:`dedup_latest` first if there can be many.
+    """
+    key = [column(name) for name in keys]
+    latest_first = Window.partitionBy(*key).orderBy(*(column(name).desc() for name in order))
+    return (
+        versions.repartitionByRange(*key)
+        .withColumn("_age", F.row_number().over(latest_first))
+        .where(F.col("_age") == 1)
+        .drop("_age")
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators.skew import HotKeys
-from sluiceway.operators.windows import SlicedWindow, running_sum
+from sluiceway.operators.windows import SlicedWindow, group_sum, running_sum
 
 MEDIAN = Fraction(1, 2)
 
@@ -29,10 +29,9 @@ def group_quantiles(
     ranked = SlicedWindow.fit(values, keys, value, hot=hot).with_columns(
         values.groupBy(*keys, value).agg(F.count("*").alias("_copies")),
         _at_most=running_sum("_copies"),
-        _at_least=running_sum("_copies", reverse=True),
+        _total=group_sum("_copies"),
     )
-    at_most = F.col("_at_most")
-    total = at_most + F.col("_at_least") - F.col("_copies")
+    at_most, total = F.col("_at_most"), F.col("_total")
     return ranked.groupBy(*keys).agg(
         F.sum("_copies").alias("value_count"),
         *(

@@ -1,6 +1,6 @@
 """Fitting rows to a table: columns by name, defaults, lineage and types."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -77,6 +77,7 @@ def usable_rows(staged: DataFrame, dataset: Dataset) -> DataFrame:
     """The staged rows that core could hold, typed. Each is judged alone, without master or gate."""
     flags = [malformed_flag(field.name) for field in dataset.converted]
     typed = type_fields(staged.where(~dataset.any_blank()), dataset)
+    typed = _computed_once(typed, [*(field.name for field in dataset.converted), *flags])
     complete = all_of(column(name).isNotNull() for name in dataset.required)
     return typed.where(complete & ~any_of(map(column, flags))).drop(*flags)
 
@@ -85,5 +86,19 @@ def keyed_rows(staged: DataFrame, dataset: Dataset) -> DataFrame:
     """The staged rows that have a whole key, with only the key typed."""
     fields = [dataset.field(name) for name in dataset.key]
     present = staged.where(~any_of(f.blank() for f in fields if f.name in dataset.critical))
-    typed = present.withColumns({f.name: f.typed() for f in fields if f.is_converted})
+    conversions = {f.name: f.typed() for f in fields if f.is_converted}
+    typed = _computed_once(present.withColumns(conversions), list(conversions))
     return typed.where(all_of(column(name).isNotNull() for name in dataset.key))
+
+
+def _computed_once(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Keep later filters on these columns from computing them again.
+
+    Spark pushes a filter below a projection by copying the expressions into it, which repeats each
+    pattern match and cast. It cannot push one below the generator that yields the column.
+    """
+    if not names:
+        return rows
+    others = map(quote_name, schema_diff(rows.columns, names))
+    generator = f"inline(array(struct({', '.join(map(quote_name, names))})))"
+    return rows.selectExpr(*others, generator).selectExpr(*map(quote_name, rows.columns))

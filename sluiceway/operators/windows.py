@@ -32,7 +32,7 @@ class WindowFunction:
         value: The function's input.
         over: Applies the function to a column in a window whose frame ends at the given offset.
         summarise: Reduces a slice to one input, given the value and the order.
-        combine: Joins the result within a slice to the result over the slices before it.
+        combine: Joins the result within a slice to the result over the slices' summaries.
         reverse: Whether the group is walked from its last row to its first.
     """
 
@@ -40,17 +40,30 @@ class WindowFunction:
     over: Callable[[Column, WindowSpec, int], Column]
     summarise: Callable[[Column, Column], Column]
     combine: Callable[[Column, Column], Column]
-    reverse: bool
+    reverse: bool = False
 
 
 def previous_row(*names: str) -> WindowFunction:
     """A struct with these columns of the row before; null for a group's first row."""
-    return WindowFunction(F.struct(*names), _neighbour, F.max_by, F.coalesce, reverse=False)
+    return WindowFunction(F.struct(*names), _row_before, F.max_by, F.coalesce)
 
 
 def next_row(*names: str) -> WindowFunction:
     """A struct with these columns of the row after; null for a group's last row."""
-    return WindowFunction(F.struct(*names), _neighbour, F.min_by, F.coalesce, reverse=True)
+    return WindowFunction(F.struct(*names), _row_after, F.min_by, F.coalesce)
+
+
+def group_sum(value: Column | str) -> WindowFunction:
+    """The sum over the whole group."""
+
+    def over(term: Column, window: WindowSpec, _frame_end: int) -> Column:
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.sum(term).over(whole)
+
+    def combine(of_slice: Column, of_all_slices: Column) -> Column:
+        return F.coalesce(of_all_slices, of_slice)
+
+    return WindowFunction(column(value), over, lambda term, _: F.sum(term), combine)
 
 
 def running_sum(value: Column | str, *, reverse: bool = False) -> WindowFunction:
@@ -155,7 +168,9 @@ def over_slices(
         ),
     )
     local = _within(functions, part, order)
-    combined = {name: f.combine(local[name], F.col(f"_from_{name}")) for name, f in functions.items()}
+    combined = {
+        name: f.combine(local[name], F.col(f"_from_{name}")) for name, f in functions.items()
+    }
     return (
         rows.join(carried, part, "left")
         .withColumns(combined)
@@ -163,10 +178,14 @@ def over_slices(
     )
 
 
-def _neighbour(value: Column, window: WindowSpec, _frame_end: int) -> Column:
+def _row_before(value: Column, window: WindowSpec, _frame_end: int) -> Column:
     return F.lag(value).over(window)
 
 
+def _row_after(value: Column, window: WindowSpec, _frame_end: int) -> Column:
+    return F.lead(value).over(window)
+
+
 def _within(
     functions: dict[str, WindowFunction], part: Sequence[str], order: Sequence[str]
 ) -> dict[str, Column]:

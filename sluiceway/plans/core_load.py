@@ -20,7 +20,7 @@ from sluiceway.operators.constraints import (
 )
 from sluiceway.operators.quality import exclude_rejected
 from sluiceway.operators.schema import declared_columns
-from sluiceway.scratch import materialize
+from sluiceway.scratch import materialized
 from sluiceway.telemetry import TELEMETRY
 from sluiceway.warehouse import ExternalTable, Table
 
@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 
 BeforeWrite = Callable[[DataFrame, DataFrame], None]
 
+_TURN = "_turn"
+
 
 @dataclass(frozen=True)
 class Upsert:
@@ -69,18 +71,17 @@ def upsert_loads(
         return {}
     staged = declared_columns(staging.read().where(in_loads(dates)), dataset)
     survivors = exclude_rejected(staged, rejects.read(dates), dataset.key)
-    candidates = materialize(core_candidates(survivors, dataset), "candidates")
-    partitions = F.collect_set(core.spec.partitioning.value()).alias("partitions")
-    checks = {row[0]: row for row in load_violations(candidates, dataset, partitions).collect()}
-
     before = after = core_counts(core.read(), dates)
-    if sound := [day for day in dates if day in checks and not checks[day].would_abort]:
-        touched = {partition for day in sound for partition in checks[day].partitions}
-        written = _last_writes(candidates, sound, dataset).withColumn("updated_at", wall_clock(now))
-        if before_write:
-            before_write(core.read(touched), written)
-        core.upsert(written, touched)
-        after = core_counts(core.read(), dates)
+    with materialized(core_candidates(survivors, dataset)) as candidates:
+        partitions = F.collect_set(core.spec.partitioning.value()).alias("partitions")
+        checks = {row[0]: row for row in load_violations(candidates, dataset, partitions).collect()}
+        if sound := [day for day in dates if day in checks and not checks[day].would_abort]:
+            touched = {partition for day in sound for partition in checks[day].partitions}
+            written = _writes(candidates, sound, now, dataset)
+            if before_write:
+                before_write(core.read(touched), written)
+            core.merge_versions(written, [_TURN], touched)
+            after = core_counts(core.read(), dates)
 
     outcomes = {}
     for day in dates:
@@ -96,22 +97,23 @@ def upsert_loads(
 
 
 def core_counts(core: DataFrame, dates: Sequence[date]) -> dict[date, int]:
-    """How many core rows were last written by each of these loads."""
+    """How many core rows were last written by each of these loads.
+
+    One column is read, and Parquet's statistics skip the files that only other loads wrote to.
+    """
     counted = core.where(in_loads(dates)).groupBy(LOGICAL_DATE).count()
     return dict.fromkeys(dates, 0) | dict(counted.collect())
 
 
-def _last_writes(candidates: DataFrame, dates: Sequence[date], dataset: Dataset) -> DataFrame:
-    values = {name: column(name) for name in (*dataset.value_names, LOGICAL_DATE)}
-    if dataset.count_column:
-        values[dataset.count_column] = F.col(SOURCE_ROWS)
-    key = [column(name) for name in dataset.key]
-    writes = candidates.where(in_loads(dates))
-    if len(dates) == 1:
-        return writes.select(*key, *(value.alias(name) for name, value in values.items()))
-    # A key has one candidate per load, so each max_by picks from the same row.
-    return (
-        writes.withColumn("_turn", load_turn(dates))
-        .groupBy(*key)
-        .agg(*(F.max_by(value, "_turn").alias(name) for name, value in values.items()))
+def _writes(
+    candidates: DataFrame, dates: Sequence[date], now: datetime, dataset: Dataset
+) -> DataFrame:
+    """The core rows that these loads write, each with the turn of its load."""
+    counted = [F.col(SOURCE_ROWS).alias(dataset.count_column)] if dataset.count_column else []
+    return candidates.where(in_loads(dates)).select(
+        *map(column, dataset.field_names),
+        *counted,
+        LOGICAL_DATE,
+        wall_clock(now).alias("updated_at"),
+        load_turn(dates).alias(_TURN),
     )

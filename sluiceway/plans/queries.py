@@ -27,7 +27,7 @@ from sluiceway.plans.setup import init_warehouse, rewrite_core, warehouse_invent
 from sluiceway.plans.staging import StagedFile, StagingMode, stage_deliveries
 from sluiceway.plans.validation import VALIDATION_SCHEMA, quarantine_invalid_types
 from sluiceway.scratch import scratch_folder
-from sluiceway.session import small_frame
+from sluiceway.session import concurrently, small_frame
 from sluiceway.sources.archive import current_files, restore_deliveries
 from sluiceway.sources.jdbc import session_database
 from sluiceway.sources.landing import LandingFolder
@@ -39,23 +39,23 @@ APPROVED_COLUMNS = (Field("firmware"), Field("battery_pct", T.IntegerType(), pat
 
 
 def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the newest delivered date from its CSV file. Returns core, unchanged if the load fails."""
+    """Load the newest delivered date from its CSV file. Returns core, unchanged if that fails."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = sandbox(spark, master=snapshot.master, core=snapshot.core)
-    for newest in logical_dates(snapshot.feed_files)[-1:]:
-        landing = _landing_with(snapshot, [newest])
+    newest = logical_dates(snapshot.feed_files)[-1:]
+    landing, warehouse = _with_files(snapshot, newest)
+    for logical_date in newest:
         with suppress(LoadError):
-            pipeline.run_daily_load(newest, landing, warehouse, RUN_TIME)
+            pipeline.run_daily_load(logical_date, landing, warehouse, RUN_TIME)
     return warehouse.core.read()
 
 
 def backfill_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole delivered range from its CSV files. Returns each day's outcome."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = sandbox(spark, master=snapshot.master, core=snapshot.core)
+    dates = logical_dates(snapshot.feed_files)
+    landing, warehouse = _with_files(snapshot, dates)
     outcomes = []
-    if dates := logical_dates(snapshot.feed_files):
-        landing = _landing_with(snapshot, dates)
+    if dates:
         outcomes = pipeline.backfill_from_files(dates[0], dates[-1], landing, warehouse, RUN_TIME)
     return summaries.outcome_report(outcomes, warehouse)
 
@@ -66,13 +66,12 @@ def corrected_file_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns core, in which readings that a corrected file omits are still there.
     """
     snapshot = Snapshot(spark, data_dir)
-    warehouse = sandbox(spark, master=snapshot.master, core=snapshot.core)
     redelivered = snapshot.staging.where(in_loads(logical_dates(snapshot.feed_files)))
+    dates = logical_dates(redelivered)
+    landing, warehouse = _with_files(snapshot, dates)
     _copy_into(warehouse.staging, redelivered)
-    dates = warehouse.staged_dates()
     pipeline.load_staged(dates, warehouse, RUN_TIME)
-    corrections = _landing_with(snapshot, dates).current()
-    pipeline.load_deliveries(list(corrections.values()), warehouse, RUN_TIME)
+    pipeline.load_deliveries(list(landing.current().values()), warehouse, RUN_TIME)
     return warehouse.core.read()
 
 
@@ -201,10 +200,13 @@ def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = init_warehouse(spark, scratch_folder(spark, "warehouse"))
     warehouse.staging.add_columns(snapshot.staging.schema)
-    warehouse.staging.insert(snapshot.staging)
-    warehouse.rejects.insert(snapshot.rejects)
-    warehouse.master.insert(snapshot.master)
-    warehouse.core.insert(snapshot.core)
+    concurrently(
+        spark,
+        lambda: warehouse.staging.insert(snapshot.staging),
+        lambda: warehouse.rejects.insert(snapshot.rejects),
+        lambda: warehouse.master.insert(snapshot.master),
+        lambda: warehouse.core.insert(snapshot.core),
+    )
     return warehouse_inventory(init_warehouse(spark, warehouse.location))
 
 
@@ -239,7 +241,7 @@ def evolved_column_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy staging and the master into a relational database. Returns control totals read from it."""
+    """Copy staging and the master into a relational database. Returns control totals from it."""
     snapshot = Snapshot(spark, data_dir)
     run = uuid.uuid4().hex[:12]
     tables = f"telemetry_raw_{run}", f"device_master_{run}"
@@ -256,10 +258,16 @@ def _with_backlog(snapshot: Snapshot, dataset: Dataset = TELEMETRY) -> Warehouse
     )
 
 
-def _landing_with(snapshot: Snapshot, dates: list[date]) -> LandingFolder:
-    landing = LandingFolder(snapshot.spark, scratch_folder(snapshot.spark, "landing"))
-    restore_deliveries(snapshot.feed_files.where(in_loads(dates)), snapshot.feed_records, landing)
-    return landing
+def _with_files(snapshot: Snapshot, dates: list[date]) -> tuple[LandingFolder, Warehouse]:
+    """A landing folder with these dates' files, and a warehouse that has nothing staged yet."""
+    spark, files = snapshot.spark, snapshot.feed_files.where(in_loads(dates))
+    landing = LandingFolder(spark, scratch_folder(spark, "landing"))
+    warehouse, _ = concurrently(
+        spark,
+        lambda: sandbox(spark, master=snapshot.master, core=snapshot.core),
+        lambda: restore_deliveries(files, snapshot.feed_records, landing),
+    )
+    return landing, warehouse
 
 
 def _copy_into(staging: Table, rows: DataFrame) -> None:
@@ -270,9 +278,13 @@ def _copy_into(staging: Table, rows: DataFrame) -> None:
 def _stage_on_copy(
     snapshot: Snapshot, files: DataFrame, mode: StagingMode
 ) -> tuple[Table, list[StagedFile]]:
-    staging = sandbox(snapshot.spark).staging
-    _copy_into(staging, snapshot.staging)
-    landing = LandingFolder(snapshot.spark, scratch_folder(snapshot.spark, "landing"))
-    deliveries = restore_deliveries(files, snapshot.feed_records, landing)
+    spark = snapshot.spark
+    staging = sandbox(spark).staging
+    landing = LandingFolder(spark, scratch_folder(spark, "landing"))
+    deliveries, _ = concurrently(
+        spark,
+        lambda: restore_deliveries(files, snapshot.feed_records, landing),
+        lambda: _copy_into(staging, snapshot.staging),
+    )
     oldest_first = sorted(deliveries, key=lambda delivery: delivery.logical_date)
     return staging, stage_deliveries(oldest_first, staging, RUN_TIME, mode)

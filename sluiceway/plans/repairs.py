@@ -13,7 +13,7 @@ from sluiceway.functions.text import column
 from sluiceway.operators.merge import dedup_latest
 from sluiceway.operators.quality import drop_orphans
 from sluiceway.operators.schema import usable_rows
-from sluiceway.scratch import materialize
+from sluiceway.scratch import materialize, materialized
 from sluiceway.telemetry import VERSION_ORDER
 from sluiceway.warehouse import Warehouse
 
@@ -32,13 +32,15 @@ def replay_rejects(
         *dataset.field_names, LOGICAL_DATE, "ingestion_ts"
     )
     recoverable = usable_rows(drop_orphans(orphans, warehouse.master.read(), dataset), dataset)
-    winners = materialize(dedup_latest(recoverable, dataset.key, order, "reject_records"), "orphans")
+    winners = dedup_latest(recoverable, dataset.key, order, "reject_records")
+    winners = materialize(winners, "orphans")
 
     keys = list(dataset.key)
     # Core is the large side, so it is narrowed to the candidates' keys before the outer join.
     stored = core.read(core.partitions_of(winners)).join(winners, keys, "left_semi")
     taken = stored.select(*keys, F.lit("already_in_core").alias("outcome"))
-    judged = materialize(winners.join(taken, keys, "left").fillna({"outcome": "inserted"}), "replay")
+    judged = winners.join(taken, keys, "left").fillna({"outcome": "inserted"})
+    judged = materialize(judged, "replay")
     recovered = judged.where(F.col("outcome") == "inserted")
     core.append(recovered.withColumn("updated_at", wall_clock(now)))
     return judged.select(*dataset.field_names, LOGICAL_DATE, "outcome", "reject_records")
@@ -66,4 +68,5 @@ def promote_columns(
     )
     usable = usable_rows(drop_orphans(staged, warehouse.master.read(), dataset), dataset)
     winners = dedup_latest(usable, dataset.key, [*order, *(field.name for field in approved)])
-    core.upsert(materialize(winners, "promoted").withColumn("updated_at", wall_clock(now)))
+    with materialized(winners.drop("ingestion_ts")) as promoted:
+        core.merge_versions(promoted.withColumn("updated_at", wall_clock(now)))

@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import types as T
 
-from sluiceway.dataset import LOGICAL_DATE, Dataset
+from sluiceway.dataset import Dataset
 from sluiceway.operators.calendar import in_loads
 from sluiceway.operators.quality import (
     flag_faults,
@@ -17,7 +17,6 @@ from sluiceway.operators.quality import (
     reject_records,
 )
 from sluiceway.operators.schema import declared_columns
-from sluiceway.session import small_frame
 from sluiceway.telemetry import TELEMETRY
 from sluiceway.warehouse import ExternalTable, Table, Warehouse
 from sluiceway.warehouse.layers import STAGING
@@ -31,12 +30,12 @@ class Validation:
     """The quality of one load. ``rejected_rows`` counts records, one per row and reason."""
 
     logical_date: date
-    total_rows: int
-    null_rows: int
-    null_ratio: float
-    orphan_rows: int
-    rejected_rows: int
-    passed: bool
+    total_rows: int = 0
+    null_rows: int = 0
+    null_ratio: float = 0.0
+    orphan_rows: int = 0
+    rejected_rows: int = 0
+    passed: bool = True
 
 
 VALIDATION_SCHEMA = (
@@ -68,11 +67,10 @@ def validate_loads(
     flagged = flag_faults(staged, master.read(), dataset)
     rejects.replace_partitions(reject_records(flagged, dataset, now), dates)
 
-    asked = small_frame(rejects.spark, ({LOGICAL_DATE: d} for d in dates), f"{LOGICAL_DATE} date")
     counted = quality_metrics(staged, rejects.read(dates), dataset)
     limit = dataset.max_null_ratio if max_null_ratio is None else max_null_ratio
-    judged = quality_gate(asked.join(counted, LOGICAL_DATE, "left").fillna(0), limit)
-    validations = {row[0]: Validation(**row.asDict()) for row in sorted(judged.collect())}
+    judged = {row[0]: Validation(**row.asDict()) for row in quality_gate(counted, limit).collect()}
+    validations = {day: judged.get(day, Validation(day)) for day in sorted(dates)}
     for day, found in validations.items():
         log.info(
             "dq_metrics logical_date=%s total_rows=%d null_rows=%d null_ratio=%.4f",
@@ -90,7 +88,8 @@ def quarantine_invalid_types(dates: Collection[date], warehouse: Warehouse, now:
     dataset = warehouse.dataset
     spec = rejects_spec(dataset)
     schema = spec.schema.add("bad_fields", T.StringType())
-    table = warehouse.table(STAGING, replace(spec, name=f"{dataset.name}_type_rejects", schema=schema))
+    name = f"{dataset.name}_type_rejects"
+    table = warehouse.table(STAGING, replace(spec, name=name, schema=schema))
     staged = warehouse.staging.read().where(in_loads(dates))
     table.replace_partitions(reject_invalid_types(staged, dataset, now), dates)
     return table

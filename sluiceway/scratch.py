@@ -9,6 +9,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.session import is_local
+from sluiceway.sources.filesystem import FileSystem, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -17,14 +18,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder that the session names in ``spark.checkpoint.dir``.
 
     A local session without that setting gets a temporary folder. Lazy results may still read what
-    is written here, so nothing is removed; give the shared folder a retention rule.
+    is written here, so it is not removed; give the shared folder a retention rule.
     """
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = _local_root()
-    return f"{root.rstrip('/')}/sluiceway/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -33,18 +29,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This computes them once and cuts their lineage. As Parquet, they also tell the planner their
     true size, and later steps read only the columns they use.
     """
-    path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _through_files(rows, scratch_folder(rows.sparkSession, label))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for the length of a block. The copy is removed at its end."""
+    root = _scratch_root(rows.sparkSession)
+    with FileSystem(rows.sparkSession, root).temporary_folder(root) as folder:
+        yield _through_files(rows, f"{folder}/rows")
+
+
+def _through_files(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return f"{(shared or _local_root()).rstrip('/')}/sluiceway"
 
 
 @cache

@@ -1,23 +1,38 @@
-"""Starting a Spark session, and the few facts that jobs need to know about the one they are given."""
+"""Starting a Spark session, and the few things that jobs need from the one they are given."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# No web UI, and no record of which Python line built each expression, which slows down planning.
+BATCH_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, Any] | None = None) -> SparkSession:
-    """A session without the web UI. Everything else is left to ``spark-submit`` or ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """A session for batch jobs. Sizing is left to ``spark-submit`` or ``settings``."""
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**BATCH_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all of the session's work runs on this machine."""
-    return spark.conf.get("spark.master").startswith("local")
+    """Whether all of the session's work runs in one process on this machine."""
+    return spark.conf.get("spark.master").partition("[")[0] == "local"
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps side by side, so that one uses the cores that another leaves idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -27,7 +42,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def split_bytes(spark: SparkSession) -> int:
-    """The most bytes of a file that one task should read (``spark.sql.files.maxPartitionBytes``)."""
+    """The most bytes of a file that a task should read: ``spark.sql.files.maxPartitionBytes``."""
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 

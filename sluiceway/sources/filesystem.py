@@ -1,6 +1,7 @@
 """Small file operations on any storage that Spark can reach (HDFS, S3, ABFS, local, ...)."""
 
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -36,6 +37,16 @@ class FileSystem:
         """Create a folder and its parents, if absent."""
         self._fs.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new, uniquely named folder in ``parent``, and remove just that after the block."""
+        own_folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self.make_folder(own_folder)
+        try:
+            yield own_folder
+        finally:
+            self._fs.delete(self._path(own_folder), True)
+
     def modification_times(self, pattern: str) -> dict[str, int]:
         """The files that match a wildcard pattern, each with its time in epoch milliseconds."""
         matches = self._fs.globStatus(self._path(pattern)) or ()

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 
@@ -25,11 +25,13 @@ class Database:
     Attributes:
         options: Further options of Spark's JDBC source, such as ``user`` and ``password``.
         connections: The most connections to open at once.
+        quote: The character that the database puts around identifiers.
     """
 
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    quote: str = '"'
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows in pages over parallel connections, creating the table if it is absent.
@@ -39,7 +41,8 @@ class Database:
         """
         numbered = materialize(rows.withColumn(_ROW, F.monotonically_increasing_id()), "transfer")
         (
-            numbered.withColumn(_TRANSFER, F.lit(uuid.uuid4().int >> 65).cast("long"))
+            numbered.repartition(self.connections, _ROW)
+            .withColumn(_TRANSFER, F.lit(uuid.uuid4().int >> 65).cast("long"))
             .write.format("jdbc")
             .options(url=self.url, dbtable=table, batchsize=PAGE_ROWS)
             .options(numPartitions=self.connections, **self.options)
@@ -53,12 +56,9 @@ class Database:
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Any table. Name a whole-number or date column in ``split_by`` to read it in parallel."""
-        whole = self._reader(spark, table).load()
-        if split_by is None:
-            return whole
-        lowest, highest = whole.agg(F.min(split_by), F.max(split_by)).first()
+        lowest, highest = self._bounds(spark, table, split_by) if split_by else (None, None)
         if lowest is None:
-            return whole
+            return self._reader(spark, table).load()
         return (
             self._reader(spark, table)
             .options(partitionColumn=split_by, numPartitions=self.connections)
@@ -66,6 +66,11 @@ class Database:
             .load()
         )
 
+    def _bounds(self, spark: SparkSession, table: str, name: str) -> Row:
+        quoted = f"{self.quote}{name}{self.quote}"
+        query = f"(SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}) bounds"
+        return self._reader(spark, query).load().first()
+
     def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
         return (
             spark.read.format("jdbc")

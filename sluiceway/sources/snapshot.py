@@ -17,9 +17,13 @@ class Snapshot:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where a table lies: in one file, or in a folder of them."""
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
         """Any table of the folder."""
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.parquet(self.path(name))
 
     @cached_property
     def staging(self) -> DataFrame:

@@ -23,13 +23,16 @@ def read_inbox(
 
 
 def replay(
-    staged: DataFrame, batches: int = REPLAY_BATCHES, dataset: Dataset = TELEMETRY
+    spark: SparkSession, path: str, batches: int = REPLAY_BATCHES, dataset: Dataset = TELEMETRY
 ) -> DataFrame:
-    """Feed rows that are staged already through a new inbox, in about ``batches`` batches."""
-    spark = staged.sparkSession
-    folder = scratch_folder(spark, "inbox")
-    rows = declared_columns(staged, dataset)
-    rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_inbox(spark, folder, max(math.ceil(files / batches), 1), dataset)
+    """Stream a Parquet table of staged rows in about ``batches`` batches.
+
+    A batch is made of whole files, so a table with too few is first copied into more of them.
+    """
+    rows = spark.read.parquet(path)
+    if len(rows.inputFiles()) < batches:
+        rows, path = declared_columns(rows, dataset), scratch_folder(spark, "inbox")
+        rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        rows = spark.read.schema(rows.schema).parquet(path)
+    return read_inbox(spark, path, max(math.ceil(len(rows.inputFiles()) / batches), 1), dataset)

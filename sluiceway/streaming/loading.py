@@ -10,8 +10,8 @@ from sluiceway.dataset import LOGICAL_DATE
 from sluiceway.functions.clock import wall_clock
 from sluiceway.operators.merge import dedup_latest
 from sluiceway.operators.quality import drop_orphans, flag_faults, reject_records
-from sluiceway.operators.schema import align_by_name, usable_rows
-from sluiceway.scratch import cached
+from sluiceway.operators.schema import usable_rows
+from sluiceway.scratch import materialized
 from sluiceway.streaming.runner import drain
 from sluiceway.telemetry import VERSION_ORDER
 from sluiceway.warehouse import Partitioning, Table, TableSpec, Warehouse
@@ -30,29 +30,26 @@ def upsert_stream(staged: DataFrame, warehouse: Warehouse, now: datetime) -> Tab
     """
     dataset, core = warehouse.dataset, warehouse.core
     core.add_columns([T.StructField("ingestion_ts", T.TimestampNTZType())])
-    usable = usable_rows(staged, dataset).withColumn("updated_at", wall_clock(now))
-
-    def keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return dedup_latest(stored.unionByName(incoming), dataset.key, VERSION_ORDER)
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        with cached(drop_orphans(batch, warehouse.master.read(), dataset)) as registered:
-            core.merge(registered, keep_latest)
+        usable = usable_rows(drop_orphans(batch, warehouse.master.read(), dataset), dataset)
+        with materialized(dedup_latest(usable, dataset.key, VERSION_ORDER)) as latest:
+            core.merge_versions(latest.withColumn("updated_at", wall_clock(now)), VERSION_ORDER)
 
-    drain(align_by_name(usable, core.schema), "core_upsert", warehouse, merge)
+    drain(staged.drop("source_file"), "core_upsert", warehouse, merge)
     return core
 
 
-def quarantine_stream(staged: DataFrame, warehouse: Warehouse, now: datetime) -> tuple[Table, Table]:
+def quarantine_stream(
+    staged: DataFrame, warehouse: Warehouse, now: datetime
+) -> tuple[Table, Table]:
     """Route each row to a reject table or a table of accepted rows, and return the two.
 
     Every batch adds a partition of its own to both, which a repeated batch merely replaces.
     """
     dataset = warehouse.dataset
-    rejects, accepted = (
-        warehouse.table(STAGING, _by_batch(f"{dataset.name}_stream_{suffix}", schema))
-        for suffix, schema in (("rejects", rejects_spec(dataset).schema), ("accepted", staged.schema))
-    )
+    rejects = _table_by_batch(warehouse, "rejects", rejects_spec(dataset).schema)
+    accepted = _table_by_batch(warehouse, "accepted", staged.schema)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         flagged = flag_faults(batch, warehouse.master.read(), dataset)
@@ -79,8 +76,8 @@ def dedup_stream(staged: DataFrame, warehouse: Warehouse) -> Table:
     seen = warehouse.table(STAGING, TableSpec(f"{dataset.name}_distinct", rows.schema, (), BY_LOAD))
 
     def append_new(batch: DataFrame, _batch_id: int) -> None:
-        earlier = seen.read(seen.partitions_of(batch))
-        sightings = batch.withColumn("_new", F.lit(True)).union(earlier.withColumn("_new", F.lit(False)))
+        earlier = seen.read(seen.partitions_of(batch)).withColumn("_new", F.lit(False))
+        sightings = batch.withColumn("_new", F.lit(True)).unionByName(earlier)
         first = sightings.groupBy(*rows.columns).agg(F.bool_and("_new").alias("_new")).where("_new")
         seen.append(first)
 
@@ -88,6 +85,7 @@ def dedup_stream(staged: DataFrame, warehouse: Warehouse) -> Table:
     return seen
 
 
-def _by_batch(name: str, schema: T.StructType) -> TableSpec:
+def _table_by_batch(warehouse: Warehouse, suffix: str, schema: T.StructType) -> Table:
+    name = f"{warehouse.dataset.name}_stream_{suffix}"
     numbered = T.StructType([*schema, T.StructField(BY_BATCH.column, T.LongType())])
-    return TableSpec(name, numbered, partitioning=BY_BATCH)
+    return warehouse.table(STAGING, TableSpec(name, numbered, partitioning=BY_BATCH))

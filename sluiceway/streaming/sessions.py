@@ -35,12 +35,10 @@ def track_sessions(staged: DataFrame, warehouse: Warehouse, gap: timedelta = SES
     )
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        def combine(stored: DataFrame, spans: DataFrame) -> DataFrame:
-            joined = join_spans(stored.drop("batch_id").unionByName(spans), gap)
-            return joined.withColumn("batch_id", F.lit(batch_id))
-
-        if sessions.read().where(F.col("batch_id") >= batch_id).isEmpty():
-            sessions.merge(_spans(batch, gap), combine)
+        stored = sessions.read()
+        if stored.where(F.col("batch_id") >= batch_id).isEmpty():
+            joined = join_spans(stored.drop("batch_id").unionByName(_spans(batch, gap)), gap)
+            sessions.replace(joined.withColumn("batch_id", F.lit(batch_id)))
 
     drain(moments, spec.name, warehouse, extend)
     return sessions

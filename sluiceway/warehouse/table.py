@@ -5,7 +5,7 @@ partitions in only when the job has succeeded. A table can therefore be read and
 job, and a job that fails leaves it as it was. One job writes to a table at a time.
 """
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from sluiceway.errors import ConstraintError
 from sluiceway.functions.text import quote_name
 from sluiceway.operators.constraints import check_not_null, check_unique
-from sluiceway.operators.merge import upsert
+from sluiceway.operators.merge import latest_in_key_order, upsert
 from sluiceway.operators.schema import align_by_name
 from sluiceway.sources.filesystem import FileSystem, escape_glob
 
@@ -103,7 +103,7 @@ class Table:
         """All rows, or those of some partitions."""
         layout = self.spec.partitioning
         # Spark learns a partitioned table's size only when it has a partition filter to apply.
-        wanted = F.col(layout.column).isNotNull() if partitions is None else layout.among(partitions)
+        wanted = f"{layout.column} IS NOT NULL" if partitions is None else layout.among(partitions)
         return self._stored().where(wanted).selectExpr(*map(quote_name, self.schema.names))
 
     def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
@@ -148,31 +148,40 @@ class Table:
         """Make ``rows`` the contents of the whole table."""
         self._replace(self._arranged(rows, clustered=False), self._stored_partitions())
 
-    def upsert(
-        self, rows: DataFrame, partitions: Collection[PartitionValue] | None = None
-    ) -> None:
-        """Insert or replace whole rows by key. ``rows`` must hold each key once."""
-        self.merge(
-            align_by_name(rows, self.schema),
-            lambda stored, incoming: upsert(stored, incoming, self.spec.key),
-            partitions,
-        )
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert rows by key, or update the columns they bring. ``rows`` must hold each key once."""
+        incoming = align_by_name(rows, self.schema)
+        stored = self.read(self.partitions_of(rows))
+        merged = upsert(stored, incoming, self.spec.key, rows.columns)
+        self._write(self._arranged(merged, clustered=False), overwrite=True)
 
-    def merge(
+    def merge_versions(
         self,
         rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        order: Sequence[str] = (),
         partitions: Collection[PartitionValue] | None = None,
     ) -> None:
-        """Replace the partitions that ``rows`` touch with ``combine(their stored rows, rows)``.
+        """Keep, of each key's stored row and its few versions in ``rows``, the greatest by ``order``.
+
+        A stored row reads null in columns that only ``rows`` have, and loses a tie. Only the
+        partitions that ``rows`` touch are rewritten, so the cost does not grow with the table's
+        history. Their files come out sorted by key and of even size, however uneven the days are.
 
-        The cost follows the touched partitions, not the table's history. Passing them in
-        ``partitions`` saves a pass over the rows.
+        Args:
+            partitions: The touched partitions if they are known, which saves a pass over the rows.
         """
         touched = self.partitions_of(rows) if partitions is None else partitions
-        if touched:
-            merged = combine(self.read(touched), rows)
-            self._write(self._arranged(merged, clustered=False), overwrite=True)
+        if not touched:
+            return
+        layout = self.spec.partitioning
+        versions = (
+            self.read(touched)
+            .unionByName(rows.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
+            .withColumn(layout.column, layout.value())
+        )
+        place = [layout.column, *self.spec.key]
+        merged = latest_in_key_order(versions, place, [*order, "_incoming"])
+        self._write(align_by_name(merged, self._stored().schema), overwrite=True)
 
     def _create(self, location: str) -> None:
         layout = self.spec.partitioning
