@@ -15,9 +15,9 @@ from sluiceway.telemetry import SOURCE_FIELDS, TELEMETRY
 
 def unknown_devices(staged: DataFrame, master: DataFrame, extracts: DataFrame) -> DataFrame:
     """Each staged device id that the master lacks: its volume, and whether upstream knows it."""
-    flagged = flag_orphans(staged.select("device_id", "event_type", LOGICAL_DATE), master, TELEMETRY)
     volumes = (
-        flagged.where("is_orphan")
+        flag_orphans(staged.select("device_id", "event_type", LOGICAL_DATE), master, TELEMETRY)
+        .where("is_orphan")
         .groupBy("device_id")
         .agg(
             F.count("*").alias("orphan_rows"),

@@ -67,7 +67,8 @@ FROM fates GROUP BY ALL
 CORE_CONSTRAINT_CHECK = f"""
 WITH {loaded(BACKLOG)},
 numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY turn, device_id, ts, event_type) AS copy FROM survivors
+    SELECT *, row_number() OVER (PARTITION BY turn, device_id, ts, event_type) AS copy
+    FROM survivors
 )
 SELECT logical_date, count(copy) AS survivor_rows,
     count(copy) FILTER (event_type IS NULL) AS null_types,
@@ -92,7 +93,8 @@ FROM keyed GROUP BY logical_date, device_id, ts, event_type HAVING count(*) > 1
 
 DEDUP_LATEST = f"""
 WITH {usable("telemetry_raw")}
-SELECT {SOURCE_FIELDS}, logical_date, ingestion_ts, count(*) OVER (PARTITION BY {KEY}) AS source_rows
+SELECT {SOURCE_FIELDS}, logical_date, ingestion_ts,
+    count(*) OVER (PARTITION BY {KEY}) AS source_rows
 FROM usable QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY {LATEST_FIRST}) = 1
 """
 
@@ -122,7 +124,8 @@ SELECT {KEY}, (row_number() OVER in_order)::INT AS version_no, logical_date, sou
     metric_value, lag(metric_value) OVER in_order AS previous_metric,
     row_number() OVER in_order = count(*) OVER reading AS is_latest
 FROM versions
-WINDOW reading AS (PARTITION BY {KEY}), in_order AS (PARTITION BY {KEY} ORDER BY layer, logical_date)
+WINDOW reading AS (PARTITION BY {KEY}),
+    in_order AS (PARTITION BY {KEY} ORDER BY layer, logical_date)
 QUALIFY count(*) OVER reading > 1
 """
 

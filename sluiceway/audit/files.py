@@ -90,7 +90,7 @@ def arrival_findings(files: DataFrame, records: DataFrame, staged: DataFrame) ->
 
 
 def redelivery_changes(staged: DataFrame, files: DataFrame, records: DataFrame) -> DataFrame:
-    """The rows that a staged day and its current, loadable file hold a different number of times."""
+    """The rows that a staged day and its current file hold a different number of times."""
     headers = current_files(files).select("file_id", LOGICAL_DATE, split_header("header_line"))
     staged_days = set(logical_dates(staged))
     loadable = [
@@ -108,7 +108,8 @@ def redelivery_changes(staged: DataFrame, files: DataFrame, records: DataFrame)
     data = records.where(
         F.col("file_id").isin([file["file_id"] for file in loadable]) & (F.col("record_text") != "")
     )
-    fields = (F.get("fields", F.col("positions")[at]).alias(f) for at, f in enumerate(SOURCE_FIELDS))
+    positions = F.col("positions")
+    fields = (F.get("fields", positions[at]).alias(name) for at, name in enumerate(SOURCE_FIELDS))
     delivered = (
         lookup_join(data.select("file_id", "record_text"), layouts, ["file_id"], "inner")
         .withColumn("fields", split_record("record_text"))

@@ -1,14 +1,16 @@
 """A dry run of the staged backlog: what loading every date, oldest first, would do to core."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.dataset import LOGICAL_DATE, Dataset
-from sluiceway.operators.calendar import in_loads, logical_dates
+from sluiceway.functions.text import column
+from sluiceway.operators.calendar import days_of, in_loads, on_days
 from sluiceway.operators.constraints import core_candidates, load_violations
 from sluiceway.operators.quality import (
     exclude_rejected,
@@ -27,6 +29,8 @@ from sluiceway.telemetry import TELEMETRY
 class DryRun:
     """The loader's own operators, applied to staged rows without changing any table.
 
+    Of core, only the rows that the backlog can affect are shuffled, however long its history is.
+
     Attributes:
         rejects: The records that validation would store.
         candidates: The survivors, one row per load and typed key.
@@ -59,13 +63,12 @@ class DryRun:
 
     def report(self, core: DataFrame) -> DataFrame:
         """Per load: rows staged and rejected, its status, and its rows in the resulting core."""
-        loads = self._loads()
         carried = (
-            self._key_fates(loads, core)
+            self._key_fates(core.where(in_loads(self._statuses)))
             .groupBy(F.coalesce("last_write", "core_date").alias(LOGICAL_DATE))
             .count()
         )
-        return loads.join(carried, LOGICAL_DATE, "left").select(
+        return self._loads.join(carried, LOGICAL_DATE, "left").select(
             LOGICAL_DATE,
             F.col("total_rows").alias("staged_rows"),
             F.col("null_rows").alias("critical_rejects"),
@@ -80,11 +83,13 @@ class DryRun:
 
         A row that core starts with keeps its date until the first load that writes its key.
         """
-        loads = self._loads()
+        if time_field := self.dataset.partition_by_day_of:
+            in_reach = on_days(time_field, days_of(self.candidates, time_field))
+            core = core.where(in_reach | in_loads(self._statuses))
         in_core = F.col("core_date").isNotNull()
         days_kept = F.coalesce(F.datediff("first_write", "core_date"), F.lit(1))
         counted = (
-            self._key_fates(loads, core)
+            self._key_fates(core)
             .groupBy(F.coalesce("core_date", "first_write").alias(LOGICAL_DATE))
             .agg(
                 F.count_if(in_core & (days_kept >= 0)).alias("before_count"),
@@ -93,7 +98,7 @@ class DryRun:
             )
         )
         return (
-            loads.join(counted, LOGICAL_DATE, "left")
+            self._loads.join(counted, LOGICAL_DATE, "left")
             .fillna(0)
             .select(
                 LOGICAL_DATE,
@@ -106,9 +111,8 @@ class DryRun:
 
     def reconciliation(self) -> DataFrame:
         """Per load, where each of its staged rows ends up; the six fates add up to the total."""
-        loads = self._loads()
         live = (
-            self._key_fates(loads)
+            self._key_fates()
             .groupBy(F.col("last_write").alias(LOGICAL_DATE))
             .agg(F.count("*").alias("live_rows"))
         )
@@ -118,7 +122,7 @@ class DryRun:
             .agg(F.count("*").alias("other_rejects"))
         )
         return (
-            loads.join(live, LOGICAL_DATE, "left")
+            self._loads.join(live, LOGICAL_DATE, "left")
             .join(otherwise_rejected, LOGICAL_DATE, "left")
             .fillna(0)
             .select(
@@ -133,6 +137,7 @@ class DryRun:
             )
         )
 
+    @cached_property
     def _loads(self) -> DataFrame:
         status = (
             F.when(~F.col("passed"), Status.GATE_FAILED.value)
@@ -141,11 +146,15 @@ class DryRun:
         )
         return materialize(self.violations().withColumn("status", status), "loads")
 
-    def _key_fates(self, loads: DataFrame, core: DataFrame | None = None) -> DataFrame:
+    @cached_property
+    def _statuses(self) -> dict[date, str]:
+        return dict(self._loads.select(LOGICAL_DATE, "status").collect())
+
+    def _key_fates(self, core: DataFrame | None = None) -> DataFrame:
         """Per key: its date in the starting core, and the first and last load that write it."""
-        key = self.dataset.key
-        loaded = loads.where(F.col("status") == Status.LOADED.value)
-        versions = self.candidates.where(in_loads(logical_dates(loaded))).select(
+        key = [column(name) for name in self.dataset.key]
+        loaded = [day for day, status in self._statuses.items() if status == Status.LOADED]
+        versions = self.candidates.where(in_loads(loaded)).select(
             *key, F.col(LOGICAL_DATE).alias("write"), F.lit(None).cast("date").alias("core_date")
         )
         if core is not None:

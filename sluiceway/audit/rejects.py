@@ -25,7 +25,8 @@ def shadowed_rows(staged: DataFrame, master: DataFrame) -> DataFrame:
     keyed = staged.where(key_present("device_id") & key_present("event_timestamp"))
     dateless = drop_orphans(keyed.where(is_blank("event_date")).select(*grain), master, TELEMETRY)
     twins = materialize(dateless.groupBy(*grain).agg(F.count("*").alias("rejected_twins")), "twins")
-    sound = keyed.where(key_present("event_date")).select(*SOURCE_FIELDS, LOGICAL_DATE, "source_file")
+    shown = [*SOURCE_FIELDS, LOGICAL_DATE, "source_file"]
+    sound = keyed.where(key_present("event_date")).select(*shown)
     return lookup_join(sound, twins, grain, "inner", null_safe=True)
 
 

@@ -16,8 +16,8 @@ WITH readings AS (
         metric_value
     FROM telemetry_core LEFT JOIN device_master USING (device_id)
 )
-SELECT grouping(week_start, event_type, status)::INT AS rollup_level, week_start, event_type, status,
-    count(*) AS readings, count(DISTINCT device_id) AS devices,
+SELECT grouping(week_start, event_type, status)::INT AS rollup_level,
+    week_start, event_type, status, count(*) AS readings, count(DISTINCT device_id) AS devices,
     count(*) - count(metric_value) AS null_metrics,
     CASE WHEN grouping(event_type) = 0 THEN avg(metric_value::DOUBLE) END AS avg_value
 FROM readings GROUP BY CUBE (week_start, event_type, status) HAVING count(*) > 0

@@ -1,4 +1,4 @@
-"""The curated tables, built from a snapshot folder into a warehouse in the shared scratch folder."""
+"""The curated tables, built from a snapshot folder into a sandbox."""
 
 from datetime import datetime
 
@@ -8,7 +8,7 @@ from sluiceway.curated import device_history, marts
 from sluiceway.curated.refresh import BY_EVENT_DATE, build_mart, load_and_refresh
 from sluiceway.curated.star import publish_star
 from sluiceway.sources.snapshot import RUN_TIME, Snapshot
-from sluiceway.warehouse import sandbox
+from sluiceway.warehouse import Sandbox
 
 LATEST_READINGS_TIME = datetime(2025, 2, 25, 6)
 
@@ -17,26 +17,27 @@ def curated_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish daily figures per device and metric, with the device's name and status."""
     snapshot = Snapshot(spark, data_dir)
     figures = marts.daily_figures(snapshot.core, snapshot.master)
-    return sandbox(spark).publish("daily_figures", figures, BY_EVENT_DATE)
+    return Sandbox(spark).publish("daily_figures", figures, BY_EVENT_DATE)
 
 
 def curated_fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish totals for every combination of week, metric and device status."""
     snapshot = Snapshot(spark, data_dir)
-    return sandbox(spark).publish("fleet_totals", marts.fleet_totals(snapshot.core, snapshot.master))
+    totals = marts.fleet_totals(snapshot.core, snapshot.master)
+    return Sandbox(spark).publish("fleet_totals", totals)
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the last known value of every sensor, with the value before it."""
     snapshot = Snapshot(spark, data_dir)
     values = marts.last_known_values(snapshot.core, snapshot.master, LATEST_READINGS_TIME)
-    return sandbox(spark).publish("latest_readings", values)
+    return Sandbox(spark).publish("latest_readings", values)
 
 
 def curated_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a mart, load the newest staged day, and refresh only the days that it changed."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = sandbox(spark, staging=snapshot.staging, master=snapshot.master, core=snapshot.core)
+    warehouse = Sandbox(spark, staging=snapshot.staging, master=snapshot.master, core=snapshot.core)
     mart = build_mart(warehouse)
     staged = warehouse.staged_dates()
     refreshed = load_and_refresh(staged[-1], warehouse, RUN_TIME) if staged else []
@@ -46,13 +47,13 @@ def curated_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish core as a star schema. Returns the facts joined back to their dimensions."""
     snapshot = Snapshot(spark, data_dir)
-    return publish_star(snapshot.core, snapshot.master, sandbox(spark)).flattened()
+    return publish_star(snapshot.core, snapshot.master, Sandbox(spark)).flattened()
 
 
 def master_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a device dimension with validity periods."""
     periods = device_history.validity_periods(Snapshot(spark, data_dir).extracts)
-    return sandbox(spark).publish("device_history", periods)
+    return Sandbox(spark).publish("device_history", periods)
 
 
 def status_at_reading_time(spark: SparkSession, data_dir: str) -> DataFrame:

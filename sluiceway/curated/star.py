@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.operators.skew import lookup_join
+from sluiceway.session import concurrently
 from sluiceway.telemetry import KEY
 from sluiceway.warehouse import Partitioning, Warehouse
 
@@ -38,11 +39,13 @@ def publish_star(core: DataFrame, master: DataFrame, warehouse: Warehouse) -> St
     all_devices = master.select("device_id", "device_name", "status").join(
         core.select("device_id").distinct(), "device_id", "full"
     )
-    devices = warehouse.publish("dim_device", _numbered(all_devices, "device_key"))
-    types = warehouse.publish("dim_type", _numbered(core.select("event_type").distinct(), "type_key"))
-    days = core.select("event_date").distinct()
-    dates = warehouse.publish(
-        "dim_date", days.select(_date_key(), "*", (F.weekday("event_date") + 1).alias("iso_weekday"))
+    all_types, all_days = (core.select(name).distinct() for name in ("event_type", "event_date"))
+    weekday = (F.weekday("event_date") + 1).alias("iso_weekday")
+    devices, types, dates = concurrently(
+        warehouse.spark,
+        lambda: warehouse.publish("dim_device", _numbered(all_devices, "device_key")),
+        lambda: warehouse.publish("dim_type", _numbered(all_types, "type_key")),
+        lambda: warehouse.publish("dim_date", all_days.select(_date_key(), "*", weekday)),
     )
 
     readings = core.select(*KEY, "metric_value", _date_key())

@@ -21,5 +21,7 @@ def exact_units(value: Column | str) -> Column:
     """
     size = F.abs(column(value))
     scale = F.lit(UNITS_PER_ONE).cast("decimal(19,0)")
-    units = F.floor(size) * scale + (size % 1 * scale).cast("decimal(18,0)")
-    return F.when(column(value) < 0, 0 - units).otherwise(units)
+    # The plain product overflows from 10^14 on. Such values are scaled in two parts.
+    product = F.try_multiply(column(value), scale).cast("decimal(38,0)")
+    in_parts = F.floor(size) * scale + (size % 1 * scale).cast("decimal(18,0)")
+    return F.coalesce(product, F.when(column(value) < 0, 0 - in_parts).otherwise(in_parts))

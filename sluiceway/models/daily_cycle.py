@@ -66,7 +66,8 @@ def fit_daily_cycle(readings: DataFrame, min_readings: int = MIN_TRAINING_READIN
 
 def expected_value() -> Column:
     """The model's value at ``event_timestamp``, for readings that are joined to their model."""
-    return F.col("level") + F.col("cos_term") * F.cos(_angle()) + F.col("sin_term") * F.sin(_angle())
+    angle = _angle()
+    return F.col("level") + F.col("cos_term") * F.cos(angle) + F.col("sin_term") * F.sin(angle)
 
 
 def impute_metrics(core: DataFrame) -> DataFrame:

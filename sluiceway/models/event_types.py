@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.functions.text import blank_to_null, plain_form
+from sluiceway.functions.text import all_of, blank_to_null, plain_form
 from sluiceway.models.holdout import is_held_out
-from sluiceway.operators.skew import lookup_join
+from sluiceway.operators.skew import HotKeys, lookup_join
 from sluiceway.scratch import materialize
 from sluiceway.sensors.trends import measured
 
@@ -26,7 +26,7 @@ def recover_event_types(core: DataFrame) -> DataFrame:
 
     A reading takes the commonest label in the most specific of its contexts that training has seen.
     Values are put in bands on a logarithmic scale, so metrics of any magnitude are told apart. The
-    model is a set of count tables with one row per context, and predicting is a lookup in each.
+    model is a table with one row per context, and predicting is one lookup per kind of context.
     """
     magnitude = F.asinh(F.col("metric_value").cast("double"))
     readings = measured(core).withColumn("label", blank_to_null(plain_form("event_type")))
@@ -38,16 +38,35 @@ def recover_event_types(core: DataFrame) -> DataFrame:
         }
     )
     in_training = F.col("label").isNotNull() & ~is_held_out()
-    counts = materialize(described.where(in_training).groupBy(*_FEATURES, "label").count(), "labels")
+    model = materialize(_commonest_labels(described.where(in_training)), "labels")
 
     guessed = described.where(~in_training)
+    busy_devices = HotKeys.find(guessed, ["device_id"])
     guesses = [f"guess_{level}" for level in range(len(_CONTEXTS))]
     for context, guess in zip(_CONTEXTS, guesses, strict=True):
-        guessed = lookup_join(guessed, _commonest_label(counts, context, guess), context)
-    overall = _commonest_label(counts, (), "guess").scalar()
+        labels = _labels_by(model, context, guess)
+        if "device_id" in context:
+            guessed = lookup_join(guessed, labels, context, hot=busy_devices)
+        else:
+            # At most 1,500 rows: the range of a decimal(38,18) has no more bands than that.
+            guessed = guessed.join(F.broadcast(labels), list(context), "left")
+    overall = _labels_by(model, (), "guess").scalar()
     return guessed.select(*readings.columns, F.coalesce(*guesses, overall).alias("predicted_type"))
 
 
-def _commonest_label(counts: DataFrame, context: tuple[str, ...], name: str) -> DataFrame:
-    totals = counts.groupBy(*context, "label").agg(F.sum("count").alias("count"))
-    return totals.groupBy(*context).agg(F.max(F.struct("count", "label"))["label"].alias(name))
+def _commonest_labels(training: DataFrame) -> DataFrame:
+    """The commonest ``label`` of every context. Features that a context leaves out are null."""
+    with_label = [[*context, "label"] for context in (*_CONTEXTS, ())]
+    return (
+        training.groupBy(*_FEATURES, "label")
+        .count()
+        .groupingSets(with_label, *_FEATURES, "label")
+        .agg(F.sum("count").alias("count"))
+        .groupBy(*_FEATURES)
+        .agg(F.max(F.struct("count", "label"))["label"].alias("label"))
+    )
+
+
+def _labels_by(model: DataFrame, context: tuple[str, ...], name: str) -> DataFrame:
+    of_kind = all_of(F.col(feature).isNotNull() == (feature in context) for feature in _FEATURES)
+    return model.where(of_kind).select(*context, F.col("label").alias(name))

@@ -53,7 +53,8 @@ WITH lines AS (
         'D', '\d{4}-\d\d-\d\d'), 'N', '\d{1,18}'), 'T', '[^\n]+'))
 ),
 last_lines AS (
-    SELECT feed_name, day, event, try_cast(words[5] AS BIGINT) AS a, try_cast(words[7] AS BIGINT) AS b
+    SELECT feed_name, day, event,
+        try_cast(words[5] AS BIGINT) AS a, try_cast(words[7] AS BIGINT) AS b
     FROM lines WHERE year(day) >= 1
     QUALIFY 1 = row_number() OVER (
         PARTITION BY feed_name, day, event ORDER BY logged_at DESC, attempt_id DESC, message DESC)
@@ -69,7 +70,7 @@ FROM last_lines GROUP BY ALL
 """
 
 FRESHNESS_CHECK = """
-WITH checked AS (SELECT device_id, status, TIMESTAMP '2025-02-24 06:00:00' AS as_of FROM device_master)
+WITH checked AS (SELECT *, TIMESTAMP '2025-02-24 06:00:00' AS as_of FROM device_master)
 SELECT device_id, status, max(event_timestamp) FILTER (event_timestamp <= as_of) AS last_event_at,
     (epoch_us(as_of) - epoch_us(last_event_at)) // 1000000 AS lag_seconds,
     coalesce(last_event_at >= as_of - INTERVAL 24 HOUR, false) AS is_fresh,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.monitoring import completeness, estimates, logs, runs
 from sluiceway.sources.snapshot import Snapshot
-from sluiceway.warehouse import sandbox
+from sluiceway.warehouse import Sandbox
 
 FRESHNESS_CHECK_TIME = datetime(2025, 2, 24, 6)
 DEADLINE_CHECK_TIME = datetime(2025, 2, 24, 7)
@@ -41,7 +41,7 @@ def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated devices per day, per trailing week and so far."""
-    stored = estimates.store_device_sketches(Snapshot(spark, data_dir).staging, sandbox(spark))
+    stored = estimates.store_device_sketches(Snapshot(spark, data_dir).staging, Sandbox(spark))
     return estimates.active_devices(stored)
 
 

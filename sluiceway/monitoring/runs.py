@@ -56,15 +56,17 @@ def step_statistics(runs: DataFrame, timeout: timedelta = TRY_TIMEOUT) -> DataFr
     """Per feed and step: failures, time-outs, retries, and exact durations of successful tries."""
     step = ["feed_name", "step"]
     in_order = F.col("finished_at") >= F.col("started_at")
-    tries = runs.withColumn("seconds", F.when(in_order, elapsed("started_at", "finished_at", SECOND)))
-    failed = F.col("state") == "failed"
+    duration = F.when(in_order, elapsed("started_at", "finished_at", SECOND))
+    tries = runs.withColumn("seconds", duration)
+    failed, retried = F.col("state") == "failed", F.col("try_number") > 1
     counts = tries.groupBy(*step).agg(
         F.count("*").alias("tries"),
         F.count_if(failed).alias("failed_tries"),
         F.count_if(failed & (F.col("seconds") >= timeout // SECOND)).alias("timeouts"),
         F.count_if(F.col("finished_at").isNull()).alias("unfinished_tries"),
-        F.count_distinct(F.when(F.col("try_number") > 1, F.col(LOGICAL_DATE))).alias("retried_dates"),
+        F.count_distinct(F.when(retried, F.col(LOGICAL_DATE))).alias("retried_dates"),
     )
     quantiles = {"median_seconds": MEDIAN, "p95_seconds": Fraction(95, 100)}
-    durations = group_quantiles(tries.where(F.col("state") == "success"), step, "seconds", quantiles)
+    successes = tries.where(F.col("state") == "success")
+    durations = group_quantiles(successes, step, "seconds", quantiles)
     return counts.join(durations.drop("value_count"), step, "left")

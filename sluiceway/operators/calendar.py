@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.dataset import LOGICAL_DATE
+from sluiceway.functions.casts import cast_date
+from sluiceway.functions.text import column, quote_name
 
 
 def date_range(first: date, last: date) -> list[date]:
@@ -26,8 +28,20 @@ def logical_dates(rows: DataFrame) -> list[date]:
 
 def in_loads(dates: Iterable[date]) -> Column:
     """True for the rows of these loads. Written with literals, so that scans are pruned by it."""
-    listed = _literals(dates)
-    return F.expr(f"{LOGICAL_DATE} IN ({listed})") if listed else F.lit(False)
+    return on_days(LOGICAL_DATE, dates)
+
+
+def days_of(rows: DataFrame, time_column: str) -> list[date]:
+    """The calendar days that occur in a column of times, be they typed or still ISO text."""
+    written = rows.select(column(time_column).cast("string").substr(1, 10).alias("day")).distinct()
+    days = written.withColumn("day", cast_date("day")).dropna()
+    return sorted(row.day for row in days.collect())
+
+
+def on_days(time_column: str, days: Iterable[date]) -> Column:
+    """True where a date or time falls on one of these days."""
+    listed = _literals(days)
+    return F.expr(f"date({quote_name(time_column)}) IN ({listed})") if listed else F.lit(False)
 
 
 def load_turn(dates: Iterable[date]) -> Column:

@@ -51,7 +51,9 @@ def dedup_latest(
     return winners.select(*kept, *([F.col("_rows").alias(count_as)] if count_as else []))
 
 
-def latest_in_key_order(versions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_in_key_order(
+    versions: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """One row per key, the greatest by ``order``, with each task holding a sorted range of keys.
 
     One shuffle and one sort thus both pick the winners and lay them out for writing. All versions

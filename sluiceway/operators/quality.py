@@ -122,7 +122,7 @@ def quality_metrics(staged: DataFrame, rejects: DataFrame, dataset: Dataset) ->
 
 
 def quality_gate(metrics: DataFrame, max_null_ratio: float) -> DataFrame:
-    """Add ``null_ratio`` and ``passed``. A load exactly at the limit passes, as an empty one does."""
+    """Add ``null_ratio`` and ``passed``. An empty load passes, as does one right at the limit."""
     null_ratio = ratio("null_rows", "total_rows")
     return metrics.withColumns({"null_ratio": null_ratio, "passed": null_ratio <= max_null_ratio})
 

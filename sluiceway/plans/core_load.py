@@ -1,7 +1,8 @@
 """The upsert step: type the survivors of validated loads and merge them into core."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -21,8 +22,10 @@ from sluiceway.operators.constraints import (
 from sluiceway.operators.quality import exclude_rejected
 from sluiceway.operators.schema import declared_columns
 from sluiceway.scratch import materialized
+from sluiceway.session import in_background
 from sluiceway.telemetry import TELEMETRY
 from sluiceway.warehouse import ExternalTable, Table
+from sluiceway.warehouse.table import PartitionValue
 
 log = logging.getLogger(__name__)
 
@@ -71,18 +74,20 @@ def upsert_loads(
         return {}
     staged = declared_columns(staging.read().where(in_loads(dates)), dataset)
     survivors = exclude_rejected(staged, rejects.read(dates), dataset.key)
-    before = after = core_counts(core.read(), dates)
+    counting = in_background(core.spark, lambda: core_counts(core, dates))
     with materialized(core_candidates(survivors, dataset)) as candidates:
         partitions = F.collect_set(core.spec.partitioning.value()).alias("partitions")
         checks = {row[0]: row for row in load_violations(candidates, dataset, partitions).collect()}
+        held = now_held = counting.result()
         if sound := [day for day in dates if day in checks and not checks[day].would_abort]:
             touched = {partition for day in sound for partition in checks[day].partitions}
             written = _writes(candidates, sound, now, dataset)
             if before_write:
                 before_write(core.read(touched), written)
             core.merge_versions(written, [_TURN], touched)
-            after = core_counts(core.read(), dates)
+            now_held = held | core_counts(core, dates, touched)
 
+    before, after = (sum(counts.values(), Counter()) for counts in (held, now_held))
     outcomes = {}
     for day in dates:
         counts = checks[day].asDict() if day in checks else {}
@@ -96,13 +101,19 @@ def upsert_loads(
     return outcomes
 
 
-def core_counts(core: DataFrame, dates: Sequence[date]) -> dict[date, int]:
-    """How many core rows were last written by each of these loads.
+def core_counts(
+    core: Table, dates: Sequence[date], partitions: Iterable[PartitionValue] | None = None
+) -> dict[PartitionValue, Counter[date]]:
+    """Per partition of core, how many of its rows were last written by each of these loads.
 
-    One column is read, and Parquet's statistics skip the files that only other loads wrote to.
+    Parquet's statistics skip the files that only other loads wrote to.
     """
-    counted = core.where(in_loads(dates)).groupBy(LOGICAL_DATE).count()
-    return dict.fromkeys(dates, 0) | dict(counted.collect())
+    carried = core.read(partitions).where(in_loads(dates))
+    counted = carried.groupBy(core.spec.partitioning.value().alias("part"), LOGICAL_DATE).count()
+    counts = defaultdict(Counter)
+    for partition, day, rows in counted.collect():
+        counts[partition][day] = rows
+    return dict(counts)
 
 
 def _writes(

@@ -23,6 +23,7 @@ def sync_master(extracts: DataFrame, master: Table, now: datetime) -> DataFrame:
     (key,) = master.spec.key
     latest = dedup_latest(extracts.where(key_present(key)).drop("updated_at"), [key], ["change_id"])
     known = master.read().select(key, F.lit("updated").alias("outcome"))
-    changes = materialize(latest.join(known, key, "left").fillna({"outcome": "inserted"}), "changes")
+    judged = latest.join(known, key, "left").fillna({"outcome": "inserted"})
+    changes = materialize(judged, "changes")
     master.upsert(apply_defaults(changes, {"updated_at": wall_clock(now)}))
     return changes.select(key, "outcome")

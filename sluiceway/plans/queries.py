@@ -33,7 +33,7 @@ from sluiceway.sources.jdbc import session_database
 from sluiceway.sources.landing import LandingFolder
 from sluiceway.sources.snapshot import RUN_TIME, Snapshot
 from sluiceway.telemetry import TELEMETRY, TOLERANT_TELEMETRY
-from sluiceway.warehouse import Table, Warehouse, sandbox
+from sluiceway.warehouse import Sandbox, Table, Warehouse
 
 APPROVED_COLUMNS = (Field("firmware"), Field("battery_pct", T.IntegerType(), pattern=r"\d{1,3}"))
 
@@ -99,7 +99,7 @@ def stage_append_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the bad rows of every staged day. Returns each day's figures and gate verdict."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = sandbox(spark, staging=snapshot.staging, master=snapshot.master)
+    warehouse = Sandbox(spark, staging=snapshot.staging, master=snapshot.master)
     staged = warehouse.staged_dates()
     dates = date_range(staged[0], staged[-1]) if staged else []
     validations = pipeline.validate_staged(dates, warehouse, RUN_TIME)
@@ -109,7 +109,7 @@ def validate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the staged days against an existing reject table. Returns that table afterwards."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = sandbox(spark, staging=snapshot.staging, master=snapshot.master)
+    warehouse = Sandbox(spark, staging=snapshot.staging, master=snapshot.master)
     warehouse.rejects.append(snapshot.rejects)
     pipeline.validate_staged(warehouse.staged_dates(), warehouse, RUN_TIME)
     return warehouse.rejects.read()
@@ -117,7 +117,7 @@ def quarantine_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_type_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine staged rows that cannot be typed. Returns them with the fields at fault."""
-    warehouse = sandbox(spark, staging=Snapshot(spark, data_dir).staging)
+    warehouse = Sandbox(spark, staging=Snapshot(spark, data_dir).staging)
     stored = quarantine_invalid_types(warehouse.staged_dates(), warehouse, RUN_TIME)
     return stored.read().drop("rejected_at")
 
@@ -190,7 +190,7 @@ def configured_load_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     day = RUN_TIME.date()
     staged = add_lineage(snapshot.table("lineitem"), day, "lineitem.parquet", RUN_TIME)
-    warehouse = sandbox(spark, ORDER_LINES, staging=staged, master=snapshot.table("orders"))
+    warehouse = Sandbox(spark, ORDER_LINES, staging=staged, master=snapshot.table("orders"))
     pipeline.load_staged([day], warehouse, RUN_TIME)
     return warehouse.core.read().drop(LOGICAL_DATE, "updated_at")
 
@@ -212,7 +212,7 @@ def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def core_partition_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move core to storage divided by the day of the reading. Returns control totals per day."""
-    core = sandbox(spark).core
+    core = Sandbox(spark).core
     rewrite_core(Snapshot(spark, data_dir).core, core)
     return summaries.core_days(core.read())
 
@@ -220,7 +220,7 @@ def core_partition_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def master_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the register's extracts into the device master. Returns it with each row's outcome."""
     snapshot = Snapshot(spark, data_dir)
-    master = sandbox(spark).master
+    master = Sandbox(spark).master
     master.append(snapshot.master)
     outcomes = sync_master(snapshot.extracts, master, RUN_TIME)
     return master.read().join(outcomes, "device_id", "left").fillna({"outcome": "kept"})
@@ -229,7 +229,7 @@ def master_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover orphan readings whose device is registered now. Returns what became of each."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = sandbox(spark, master=snapshot.master, core=snapshot.core)
+    warehouse = Sandbox(spark, master=snapshot.master, core=snapshot.core)
     return replay_rejects(snapshot.rejects, warehouse, RUN_TIME)
 
 
@@ -249,7 +249,7 @@ def database_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_backlog(snapshot: Snapshot, dataset: Dataset = TELEMETRY) -> Warehouse:
-    return sandbox(
+    return Sandbox(
         snapshot.spark,
         dataset,
         staging=snapshot.staging,
@@ -261,12 +261,9 @@ def _with_backlog(snapshot: Snapshot, dataset: Dataset = TELEMETRY) -> Warehouse
 def _with_files(snapshot: Snapshot, dates: list[date]) -> tuple[LandingFolder, Warehouse]:
     """A landing folder with these dates' files, and a warehouse that has nothing staged yet."""
     spark, files = snapshot.spark, snapshot.feed_files.where(in_loads(dates))
+    warehouse = Sandbox(spark, master=snapshot.master, core=snapshot.core)
     landing = LandingFolder(spark, scratch_folder(spark, "landing"))
-    warehouse, _ = concurrently(
-        spark,
-        lambda: sandbox(spark, master=snapshot.master, core=snapshot.core),
-        lambda: restore_deliveries(files, snapshot.feed_records, landing),
-    )
+    restore_deliveries(files, snapshot.feed_records, landing)
     return landing, warehouse
 
 
@@ -279,7 +276,7 @@ def _stage_on_copy(
     snapshot: Snapshot, files: DataFrame, mode: StagingMode
 ) -> tuple[Table, list[StagedFile]]:
     spark = snapshot.spark
-    staging = sandbox(spark).staging
+    staging = Sandbox(spark).staging
     landing = LandingFolder(spark, scratch_folder(spark, "landing"))
     deliveries, _ = concurrently(
         spark,

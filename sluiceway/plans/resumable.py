@@ -27,7 +27,8 @@ class Progress:
 
     def __init__(self, warehouse: Warehouse, backfill: str) -> None:
         name = f"{warehouse.dataset.name}_backfill_progress"
-        self._table = warehouse.table(STAGING, TableSpec(name, StructType.fromDDL(_PROGRESS_SCHEMA)))
+        spec = TableSpec(name, StructType.fromDDL(_PROGRESS_SCHEMA))
+        self._table = warehouse.table(STAGING, spec)
         self._backfill = backfill
 
     def read(self) -> DataFrame:
@@ -38,7 +39,8 @@ class Progress:
         """Note that a step is complete for some dates."""
         rows = [{"backfill": self._backfill, "run_no": run_no, "step": step} | e for e in entries]
         if rows:
-            self._table.append(small_frame(self._table.spark, rows, _PROGRESS_SCHEMA))
+            noted = small_frame(self._table.spark, rows, _PROGRESS_SCHEMA)
+            self._table.append(noted.hint("rebalance"))
 
 
 def resume_backfill(
@@ -82,7 +84,7 @@ def resume_backfill(
 
         ready = {day: validated[day] for day in dates if day != stop_before_upsert_of}
         loaded = upsert_validated(ready, warehouse, now)
-        statuses = ({LOGICAL_DATE: load.logical_date, "status": load.status.value} for load in loaded)
-        progress.record(run_no, FINISHED, statuses)
+        ended = ({LOGICAL_DATE: load.logical_date, "status": load.status.value} for load in loaded)
+        progress.record(run_no, FINISHED, ended)
         outcomes += loaded
     return outcomes

@@ -2,7 +2,8 @@
 
 from sluiceway.sql_fragments import KEY
 
-_MEASURED = f"measured AS (SELECT {KEY}, metric_value FROM telemetry_core WHERE metric_value NOTNULL)"
+_MEASURED = f"""
+measured AS (SELECT {KEY}, metric_value FROM telemetry_core WHERE metric_value IS NOT NULL)"""
 _SENSOR = "PARTITION BY device_id, event_type"
 
 HOURLY_RESAMPLE = f"""
@@ -23,7 +24,8 @@ SELECT {KEY}, metric_value, count(metric_value) OVER last_day AS window_count,
     avg(metric_value::DOUBLE) OVER last_day AS window_avg
 FROM telemetry_core
 WINDOW last_day AS (
-    {_SENSOR} ORDER BY epoch_us(event_timestamp) RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW)
+    {_SENSOR} ORDER BY epoch_us(event_timestamp)
+    RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW)
 """
 
 REPORTING_GAPS = f"""

@@ -79,7 +79,7 @@ def with_runs(readings: DataFrame, window: SlicedWindow, **more: WindowFunction)
 
 
 def find_stuck_runs(core: DataFrame, min_readings: int = 6) -> DataFrame:
-    """Stretches of at least ``min_readings`` equal values. Null values neither count nor break one."""
+    """Stretches of at least ``min_readings`` equal values. Nulls neither count nor break one."""
     readings = measured(core)
     return (
         with_runs(readings, SlicedWindow.fit(readings, SERIES, "event_timestamp"))

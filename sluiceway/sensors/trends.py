@@ -14,7 +14,13 @@ from sluiceway.functions.clock import (
     round_down,
     round_up,
 )
-from sluiceway.operators.windows import SlicedWindow, next_row, running_max, running_min, running_sum
+from sluiceway.operators.windows import (
+    SlicedWindow,
+    next_row,
+    running_max,
+    running_min,
+    running_sum,
+)
 from sluiceway.telemetry import KEY, SERIES
 
 

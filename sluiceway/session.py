@@ -1,7 +1,7 @@
 """Starting a Spark session, and the few things that jobs need from the one they are given."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from typing import Any
 
 import pyarrow as pa
@@ -28,10 +28,18 @@ def is_local(spark: SparkSession) -> bool:
     return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
+def in_background(spark: SparkSession, step: Callable[[], Any]) -> Future:
+    """Start a step in a thread of its own, within the caller's job group and scheduler pool."""
+    pool = ThreadPoolExecutor(1)
+    started = pool.submit(inheritable_thread_target(spark)(step))
+    pool.shutdown(wait=False)
+    return started
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that one uses the cores that another leaves idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    started = [in_background(spark, step) for step in steps]
+    wait(started)
     return [step.result() for step in started]
 
 

@@ -15,7 +15,7 @@ LATEST_FIRST = (
 
 
 def typed(source: str) -> str:
-    """``typed``: the source's rows with ``ts``, ``day`` and ``metric``, and flags for their faults."""
+    """``typed``: the source's rows with ``ts``, ``day`` and ``metric``, and their faults."""
     return rf"""
 parsed AS (
     SELECT *,
@@ -137,7 +137,8 @@ headers AS (
     FROM (SELECT *, regexp_replace(header_line, '^' || chr(65279), '') AS line FROM feed_files)
 ),
 header_names AS (
-    SELECT file_id, unnest(names) AS name, generate_subscripts(names, 1) AS field_number FROM headers
+    SELECT file_id, unnest(names) AS name, generate_subscripts(names, 1) AS field_number
+    FROM headers
 ),
 sound_headers AS (
     SELECT file_id FROM header_names GROUP BY file_id

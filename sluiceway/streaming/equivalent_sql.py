@@ -74,7 +74,8 @@ marked AS (
     FROM typed WHERE device_id <> '' AND ts IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY device_id ORDER BY ts) AS session FROM marked
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY device_id ORDER BY ts) AS session
+    FROM marked
 )
 SELECT device_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS readings
 FROM numbered GROUP BY device_id, session

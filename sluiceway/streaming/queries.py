@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.scratch import scratch_folder
-from sluiceway.session import concurrently
 from sluiceway.sources.archive import restore_deliveries
 from sluiceway.sources.landing import LandingFolder
 from sluiceway.sources.snapshot import RUN_TIME, Snapshot
@@ -11,18 +10,15 @@ from sluiceway.streaming import live, loading
 from sluiceway.streaming.catchup import load_new_files
 from sluiceway.streaming.inbox import replay
 from sluiceway.streaming.sessions import track_sessions
-from sluiceway.warehouse import sandbox
+from sluiceway.warehouse import Sandbox
 
 
 def catchup_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the delivered files and load each once, in order of arrival. Returns core."""
     snapshot = Snapshot(spark, data_dir)
+    warehouse = Sandbox(spark, master=snapshot.master, core=snapshot.core)
     landing = LandingFolder(spark, scratch_folder(spark, "landing"))
-    warehouse, _ = concurrently(
-        spark,
-        lambda: sandbox(spark, master=snapshot.master, core=snapshot.core),
-        lambda: restore_deliveries(snapshot.feed_files, snapshot.feed_records, landing),
-    )
+    restore_deliveries(snapshot.feed_files, snapshot.feed_records, landing)
     load_new_files(landing, warehouse, RUN_TIME)
     return warehouse.core.read()
 
@@ -30,52 +26,48 @@ def catchup_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_core_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep core current as staged rows stream in; a late row never undoes a newer correction."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse, staged = concurrently(
-        spark,
-        lambda: sandbox(spark, master=snapshot.master, core=snapshot.core),
-        lambda: _staged_stream(snapshot),
-    )
-    core = loading.upsert_stream(staged, warehouse, RUN_TIME)
+    warehouse = Sandbox(spark, master=snapshot.master, core=snapshot.core)
+    core = loading.upsert_stream(_staged_stream(snapshot), warehouse, RUN_TIME)
     return core.read().drop("updated_at", "ingestion_ts")
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route blank and orphan rows to a reject table as they arrive. Returns that table."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = sandbox(spark, master=snapshot.master)
+    warehouse = Sandbox(spark, master=snapshot.master)
     rejects, _ = loading.quarantine_stream(_staged_stream(snapshot), warehouse, RUN_TIME)
     return rejects.read().drop("rejected_at", "batch_id")
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each distinct row of a load once, however far apart its copies arrive."""
-    return loading.dedup_stream(_staged_stream(Snapshot(spark, data_dir)), sandbox(spark)).read()
+    return loading.dedup_stream(_staged_stream(Snapshot(spark, data_dir)), Sandbox(spark)).read()
 
 
 def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each load's blank ratio and gate verdict up to date. Returns the final figures."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = sandbox(spark, master=snapshot.master)
+    warehouse = Sandbox(spark, master=snapshot.master)
     return live.track_quality(_staged_stream(snapshot), warehouse).read()
 
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly figures per metric by event time. Returns the final figures."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = sandbox(spark, master=snapshot.master)
+    warehouse = Sandbox(spark, master=snapshot.master)
     return live.track_hours(_staged_stream(snapshot), warehouse).read()
 
 
 def stream_device_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the time each device was last heard from. Returns which have fallen silent."""
     snapshot = Snapshot(spark, data_dir)
-    sightings = live.track_sightings(_staged_stream(snapshot), sandbox(spark))
+    sightings = live.track_sightings(_staged_stream(snapshot), Sandbox(spark))
     return live.judge_freshness(sightings.read(), snapshot.master)
 
 
 def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each device's periods of continuous reporting. Returns the final sessions."""
-    sessions = track_sessions(_staged_stream(Snapshot(spark, data_dir)), sandbox(spark))
+    sessions = track_sessions(_staged_stream(Snapshot(spark, data_dir)), Sandbox(spark))
     return sessions.read().drop("batch_id")
 
 

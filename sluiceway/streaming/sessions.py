@@ -1,6 +1,6 @@
 """Each device's periods of continuous reporting, kept current as rows arrive."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from sluiceway.functions.casts import cast_timestamp
 from sluiceway.functions.clock import HOUR, epoch_micros, interval, round_down
 from sluiceway.functions.text import key_present
+from sluiceway.scratch import materialized
 from sluiceway.streaming.runner import drain
-from sluiceway.warehouse import Table, TableSpec, Warehouse
+from sluiceway.warehouse import Partitioning, Table, TableSpec, Warehouse
 from sluiceway.warehouse.layers import CURATED
 
 SESSION_GAP = 12 * HOUR
@@ -19,6 +20,7 @@ _SESSIONS_SCHEMA = (
     "device_id string, session_start timestamp_ntz, session_end timestamp_ntz, readings bigint, "
     "batch_id bigint"
 )
+_BY_MONTH = Partitioning.by_month_of("session_end")
 
 
 def track_sessions(staged: DataFrame, warehouse: Warehouse, gap: timedelta = SESSION_GAP) -> Table:
@@ -26,19 +28,20 @@ def track_sessions(staged: DataFrame, warehouse: Warehouse, gap: timedelta = SES
 
     A pause longer than ``gap`` ends a session, and a late row can join two. Spark's own session
     windows would emit nothing without a watermark, and send all of a device's rows to one task.
-    The table notes the last batch it holds, so a repeated batch is not counted twice.
+    Here a batch is first reduced to spans, and only the months within their reach are rewritten.
+    Rewritten rows note the batch, so a repeated batch is not counted twice.
     """
-    spec = TableSpec("device_sessions", StructType.fromDDL(_SESSIONS_SCHEMA))
+    spec = TableSpec("device_sessions", StructType.fromDDL(_SESSIONS_SCHEMA), (), _BY_MONTH)
     sessions = warehouse.table(CURATED, spec)
     moments = staged.where(key_present("device_id")).select(
         "device_id", cast_timestamp("event_timestamp").alias("moment")
     )
 
     def extend(batch: DataFrame, batch_id: int) -> None:
-        stored = sessions.read()
-        if stored.where(F.col("batch_id") >= batch_id).isEmpty():
-            joined = join_spans(stored.drop("batch_id").unionByName(_spans(batch, gap)), gap)
-            sessions.replace(joined.withColumn("batch_id", F.lit(batch_id)))
+        with materialized(_spans(batch, gap)) as spans:
+            if months := _months_to_rewrite(sessions.read(), spans, gap, batch_id):
+                joined = join_spans(sessions.read(months).drop("batch_id").unionByName(spans), gap)
+                sessions.replace_partitions(joined.withColumn("batch_id", F.lit(batch_id)), months)
 
     drain(moments, spec.name, warehouse, extend)
     return sessions
@@ -62,7 +65,7 @@ def join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _spans(moments: DataFrame, gap: timedelta) -> DataFrame:
-    """Reduce a device's rows to one span per stretch of length ``gap``, which no pause can split."""
+    """Reduce a device's rows to one span per stretch of length ``gap``, which no pause splits."""
     return (
         moments.groupBy("device_id", round_down(epoch_micros("moment"), gap).alias("stretch"))
         .agg(
@@ -73,3 +76,27 @@ def _spans(moments: DataFrame, gap: timedelta) -> DataFrame:
         .where(F.col("readings") > 0)
         .drop("stretch")
     )
+
+
+def _months_to_rewrite(
+    stored: DataFrame, spans: DataFrame, gap: timedelta, batch_id: int
+) -> set[date]:
+    """The months in which the spans end or can join a session; none if the batch is stored."""
+    extents = (
+        stored.unionByName(spans, allowMissingColumns=True)
+        .groupBy(_BY_MONTH.value().alias("month"), F.col("batch_id").isNull().alias("is_new"))
+        .agg(
+            F.min("session_start").alias("start"),
+            F.max("session_end").alias("end"),
+            F.bool_or(F.col("batch_id") >= batch_id).alias("has_batch"),
+        )
+        .collect()
+    )
+    if any(extent.has_batch for extent in extents):
+        return set()
+    arriving = [extent for extent in extents if extent.is_new]
+    return {
+        extent.month
+        for extent in extents
+        if any(max(extent.start - new.end, new.start - extent.end) <= gap for new in arriving)
+    }

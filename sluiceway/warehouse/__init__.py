@@ -1,6 +1,6 @@
 """The stored tables: Parquet in Spark's catalog, in a staging, a core and a curated layer."""
 
-from sluiceway.warehouse.layers import Warehouse, sandbox
+from sluiceway.warehouse.layers import Sandbox, Warehouse
 from sluiceway.warehouse.table import ExternalTable, Partitioning, Table, TableSpec
 
-__all__ = ["ExternalTable", "Partitioning", "Table", "TableSpec", "Warehouse", "sandbox"]
+__all__ = ["ExternalTable", "Partitioning", "Sandbox", "Table", "TableSpec", "Warehouse"]

@@ -11,6 +11,7 @@ from sluiceway.dataset import LOGICAL_DATE, Dataset
 from sluiceway.functions.text import quote_name
 from sluiceway.operators.calendar import date_literal, logical_dates
 from sluiceway.scratch import scratch_folder
+from sluiceway.session import in_background
 from sluiceway.sources.filesystem import FileSystem
 from sluiceway.telemetry import TELEMETRY
 from sluiceway.warehouse import schemas
@@ -79,7 +80,7 @@ class Warehouse:
     @cached_property
     def core(self) -> Table:
         """Trusted rows."""
-        return self.table(CORE, schemas.core_spec(self.dataset))
+        return self._open_core()
 
     def staged_dates(self, first: date = date.min, last: date = date.max) -> list[date]:
         """The logical dates of a range that have staged rows, oldest first."""
@@ -105,21 +106,35 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def _open_core(self) -> Table:
+        return self.table(CORE, schemas.core_spec(self.dataset))
+
 
-def sandbox(
-    spark: SparkSession,
-    dataset: Dataset = TELEMETRY,
-    *,
-    staging: DataFrame | None = None,
-    master: DataFrame | None = None,
-    core: DataFrame | None = None,
-) -> Warehouse:
+class Sandbox(Warehouse):
     """A new warehouse in the shared scratch folder, for running a job without touching its inputs.
 
-    ``staging`` and ``master`` are read in place. ``core`` is copied, since loads change it.
+    ``staging`` and ``master`` are read in place. ``core`` is copied, since loads change it. Staging
+    and validation can run meanwhile; the first step that needs core waits for the copy.
     """
-    location = scratch_folder(spark, "warehouse")
-    warehouse = Warehouse(spark, location, dataset, staging=staging, master=master)
-    if core is not None:
-        warehouse.core.append(core)
-    return warehouse
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        dataset: Dataset = TELEMETRY,
+        *,
+        staging: DataFrame | None = None,
+        master: DataFrame | None = None,
+        core: DataFrame | None = None,
+    ) -> None:
+        location = scratch_folder(spark, "warehouse")
+        super().__init__(spark, location, dataset, staging=staging, master=master)
+        self._copying = None
+        if core is not None:
+            self._copying = in_background(spark, lambda: self._open_core().append(core))
+
+    @cached_property
+    def core(self) -> Table:
+        """Trusted rows, once they are all there."""
+        if self._copying:
+            self._copying.result()
+        return self._open_core()

@@ -41,6 +41,11 @@ class Partitioning:
         """Divide by the calendar day of a time."""
         return cls("key_date", "date", f"CAST({quote_name(time_column)} AS DATE)")
 
+    @classmethod
+    def by_month_of(cls, time_column: str) -> Self:
+        """Divide by the calendar month of a time."""
+        return cls("key_month", "date", f"trunc(CAST({quote_name(time_column)} AS DATE), 'month')")
+
     def value(self) -> Column:
         """The partition that a row belongs to."""
         return F.expr(self.derived_as or quote_name(self.column))
@@ -149,7 +154,7 @@ class Table:
         self._replace(self._arranged(rows, clustered=False), self._stored_partitions())
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert rows by key, or update the columns they bring. ``rows`` must hold each key once."""
+        """Insert rows by key, or update the columns they bring. No key may come twice."""
         incoming = align_by_name(rows, self.schema)
         stored = self.read(self.partitions_of(rows))
         merged = upsert(stored, incoming, self.spec.key, rows.columns)
@@ -161,7 +166,7 @@ class Table:
         order: Sequence[str] = (),
         partitions: Collection[PartitionValue] | None = None,
     ) -> None:
-        """Keep, of each key's stored row and its few versions in ``rows``, the greatest by ``order``.
+        """Of a key's stored row and its few versions in ``rows``, keep the greatest by ``order``.
 
         A stored row reads null in columns that only ``rows`` have, and loses a tie. Only the
         partitions that ``rows`` touch are rewritten, so the cost does not grow with the table's

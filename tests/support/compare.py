@@ -19,7 +19,7 @@ def run_sql(sql: str, folder: str, **more: pa.Table) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Same columns, types and rows in any order. Only floating-point values may differ, slightly."""
+    """Same columns, types and rows in any order. Only floats may differ, slightly."""
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types, f"{actual.schema}\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
