@@ -312,3 +312,56 @@ SELECT logical_date, delay_days, count(*) AS readings,
     count(*) FILTER (day <> ts::DATE) AS date_mismatches, max(share) AS cumulative_share
 FROM delays GROUP BY ALL
 """
+
+UNBACKED_CORE_ROWS = f"""
+WITH {loaded(BACKLOG)},
+sent AS (SELECT DISTINCT logical_date, device_id, ts AS event_timestamp, event_type FROM judged),
+kept AS (SELECT logical_date, device_id, ts AS event_timestamp, event_type FROM survivors)
+SELECT {SOURCE_FIELDS}, logical_date, coalesce(cause, 'withdrawn') AS cause
+FROM (FROM telemetry_core SEMI JOIN telemetry_raw USING (logical_date))
+LEFT JOIN (SELECT *, 'rejected' AS cause FROM sent) USING (logical_date, {KEY})
+ANTI JOIN kept USING (logical_date, {KEY})
+"""
+
+QUARANTINE_DRIFT = f"""
+WITH {judged("telemetry_raw")},
+held AS (
+    SELECT logical_date, reject_reason, {SOURCE_FIELDS}
+    FROM telemetry_rejects SEMI JOIN telemetry_raw USING (logical_date)
+),
+due AS (
+    SELECT logical_date, 'CRITICAL_NULL', {SOURCE_FIELDS} FROM judged WHERE critical
+    UNION ALL SELECT logical_date, 'ORPHAN_DEVICE', {SOURCE_FIELDS} FROM judged WHERE orphan
+),
+kinds AS (
+    SELECT *, 'stored' AS kind FROM held
+    UNION ALL SELECT *, 'due' FROM due
+    UNION ALL SELECT *, 'stale' FROM (FROM held EXCEPT ALL FROM due)
+    UNION ALL SELECT *, 'missing' FROM (FROM due EXCEPT ALL FROM held)
+)
+SELECT logical_date, reject_reason,
+    count(*) FILTER (kind = 'stored') AS stored_records,
+    count(*) FILTER (kind = 'due') AS due_records,
+    count(*) FILTER (kind = 'stale') AS stale_records,
+    count(*) FILTER (kind = 'missing') AS missing_records
+FROM kinds GROUP BY ALL
+"""
+
+REJECT_REMEDIATION = f"""
+WITH {judged("telemetry_rejects")},
+states AS (
+    SELECT r.logical_date, reject_reason,
+        CASE WHEN c.device_id IS NOT NULL THEN 'resolved'
+            WHEN coalesce(r.device_id, '') = '' OR ts IS NULL OR r.event_type IS NULL
+                THEN 'untraceable'
+            WHEN critical OR orphan OR malformed THEN 'open' ELSE 'replayable' END AS state
+    FROM judged r LEFT JOIN telemetry_core c
+        ON c.device_id = r.device_id AND c.event_timestamp = ts AND c.event_type = r.event_type
+)
+SELECT logical_date, reject_reason, count(*) AS records,
+    count(*) FILTER (state = 'resolved') AS resolved_records,
+    count(*) FILTER (state = 'replayable') AS replayable_records,
+    count(*) FILTER (state = 'untraceable') AS untraceable_records,
+    count(*) FILTER (state = 'open') AS open_records
+FROM states GROUP BY ALL
+"""

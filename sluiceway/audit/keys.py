@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.dataset import LOGICAL_DATE
-from sluiceway.operators.calendar import days_of, on_days
+from sluiceway.operators.calendar import within_reach
 from sluiceway.operators.constraints import check_unique
 from sluiceway.operators.graph import shortest_hops
 from sluiceway.operators.merge import dedup_latest
@@ -50,7 +50,7 @@ def pending_changes(staged: DataFrame, master: DataFrame, core: DataFrame) -> Da
     """What the latest staged version of each registered device's readings would do to core."""
     needed = staged.select(*SOURCE_FIELDS, LOGICAL_DATE, "ingestion_ts")
     incoming = latest_versions(drop_orphans(needed, master, TELEMETRY))
-    stored = _within_reach(core, staged).select(
+    stored = within_reach(core, staged, "event_timestamp").select(
         *KEY, F.col("metric_value").alias("old_metric"), F.col("event_date").alias("old_event_date")
     )
     same = F.expr("old_event_date = event_date AND old_metric <=> metric_value")
@@ -72,7 +72,8 @@ def version_history(staged: DataFrame, core: DataFrame) -> DataFrame:
     sent = dedup_latest(
         usable_rows(staged, TELEMETRY).select(*KEY, *details), [*KEY, LOGICAL_DATE], details
     )
-    stored = _within_reach(core, staged).select(*KEY, LOGICAL_DATE, "metric_value")
+    stored = core.select(*KEY, LOGICAL_DATE, "metric_value")
+    stored = within_reach(stored, staged, "event_timestamp")
     # After the reduction above, a key has at most one row per load, so no window is large.
     in_order = Window.partitionBy(*KEY).orderBy(F.col("source_file").isNotNull(), LOGICAL_DATE)
     versions = sent.unionByName(stored, allowMissingColumns=True).select(
@@ -112,8 +113,3 @@ def dependent_loads(staged: DataFrame) -> DataFrame:
     )
     pair = ["rerun_date", "affected_date"]
     return shortest_hops(links, *pair).join(links, pair, "left").fillna({"shared_keys": 0})
-
-
-def _within_reach(core: DataFrame, staged: DataFrame) -> DataFrame:
-    """Core without the days that no staged reading falls on, so its history is not shuffled."""
-    return core.where(on_days("event_timestamp", days_of(staged, "event_timestamp")))

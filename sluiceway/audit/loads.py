@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.dataset import LOGICAL_DATE, Dataset
 from sluiceway.functions.text import column
-from sluiceway.operators.calendar import days_of, in_loads, on_days
+from sluiceway.operators.calendar import days_of, in_loads, logical_dates, on_days
 from sluiceway.operators.constraints import core_candidates, load_violations
 from sluiceway.operators.quality import (
     exclude_rejected,
@@ -19,7 +19,7 @@ from sluiceway.operators.quality import (
     quality_metrics,
     reject_records,
 )
-from sluiceway.operators.schema import declared_columns
+from sluiceway.operators.schema import declared_columns, keyed_rows
 from sluiceway.plans.pipeline import Status
 from sluiceway.scratch import materialize
 from sluiceway.telemetry import TELEMETRY
@@ -167,5 +167,25 @@ class DryRun:
         )
 
 
+def unbacked_rows(
+    core: DataFrame, staged: DataFrame, master: DataFrame, dataset: Dataset = TELEMETRY
+) -> DataFrame:
+    """The core rows that their own load, as it is staged now, would no longer write.
+
+    An upsert never deletes, so these outlive the delivery that brought them. ``cause`` is
+    'rejected' if the load still has the key but turns it away, and 'withdrawn' if it is gone.
+    """
+    carried = core.where(in_loads(logical_dates(staged)))
+    run = DryRun.of(staged.where(in_loads(logical_dates(carried))), master, dataset)
+    grain = [LOGICAL_DATE, *dataset.key]
+    rejected = keyed_rows(run.rejects, dataset).select(*grain, F.lit("rejected").alias("cause"))
+    return (
+        carried.join(run.candidates, grain, "left_anti")
+        .join(rejected.distinct(), grain, "left")
+        .fillna({"cause": "withdrawn"})
+        .select(*dataset.field_names, LOGICAL_DATE, "cause")
+    )
+
+
 def _written_rows() -> Column:
     return F.when(F.col("status") == Status.LOADED.value, F.col("survivor_rows")).otherwise(0)

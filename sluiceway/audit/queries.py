@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.audit import devices, files, keys, rejects
 from sluiceway.audit.lateness import arrival_delays
-from sluiceway.audit.loads import DryRun
+from sluiceway.audit.loads import DryRun, unbacked_rows
 from sluiceway.dataset import LINEAGE_COLUMNS, LOGICAL_DATE
 from sluiceway.operators.profile import text_profile
 from sluiceway.operators.quality import exclude_rejected
@@ -47,6 +47,12 @@ def core_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unbacked_core_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core rows left over from a delivery that was replaced by one which omits or spoils them."""
+    snapshot = Snapshot(spark, data_dir)
+    return unbacked_rows(snapshot.core, snapshot.staging, snapshot.master)
+
+
 def duplicate_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that occur more than once in a load, telling repeats from conflicts."""
     return keys.repeated_keys(Snapshot(spark, data_dir).staging)
@@ -97,6 +103,18 @@ def reject_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.review_sample(Snapshot(spark, data_dir).rejects)
 
 
+def quarantine_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staged day and reason: the stored reject records that are stale, and those missing."""
+    snapshot = Snapshot(spark, data_dir)
+    return rejects.stale_rejects(snapshot.staging, snapshot.master, snapshot.rejects)
+
+
+def reject_remediation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and reason: the rejects that are resolved, replayable, untraceable or still open."""
+    snapshot = Snapshot(spark, data_dir)
+    return rejects.remediation_status(snapshot.rejects, snapshot.master, snapshot.core)
+
+
 def orphan_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown device ids with their volume, for the owners of the device register."""
     snapshot = Snapshot(spark, data_dir)

@@ -1,16 +1,20 @@
-"""Why rows and loads were turned away."""
+"""Why rows and loads were turned away, and what has become of them since."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.dataset import LOGICAL_DATE
 from sluiceway.functions.numbers import ratio
 from sluiceway.functions.text import is_blank, key_present
-from sluiceway.operators.quality import drop_orphans
+from sluiceway.operators.calendar import in_loads, logical_dates, within_reach
+from sluiceway.operators.quality import drop_orphans, flag_faults, reject_records
 from sluiceway.operators.sampling import sample_per_group
+from sluiceway.operators.schema import type_fields
 from sluiceway.operators.skew import lookup_join
 from sluiceway.scratch import materialize
-from sluiceway.telemetry import KEY, SOURCE_FIELDS, TELEMETRY
+from sluiceway.telemetry import KEY, SOURCE_FIELDS, TELEMETRY, TOLERANT_TELEMETRY
 
 REVIEW_SAMPLE_SIZE = 25
 
@@ -67,3 +71,60 @@ def review_sample(rejects: DataFrame, size: int = REVIEW_SAMPLE_SIZE) -> DataFra
     sizes = records.groupBy(*group).agg(F.count("*").alias("group_records"))
     drawn = sample_per_group(records, group, size)
     return drawn.join(sizes, group).select(*records.columns, "group_records")
+
+
+def stale_rejects(staged: DataFrame, master: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per staged load and reason, how the stored rejects differ from what validation finds now.
+
+    An upsert that is run alone goes by the stored records: a stale one can keep a sound row out of
+    core, and a missing one lets a bad row in. Such a load must be validated again first.
+    """
+    group = [LOGICAL_DATE, "reject_reason"]
+    record = [*group, *SOURCE_FIELDS]
+    due = reject_records(flag_faults(staged, master, TELEMETRY), TELEMETRY, datetime.min)
+    stored = rejects.where(in_loads(logical_dates(staged)))
+    return (
+        stored.select(*record, F.lit(True).alias("is_stored"))
+        .union(due.select(*record, F.lit(False)))
+        .groupBy(*record)
+        .agg(F.count_if("is_stored").alias("stored"), F.count_if(~F.col("is_stored")).alias("due"))
+        .groupBy(*group)
+        .agg(
+            F.sum("stored").alias("stored_records"),
+            F.sum("due").alias("due_records"),
+            F.sum(F.expr("greatest(stored - due, 0)")).alias("stale_records"),
+            F.sum(F.expr("greatest(due - stored, 0)")).alias("missing_records"),
+        )
+    )
+
+
+def remediation_status(rejects: DataFrame, master: DataFrame, core: DataFrame) -> DataFrame:
+    """Per load and reason, how many reject records still need work, and whose.
+
+    A record is resolved if its reading has reached core since, and replayable if it would pass
+    validation today. Of the others, the untraceable ones lack part of their key, so only a new file
+    can replace them. The rest are open: their readings can be asked for by name.
+    """
+    group = [LOGICAL_DATE, "reject_reason"]
+    judged = type_fields(flag_faults(rejects, master, TOLERANT_TELEMETRY), TELEMETRY)
+    keys = judged.groupBy(*group, *KEY, "is_rejected").agg(F.count("*").alias("records"))
+    stored = within_reach(core, rejects, "event_timestamp").select(*KEY, F.lit(True).alias("held"))
+    has_key = key_present("device_id") & F.isnotnull("event_timestamp") & F.isnotnull("event_type")
+    state = (
+        F.when(F.col("held"), "resolved")
+        .when(~F.col("is_rejected"), "replayable")
+        .when(~has_key, "untraceable")
+        .otherwise("open")
+    )
+
+    def records_in(name: str) -> Column:
+        return F.sum(F.when(state == name, F.col("records")).otherwise(0)).alias(f"{name}_records")
+
+    return (
+        keys.join(stored, list(KEY), "left")
+        .groupBy(*group)
+        .agg(
+            F.sum("records").alias("records"),
+            *map(records_in, ("resolved", "replayable", "untraceable", "open")),
+        )
+    )

@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluiceway.functions.casts import cast_matching, cast_text
-from sluiceway.functions.text import any_of, column, is_blank
+from sluiceway.functions.text import any_of, blank_to_null, column, is_blank
 
 LOGICAL_DATE = "logical_date"
 LINEAGE_COLUMNS = (LOGICAL_DATE, "ingestion_ts", "source_file")
@@ -22,17 +23,19 @@ class Field:
         core_type: The column's type in core.
         staged_type: Its type in staging. Anything read from CSV is text.
         pattern: A regular expression that replaces the usual rule for well-formed text.
+        lenient: A value that is blank or cannot be converted becomes null and faults no row.
     """
 
     name: str
     core_type: T.DataType = TEXT
     staged_type: T.DataType = TEXT
     pattern: str | None = None
+    lenient: bool = False
 
     @property
     def is_converted(self) -> bool:
-        """Whether a staged value can fail to become a core value."""
-        return self.pattern is not None or self.core_type != self.staged_type
+        """Whether the value in core can differ from the staged one."""
+        return self.lenient or self.pattern is not None or self.core_type != self.staged_type
 
     def blank(self) -> Column:
         """True where the staged value is null or ''."""
@@ -43,12 +46,13 @@ class Field:
         if self.pattern is not None:
             return cast_matching(self.name, self.pattern, self.core_type)
         if self.staged_type == TEXT:
-            return cast_text(self.name, self.core_type)
+            text = blank_to_null(self.name) if self.lenient else column(self.name)
+            return cast_text(text, self.core_type)
         return column(self.name).try_cast(self.core_type)
 
     def malformed(self) -> Column:
         """True where the staged value is neither blank nor convertible."""
-        return ~self.blank() & self.typed().isNull()
+        return F.lit(False) if self.lenient else ~self.blank() & self.typed().isNull()
 
 
 @dataclass(frozen=True)
@@ -127,7 +131,7 @@ class Dataset:
 
     @property
     def converted(self) -> tuple[Field, ...]:
-        """The fields that can be malformed."""
+        """The fields that do not pass to core as they are."""
         return tuple(field for field in self.fields if field.is_converted)
 
     def field(self, name: str) -> Field:

@@ -19,9 +19,14 @@ def exact_units(value: Column | str) -> Column:
     Spark gives up the last decimal places when it subtracts or multiplies values that use all 38
     digits. Whole numbers have none to give up, so arithmetic on them is exact or overflows.
     """
-    size = F.abs(column(value))
+    number = column(value)
     scale = F.lit(UNITS_PER_ONE).cast("decimal(19,0)")
     # The plain product overflows from 10^14 on. Such values are scaled in two parts.
-    product = F.try_multiply(column(value), scale).cast("decimal(38,0)")
-    in_parts = F.floor(size) * scale + (size % 1 * scale).cast("decimal(18,0)")
-    return F.coalesce(product, F.when(column(value) < 0, 0 - in_parts).otherwise(in_parts))
+    product = F.try_multiply(number, scale).cast("decimal(38,0)")
+    whole = F.when(number < 0, F.ceil(number)).otherwise(F.floor(number))
+    return F.coalesce(product, whole * scale + (number % 1 * scale).cast("decimal(18,0)"))
+
+
+def exact_abs(units: Column) -> Column:
+    """The size of a whole number. Spark's ``abs`` rounds a negative decimal to 34 digits."""
+    return F.greatest(units, 0 - units)

@@ -21,6 +21,18 @@ SELECT feed_name, logical_date, step, deadline, finish AS finished_at,
 FROM finishes QUALIFY step <> 'extract' AND coalesce(finish, checked_at) > deadline
 """
 
+FAILED_STEP_ALERTS = """
+SELECT feed_name, logical_date, step, attempt_id, count(*) OVER same_step AS tries,
+    finished_at AS failed_at,
+    (SELECT message FROM task_logs l
+        WHERE l.attempt_id = r.attempt_id AND severity = 'ERROR' AND message IS NOT NULL
+        ORDER BY logged_at DESC, message DESC LIMIT 1) AS last_error
+FROM task_runs r
+WINDOW same_step AS (PARTITION BY feed_name, logical_date, step)
+QUALIFY state = 'failed'
+    AND row_number() OVER (same_step ORDER BY try_number DESC, attempt_id DESC) = 1
+"""
+
 TASK_RUN_STATISTICS = """
 WITH tries AS (
     SELECT *, CASE WHEN finished_at >= started_at

@@ -17,6 +17,12 @@ def sla_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.missed_deadlines(Snapshot(spark, data_dir).task_runs, DEADLINE_CHECK_TIME)
 
 
+def failed_step_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps that failed and were not tried again, each with its last logged error."""
+    snapshot = Snapshot(spark, data_dir)
+    return runs.final_failures(snapshot.task_runs, snapshot.task_logs)
+
+
 def task_run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures, retries, time-outs and durations of each feed's steps."""
     return runs.step_statistics(Snapshot(spark, data_dir).task_runs)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.dataset import LOGICAL_DATE
 from sluiceway.functions.clock import SECOND, after_midnight, elapsed, wall_clock
+from sluiceway.operators.merge import dedup_latest
 from sluiceway.operators.quantiles import MEDIAN, group_quantiles
 from sluiceway.telemetry import RUN_DEADLINE
 
@@ -52,6 +53,25 @@ def missed_deadlines(
     )
 
 
+def final_failures(runs: DataFrame, logs: DataFrame) -> DataFrame:
+    """The steps whose last try failed, with the last error that it logged.
+
+    A failure that a retry followed is nobody's concern yet, and raises no alert.
+    """
+    step = ["feed_name", LOGICAL_DATE, "step"]
+    last_tries = dedup_latest(runs, step, ["try_number", "attempt_id"], "tries")
+    errors = (
+        logs.where((F.col("severity") == "ERROR") & F.col("message").isNotNull())
+        .groupBy("attempt_id")
+        .agg(F.max(F.struct("logged_at", "message"))["message"].alias("last_error"))
+    )
+    return (
+        last_tries.where(F.col("state") == "failed")
+        .join(errors, "attempt_id", "left")
+        .select(*step, "attempt_id", "tries", F.col("finished_at").alias("failed_at"), "last_error")
+    )
+
+
 def step_statistics(runs: DataFrame, timeout: timedelta = TRY_TIMEOUT) -> DataFrame:
     """Per feed and step: failures, time-outs, retries, and exact durations of successful tries."""
     step = ["feed_name", "step"]

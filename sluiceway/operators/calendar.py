@@ -44,6 +44,11 @@ def on_days(time_column: str, days: Iterable[date]) -> Column:
     return F.expr(f"date({quote_name(time_column)}) IN ({listed})") if listed else F.lit(False)
 
 
+def within_reach(history: DataFrame, rows: DataFrame, time_column: str) -> DataFrame:
+    """The part of a long history that lies on the same days as ``rows``, and so can match them."""
+    return history.where(on_days(time_column, days_of(rows, time_column)))
+
+
 def load_turn(dates: Iterable[date]) -> Column:
     """The place of a row's load among ``dates``, counted from 1."""
     return F.expr(f"array_position(array({_literals(dates)}), {LOGICAL_DATE})")

@@ -61,10 +61,11 @@ def malformed_flag(field_name: str) -> str:
 def type_fields(staged: DataFrame, dataset: Dataset) -> DataFrame:
     """Convert fields to core's types, with a flag each that tells a failure from a blank."""
     fields = dataset.converted
-    converted = staged.withColumns(
-        {field.name: field.typed() for field in fields}
-        | {malformed_flag(field.name): ~field.blank() for field in fields}
-    )
+    must_convert = {
+        malformed_flag(field.name): F.lit(False) if field.lenient else ~field.blank()
+        for field in fields
+    }
+    converted = staged.withColumns({field.name: field.typed() for field in fields} | must_convert)
     return converted.withColumns(
         {
             (flag := malformed_flag(field.name)): column(flag) & column(field.name).isNull()

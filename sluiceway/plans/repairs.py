@@ -1,18 +1,18 @@
 """Changes to core outside the daily load: recovering rejects and promoting added columns."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluiceway.dataset import LOGICAL_DATE, Field
+from sluiceway.dataset import LOGICAL_DATE, Dataset, Field
 from sluiceway.functions.clock import wall_clock
-from sluiceway.functions.text import column
 from sluiceway.operators.merge import dedup_latest
 from sluiceway.operators.quality import drop_orphans
-from sluiceway.operators.schema import usable_rows
+from sluiceway.operators.schema import declared_columns, schema_diff, usable_rows
 from sluiceway.scratch import materialize, materialized
 from sluiceway.telemetry import VERSION_ORDER
 from sluiceway.warehouse import Warehouse
@@ -51,22 +51,26 @@ def promote_columns(
     approved: Sequence[Field],
     now: datetime,
     order: Sequence[str] = VERSION_ORDER,
-) -> None:
+) -> Dataset:
     """Widen core by approved staging columns and fill them from the staged rows.
 
     Each key takes its greatest usable row by ``order`` and then by the new columns; no gate
     applies. An approved value that is blank or cannot be typed becomes null and costs no row.
     Columns that are not approved stay in staging.
+
+    Returns the dataset with the new fields. Run later loads with it, since a load replaces whole
+    rows and leaves null in the columns that its dataset does not know.
     """
-    dataset, core = warehouse.dataset, warehouse.core
-    core.add_columns(T.StructField(field.name, field.core_type) for field in approved)
-    staged = warehouse.staging.read().select(
-        *map(column, dataset.field_names),
-        LOGICAL_DATE,
-        "ingestion_ts",
-        *(F.when(~field.blank(), field.typed()).alias(field.name) for field in approved),
+    names = [field.name for field in approved]
+    dataset = replace(
+        warehouse.dataset,
+        fields=(*warehouse.dataset.fields, *(replace(field, lenient=True) for field in approved)),
+        staging_only=tuple(schema_diff(warehouse.dataset.staging_only, names)),
     )
+    staged = declared_columns(warehouse.staging.read(), dataset).drop("source_file")
     usable = usable_rows(drop_orphans(staged, warehouse.master.read(), dataset), dataset)
-    winners = dedup_latest(usable, dataset.key, [*order, *(field.name for field in approved)])
+    winners = dedup_latest(usable, dataset.key, [*order, *names])
     with materialized(winners.drop("ingestion_ts")) as promoted:
-        core.merge_versions(promoted.withColumn("updated_at", wall_clock(now)))
+        warehouse.core.add_columns(T.StructField(f.name, f.core_type) for f in approved)
+        warehouse.core.merge_versions(promoted.withColumn("updated_at", wall_clock(now)))
+    return dataset

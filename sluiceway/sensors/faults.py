@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.clock import HOUR, MICROSECOND, SECOND, elapsed
-from sluiceway.functions.numbers import UNITS_PER_ONE, exact_units
+from sluiceway.functions.numbers import UNITS_PER_ONE, exact_abs, exact_units
 from sluiceway.operators.quantiles import MEDIAN, group_quantiles
 from sluiceway.operators.skew import HotKeys, lookup_join
 from sluiceway.operators.windows import (
@@ -111,7 +111,7 @@ def find_outliers(core: DataFrame, threshold: int = 6, min_readings: int = 10) -
     )
     # A difference too large for 38 digits is held at the largest value that fits.
     difference = F.try_subtract(exact_units("metric_value"), F.col("median_units"))
-    distance = F.coalesce(F.abs(difference), F.lit("9" * 38).cast("decimal(38,0)"))
+    distance = F.coalesce(exact_abs(difference), F.lit("9" * 38).cast("decimal(38,0)"))
     distances = lookup_join(readings, medians, SERIES, "inner", hot=hot).withColumn(
         "distance", distance
     )

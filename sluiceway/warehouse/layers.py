@@ -3,6 +3,7 @@
 import hashlib
 from datetime import date
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,8 @@ class Warehouse:
         self.dataset = dataset
         if prefix is None:
             prefix = f"w{hashlib.sha256(self.location.encode()).hexdigest()[:12]}_"
+        else:
+            self._check_prefix(prefix)
         self.prefix = prefix
         self._external_staging = staging
         self._external_master = master
@@ -89,8 +92,10 @@ class Warehouse:
 
     def layer(self, layer: str) -> str:
         """Create a layer's database if it is absent, and return its name."""
-        database, folder = self.prefix + layer, sql_string(f"{self.location}/{layer}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {folder}")
+        database, folder = self.prefix + layer, f"{self.location}/{layer}"
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION {sql_string(folder)}"
+        )
         return database
 
     def table(self, layer: str, spec: TableSpec) -> Table:
@@ -106,6 +111,13 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def _check_prefix(self, prefix: str) -> None:
+        for layer in LAYERS:
+            if self.spark.catalog.databaseExists(database := prefix + layer):
+                found = unquote(self.spark.catalog.getDatabase(database).locationUri)
+                if found != f"{self.location}/{layer}":
+                    raise ValueError(f"{database} lies at {found}; choose another prefix")
+
     def _open_core(self) -> Table:
         return self.table(CORE, schemas.core_spec(self.dataset))
 
