@@ -1,11 +1,12 @@
 """Readings that were sent more than once: repeats, corrections and what they mean for core."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.dataset import LOGICAL_DATE
 from sluiceway.operators.calendar import within_reach
-from sluiceway.operators.constraints import check_unique
 from sluiceway.operators.graph import shortest_hops
 from sluiceway.operators.merge import dedup_latest
 from sluiceway.operators.quality import drop_orphans
@@ -14,6 +15,8 @@ from sluiceway.operators.skew import lookup_join
 from sluiceway.scratch import materialize
 from sluiceway.telemetry import KEY, SOURCE_FIELDS, TELEMETRY, VERSION_ORDER
 
+_BEFORE_ALL_LOADS = -(2**31)
+
 
 def repeated_keys(staged: DataFrame) -> DataFrame:
     """The typed keys that occur more than once in a load, and in how many forms.
@@ -28,15 +31,15 @@ def repeated_keys(staged: DataFrame) -> DataFrame:
         F.coalesce("metric_value", F.lit("")).alias("metric"),
     )
     keyed = keyed_rows(as_written, TELEMETRY)
-    repeated = materialize(check_unique(keyed, grain).drop("row_count"), "repeated-keys")
     return (
-        lookup_join(keyed, repeated, grain, "left_semi")
+        _among(keyed, grain, _suspects(keyed, grain, F.count("*") > 1))
         .groupBy(*grain)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("spelling").alias("timestamp_spellings"),
             F.count_distinct("metric").alias("metric_variants"),
         )
+        .where(F.col("row_count") > 1)
     )
 
 
@@ -69,11 +72,18 @@ def pending_changes(staged: DataFrame, master: DataFrame, core: DataFrame) -> Da
 def version_history(staged: DataFrame, core: DataFrame) -> DataFrame:
     """Every version of each reading that has several: its core row, then one per load."""
     details = [LOGICAL_DATE, "ingestion_ts", "metric_value", "source_file"]
-    sent = dedup_latest(
-        usable_rows(staged, TELEMETRY).select(*KEY, *details), [*KEY, LOGICAL_DATE], details
-    )
     stored = core.select(*KEY, LOGICAL_DATE, "metric_value")
     stored = within_reach(stored, staged, "event_timestamp")
+    origins = (
+        keyed_rows(staged, TELEMETRY)
+        .select(*KEY, F.unix_date(LOGICAL_DATE).alias("origin"))
+        .union(stored.select(*KEY, F.lit(_BEFORE_ALL_LOADS)))
+    )
+    resent = _suspects(origins, KEY, F.min("origin") < F.max("origin"))
+
+    usable = usable_rows(staged, TELEMETRY).select(*KEY, *details)
+    sent = dedup_latest(_among(usable, KEY, resent), [*KEY, LOGICAL_DATE], details)
+    stored = _among(stored, KEY, resent)
     # After the reduction above, a key has at most one row per load, so no window is large.
     in_order = Window.partitionBy(*KEY).orderBy(F.col("source_file").isNotNull(), LOGICAL_DATE)
     versions = sent.unionByName(stored, allowMissingColumns=True).select(
@@ -113,3 +123,18 @@ def dependent_loads(staged: DataFrame) -> DataFrame:
     )
     pair = ["rerun_date", "affected_date"]
     return shortest_hops(links, *pair).join(links, pair, "left").fillna({"shared_keys": 0})
+
+
+def _suspects(rows: DataFrame, keys: Sequence[str], having: Column) -> DataFrame:
+    """The hashes of the keys whose rows meet an aggregate condition.
+
+    Few keys are sent twice, so they are first singled out by a shuffle of eight bytes each. A
+    collision only lets a further key through to the exact step that follows.
+    """
+    judged = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(having.alias("suspect"))
+    return materialize(judged.where("suspect").select("key_hash"), "suspect-keys")
+
+
+def _among(rows: DataFrame, keys: Sequence[str], suspects: DataFrame) -> DataFrame:
+    hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
+    return lookup_join(hashed, suspects, ["key_hash"], "left_semi").drop("key_hash")

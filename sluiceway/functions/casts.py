@@ -17,6 +17,9 @@ TIME_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 ZONE_PATTERN = r"(?:Z|[+-]\d\d(?::\d\d)?)"
 INTEGER_PATTERN = r"[+-]?\d+"
 
+# The usual shape of a timestamp. It is quicker to match, and the cast itself checks its ranges.
+_PLAIN_TIMESTAMP = r"\A[1-9]\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
+
 
 def cast_matching(value: Column | str, pattern: str, data_type: T.DataType) -> Column:
     """The value as ``data_type`` if all of its text matches ``pattern``, else null."""
@@ -31,9 +34,11 @@ def cast_date(value: Column | str) -> Column:
 
 def cast_timestamp(value: Column | str) -> Column:
     """A date with an optional time, as wall-clock time. A zone suffix is dropped, not applied."""
+    text = column(value)
     pattern = rf"\A({DATE_PATTERN}(?:\z|[ T]{TIME_PATTERN})){ZONE_PATTERN}?\z"
-    wall_clock = F.regexp_extract(column(value), pattern, 1)
-    return blank_to_null(wall_clock).try_cast(T.TimestampNTZType())
+    without_zone = blank_to_null(F.regexp_extract(text, pattern, 1))
+    wall_clock = F.when(text.rlike(_PLAIN_TIMESTAMP), text).otherwise(without_zone)
+    return wall_clock.try_cast(T.TimestampNTZType())
 
 
 def cast_numeric(value: Column | str, precision: int = 38, scale: int = 18) -> Column:

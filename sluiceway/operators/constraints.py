@@ -42,17 +42,16 @@ def core_candidates(survivors: DataFrame, dataset: Dataset) -> DataFrame:
     return winners.withColumns(values).drop("_winner")
 
 
-def load_violations(candidates: DataFrame, dataset: Dataset, *extra: Column) -> DataFrame:
+def load_violations(candidates: DataFrame, dataset: Dataset, *within: Column) -> DataFrame:
     """Per load: ``survivor_rows``, a count per kind of violation, and ``would_abort``.
 
-    ``extra`` aggregates over the candidates are computed in the same pass.
+    ``within`` divides each load further.
     """
     whole_key = all_of(column(name).isNotNull() for name in dataset.key)
-    counted = candidates.groupBy(LOGICAL_DATE).agg(
+    counted = candidates.groupBy(LOGICAL_DATE, *within).agg(
         F.sum(SOURCE_ROWS).alias("survivor_rows"),
         *(F.sum(column(name)).alias(name) for name in _row_fault_names(dataset)),
         F.count_if(whole_key & (F.col(SOURCE_ROWS) > 1)).alias("repeated_keys"),
-        *extra,
     )
     aborts = any_of(column(name) > 0 for name in fatal_violations(dataset))
     return counted.withColumn("would_abort", aborts)

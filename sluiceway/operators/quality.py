@@ -23,9 +23,9 @@ def find_orphans(keyed: DataFrame, master: DataFrame, dataset: Dataset) -> DataF
 
     Keys match as exact text. A blank key is a fault of its own and never an orphan.
     """
-    reference = dataset.field(dataset.master.referenced_by)
+    pointer = dataset.field(dataset.master.referenced_by)
     known = _master_keys(master, dataset.master)
-    return keyed.where(~reference.blank()).join(known, reference.name, "left_anti")
+    return keyed.where(~pointer.blank()).join(known, pointer.name, "left_anti")
 
 
 def flag_orphans(rows: DataFrame, master: DataFrame, dataset: Dataset) -> DataFrame:
@@ -34,14 +34,14 @@ def flag_orphans(rows: DataFrame, master: DataFrame, dataset: Dataset) -> DataFr
     A master that is too large to broadcast meets only the distinct keys. The unknown ones are
     usually few, and then the rows themselves are not shuffled at all.
     """
-    reference = dataset.field(dataset.master.referenced_by)
+    pointer = dataset.field(dataset.master.referenced_by)
     known = _master_keys(master, dataset.master)
     if rows.isStreaming or fits_broadcast(known):
-        listed, is_orphan = known, F.col("_listed").isNull() & ~reference.blank()
+        listed, is_orphan = known, F.col("_listed").isNull() & ~pointer.blank()
     else:
-        unknown = find_orphans(rows.select(column(reference.name)).distinct(), master, dataset)
+        unknown = find_orphans(rows.select(column(pointer.name)).distinct(), master, dataset)
         listed, is_orphan = materialize(unknown, "orphan-keys"), F.col("_listed").isNotNull()
-    marked = lookup_join(rows, listed.withColumn("_listed", F.lit(True)), [reference.name])
+    marked = lookup_join(rows, listed.withColumn("_listed", F.lit(True)), [pointer.name])
     return marked.withColumn("is_orphan", is_orphan).drop("_listed")
 
 

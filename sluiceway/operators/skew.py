@@ -90,9 +90,14 @@ def lookup_join(
 def _salted(
     facts: DataFrame, lookup: DataFrame, is_hot: Column, fanout: int
 ) -> tuple[DataFrame, DataFrame]:
-    # The partition number separates identical rows. Unlike a random number or a row counter it is
-    # the same when a lost task runs again, so no row changes its destination.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *map(column, facts.columns)), F.lit(fanout))
+    # A lost task that runs again must send every row where it went before, so the salt cannot be
+    # random. A counter is safe on sorted rows, and unlike a hash it also separates identical ones.
+    content = [column(name) for name in facts.columns]
+    if facts.isStreaming:
+        salt = F.pmod(F.hash(F.spark_partition_id(), *content), F.lit(fanout))
+    else:
+        facts = facts.sortWithinPartitions(F.xxhash64(*content), *content)
+        salt = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(fanout))
     last_salt = F.when(is_hot, fanout - 1).otherwise(0)
     return (
         facts.withColumn(_SALT, F.when(is_hot, salt).otherwise(0)),

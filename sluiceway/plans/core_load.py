@@ -3,7 +3,7 @@
 import logging
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -51,6 +51,15 @@ class Upsert:
     core_after: int
 
 
+@dataclass
+class _Check:
+    """What a load's survivors would break, and the partitions of core that they belong to."""
+
+    survivor_rows: int = 0
+    violations: Counter[str] = field(default_factory=Counter)
+    partitions: set[PartitionValue] = field(default_factory=set)
+
+
 def upsert_loads(
     dates: Sequence[date],
     staging: Table | ExternalTable,
@@ -76,12 +85,11 @@ def upsert_loads(
     survivors = exclude_rejected(staged, rejects.read(dates), dataset.key)
     counting = in_background(core.spark, lambda: core_counts(core, dates))
     with materialized(core_candidates(survivors, dataset)) as candidates:
-        partitions = F.collect_set(core.spec.partitioning.value()).alias("partitions")
-        checks = {row[0]: row for row in load_violations(candidates, dataset, partitions).collect()}
+        checks = _check(candidates, dates, core, dataset)
         held = now_held = counting.result()
-        if sound := [day for day in dates if day in checks and not checks[day].would_abort]:
+        if sound := [day for day in dates if not checks[day].violations]:
             touched = {partition for day in sound for partition in checks[day].partitions}
-            written = _writes(candidates, sound, now, dataset)
+            written = core_project(candidates, sound, now, dataset)
             if before_write:
                 before_write(core.read(touched), written)
             core.merge_versions(written, [_TURN], touched)
@@ -89,11 +97,9 @@ def upsert_loads(
 
     before, after = (sum(counts.values(), Counter()) for counts in (held, now_held))
     outcomes = {}
-    for day in dates:
-        counts = checks[day].asDict() if day in checks else {}
-        violations = {name: counts[name] for name in fatal_violations(dataset) if counts.get(name)}
-        outcomes[day] = Upsert(counts.get("survivor_rows", 0), violations, before[day], after[day])
-        if not violations:
+    for day, check in checks.items():
+        outcomes[day] = Upsert(check.survivor_rows, dict(check.violations), before[day], after[day])
+        if not check.violations:
             log.info(
                 "core_upsert_complete logical_date=%s before_count=%d after_count=%d",
                 *(day, before[day], after[day]),
@@ -116,7 +122,7 @@ def core_counts(
     return dict(counts)
 
 
-def _writes(
+def core_project(
     candidates: DataFrame, dates: Sequence[date], now: datetime, dataset: Dataset
 ) -> DataFrame:
     """The core rows that these loads write, each with the turn of its load."""
@@ -128,3 +134,16 @@ def _writes(
         wall_clock(now).alias("updated_at"),
         load_turn(dates).alias(_TURN),
     )
+
+
+def _check(
+    candidates: DataFrame, dates: Sequence[date], core: Table, dataset: Dataset
+) -> dict[date, _Check]:
+    checks = {day: _Check() for day in dates}
+    partition = core.spec.partitioning.value().alias("partition")
+    for row in load_violations(candidates, dataset, partition).collect():
+        check = checks[row[LOGICAL_DATE]]
+        check.survivor_rows += row.survivor_rows
+        check.violations += Counter({name: row[name] for name in fatal_violations(dataset)})
+        check.partitions.add(row.partition)
+    return checks

@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sluiceway.session import is_local
+from sluiceway.session import on_one_machine
 from sluiceway.sources.filesystem import FileSystem, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -47,7 +47,7 @@ def _through_files(rows: DataFrame, path: str) -> DataFrame:
 
 def _scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not is_local(spark):
+    if not shared and not on_one_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return f"{(shared or _local_root()).rstrip('/')}/sluiceway"
 

@@ -23,8 +23,13 @@ def build_session(app_name: str, settings: Mapping[str, Any] | None = None) -> S
     return builder.config(map={**BATCH_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all of the session's work runs in one process on this machine."""
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's work runs on this machine."""
+    return spark.conf.get("spark.master").startswith("local")
+
+
+def in_one_process(spark: SparkSession) -> bool:
+    """Whether all of the session's work runs in a single JVM."""
     return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 

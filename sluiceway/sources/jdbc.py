@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 
 from sluiceway.scratch import materialize, scratch_folder
-from sluiceway.session import is_local
+from sluiceway.session import in_one_process
 
 URL_SETTING = "spark.sluiceway.jdbc.url"
 PAGE_ROWS = 5_000
@@ -87,7 +87,7 @@ def session_database(spark: SparkSession) -> Database:
     """
     if url := spark.conf.get(URL_SETTING, None):
         return Database(url)
-    if not is_local(spark):
+    if not in_one_process(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     folder = scratch_folder(spark, "derby").removeprefix("file:")
     return Database(f"jdbc:derby:{folder};create=true")

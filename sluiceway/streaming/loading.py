@@ -12,6 +12,7 @@ from sluiceway.operators.merge import dedup_latest
 from sluiceway.operators.quality import drop_orphans, flag_faults, reject_records
 from sluiceway.operators.schema import usable_rows
 from sluiceway.scratch import materialized
+from sluiceway.session import concurrently
 from sluiceway.streaming.runner import drain
 from sluiceway.telemetry import VERSION_ORDER
 from sluiceway.warehouse import Partitioning, Table, TableSpec, Warehouse
@@ -53,13 +54,11 @@ def quarantine_stream(
 
     def route(batch: DataFrame, batch_id: int) -> None:
         flagged = flag_faults(batch, warehouse.master.read(), dataset)
-        routes = (
-            (rejects, reject_records(flagged, dataset, now)),
-            (accepted, flagged.where(~F.col("is_rejected"))),
+        concurrently(
+            warehouse.spark,
+            lambda: _write_batch(rejects, reject_records(flagged, dataset, now), batch_id),
+            lambda: _write_batch(accepted, flagged.where(~F.col("is_rejected")), batch_id),
         )
-        for table, rows in routes:
-            numbered = rows.withColumn(BY_BATCH.column, F.lit(batch_id))
-            table.replace_partitions(numbered, [batch_id], clustered=True)
 
     drain(staged, "quarantine", warehouse, route)
     return rejects, accepted
@@ -68,15 +67,22 @@ def quarantine_stream(
 def dedup_stream(staged: DataFrame, warehouse: Warehouse) -> Table:
     """Append each distinct row of a load to a table once, and return that table.
 
-    The table itself is the memory of what has been seen, and only the loads that a batch touches
-    are read. Without a watermark, a state store would have to hold every row forever.
+    The table itself is the memory of what has been seen; without a watermark, a state store would
+    have to hold every row forever. Only the loads that a batch touches are read, and they are
+    narrowed to the batch's hashes first, so a small batch does not shuffle a large load.
     """
     dataset = warehouse.dataset
     rows = staged.select(*dataset.field_names, LOGICAL_DATE)
     seen = warehouse.table(STAGING, TableSpec(f"{dataset.name}_distinct", rows.schema, (), BY_LOAD))
+    row_hash = F.xxhash64(*rows.columns)
 
     def append_new(batch: DataFrame, _batch_id: int) -> None:
-        earlier = seen.read(seen.partitions_of(batch)).withColumn("_new", F.lit(False))
+        arriving = batch.select(row_hash.alias("_hash")).distinct()
+        earlier = (
+            seen.read(seen.partitions_of(batch))
+            .join(arriving, row_hash == F.col("_hash"), "left_semi")
+            .withColumn("_new", F.lit(False))
+        )
         sightings = batch.withColumn("_new", F.lit(True)).unionByName(earlier)
         first = sightings.groupBy(*rows.columns).agg(F.bool_and("_new").alias("_new")).where("_new")
         seen.append(first)
@@ -89,3 +95,8 @@ def _table_by_batch(warehouse: Warehouse, suffix: str, schema: T.StructType) ->
     name = f"{warehouse.dataset.name}_stream_{suffix}"
     numbered = T.StructType([*schema, T.StructField(BY_BATCH.column, T.LongType())])
     return warehouse.table(STAGING, TableSpec(name, numbered, partitioning=BY_BATCH))
+
+
+def _write_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
+    numbered = rows.withColumn(BY_BATCH.column, F.lit(batch_id))
+    table.replace_partitions(numbered, [batch_id], clustered=True)

@@ -23,12 +23,13 @@ def rejects_spec(dataset: Dataset) -> TableSpec:
         .add("reject_reason", T.StringType(), nullable=False)
         .add("rejected_at", T.TimestampNTZType(), nullable=False)
     )
-    return TableSpec(f"{dataset.name}_rejects", schema, partitioning=BY_LOAD)
+    return TableSpec(f"{dataset.name}_rejects", schema, (), BY_LOAD, audit_column="rejected_at")
 
 
 def master_spec(dataset: Dataset) -> TableSpec:
     """The known entities, one row each."""
-    return TableSpec(dataset.master.name, dataset.master.schema, (dataset.master.key,))
+    master = dataset.master
+    return TableSpec(master.name, master.schema, (master.key,), audit_column="updated_at")
 
 
 def core_spec(dataset: Dataset) -> TableSpec:
@@ -46,7 +47,7 @@ def core_spec(dataset: Dataset) -> TableSpec:
     schema.add("updated_at", T.TimestampNTZType(), nullable=False)
     time_field = dataset.partition_by_day_of
     partitioning = Partitioning.by_day_of(time_field) if time_field else UNDIVIDED
-    return TableSpec(dataset.name, schema, dataset.key, partitioning)
+    return TableSpec(dataset.name, schema, dataset.key, partitioning, audit_column="updated_at")
 
 
 def _staged_fields(dataset: Dataset, lineage_required: bool) -> T.StructType:

@@ -7,7 +7,7 @@ job, and a job that fails leaves it as it was. One job writes to a table at a ti
 
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluiceway.errors import ConstraintError
+from sluiceway.functions.clock import utc_now, wall_clock
 from sluiceway.functions.text import quote_name
 from sluiceway.operators.constraints import check_not_null, check_unique
 from sluiceway.operators.merge import latest_in_key_order, upsert
-from sluiceway.operators.schema import align_by_name
+from sluiceway.operators.schema import align_by_name, apply_defaults
 from sluiceway.sources.filesystem import FileSystem, escape_glob
 
 PartitionValue = date | int
@@ -62,12 +63,17 @@ UNDIVIDED = Partitioning("whole_table", "int", "0")
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declaration. Columns that are not nullable in ``schema`` are required."""
+    """A table's declaration. Columns that are not nullable in ``schema`` are required.
+
+    Attributes:
+        audit_column: Takes the current time in inserted rows that omit it.
+    """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
     partitioning: Partitioning = UNDIVIDED
+    audit_column: str | None = None
 
 
 @dataclass(frozen=True)
@@ -123,8 +129,10 @@ class Table:
         if new := [field for field in fields if field.name not in existing]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_column_list(new)})")
 
-    def insert(self, rows: DataFrame) -> None:
+    def insert(self, rows: DataFrame, now: datetime | None = None) -> None:
         """Add rows after checking required columns and the key. Raises ``ConstraintError``."""
+        if self.spec.audit_column:
+            rows = apply_defaults(rows, {self.spec.audit_column: wall_clock(now or utc_now())})
         rows = align_by_name(rows, self.schema)
         if required := [field.name for field in self.spec.schema if not field.nullable]:
             nulls = check_not_null(rows, required).first().asDict()

@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from sluiceway.dataset import Field
 from sluiceway.plans.master import sync_master
 from sluiceway.plans.pipeline import load_staged
@@ -16,9 +18,15 @@ from tests.support.frames import bag, frame
 DAY = march(10)
 
 
+def test_an_omitted_audit_time_takes_the_run_time(spark):
+    master = Sandbox(spark).master
+    master.insert(master_of(spark, "S01"), NOW)
+    assert master.read().collect() == [("S01", None, "inactive", NOW)]
+
+
 def test_the_last_change_reaches_the_master_with_the_run_time(spark):
     master = Sandbox(spark).master
-    master.insert(master_of(spark, "kept", "changed"))
+    master.insert(master_of(spark, "kept", "changed").withColumn("updated_at", F.lit(None)))
     extracts = frame(
         spark,
         [

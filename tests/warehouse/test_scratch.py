@@ -24,7 +24,7 @@ def test_a_block_removes_its_own_copy_and_no_other(spark):
 
 def test_a_cluster_never_gets_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.unset")
-    monkeypatch.setattr(scratch, "is_local", lambda _spark: False)
+    monkeypatch.setattr(scratch, "on_one_machine", lambda _spark: False)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="all executors share"):
         scratch.scratch_folder(spark, "anything")
