@@ -1,7 +1,7 @@
 """Starting a Spark session, and the few things that jobs need from the one they are given."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor, wait
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +16,8 @@ BATCH_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MAX_CONCURRENT_STEPS = 8
+
 
 def build_session(app_name: str, settings: Mapping[str, Any] | None = None) -> SparkSession:
     """A session for batch jobs. Sizing is left to ``spark-submit`` or ``settings``."""
@@ -43,8 +45,8 @@ def in_background(spark: SparkSession, step: Callable[[], Any]) -> Future:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that one uses the cores that another leaves idle."""
-    started = [in_background(spark, step) for step in steps]
-    wait(started)
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in started]
 
 

@@ -3,12 +3,14 @@
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 
-from sluiceway.scratch import materialize, scratch_folder
+from sluiceway.functions.text import column
+from sluiceway.scratch import scratch_folder
 from sluiceway.session import in_one_process
 
 URL_SETTING = "spark.sluiceway.jdbc.url"
@@ -38,10 +40,12 @@ class Database:
 
         Each task commits by itself, so one that is lost just after its commit inserts its rows a
         second time. Rows are therefore numbered, and :meth:`read_appended` returns each only once.
+        They are sorted first, so that a repeated task gives each row the same number again.
         """
-        numbered = materialize(rows.withColumn(_ROW, F.monotonically_increasing_id()), "transfer")
         (
-            numbered.repartition(self.connections, _ROW)
+            rows.repartition(self.connections)
+            .sortWithinPartitions(*map(column, rows.columns))
+            .withColumn(_ROW, F.monotonically_increasing_id())
             .withColumn(_TRANSFER, F.lit(uuid.uuid4().int >> 65).cast("long"))
             .write.format("jdbc")
             .options(url=self.url, dbtable=table, batchsize=PAGE_ROWS)
@@ -90,4 +94,7 @@ def session_database(spark: SparkSession) -> Database:
     if not in_one_process(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     folder = scratch_folder(spark, "derby").removeprefix("file:")
-    return Database(f"jdbc:derby:{folder};create=true")
+    Path(folder).mkdir(parents=True)
+    # Derby would otherwise put its log into the working directory.
+    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+    return Database(f"jdbc:derby:{folder}/database;create=true")
