@@ -365,3 +365,27 @@ SELECT logical_date, reject_reason, count(*) AS records,
     count(*) FILTER (state = 'open') AS open_records
 FROM states GROUP BY ALL
 """
+
+_ADDED_VALUES = """(
+    SELECT *, value AS device_id, value AS event_timestamp, value AS event_date,
+        value AS metric_value
+    FROM (UNPIVOT (SELECT logical_date, firmware, battery_pct, note FROM telemetry_raw)
+        ON firmware, battery_pct, note)
+    WHERE value <> '')"""
+
+PROMOTION_CANDIDATES = rf"""
+WITH {typed(_ADDED_VALUES)},
+tries AS (
+    SELECT name, value, logical_date, unnest(range(6)) AS place,
+        unnest(['int', 'bigint', 'decimal(38,18)', 'date', 'timestamp_ntz', 'string']) AS kind,
+        unnest([whole AND try_cast(value AS INT) NOTNULL,
+            whole AND try_cast(value AS BIGINT) NOTNULL,
+            metric NOTNULL, day NOTNULL, ts NOTNULL, true]) AS fits
+    FROM (SELECT *, regexp_full_match(value, '[+-]?\d+') AS whole FROM typed)
+)
+SELECT name AS column_name, min(logical_date) AS first_filled, count(*) AS filled_rows,
+    count(DISTINCT value) AS distinct_values, kind AS suggested_type,
+    count(*) FILTER (NOT fits) AS unfit_rows
+FROM tries GROUP BY name, place, kind HAVING 20 * unfit_rows <= filled_rows
+QUALIFY place = min(place) OVER (PARTITION BY name)
+"""

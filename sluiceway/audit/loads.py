@@ -43,23 +43,17 @@ class DryRun:
 
     @classmethod
     def of(cls, staged: DataFrame, master: DataFrame, dataset: Dataset = TELEMETRY) -> Self:
-        """Do the expensive part once; all reports of the dry run share it."""
+        """Validate the staged rows. All reports of the dry run share that work."""
         staged = declared_columns(staged, dataset)
         records = reject_records(flag_faults(staged, master, dataset), dataset, datetime.min)
         rejects = materialize(records.drop("ingestion_ts", "source_file", "rejected_at"), "rejects")
         survivors = exclude_rejected(staged, rejects, dataset.key)
         candidates = core_candidates(survivors, dataset).drop(*dataset.value_names)
-        return cls(dataset, staged, rejects, materialize(candidates, "candidates"))
+        return cls(dataset, staged, rejects, candidates)
 
     def violations(self) -> DataFrame:
         """Per load: its quality figures, and the survivors that would abort its upsert."""
-        metrics = quality_metrics(self.staged, self.rejects, self.dataset)
-        return (
-            quality_gate(metrics, self.dataset.max_null_ratio)
-            .join(load_violations(self.candidates, self.dataset), LOGICAL_DATE, "left")
-            .fillna(0)
-            .fillna(False)
-        )
+        return self._violations(self.candidates)
 
     def report(self, core: DataFrame) -> DataFrame:
         """Per load: rows staged and rejected, its status, and its rows in the resulting core."""
@@ -84,7 +78,7 @@ class DryRun:
         A row that core starts with keeps its date until the first load that writes its key.
         """
         if time_field := self.dataset.partition_by_day_of:
-            in_reach = on_days(time_field, days_of(self.candidates, time_field))
+            in_reach = on_days(time_field, days_of(self._stored_candidates, time_field))
             core = core.where(in_reach | in_loads(self._statuses))
         in_core = F.col("core_date").isNotNull()
         days_kept = F.coalesce(F.datediff("first_write", "core_date"), F.lit(1))
@@ -137,6 +131,19 @@ class DryRun:
             )
         )
 
+    def _violations(self, candidates: DataFrame) -> DataFrame:
+        metrics = quality_metrics(self.staged, self.rejects, self.dataset)
+        return (
+            quality_gate(metrics, self.dataset.max_null_ratio)
+            .join(load_violations(candidates, self.dataset), LOGICAL_DATE, "left")
+            .fillna(0)
+            .fillna(False)
+        )
+
+    @cached_property
+    def _stored_candidates(self) -> DataFrame:
+        return materialize(self.candidates, "candidates")
+
     @cached_property
     def _loads(self) -> DataFrame:
         status = (
@@ -144,7 +151,8 @@ class DryRun:
             .when(F.col("would_abort"), Status.UPSERT_FAILED.value)
             .otherwise(Status.LOADED.value)
         )
-        return materialize(self.violations().withColumn("status", status), "loads")
+        judged = self._violations(self._stored_candidates).withColumn("status", status)
+        return materialize(judged, "loads")
 
     @cached_property
     def _statuses(self) -> dict[date, str]:
@@ -154,7 +162,7 @@ class DryRun:
         """Per key: its date in the starting core, and the first and last load that write it."""
         key = [column(name) for name in self.dataset.key]
         loaded = [day for day, status in self._statuses.items() if status == Status.LOADED]
-        versions = self.candidates.where(in_loads(loaded)).select(
+        versions = self._stored_candidates.where(in_loads(loaded)).select(
             *key, F.col(LOGICAL_DATE).alias("write"), F.lit(None).cast("date").alias("core_date")
         )
         if core is not None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sluiceway.audit import devices, files, keys, rejects
+from sluiceway.audit.columns import suggest_types
 from sluiceway.audit.lateness import arrival_delays
 from sluiceway.audit.loads import DryRun, unbacked_rows
 from sluiceway.dataset import LINEAGE_COLUMNS, LOGICAL_DATE
@@ -175,6 +176,12 @@ def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_profile(staged, [LOGICAL_DATE], schema_diff(staged.columns, LINEAGE_COLUMNS))
 
 
+def promotion_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column that the source added: the type to promote it with, and what would not fit."""
+    staged = Snapshot(spark, data_dir).staging
+    return suggest_types(staged, schema_diff(staged.columns, [*SOURCE_FIELDS, *LINEAGE_COLUMNS]))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days late each load's readings are."""
     return arrival_delays(Snapshot(spark, data_dir).staging)

@@ -20,6 +20,8 @@ MIN_TRAINING_READINGS = 10
 _FENCE = 2.5
 # Shrinks the cycle of a sensor with few readings, or with all of them at one time of day.
 _RIDGE = 0.25
+# A cycle that explains less than this share of the variance is no better a guess than the median.
+_MIN_EXPLAINED = 0.05
 
 
 def fit_daily_cycle(readings: DataFrame, min_readings: int = MIN_TRAINING_READINGS) -> DataFrame:
@@ -53,13 +55,15 @@ def fit_daily_cycle(readings: DataFrame, min_readings: int = MIN_TRAINING_READIN
             "sin_term": F.expr("(sy * cc - cy * cs) / (cc * ss - cs * cs)"),
         }
     )
-    model = solved.selectExpr(
+    explained = F.expr("cos_term * cy + sin_term * sy")
+    cyclic = explained > _MIN_EXPLAINED * F.col("yy")
+    model = solved.withColumns({"explained": explained, "cyclic": cyclic}).selectExpr(
         *SERIES,
         "median",
-        "double(median) + y - cos_term * c - sin_term * s AS level",
-        "cos_term",
-        "sin_term",
-        "sqrt(greatest(yy - cos_term * cy - sin_term * sy, 0)) AS noise",
+        "double(median) + if(cyclic, y - cos_term * c - sin_term * s, 0) AS level",
+        "if(cyclic, cos_term, 0) AS cos_term",
+        "if(cyclic, sin_term, 0) AS sin_term",
+        "sqrt(greatest(yy - explained, 0)) AS noise",
     )
     return materialize(model, "daily-cycle")
 

@@ -1,5 +1,7 @@
 """Grouping devices by how their data goes wrong."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -9,6 +11,7 @@ from sluiceway.dataset import LOGICAL_DATE
 from sluiceway.functions.casts import cast_date
 from sluiceway.functions.text import is_blank
 from sluiceway.scratch import materialize
+from sluiceway.session import concurrently
 
 FEATURES = ("critical_share", "blank_metric_share", "late_share")
 
@@ -36,9 +39,7 @@ def cluster_devices(shares: DataFrame, clusters: int = 4, starts: int = 3) -> Da
     if shares.isEmpty():
         return shares.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(shares)
-    models = (
-        KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points)
-        for seed in range(starts)
-    )
+    tries = (KMeans(k=clusters, seed=seed, predictionCol="cluster_id") for seed in range(starts))
+    models = concurrently(shares.sparkSession, *(partial(kmeans.fit, points) for kmeans in tries))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

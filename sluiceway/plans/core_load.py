@@ -83,6 +83,7 @@ def upsert_loads(
         return {}
     staged = declared_columns(staging.read().where(in_loads(dates)), dataset)
     survivors = exclude_rejected(staged, rejects.read(dates), dataset.key)
+    core.recover()
     counting = in_background(core.spark, lambda: core_counts(core, dates))
     with materialized(core_candidates(survivors, dataset)) as candidates:
         checks = _check(candidates, dates, core, dataset)

@@ -73,12 +73,13 @@ class FileSystem:
         finally:
             reader.close()
 
-    def create(self, path: str, text: str, modified_millis: int) -> None:
-        """Write a short UTF-8 file with the given modification time. It must not exist yet."""
+    def create(self, path: str, text: str, modified_millis: int | None = None) -> None:
+        """Write a short UTF-8 file, which must not exist yet, and optionally set its time."""
         target = self._path(path)
         stream = self._fs.create(target, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        self._fs.setTimes(target, modified_millis, -1)
+        if modified_millis is not None:
+            self._fs.setTimes(target, modified_millis, -1)

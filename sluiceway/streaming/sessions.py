@@ -33,6 +33,7 @@ def track_sessions(staged: DataFrame, warehouse: Warehouse, gap: timedelta = SES
     """
     spec = TableSpec("device_sessions", StructType.fromDDL(_SESSIONS_SCHEMA), (), _BY_MONTH)
     sessions = warehouse.table(CURATED, spec)
+    sessions.recover()
     moments = staged.where(key_present("device_id")).select(
         "device_id", cast_timestamp("event_timestamp").alias("moment")
     )

@@ -2,7 +2,8 @@
 
 Every replacement is a dynamic partition overwrite: Spark writes the new files aside and swaps the
 partitions in only when the job has succeeded. A table can therefore be read and replaced in one
-job, and a job that fails leaves it as it was. One job writes to a table at a time.
+job, and a job that fails leaves it as it was. If the application dies during the swap, the next
+write completes it first. One job writes to a table at a time.
 """
 
 from collections.abc import Collection, Iterable, Sequence
@@ -20,7 +21,8 @@ from sluiceway.functions.text import quote_name
 from sluiceway.operators.constraints import check_not_null, check_unique
 from sluiceway.operators.merge import latest_in_key_order, upsert
 from sluiceway.operators.schema import align_by_name, apply_defaults
-from sluiceway.sources.filesystem import FileSystem, escape_glob
+from sluiceway.sources.filesystem import escape_glob
+from sluiceway.warehouse.folder import TableFolder
 
 PartitionValue = date | int
 
@@ -94,13 +96,15 @@ class Table:
     spark: SparkSession
     name: str
     spec: TableSpec
+    folder: TableFolder
 
     @classmethod
     def open(cls, spark: SparkSession, database: str, location: str, spec: TableSpec) -> Self:
         """Create the table if the catalog lacks it, taking over any files at ``location``."""
-        table = cls(spark, f"{quote_name(database)}.{quote_name(spec.name)}", spec)
-        if not spark.catalog.tableExists(table.name):
-            table._create(location)
+        name = f"{quote_name(database)}.{quote_name(spec.name)}"
+        table = cls(spark, name, spec, TableFolder(spark, location))
+        if not spark.catalog.tableExists(name):
+            table._create()
         return table
 
     @property
@@ -128,9 +132,19 @@ class Table:
         existing = set(self._stored().columns)
         if new := [field for field in fields if field.name not in existing]:
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_column_list(new)})")
+            self.folder.record_columns(self.schema)
+
+    def recover(self) -> None:
+        """Complete a replacement whose job succeeded but whose swap was cut short, if any."""
+        for swap in self.folder.interrupted_swaps():
+            self.spark.catalog.recoverPartitions(self.name)
+            remaining = self.spark.read.schema(self._stored().schema).parquet(escape_glob(swap))
+            self._write(remaining, overwrite=True)
+            self.folder.mark_recovered(swap)
 
     def insert(self, rows: DataFrame, now: datetime | None = None) -> None:
         """Add rows after checking required columns and the key. Raises ``ConstraintError``."""
+        self.recover()
         if self.spec.audit_column:
             rows = apply_defaults(rows, {self.spec.audit_column: wall_clock(now or utc_now())})
         rows = align_by_name(rows, self.schema)
@@ -149,20 +163,24 @@ class Table:
 
         Pass ``clustered`` if each task's rows belong to few partitions already, to save a shuffle.
         """
+        self.recover()
         self._write(self._arranged(rows, clustered), overwrite=False)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[PartitionValue], *, clustered: bool = False
     ) -> None:
         """Make ``rows`` the contents of these partitions, emptying those that get no rows."""
+        self.recover()
         self._replace(self._arranged(rows, clustered), set(map(str, partitions)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the contents of the whole table."""
+        self.recover()
         self._replace(self._arranged(rows, clustered=False), self._stored_partitions())
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert rows by key, or update the columns they bring. No key may come twice."""
+        self.recover()
         incoming = align_by_name(rows, self.schema)
         stored = self.read(self.partitions_of(rows))
         merged = upsert(stored, incoming, self.spec.key, rows.columns)
@@ -183,6 +201,7 @@ class Table:
         Args:
             partitions: The touched partitions if they are known, which saves a pass over the rows.
         """
+        self.recover()
         touched = self.partitions_of(rows) if partitions is None else partitions
         if not touched:
             return
@@ -196,10 +215,8 @@ class Table:
         merged = latest_in_key_order(versions, place, [*order, "_incoming"])
         self._write(align_by_name(merged, self._stored().schema), overwrite=True)
 
-    def _create(self, location: str) -> None:
-        layout = self.spec.partitioning
-        files = FileSystem(self.spark, location)
-        files.make_folder(location)
+    def _create(self) -> None:
+        layout, location = self.spec.partitioning, self.folder.location
         columns = _column_list([f for f in self.spec.schema if f.name != layout.column])
         # The overwrite mode is declared on the table because insertInto ignores it as an option.
         self.spark.sql(
@@ -207,10 +224,14 @@ class Table:
             f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
             f"PARTITIONED BY ({layout.column}) LOCATION {sql_string(location)}"
         )
-        if any(files.files_under(location)):
+        known = self.folder.recorded_columns()
+        if self.folder.has_rows():
             self.spark.catalog.recoverPartitions(self.name)
-            found = self.spark.read.option("mergeSchema", True).parquet(escape_glob(location))
-            self.add_columns(found.schema)
+            # Only files that someone else wrote have to be opened to learn their columns.
+            merging = self.spark.read.option("mergeSchema", True)
+            known = known or merging.parquet(escape_glob(location)).schema
+        self.add_columns(known or ())
+        self.folder.record_columns(self.schema)
 
     def _stored(self) -> DataFrame:
         return self.spark.table(self.name)

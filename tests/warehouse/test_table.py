@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from sluiceway.warehouse import Partitioning, TableSpec, Warehouse
 from tests.support.feeds import march
 from tests.support.frames import bag, frame
 
+LAKE = "it's [a] lake"
 SCHEMA = "key int, value string, day date"
 STORED = {(1, "old", march(1)), (2, "old", march(2))}
 
@@ -15,7 +18,7 @@ STORED = {(1, "old", march(1)), (2, "old", march(2))}
 def open_table(spark, folder, prefix=None):
     schema = T.StructType.fromDDL("key int NOT NULL, value string, day date NOT NULL")
     spec = TableSpec("items", schema, ("key",), Partitioning("day"))
-    return Warehouse(spark, str(folder / "it's [a] lake"), prefix=prefix).table("core", spec)
+    return Warehouse(spark, str(folder / LAKE), prefix=prefix).table("core", spec)
 
 
 def files_of(folder, day):
@@ -77,6 +80,31 @@ def test_a_table_unknown_to_the_catalog_is_reopened_from_its_files(spark, tmp_pa
     assert bag(reopened.read(), "`probe.depth x`") == {None: 2, "7": 1}
 
 
+def test_a_column_that_no_file_has_yet_survives_reopening(spark, tmp_path, table):
+    table.add_columns([T.StructField("added", T.IntegerType())])
+    assert open_table(spark, tmp_path, prefix="widened_").read().dtypes[-1] == ("added", "int")
+
+
+def test_files_that_someone_else_wrote_are_taken_over(spark, tmp_path):
+    rows = frame(spark, [(1, "old", march(1), "theirs")], f"{SCHEMA}, extra string")
+    rows.write.partitionBy("day").parquet(str(tmp_path / LAKE / "core" / "items"))
+    assert bag(open_table(spark, tmp_path).read()) == bag(rows)
+
+
+def test_a_swap_that_was_cut_short_is_completed_once(spark, tmp_path, table):
+    # The state after a crash: the old partition is gone, and the new one is not yet in its place.
+    folder = tmp_path / LAKE / "core" / "items"
+    replacement = frame(spark, [(1, "swapped", march(1)), (4, "swapped", march(1))], SCHEMA)
+    replacement.write.partitionBy("day").parquet(str(folder / ".spark-staging-1"))
+    shutil.rmtree(folder / f"day={march(1)}")
+
+    restarted = open_table(spark, tmp_path, prefix="restarted_")
+    for key in (4, 5):
+        restarted.merge_versions(frame(spark, [(key, "new", march(1))], SCHEMA))
+    values = {1: "swapped", 2: "old", 4: "new", 5: "new"}
+    assert dict(restarted.read().drop("day").collect()) == values
+
+
 def test_a_prefix_cannot_stand_for_two_locations(spark, tmp_path):
     open_table(spark, tmp_path / "one", prefix="taken_")
     with pytest.raises(ValueError, match="taken_core"):
