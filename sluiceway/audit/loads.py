@@ -20,7 +20,7 @@ from sluiceway.operators.quality import (
     reject_records,
 )
 from sluiceway.operators.schema import declared_columns, keyed_rows
-from sluiceway.plans.pipeline import Status
+from sluiceway.plans.loader import Status
 from sluiceway.scratch import materialize
 from sluiceway.telemetry import TELEMETRY
 

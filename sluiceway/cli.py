@@ -21,7 +21,7 @@ from sluiceway.errors import LoadError
 from sluiceway.functions.clock import utc_now
 from sluiceway.models import queries as model_queries
 from sluiceway.monitoring import queries as monitoring_queries
-from sluiceway.plans import pipeline
+from sluiceway.plans import loader
 from sluiceway.plans import queries as load_queries
 from sluiceway.plans.core_load import upsert_loads
 from sluiceway.plans.master import sync_master
@@ -135,7 +135,7 @@ def _sync_master(spark: SparkSession, options: argparse.Namespace) -> int:
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Stage, validate and upsert one date's file."""
     places = LandingFolder(spark, options.landing), _warehouse(spark, options)
-    return _report([pipeline.run_daily_load(options.date, *places, options.run_time, options.mode)])
+    return _report([loader.run_daily_load(options.date, *places, options.run_time, options.mode)])
 
 
 def _stage(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -148,7 +148,7 @@ def _stage(spark: SparkSession, options: argparse.Namespace) -> int:
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     """Quarantine a staged date's bad rows and decide the quality gate."""
     warehouse = _warehouse(spark, options)
-    (validation,) = pipeline.validate_staged([options.date], warehouse, options.run_time).values()
+    (validation,) = loader.validate_staged([options.date], warehouse, options.run_time).values()
     _emit(asdict(validation))
     return SUCCEEDED if validation.passed else REFUSED
 
@@ -166,7 +166,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load a range of dates from their files, carrying on past those that fail."""
     dates = options.first, options.last
     places = LandingFolder(spark, options.landing), _warehouse(spark, options)
-    return _report(pipeline.backfill_from_files(*dates, *places, options.run_time, options.mode))
+    return _report(loader.backfill_from_files(*dates, *places, options.run_time, options.mode))
 
 
 def _backfill_staged(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -174,7 +174,7 @@ def _backfill_staged(spark: SparkSession, options: argparse.Namespace) -> int:
     run = options.first, options.last, _warehouse(spark, options), options.run_time
     if options.resume:
         return _report(resume_backfill(options.resume, *run))
-    return _report(pipeline.backfill_from_staging(*run))
+    return _report(loader.backfill_from_staging(*run))
 
 
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -209,12 +209,12 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, dataset, prefix=options.prefix)
 
 
-def _report(outcomes: Iterable[pipeline.LoadOutcome]) -> int:
+def _report(outcomes: Iterable[loader.LoadOutcome]) -> int:
     status = SUCCEEDED
     for outcome in outcomes:
         _emit(asdict(outcome))
         if outcome.failed:
-            is_missing = outcome.status == pipeline.Status.MISSING_FILE
+            is_missing = outcome.status == loader.Status.MISSING_FILE
             status = max(status, FAILED if is_missing else REFUSED)
     return status
 

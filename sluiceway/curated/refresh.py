@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from sluiceway.dataset import LOGICAL_DATE
 from sluiceway.operators.calendar import date_literal
-from sluiceway.plans.pipeline import load_staged
+from sluiceway.plans.loader import load_staged
 from sluiceway.telemetry import KEY
 from sluiceway.warehouse import Partitioning, Table, TableSpec, Warehouse
 from sluiceway.warehouse.layers import CURATED

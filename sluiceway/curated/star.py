@@ -2,14 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluiceway.operators.skew import lookup_join
+from sluiceway.scratch import materialize
 from sluiceway.session import concurrently
 from sluiceway.telemetry import KEY
 from sluiceway.warehouse import Partitioning, Warehouse
 
+# Short enough that keys stay exact in tools that hold numbers as doubles.
+HASH_BITS = 48
+
 
 @dataclass(frozen=True)
 class Star:
@@ -22,9 +26,9 @@ class Star:
 
     def flattened(self) -> DataFrame:
         """The facts joined back to their dimensions, as a reporting tool would see them."""
-        rows = lookup_join(self.facts, self.dates, ["date_key"], "inner")
+        rows = lookup_join(self.facts, self.devices, ["device_key"], "inner")
         rows = lookup_join(rows, self.types, ["type_key"], "inner")
-        rows = lookup_join(rows, self.devices, ["device_key"], "inner")
+        rows = lookup_join(rows, self.dates, ["date_key"], "inner")
         attributes = ["device_name", "status", "date_key", "iso_weekday", "device_key", "type_key"]
         return rows.select(*KEY, "metric_value", *attributes)
 
@@ -33,8 +37,8 @@ def publish_star(core: DataFrame, master: DataFrame, warehouse: Warehouse) -> St
     """Rebuild the four tables in the curated layer.
 
     The device dimension has registered devices without readings, and reporting devices that are not
-    registered. Each task numbers its own dimension rows, so keys are unique but not consecutive,
-    and hold for this build only. Facts take their keys from the dimensions as stored.
+    registered. A key is the hash of its text, so it stays the same from build to build and the
+    facts compute theirs without a join. Only texts that share a hash are numbered and looked up.
     """
     all_devices = master.select("device_id", "device_name", "status").join(
         core.select("device_id").distinct(), "device_id", "full"
@@ -43,21 +47,34 @@ def publish_star(core: DataFrame, master: DataFrame, warehouse: Warehouse) -> St
     weekday = (F.weekday("event_date") + 1).alias("iso_weekday")
     devices, types, dates = concurrently(
         warehouse.spark,
-        lambda: warehouse.publish("dim_device", _numbered(all_devices, "device_key")),
-        lambda: warehouse.publish("dim_type", _numbered(all_types, "type_key")),
+        lambda: warehouse.publish("dim_device", _dimension(all_devices, "device_id", "device_key")),
+        lambda: warehouse.publish("dim_type", _dimension(all_types, "event_type", "type_key")),
         lambda: warehouse.publish("dim_date", all_days.select(_date_key(), "*", weekday)),
     )
 
     readings = core.select(*KEY, "metric_value", _date_key())
-    keyed = lookup_join(readings, types, ["event_type"], "inner")
-    keyed = lookup_join(keyed, devices.select("device_id", "device_key"), ["device_id"], "inner")
+    keyed = _with_key(readings, devices, "device_id", "device_key")
+    keyed = _with_key(keyed, types, "event_type", "type_key")
     facts = keyed.select("device_key", "type_key", "date_key", "event_timestamp", "metric_value")
     stored = warehouse.publish("fact_reading", facts, Partitioning("date_key", "int"))
     return Star(devices, types, dates, stored)
 
 
-def _numbered(dimension: DataFrame, key: str) -> DataFrame:
-    return dimension.select(F.monotonically_increasing_id().alias(key), "*")
+def _dimension(members: DataFrame, text: str, key: str) -> DataFrame:
+    rivals_before = F.row_number().over(Window.partitionBy(_hash(text)).orderBy(text)) - 1
+    return members.select((_hash(text) + rivals_before.cast("long") * 2**HASH_BITS).alias(key), "*")
+
+
+def _with_key(facts: DataFrame, dimension: DataFrame, text: str, key: str) -> DataFrame:
+    displaced = dimension.where(F.col(key) >= 2**HASH_BITS).select(text, key)
+    if displaced.isEmpty():
+        return facts.withColumn(key, _hash(text))
+    looked_up = lookup_join(facts, materialize(displaced, "displaced-keys"), [text])
+    return looked_up.withColumn(key, F.coalesce(key, _hash(text)))
+
+
+def _hash(text: str) -> Column:
+    return F.pmod(F.xxhash64(text), F.lit(2**HASH_BITS))
 
 
 def _date_key() -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.clock import DAY, MICROSECOND, epoch_micros
 from sluiceway.models.holdout import is_held_out
-from sluiceway.operators.quantiles import MEDIAN, group_quantiles
-from sluiceway.operators.skew import HotKeys, lookup_join
+from sluiceway.operators.quantiles import MEDIAN, with_quantiles
+from sluiceway.operators.skew import HotKeys, hot_keys_apart, lookup_join
 from sluiceway.scratch import materialize
 from sluiceway.sensors.trends import measured
 from sluiceway.telemetry import KEY, SERIES
@@ -31,25 +31,8 @@ def fit_daily_cycle(readings: DataFrame, min_readings: int = MIN_TRAINING_READIN
     to the rest by least squares, which needs only covariances and so is a plain aggregate.
     ``noise`` is the standard deviation of what the wave leaves unexplained.
     """
-    values = measured(readings)
-    hot = HotKeys.find(values, SERIES)
-    shares = {"q1": Fraction(1, 4), "median": MEDIAN, "q3": Fraction(3, 4)}
-    quartiles = group_quantiles(values, SERIES, "metric_value", shares, hot)
-    fences = quartiles.where(F.col("value_count") >= min_readings).selectExpr(
-        *SERIES, "median", f"{_FENCE} * (double(q3) - double(q1)) AS reach"
-    )
-    inliers = (
-        lookup_join(values, materialize(fences, "fences"), SERIES, "inner", hot=hot)
-        .withColumns({"y": F.expr("double(metric_value) - double(median)"), "angle": _angle()})
-        .where(F.abs("y") <= F.col("reach"))
-        .withColumns({"c": F.cos("angle"), "s": F.sin("angle")})
-    )
-    moments = inliers.groupBy(*SERIES, "median").agg(
-        *(F.avg(name).alias(name) for name in "csy"),
-        *((F.var_pop(name) + _RIDGE / F.count("*")).alias(name * 2) for name in "cs"),
-        *(F.covar_pop(*pair).alias(pair) for pair in ("cs", "cy", "sy", "yy")),
-    )
-    solved = moments.withColumns(
+    moments = hot_keys_apart(measured(readings), SERIES, _inlier_moments)
+    solved = moments.where(F.col("value_count") >= min_readings).withColumns(
         {
             "cos_term": F.expr("(cy * ss - sy * cs) / (cc * ss - cs * cs)"),
             "sin_term": F.expr("(sy * cc - cy * cs) / (cc * ss - cs * cs)"),
@@ -90,6 +73,23 @@ def impute_metrics(core: DataFrame) -> DataFrame:
     )
 
 
+def _inlier_moments(values: DataFrame, hot: HotKeys) -> DataFrame:
+    """Means and covariances of ``y``, the centred value, and the time's cosine and sine."""
+    quartiles = {"q1": Fraction(1, 4), "median": MEDIAN, "q3": Fraction(3, 4)}
+    return (
+        with_quantiles(values, hot, "metric_value", quartiles)
+        .withColumns({"y": F.expr("double(metric_value) - double(median)"), "angle": _angle()})
+        .where(f"abs(y) <= {_FENCE} * (double(q3) - double(q1))")
+        .withColumns({"c": F.cos("angle"), "s": F.sin("angle")})
+        .groupBy(*SERIES, "value_count", "median")
+        .agg(
+            *(F.avg(name).alias(name) for name in "csy"),
+            *((F.var_pop(name) + _RIDGE / F.count("*")).alias(name * 2) for name in "cs"),
+            *(F.covar_pop(*pair).alias(pair) for pair in ("cs", "cy", "sy", "yy")),
+        )
+    )
+
+
 def _angle() -> Column:
     day = DAY // MICROSECOND
     return F.pmod(epoch_micros("event_timestamp"), F.lit(day)) * (2 * math.pi / day)

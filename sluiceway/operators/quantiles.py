@@ -1,13 +1,19 @@
-"""Exact quantiles per group, for groups of any size."""
+"""Exact quantiles per group, for groups of any size.
+
+The quantile q of n values is the one at rank ceil(q * n). The median of an even number of values is
+thus the lower middle one, and results keep the value's type. Spark's exact ``percentile`` would
+hold a group's values in one task's memory, so it is not used.
+"""
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluiceway.operators.skew import HotKeys
+from sluiceway.operators.skew import HotKeys, lookup_join
 from sluiceway.operators.windows import SlicedWindow, group_sum, running_sum
+from sluiceway.scratch import materialize
 
 MEDIAN = Fraction(1, 2)
 
@@ -19,23 +25,41 @@ def group_quantiles(
     quantiles: Mapping[str, Fraction],
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """For each group of n non-null values, ``value_count`` and the value at each rank ceil(q * n).
+    """One row per group with non-null values: ``value_count`` and each of the quantiles.
 
-    The median of an even number of values is thus the lower middle one, and results keep the
-    value's type. Spark's exact ``percentile`` would hold a group's values in one task's memory;
-    here equal values are counted first and the counts are ranked in a sliced window.
+    Equal values are counted first, and the counts are ranked in a sliced window.
     """
     values = rows.where(F.col(value).isNotNull()).select(*keys, value)
     ranked = SlicedWindow.fit(values, keys, value, hot=hot).with_columns(
         values.groupBy(*keys, value).agg(F.count("*").alias("_copies")),
-        _at_most=running_sum("_copies"),
-        _total=group_sum("_copies"),
+        _rank=running_sum("_copies"),
+        value_count=group_sum("_copies"),
     )
-    at_most, total = F.col("_at_most"), F.col("_total")
-    return ranked.groupBy(*keys).agg(
-        F.sum("_copies").alias("value_count"),
-        *(
-            F.min(F.when(at_most * q.denominator >= total * q.numerator, F.col(value))).alias(name)
-            for name, q in quantiles.items()
-        ),
+    return ranked.groupBy(*keys, "value_count").agg(
+        *(_first_to_reach(share, value).alias(name) for name, share in quantiles.items())
     )
+
+
+def with_quantiles(
+    rows: DataFrame, hot: HotKeys, value: str, quantiles: Mapping[str, Fraction]
+) -> DataFrame:
+    """Add the ``value_count`` and quantiles of each row's group. No value may be null.
+
+    Rows without hot keys need one window, and stay partitioned by their group for the next step.
+    Use :func:`~sluiceway.operators.skew.hot_keys_apart` to send most rows that way.
+    """
+    if hot.hashes:
+        found = materialize(group_quantiles(rows, hot.keys, value, quantiles, hot), "quantiles")
+        return lookup_join(rows, found, hot.keys, "inner", hot=hot)
+    by_value = Window.partitionBy(*hot.keys).orderBy(value)
+    whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.withColumns(
+        {"_rank": F.row_number().over(by_value), "value_count": F.count("*").over(whole)}
+    )
+    picked = {name: _first_to_reach(share, value).over(whole) for name, share in quantiles.items()}
+    return ranked.withColumns(picked).drop("_rank")
+
+
+def _first_to_reach(share: Fraction, value: str) -> Column:
+    rank, count = F.col("_rank").cast("long"), F.col("value_count")
+    return F.min(F.when(rank * share.denominator >= count * share.numerator, F.col(value)))

@@ -1,13 +1,14 @@
 """Finding the keys that are too large for one task, and joining in spite of them."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import all_of, column
+from sluiceway.scratch import materialize
 from sluiceway.session import fits_broadcast, shuffle_partitions
 
 MIN_HOT_ROWS = 1_000
@@ -50,6 +51,21 @@ class HotKeys:
         return F.xxhash64(*map(column, self.keys)).isin(*self.hashes)
 
 
+def hot_keys_apart(
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, HotKeys], DataFrame]
+) -> DataFrame:
+    """Apply a computation per key to the hot keys and to all others separately.
+
+    ``compute`` is told which keys of its rows are hot, so only those pay for being spread out.
+    That takes several passes, which read a copy of the hot rows and not the whole table.
+    """
+    hot = HotKeys.find(rows, keys)
+    if not hot.hashes:
+        return compute(rows, hot)
+    ordinary = compute(rows.where(~hot.matches()), replace(hot, hashes=()))
+    return ordinary.unionByName(compute(materialize(rows.where(hot.matches()), "hot-rows"), hot))
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -17,7 +17,7 @@ from sluiceway.dataset import LOGICAL_DATE, Dataset, Field
 from sluiceway.errors import LoadError
 from sluiceway.operators.calendar import date_range, in_loads, logical_dates
 from sluiceway.operators.schema import add_lineage
-from sluiceway.plans import pipeline, summaries
+from sluiceway.plans import loader, summaries
 from sluiceway.plans.database import stage_in_database
 from sluiceway.plans.master import sync_master
 from sluiceway.plans.order_lines import ORDER_LINES
@@ -45,7 +45,7 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, warehouse = _with_files(snapshot, newest)
     for logical_date in newest:
         with suppress(LoadError):
-            pipeline.run_daily_load(logical_date, landing, warehouse, RUN_TIME)
+            loader.run_daily_load(logical_date, landing, warehouse, RUN_TIME)
     return warehouse.core.read()
 
 
@@ -56,7 +56,7 @@ def backfill_files(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, warehouse = _with_files(snapshot, dates)
     outcomes = []
     if dates:
-        outcomes = pipeline.backfill_from_files(dates[0], dates[-1], landing, warehouse, RUN_TIME)
+        outcomes = loader.backfill_from_files(dates[0], dates[-1], landing, warehouse, RUN_TIME)
     return summaries.outcome_report(outcomes, warehouse)
 
 
@@ -70,8 +70,8 @@ def corrected_file_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = logical_dates(redelivered)
     landing, warehouse = _with_files(snapshot, dates)
     _copy_into(warehouse.staging, redelivered)
-    pipeline.load_staged(dates, warehouse, RUN_TIME)
-    pipeline.load_deliveries(list(landing.current().values()), warehouse, RUN_TIME)
+    loader.load_staged(dates, warehouse, RUN_TIME)
+    loader.load_deliveries(list(landing.current().values()), warehouse, RUN_TIME)
     return warehouse.core.read()
 
 
@@ -102,7 +102,7 @@ def validate_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Sandbox(spark, staging=snapshot.staging, master=snapshot.master)
     staged = warehouse.staged_dates()
     dates = date_range(staged[0], staged[-1]) if staged else []
-    validations = pipeline.validate_staged(dates, warehouse, RUN_TIME)
+    validations = loader.validate_staged(dates, warehouse, RUN_TIME)
     return small_frame(spark, map(asdict, validations.values()), VALIDATION_SCHEMA)
 
 
@@ -111,7 +111,7 @@ def quarantine_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = Sandbox(spark, staging=snapshot.staging, master=snapshot.master)
     warehouse.rejects.append(snapshot.rejects)
-    pipeline.validate_staged(warehouse.staged_dates(), warehouse, RUN_TIME)
+    loader.validate_staged(warehouse.staged_dates(), warehouse, RUN_TIME)
     return warehouse.rejects.read()
 
 
@@ -125,21 +125,21 @@ def invalid_type_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and upsert the newest staged day. Returns core."""
     warehouse = _with_backlog(Snapshot(spark, data_dir))
-    pipeline.load_staged(warehouse.staged_dates()[-1:], warehouse, RUN_TIME)
+    loader.load_staged(warehouse.staged_dates()[-1:], warehouse, RUN_TIME)
     return warehouse.core.read()
 
 
 def backfill_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and upsert every staged day. Returns core."""
     warehouse = _with_backlog(Snapshot(spark, data_dir))
-    pipeline.backfill_from_staging(date.min, date.max, warehouse, RUN_TIME)
+    loader.backfill_from_staging(date.min, date.max, warehouse, RUN_TIME)
     return warehouse.core.read()
 
 
 def tolerant_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every staged day so that only the quality gate can fail one. Returns core."""
     warehouse = _with_backlog(Snapshot(spark, data_dir), TOLERANT_TELEMETRY)
-    pipeline.backfill_from_staging(date.min, date.max, warehouse, RUN_TIME)
+    loader.backfill_from_staging(date.min, date.max, warehouse, RUN_TIME)
     return warehouse.core.read()
 
 
@@ -150,8 +150,8 @@ def rerun_past_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = _with_backlog(Snapshot(spark, data_dir))
     dates = warehouse.staged_dates()
-    pipeline.load_staged(dates, warehouse, RUN_TIME)
-    pipeline.load_staged(dates[:1], warehouse, RUN_TIME)
+    loader.load_staged(dates, warehouse, RUN_TIME)
+    loader.load_staged(dates[:1], warehouse, RUN_TIME)
     return warehouse.core.read()
 
 
@@ -178,7 +178,7 @@ def resume_stopped_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return finished.join(carried, LOGICAL_DATE, "left").select(
         LOGICAL_DATE,
-        (F.col("status") == pipeline.Status.LOADED.value).alias("loaded"),
+        (F.col("status") == loader.Status.LOADED.value).alias("loaded"),
         F.col("run_no").alias("finished_in_run"),
         F.zeroifnull("core_rows").alias("core_rows"),
         "metric_sum",
@@ -191,7 +191,7 @@ def configured_load_lineitem(spark: SparkSession, data_dir: str) -> DataFrame:
     day = RUN_TIME.date()
     staged = add_lineage(snapshot.table("lineitem"), day, "lineitem.parquet", RUN_TIME)
     warehouse = Sandbox(spark, ORDER_LINES, staging=staged, master=snapshot.table("orders"))
-    pipeline.load_staged([day], warehouse, RUN_TIME)
+    loader.load_staged([day], warehouse, RUN_TIME)
     return warehouse.core.read().drop(LOGICAL_DATE, "updated_at")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway.dataset import LOGICAL_DATE
-from sluiceway.plans.pipeline import LoadOutcome, upsert_validated, validate_staged
+from sluiceway.plans.loader import LoadOutcome, upsert_validated, validate_staged
 from sluiceway.plans.validation import VALIDATION_SCHEMA, Validation
 from sluiceway.session import small_frame
 from sluiceway.warehouse import TableSpec, Warehouse

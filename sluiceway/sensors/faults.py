@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.clock import HOUR, MICROSECOND, SECOND, elapsed
 from sluiceway.functions.numbers import UNITS_PER_ONE, exact_abs, exact_units
-from sluiceway.operators.quantiles import MEDIAN, group_quantiles
-from sluiceway.operators.skew import HotKeys, lookup_join
+from sluiceway.operators.quantiles import MEDIAN, with_quantiles
+from sluiceway.operators.skew import HotKeys, hot_keys_apart
 from sluiceway.operators.windows import (
     SlicedWindow,
     WindowFunction,
@@ -17,36 +17,30 @@ from sluiceway.operators.windows import (
     running_max,
     running_sum,
 )
-from sluiceway.scratch import materialize
 from sluiceway.sensors.trends import measured
 from sluiceway.telemetry import KEY, SERIES
 
 
 def find_gaps(core: DataFrame, factor: int = 3, min_gap: timedelta = HOUR) -> DataFrame:
     """Pauses longer than both ``min_gap`` and ``factor`` times the sensor's median interval."""
-    readings = core.select(*KEY)
-    window = SlicedWindow.fit(readings, SERIES, "event_timestamp")
-    intervals = materialize(
-        window.with_columns(readings, before=previous_row("event_timestamp"))
-        .where(F.col("before").isNotNull())
-        .selectExpr(*SERIES, "before.event_timestamp AS gap_start", "event_timestamp AS gap_end")
-        .withColumn("micros", elapsed("gap_start", "gap_end")),
-        "intervals",
-    )
-    usual = group_quantiles(intervals, SERIES, "micros", {"usual": MEDIAN}, window.hot)
-    # Only one pause longer than min_gap fits into that much time, so no sensor has many of them.
-    return (
-        intervals.where(F.col("micros") > min_gap // MICROSECOND)
-        .join(usual, list(SERIES))
-        .where(F.col("micros") > factor * F.col("usual"))
-        .select(
-            *SERIES,
-            "gap_start",
-            "gap_end",
-            (F.col("micros") / (SECOND // MICROSECOND)).alias("gap_seconds"),
-            (F.col("usual") / (SECOND // MICROSECOND)).alias("usual_seconds"),
+    micros, second = F.col("micros"), SECOND // MICROSECOND
+
+    def gaps(readings: DataFrame, hot: HotKeys) -> DataFrame:
+        intervals = (
+            SlicedWindow.fit(readings, SERIES, "gap_end", hot=hot)
+            .with_columns(readings, before=previous_row("gap_end"))
+            .where(F.col("before").isNotNull())
+            .selectExpr(*SERIES, "before.gap_end AS gap_start", "gap_end")
+            .withColumn("micros", elapsed("gap_start", "gap_end"))
         )
-    )
+        return (
+            with_quantiles(intervals, hot, "micros", {"usual": MEDIAN})
+            .where((micros > min_gap // MICROSECOND) & (micros > factor * F.col("usual")))
+            .withColumns({"gap_seconds": micros / second, "usual_seconds": F.col("usual") / second})
+            .select(*SERIES, "gap_start", "gap_end", "gap_seconds", "usual_seconds")
+        )
+
+    return hot_keys_apart(core.selectExpr(*SERIES, "event_timestamp AS gap_end"), SERIES, gaps)
 
 
 def with_runs(readings: DataFrame, window: SlicedWindow, **more: WindowFunction) -> DataFrame:
@@ -100,37 +94,29 @@ def find_outliers(core: DataFrame, threshold: int = 6, min_readings: int = 10) -
     Unlike mean and standard deviation, these two are not dragged along by the spikes they are meant
     to expose. Sensors with few readings or a MAD of 0 are skipped. The comparison is exact.
     """
-    readings = measured(core)
-    hot = HotKeys.find(readings, SERIES)
-    medians = group_quantiles(readings, SERIES, "metric_value", {"series_median": MEDIAN}, hot)
-    medians = materialize(
-        medians.where(F.col("value_count") >= min_readings).select(
-            *SERIES, "series_median", exact_units("series_median").alias("median_units")
-        ),
-        "medians",
-    )
+    difference, mad = F.col("difference"), F.col("mad")
     # A difference too large for 38 digits is held at the largest value that fits.
-    difference = F.try_subtract(exact_units("metric_value"), F.col("median_units"))
     distance = F.coalesce(exact_abs(difference), F.lit("9" * 38).cast("decimal(38,0)"))
-    distances = lookup_join(readings, medians, SERIES, "inner", hot=hot).withColumn(
-        "distance", distance
-    )
-    mads = group_quantiles(distances, SERIES, "distance", {"mad": MEDIAN}, hot)
-    limits = materialize(
-        mads.where(F.col("mad") > 0).select(
-            *SERIES,
-            (F.col("mad").cast("double") / UNITS_PER_ONE).alias("series_mad"),
-            F.try_multiply("mad", F.lit(threshold)).alias("limit"),
-        ),
-        "limits",
-    )
     deviation = F.coalesce(
         difference.cast("double") / UNITS_PER_ONE,
-        F.col("metric_value").cast("double") - F.col("series_median").cast("double"),
-    )
-    return (
-        lookup_join(distances, limits, SERIES, "inner", hot=hot)
-        .where(F.col("distance") > F.col("limit"))
-        .withColumn("score", deviation / F.col("series_mad"))
-        .select(*KEY, "metric_value", "series_median", "series_mad", "score")
+        F.expr("double(metric_value) - double(series_median)"),
     )
+
+    def outliers(readings: DataFrame, hot: HotKeys) -> DataFrame:
+        units = exact_units("metric_value"), exact_units("series_median")
+        distances = (
+            with_quantiles(readings, hot, "metric_value", {"series_median": MEDIAN})
+            .where(F.col("value_count") >= min_readings)
+            .drop("value_count")
+            .withColumn("difference", F.try_subtract(*units))
+            .withColumn("distance", distance)
+        )
+        return (
+            with_quantiles(distances, hot, "distance", {"mad": MEDIAN})
+            .where((mad > 0) & (F.col("distance") > F.try_multiply(mad, F.lit(threshold))))
+            .withColumn("series_mad", mad.cast("double") / UNITS_PER_ONE)
+            .withColumn("score", deviation / F.col("series_mad"))
+            .select(*KEY, "metric_value", "series_median", "series_mad", "score")
+        )
+
+    return hot_keys_apart(measured(core), SERIES, outliers)

@@ -12,6 +12,8 @@ from sluiceway.telemetry import SERIES
 
 # Widens the limits just enough that rounding cannot discard a value that lies exactly on one.
 _ROUNDING_ALLOWANCE = 1 + 1e-10
+# Once no more than this share of the scanned values is unsettled, later passes read a copy of it.
+_NARROWING_SHARE = 0.1
 
 
 def clipped_limits(core: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
@@ -32,11 +34,19 @@ def clipped_limits(core: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -
     reach = sigmas * _ROUNDING_ALLOWANCE * F.col("stddev_value")
     has_extremes = F.greatest(deviation("min_value"), deviation("max_value")) > reach
     still_kept = F.col("metric_value").between(F.col("min_value"), F.col("max_value"))
-    settled = []
-    while len(settled) < max_passes and not (unsettled := state.where(has_extremes)).isEmpty():
+    settled, scanned = [], None
+    while len(settled) < max_passes:
+        sizes = F.sum("kept_readings"), F.sum(F.when(has_extremes, F.col("kept_readings")))
+        described, unsettled = state.agg(*sizes).first()
+        if not unsettled:
+            break
         settled.append(state.where(~has_extremes))
-        judged = lookup_join(values, unsettled, SERIES, "inner", hot=hot)
+        judged = lookup_join(values, state.where(has_extremes), SERIES, "inner", hot=hot)
         kept = judged.where(still_kept & (deviation("metric_value") <= reach))
+        scanned = scanned or described
+        if unsettled <= _NARROWING_SHARE * scanned:
+            kept = materialize(kept.select(*values.columns, "readings"), "unsettled-values")
+            values, scanned = kept.drop("readings"), unsettled
         state = materialize(_describe(kept, "readings"), "clipping")
 
     passes = (part.withColumn("rounds", F.lit(n)) for n, part in enumerate([*settled, state]))

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from sluiceway.plans.pipeline import LoadOutcome, load_deliveries
+from sluiceway.plans.loader import LoadOutcome, load_deliveries
 from sluiceway.sources.landing import LandingFolder, deliveries_in
 from sluiceway.streaming.runner import drain
 from sluiceway.warehouse import Warehouse

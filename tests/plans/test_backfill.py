@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from sluiceway.plans.pipeline import Status, backfill_from_files, backfill_from_staging
+from sluiceway.plans.loader import Status, backfill_from_files, backfill_from_staging
 from sluiceway.sources.landing import LandingFolder
 from sluiceway.telemetry import TOLERANT_TELEMETRY
 from sluiceway.warehouse import Sandbox

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from sluiceway.dataset import Field
+from sluiceway.plans.loader import load_staged
 from sluiceway.plans.master import sync_master
-from sluiceway.plans.pipeline import load_staged
 from sluiceway.plans.repairs import promote_columns, replay_rejects
 from sluiceway.plans.setup import rewrite_core
 from sluiceway.plans.validation import quarantine_invalid_types

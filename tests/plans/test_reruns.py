@@ -8,7 +8,7 @@ import pytest
 from sluiceway.errors import BadHeaderError, ConstraintError, QualityGateError
 from sluiceway.monitoring.logs import run_metrics
 from sluiceway.plans import staging
-from sluiceway.plans.pipeline import backfill_from_files, run_daily_load
+from sluiceway.plans.loader import backfill_from_files, run_daily_load
 from sluiceway.sources.landing import LandingFolder
 from sluiceway.warehouse import Sandbox
 from tests.support.feeds import NOW, deliver, good_lines, march, master_of

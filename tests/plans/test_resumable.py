@@ -1,6 +1,6 @@
 import pytest
 
-from sluiceway.plans.pipeline import backfill_from_staging
+from sluiceway.plans.loader import backfill_from_staging
 from sluiceway.plans.resumable import FINISHED, Progress, resume_backfill
 from sluiceway.warehouse import Sandbox
 from tests.support.feeds import NOW, good_lines, march, master_of, staged_rows

@@ -1,8 +1,8 @@
 import pytest
 
 from sluiceway.curated import refresh
-from sluiceway.curated.star import publish_star
-from sluiceway.plans.pipeline import load_staged
+from sluiceway.curated.star import HASH_BITS, publish_star
+from sluiceway.plans.loader import load_staged
 from sluiceway.sources.snapshot import Snapshot
 from sluiceway.warehouse import Sandbox, Warehouse
 from tests.support.compare import assert_same_rows, run_sql
@@ -17,7 +17,9 @@ FROM telemetry_core LEFT JOIN device_master USING (device_id)
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_the_star_gives_core_back(spark, odd_dir):
+@pytest.mark.parametrize("hash_bits", [HASH_BITS, 1], ids=["distinct hashes", "shared hashes"])
+def test_the_star_gives_core_back(spark, odd_dir, monkeypatch, hash_bits):
+    monkeypatch.setattr("sluiceway.curated.star.HASH_BITS", hash_bits)
     snapshot = Snapshot(spark, odd_dir)
     star = publish_star(snapshot.core, snapshot.master, Sandbox(spark))
     rows = star.flattened().toArrow()

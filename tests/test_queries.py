@@ -1,5 +1,6 @@
 """Each query against the SQL that states its result, on an ordinary and on an odd snapshot."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -7,7 +8,7 @@ import pytest
 
 from sluiceway.cli import snapshot_queries
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.frames import plan_of
+from tests.support.frames import configured, plan_of
 
 QUERIES = snapshot_queries()
 
@@ -27,26 +28,40 @@ WITHOUT_SQL = {
 }
 WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
 
+# The odd snapshot is planned as on a cluster where no table is small enough to broadcast.
+SETTINGS = {"small_dir": {}, "odd_dir": {"spark.sql.autoBroadcastJoinThreshold": -1}}
+
 
 def sql_of(name):
     module = QUERIES[name].__module__.replace(".queries", ".equivalent_sql")
     return find_spec(module) and getattr(import_module(module), name.upper(), None)
 
 
-def test_every_query_with_a_fixed_result_has_sql():
-    assert {name for name in QUERIES if not sql_of(name)} == WITHOUT_SQL
+@pytest.fixture(scope="module", params=SETTINGS)
+def snapshot(spark, request):
+    """A folder, and the selected queries running on it several at a time."""
+    folder = request.getfixturevalue(request.param)
+    tests = (item for item in request.session.items if item.originalname == "test_matches_sql")
+    selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
 
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        return result.toArrow(), result
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql(spark, small_dir, name):
-    assert_same_rows(QUERIES[name](spark, small_dir).toArrow(), run_sql(sql_of(name), small_dir))
+    with configured(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield folder, {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+def test_every_query_with_a_fixed_result_has_sql():
+    assert {name for name in QUERIES if not sql_of(name)} == WITHOUT_SQL
 
 
-@pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_odd_rows_and_hot_keys(spark, odd_dir, name):
-    result, expected = QUERIES[name](spark, odd_dir), run_sql(sql_of(name), odd_dir)
+def test_matches_sql(snapshot, name):
+    folder, runs = snapshot
+    (rows, result), expected = runs[name].result(), run_sql(sql_of(name), folder)
     assert expected.num_rows > 0
-    assert_same_rows(result.toArrow(), expected)
+    assert_same_rows(rows, expected)
     plan = plan_of(result)
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoop", "EvalPython"))
