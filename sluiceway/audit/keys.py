@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluiceway.dataset import LOGICAL_DATE
 from sluiceway.operators.calendar import within_reach
 from sluiceway.operators.graph import shortest_hops
-from sluiceway.operators.merge import dedup_latest
+from sluiceway.operators.merge import dedup_latest, times_first
 from sluiceway.operators.quality import drop_orphans
 from sluiceway.operators.schema import keyed_rows, usable_rows
 from sluiceway.operators.skew import lookup_join
@@ -105,9 +105,9 @@ def dependent_loads(staged: DataFrame) -> DataFrame:
     of loads they occur in, so links are derived once per such set and not once per key. What
     follows depends on the number of days only.
     """
+    keyed = keyed_rows(staged.select(*KEY, LOGICAL_DATE), TELEMETRY)
     load_sets = (
-        keyed_rows(staged.select(*KEY, LOGICAL_DATE), TELEMETRY)
-        .groupBy(*KEY)
+        keyed.groupBy(*times_first(keyed, KEY))
         .agg(F.sort_array(F.collect_set(LOGICAL_DATE)).alias("loads"))
         .where(F.size("loads") > 1)
         .groupBy("loads")

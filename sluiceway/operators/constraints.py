@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.dataset import LOGICAL_DATE, Dataset
 from sluiceway.functions.text import all_of, any_of, column
+from sluiceway.operators.merge import times_first
 from sluiceway.operators.schema import malformed_flag, type_fields
 
 SOURCE_ROWS = "_source_rows"
@@ -29,10 +30,10 @@ def core_candidates(survivors: DataFrame, dataset: Dataset) -> DataFrame:
     Each row has the values to write, the number of survivors behind it, and how many of those
     break each constraint. One shuffle thus serves both the checks and the merge.
     """
-    grain = [LOGICAL_DATE, *dataset.key]
+    typed = type_fields(survivors, dataset)
     counts = [F.count("*").alias(SOURCE_ROWS)]
     counts += [F.count_if(broken).alias(name) for name, broken in _row_faults(dataset).items()]
-    by_key = type_fields(survivors, dataset).groupBy(*map(column, grain))
+    by_key = typed.groupBy(*times_first(typed, [*dataset.key, LOGICAL_DATE]))
     if not dataset.latest_by:
         # A repeated key fails its load, so which of its values is kept does not matter.
         return by_key.agg(*counts, *(F.max(column(n)).alias(n) for n in dataset.value_names))

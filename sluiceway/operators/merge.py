@@ -44,13 +44,22 @@ def dedup_latest(
     extra column with the number of rows that had the key.
     """
     ranked = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
-    winners = rows.groupBy(*map(column, keys)).agg(
+    winners = rows.groupBy(*times_first(rows, keys)).agg(
         F.max(F.struct(*map(column, ranked))).alias("_winner"), F.count("*").alias("_rows")
     )
     kept = (column(n) if n in keys else F.col("_winner")[n].alias(n) for n in rows.columns)
     return winners.select(*kept, *([F.col("_rows").alias(count_as)] if count_as else []))
 
 
+def times_first(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys in the order that is quickest to group by, for aggregates that Spark has to sort.
+
+    A sort compares eight bytes of the first key and whole rows only on a tie. Times seldom tie.
+    """
+    types = dict(rows.dtypes)
+    return [column(name) for name in sorted(keys, key=lambda name: "timestamp" not in types[name])]
+
+
 def latest_in_key_order(
     versions: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

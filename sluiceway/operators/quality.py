@@ -14,6 +14,7 @@ from sluiceway.operators.skew import lookup_join
 from sluiceway.scratch import materialize
 from sluiceway.session import fits_broadcast
 
+# The reject reasons for a blank critical field and for a value that core cannot hold.
 CRITICAL_NULL = "CRITICAL_NULL"
 INVALID_TYPE = "INVALID_TYPE"
 

@@ -14,6 +14,8 @@ from sluiceway.scratch import scratch_folder
 from sluiceway.session import in_one_process
 
 URL_SETTING = "spark.sluiceway.jdbc.url"
+
+# The rows that go to the database, or come from it, in one round trip.
 PAGE_ROWS = 5_000
 
 _TRANSFER = "transfer_id"
@@ -35,24 +37,30 @@ class Database:
     connections: int = 8
     quote: str = '"'
 
-    def append(self, rows: DataFrame, table: str) -> None:
+    def insert(self, rows: DataFrame, table: str) -> None:
         """Insert rows in pages over parallel connections, creating the table if it is absent.
 
         Each task commits by itself, so one that is lost just after its commit inserts its rows a
-        second time. Rows are therefore numbered, and :meth:`read_appended` returns each only once.
-        They are sorted first, so that a repeated task gives each row the same number again.
+        second time.
         """
         (
-            rows.repartition(self.connections)
-            .sortWithinPartitions(*map(column, rows.columns))
-            .withColumn(_ROW, F.monotonically_increasing_id())
-            .withColumn(_TRANSFER, F.lit(uuid.uuid4().int >> 65).cast("long"))
-            .write.format("jdbc")
+            rows.write.format("jdbc")
             .options(url=self.url, dbtable=table, batchsize=PAGE_ROWS)
             .options(numPartitions=self.connections, **self.options)
             .save(mode="append")
         )
 
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Insert rows with two numbering columns, by which :meth:`read_appended` gives each once.
+
+        The rows are sorted first, so that a repeated task gives each the same number again.
+        """
+        content = map(column, rows.columns)
+        in_order = rows.repartition(self.connections).sortWithinPartitions(*content)
+        transfer = F.lit(uuid.uuid4().int >> 65).cast("long")
+        numbers = {_ROW: F.monotonically_increasing_id(), _TRANSFER: transfer}
+        self.insert(in_order.withColumns(numbers), table)
+
     def read_appended(self, spark: SparkSession, table: str) -> DataFrame:
         """The rows that :meth:`append` has put into a table."""
         numbered = self.read(spark, table, split_by=_ROW)

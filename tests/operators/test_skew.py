@@ -11,7 +11,8 @@ from sluiceway.operators import windows
 from sluiceway.operators.quantiles import MEDIAN, group_quantiles
 from sluiceway.operators.ranking import rank_descending
 from sluiceway.operators.skew import HotKeys, lookup_join
-from tests.support.frames import bag, busiest_task_share, frame, plan_of
+from sluiceway.scratch import materialize
+from tests.support.frames import bag, busiest_task_share, configured, frame, plan_of
 
 
 @pytest.fixture
@@ -47,6 +48,24 @@ def test_a_hot_null_key_is_spread_and_matched(spark, facts):
     assert busiest_task_share(joined) < 0.3
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_identical_rows_of_one_task_are_spread(spark):
+    copies = spark.range(6000, numPartitions=1).selectExpr("id div 6000 AS key")
+    assert busiest_task_share(lookup_join(copies, spark.range(5).toDF("key"), ["key"])) < 0.4
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_row_goes_to_the_same_task_in_whatever_order_it_is_read(spark, facts):
+    lookup = frame(spark, [("hot", 1)], "key string, found int")
+
+    def destinations(order):
+        reread = materialize(facts.coalesce(1).sortWithinPartitions(order), "reordered")
+        return bag(lookup_join(reread, lookup, ["key"]).select("id", F.spark_partition_id()))
+
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert destinations("id") == destinations("value")
+
+
 def test_a_small_lookup_costs_no_shuffle(spark, facts):
     joined = lookup_join(facts, frame(spark, [("hot", 1)], "key string, found int"), ["key"])
     assert "hashpartitioning" not in plan_of(joined)

@@ -18,7 +18,9 @@ from sluiceway.models.event_types import recover_event_types
 from sluiceway.models.finish_times import predict_minutes, run_durations
 from sluiceway.models.holdout import is_held_out
 from sluiceway.sources.snapshot import Snapshot
+from sluiceway.sql_fragments import registered, typed
 from sluiceway.telemetry import KEY
+from tests.support.compare import assert_same_rows, run_sql
 from tests.support.feeds import march, staged_rows
 from tests.support.frames import frame
 
@@ -27,11 +29,49 @@ READINGS = (
     "metric_value decimal(38,18)"
 )
 
+# What each model returns apart from its prediction: which rows, and the figures beside them.
+FIXED_PARTS = {
+    "metric_imputation": """
+        WITH readings AS (
+            SELECT *, second(event_timestamp) % 10 = 0 OR metric_value IS NULL AS wanted
+            FROM telemetry_core WHERE event_type <> '')
+        SELECT device_id, event_timestamp, event_type, metric_value,
+            quantile_disc(metric_value, 0.5) FILTER (NOT wanted) OVER sensor AS baseline_value
+        FROM readings WINDOW sensor AS (PARTITION BY device_id, event_type)
+        QUALIFY wanted AND count(*) FILTER (NOT wanted) OVER sensor >= 10""",
+    "event_type_recovery": """
+        SELECT device_id, event_timestamp, event_type, metric_value,
+            nullif(upper(trim(event_type)), '') AS label
+        FROM telemetry_core
+        WHERE metric_value IS NOT NULL AND (label IS NULL OR second(event_timestamp) % 10 = 0)""",
+    "device_quality_clusters": f"""
+        WITH {typed(registered("telemetry_raw"))}
+        SELECT device_id, avg(critical::INT) AS critical_share,
+            avg((coalesce(metric_value, '') = '')::INT) AS blank_metric_share,
+            avg(coalesce(day < logical_date, false)::INT) AS late_share
+        FROM typed GROUP BY device_id""",
+    "load_finish_forecast": """
+        SELECT feed_name, logical_date,
+            (epoch_us(min(finished_at) FILTER (step = 'upsert' AND state = 'success'))
+                - epoch_us(logical_date + INTERVAL 28 HOUR)) / 60e6 AS actual_minutes
+        FROM task_runs WHERE logical_date + 7 > (SELECT max(logical_date) FROM task_runs)
+        GROUP BY feed_name, logical_date""",
+}
+
 
 def as_pandas(rows):
     return rows.toArrow().to_pandas()
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("name", FIXED_PARTS)
+def test_every_row_that_is_due_gets_a_prediction(spark, odd_dir, name):
+    rows = getattr(queries, name)(spark, odd_dir).toArrow()
+    expected = run_sql(FIXED_PARTS[name], odd_dir)
+    assert_same_rows(rows.select(expected.column_names), expected)
+    assert not any(column.null_count for column in rows.drop(expected.column_names).columns)
+
+
 def test_imputation_beats_the_sensors_median(spark, medium_dir):
     held_out = as_pandas(queries.metric_imputation(spark, medium_dir)).dropna()
     large_types = (rows for _, rows in held_out.groupby("event_type") if len(rows) >= 200)

@@ -35,7 +35,6 @@ def test_a_round_trip_changes_nothing(spark, database, rows):
 def test_rows_that_a_repeated_task_inserted_again_are_read_once(spark, database, rows):
     database.append(rows, "retried")
     inserted = database.read(spark, "retried")
-    again = spark.createDataFrame(inserted.toArrow(), inserted.schema)
-    again.write.jdbc(database.url, "retried", mode="append")
+    database.insert(spark.createDataFrame(inserted.toArrow(), inserted.schema), "retried")
     assert database.read(spark, "retried").count() == 2 * len(ROWS)
     assert bag(database.read_appended(spark, "retried")) == bag(rows)
