@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# No web UI, and no record of which Python line built each expression, which slows down planning.
 BATCH_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording which Python line built each expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads repeat the same plans. These two let them share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 MAX_CONCURRENT_STEPS = 8
