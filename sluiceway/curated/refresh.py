@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sluiceway.dataset import LOGICAL_DATE
-from sluiceway.operators.calendar import date_literal
+from sluiceway.operators.calendar import date_literal, on_days
 from sluiceway.plans.loader import load_staged
 from sluiceway.telemetry import KEY
 from sluiceway.warehouse import Partitioning, Table, TableSpec, Warehouse
@@ -58,6 +58,6 @@ def load_and_refresh(logical_date: date, warehouse: Warehouse, now: datetime) ->
     mart = open_mart(warehouse)
     days = sorted(mart.partitions_of(affected.read([logical_date])))
     if days:
-        changed = warehouse.core.read().where(BY_EVENT_DATE.among(days))
+        changed = warehouse.core.read().where(on_days("event_date", days))
         mart.replace_partitions(metric_totals(changed), days)
     return days

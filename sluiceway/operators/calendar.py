@@ -10,6 +10,9 @@ from sluiceway.dataset import LOGICAL_DATE
 from sluiceway.functions.casts import cast_date
 from sluiceway.functions.text import column, quote_name
 
+# Pushed down to Parquet, a filter misses the days between these. An expression keeps it in Spark.
+_LAST_JULIAN_DAY, _FIRST_GREGORIAN_DAY = date(1582, 10, 4), date(1582, 10, 15)
+
 
 def date_range(first: date, last: date) -> list[date]:
     """Every day from ``first`` through ``last``."""
@@ -40,8 +43,10 @@ def days_of(rows: DataFrame, time_column: str) -> list[date]:
 
 def on_days(time_column: str, days: Iterable[date]) -> Column:
     """True where a date or time falls on one of these days."""
-    listed = _literals(days)
-    return F.expr(f"date({quote_name(time_column)}) IN ({listed})") if listed else F.lit(False)
+    days, tested = list(days), f"date({quote_name(time_column)})"
+    if any(_LAST_JULIAN_DAY < day < _FIRST_GREGORIAN_DAY for day in days):
+        tested = f"date_add({tested}, 0)"
+    return F.expr(f"{tested} IN ({_literals(days)})") if days else F.lit(False)
 
 
 def within_reach(history: DataFrame, rows: DataFrame, time_column: str) -> DataFrame:

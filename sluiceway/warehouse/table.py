@@ -255,11 +255,12 @@ class Table:
         if not stale:
             self._write(arranged, overwrite=True)
             return
-        written = Observation()
-        self._write(arranged.observe(written, F.collect_set(column).alias("values")), True)
+        # As text, because an observed date would pass through the JVM's Julian calendar.
+        written, values = Observation(), F.collect_set(F.col(column).cast("string"))
+        self._write(arranged.observe(written, values.alias("values")), overwrite=True)
         # A dynamic overwrite leaves partitions without new rows alone, so they are emptied by name.
         nulls = ", ".join(["NULL"] * (len(arranged.columns) - 1))
-        for value in sorted(stale - set(map(str, written.get["values"]))):
+        for value in sorted(stale - set(written.get["values"])):
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name} PARTITION ({column} = '{value}') "
                 f"SELECT {nulls} WHERE false"

@@ -1,4 +1,5 @@
 import shutil
+from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
@@ -50,6 +51,13 @@ def test_replacing_the_table_empties_partitions_without_new_rows(table):
     assert table.read().collect() == [(2, "new", march(2))]
 
 
+def test_partitions_of_far_off_days_survive_their_replacement(spark, table):
+    days = [date.min, date(1582, 10, 10), date.max]
+    for value in ("first", "second"):
+        table.replace(frame(spark, ((1, value, day) for day in days), SCHEMA))
+    assert set(bag(table.read())) == {(1, "second", day) for day in days}
+
+
 def test_a_failed_write_keeps_the_old_rows(table):
     failing = table.read().withColumn("value", F.expr("if(key = 2, raise_error('boom'), 'new')"))
     with pytest.raises(PySparkException, match="boom"):
