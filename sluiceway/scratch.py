@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 
@@ -13,6 +13,8 @@ from sluiceway.sources.filesystem import FileSystem, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder that the session names in ``spark.checkpoint.dir``.
@@ -32,12 +34,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _through_files(rows, scratch_folder(rows.sparkSession, label))
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A function like :func:`materialize` whose copies are all removed at the end of the block."""
+    root = _scratch_root(spark)
+    with FileSystem(spark, root).temporary_folder(root) as folder:
+        yield lambda rows: _through_files(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for the length of a block. The copy is removed at its end."""
-    root = _scratch_root(rows.sparkSession)
-    with FileSystem(rows.sparkSession, root).temporary_folder(root) as folder:
-        yield _through_files(rows, f"{folder}/rows")
+    """A single copy in a :func:`workspace` of its own."""
+    with workspace(rows.sparkSession) as store:
+        yield store(rows)
 
 
 def _through_files(rows: DataFrame, path: str) -> DataFrame:
