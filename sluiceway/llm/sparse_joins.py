@@ -1,0 +1,38 @@
+"""Joining documents to a table that concerns few of them, without shuffling the others.
+
+A bitmap of the table's keys is broadcast and sets aside the rows that cannot match. Its size is
+fixed. With tens of millions of keys it fills up, and the join becomes an ordinary shuffle of all
+rows, with the same result.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_BITMAP_WORDS = 1 << 19
+
+
+def possible_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``lookup``, and a few more. Both keys must be of one type."""
+    return _probe(rows, lookup, key, "left_semi")
+
+
+def sparse_left_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """``rows.join(lookup, key, "left")``, reading the rows twice instead of shuffling them all.
+
+    Pass a stored ``lookup``. Adaptive execution can then split a key that has very many rows.
+    """
+    joined = possible_matches(rows, lookup, key).join(lookup, key, "left")
+    return joined.unionByName(_probe(rows, lookup, key, "left_anti"), allowMissingColumns=True)
+
+
+def _probe(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    word, bit = _position(key)
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = lookup.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
+def _position(key: str) -> tuple[Column, Column]:
+    hashed = F.xxhash64(key)
+    return F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS), F.pmod(hashed, 64).cast("int")
