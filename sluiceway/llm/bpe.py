@@ -8,6 +8,7 @@ folded where they stand, so texts and ids are never shuffled. No Python runs on
 from base64 import b64encode
 from collections.abc import Sequence
 from functools import cached_property
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +17,19 @@ from sluiceway.llm.columns import columns_except, let, literal, or_empty
 from sluiceway.llm.vocabulary import SPLIT_PATTERN, Ranks
 from sluiceway.scratch import materialize, materialized
 
-MAX_TABLE_WORDS = 250_000
+MAX_TABLE_WORDS = 500_000
 MAX_TABLE_WORD_BYTES = 32
 
 # Spark searches a map from its start, so a large one is kept as an array of small ones.
-_PAIR_BUCKETS = 32_749
-_WORD_BUCKETS = 65_536
+_PAIR_BUCKETS = 1 << 15
+_WORD_BUCKETS = 1 << 16
 # Before the most frequent words are picked, all but so many times their number are filtered out.
 _SHORTLIST_FACTOR = 64
-_LONG_WORD_TOKENS = 128
+
+# While a word is folded, each token is one character. These are all four bytes long and sort like
+# the ranks, so a pair is a substring and a merge is a replacement.
+_FIRST_CHARACTER, _CHARACTER_BYTES = 0x10000, 4
+_FINISHED = "."
 
 
 class ByteBpe:
@@ -32,8 +37,7 @@ class ByteBpe:
 
     def __init__(self, ranks: Ranks) -> None:
         self._ranks = ranks
-        # An id that merges with nothing. One stands at each end of a word while it is folded.
-        self._edge = max(ranks.values()) + 1
+        self._ids = range(max(ranks.values()) + 1)
 
     def encode(self, docs: DataFrame, max_table_words: int = MAX_TABLE_WORDS) -> DataFrame:
         """Add the ``token_ids`` of each whole text; null and empty texts have none.
@@ -46,89 +50,71 @@ class ByteBpe:
         def encode_words(tables: Column) -> Column:
             def encode_word(word: Column) -> Column:
                 stored = tables["known"][_word_bucket(word)][word]
-                return F.coalesce(stored, self._fold(word, tables["pairs"]))
+                return F.coalesce(stored, self._fold(word, tables["merges"]))
 
-            return F.flatten(F.transform("words", encode_word))
+            return F.flatten(F.transform(with_table["words"], encode_word))
 
         # A subquery cannot be written inside a higher-order function, so it is a column first. Spark
         # inlines that column, as it must, because the generator below keeps other expressions apart.
         row = F.struct(*columns_except(docs, "token_ids")).alias("row")
         split = docs.select(row, F.explode(F.array(_split("text"))).alias("words"))
         with_table = split.withColumn("known", self._word_table(docs, max_table_words).scalar())
-        tables = F.struct("known", self._pair_ranks.alias("pairs"))
+        tables = F.struct(with_table["known"], self._merges.alias("merges"))
         return with_table.select("row.*", let(tables, encode_words).alias("token_ids"))
 
     def decode(self, token_ids: Column | str) -> Column:
         """The bytes that ids stand for. Null and unknown ids give none; a null array gives null."""
         tokens = {rank: token for token, rank in self._ranks.items()}
-        return _concatenate(token_ids, [tokens.get(rank, b"") for rank in range(self._edge)])
+        return _concatenate(token_ids, [tokens.get(rank, b"") for rank in self._ids])
 
     def pack(self, token_ids: Column | str) -> Column:
         """Ids as little-endian unsigned 32-bit integers, the form that training loaders map."""
-        return _concatenate(token_ids, [rank.to_bytes(4, "little") for rank in range(self._edge)])
+        return _concatenate(token_ids, [rank.to_bytes(4, "little") for rank in self._ids])
 
     @cached_property
-    def _pair_ranks(self) -> Column:
-        """For any two tokens that make a third when joined, the rank of that one."""
-        buckets: list[dict[int, int]] = [{} for _ in range(_PAIR_BUCKETS)]
-        for token, rank in self._ranks.items():
-            for cut in range(1, len(token)):
-                if token[:cut] in self._ranks and token[cut:] in self._ranks:
-                    pair = self._ranks[token[:cut]] * (self._edge + 1) + self._ranks[token[cut:]]
-                    buckets[pair % _PAIR_BUCKETS][pair] = rank
-        return literal(buckets, "array<map<string, int>>").cast("array<map<long, int>>")
-
-    def _fold(self, word: Column, pair_ranks: Column) -> Column:
-        """Merge the adjacent pair of least rank, the leftmost of equals, until none has a rank.
-
-        The state holds the ``ids``, the ``ranks`` of the pairs between them, and the ``best`` rank.
+    def _merges(self) -> Column:
+        """The rank map. Two tokens that make a third map to that one, followed by themselves."""
+        buckets: list[dict[str, str]] = [{} for _ in range(_PAIR_BUCKETS)]
+        for token in self._ranks:
+            for left, right in ((token[:cut], token[cut:]) for cut in range(1, len(token))):
+                if left in self._ranks and right in self._ranks:
+                    pair = self._spelt(left, right)
+                    buckets[crc32(pair.encode()) % _PAIR_BUCKETS][pair] = self._spelt(token) + pair
+        return literal(buckets, "array<map<string, string>>").cast("array<map<binary, string>>")
+
+    def _spelt(self, *tokens: bytes) -> str:
+        return "".join(chr(_FIRST_CHARACTER + self._ranks[token]) for token in tokens)
+
+    def _fold(self, word: Column, merges: Column) -> Column:
+        """Merge the adjacent pair of least rank, wherever it occurs, until no pair has a rank.
+
+        That takes a step per byte or per rank, whichever are fewer, and each step reads the word.
         """
 
-        def rank(left: Column, right: Column) -> Column:
-            pair = left.cast("long") * (self._edge + 1) + right
-            return pair_ranks[pair % _PAIR_BUCKETS][pair]
-
-        def state_of(ids: Column, ranks: Column) -> Column:
-            def state(bound: Column) -> Column:
-                best = F.array_min(bound)
-                return F.struct(ids.alias("ids"), bound.alias("ranks"), best.alias("best"))
-
-            return let(ranks, state)
-
-        def ranked(ids: Column) -> Column:
-            rights = F.slice(ids, 2, F.size(ids))
-            return state_of(ids, F.transform(rights, lambda right, at: rank(ids[at], right)))
-
-        def merge(state: Column, _byte: Column) -> Column:
-            ids, ranks, best = state["ids"], state["ranks"], state["best"]
-
-            def first_pair(at: Column) -> Column:
-                beside = F.array(rank(ids[at - 1], best), rank(best, ids[at + 2]))
-                merged = _spliced(ids, at, 2, F.array(best))
-                return state_of(merged, _spliced(ranks, at - 1, 3, beside))
-
-            def every_pair(at: Column) -> Column:
-                return let(_with_pair_replaced(ids, at, best), ranked)
+        def merge_best(tokens: Column, _step: Column) -> Column:
+            def merge_at(start: Column) -> Column:
+                pair = F.substring(tokens.cast("binary"), start, 2 * _CHARACTER_BYTES)
+                return merges[F.crc32(pair).bitwiseAND(_PAIR_BUCKETS - 1).cast("int")][pair]
 
-            # In a long word all equal pairs merge at once, so it takes a step per rank, not per byte.
-            at = F.array_position(ranks, best).cast("int") - 1
-            return (
-                F.when(best.isNull(), state)
-                .when(F.size(ids) < _LONG_WORD_TOKENS, let(at, first_pair))
-                .otherwise(let(at, every_pair))
-            )
+            def apply(merge: Column) -> Column:
+                merged = F.replace(tokens, merge.substr(2, 2), merge.substr(1, 1))
+                return F.coalesce(merged, F.concat(F.lit(_FINISHED), tokens))
 
-        def inner_ids(state: Column) -> Column:
-            return F.slice(state["ids"], 2, F.size(state["ids"]) - 2)
+            last = F.greatest(F.octet_length(tokens) - _CHARACTER_BYTES, F.lit(1))
+            starts = F.sequence(F.lit(1), last, F.lit(_CHARACTER_BYTES))
+            best = F.array_min(F.transform(starts, merge_at))
+            return F.when(tokens.startswith(_FINISHED), tokens).otherwise(let(best, apply))
 
-        edge = F.array(F.lit(self._edge))
-        start = F.concat(edge, let(word.cast("binary"), self._byte_ids), edge)
-        return let(start, lambda ids: F.aggregate(ids, ranked(ids), merge, inner_ids))
+        def ids(tokens: Column) -> Column:
+            characters = F.split(F.replace(tokens, F.lit(_FINISHED)), "")
+            return F.transform(characters, lambda one: F.ascii(one) - _FIRST_CHARACTER)
 
-    def _byte_ids(self, data: Column) -> Column:
-        ids = literal([self._ranks[bytes([value])] for value in range(256)], "array<int>")
-        character_per_byte = F.split(F.decode(data, "ISO-8859-1"), "")
-        return F.transform(character_per_byte, lambda character: ids[F.ascii(character)])
+        all_bytes = bytes(range(256))
+        byte_tokens = self._spelt(*(bytes([value]) for value in all_bytes))
+        character_per_byte = F.decode(word.cast("binary"), "ISO-8859-1")
+        unmerged = F.translate(character_per_byte, all_bytes.decode("ISO-8859-1"), byte_tokens)
+        steps = F.sequence(F.lit(1), F.least(F.octet_length(word), F.lit(len(self._ranks))))
+        return F.aggregate(steps, unmerged, merge_best, ids)
 
     def _word_table(self, docs: DataFrame, max_words: int) -> DataFrame:
         """A single value: by hash bucket, maps from the most frequent words to their ids."""
@@ -140,17 +126,18 @@ class ByteBpe:
         )
         with materialized(counted.where("count > 1")) as counts:
             total = counts.agg(F.sum("count")).first()[0] or 0
-            ids = let(self._pair_ranks, lambda pairs: self._fold(F.col("word"), pairs))
+            ids = let(self._merges, lambda merges: self._fold(F.col("word"), merges))
             folded = materialize(
                 counts.where(F.col("count") >= total / (_SHORTLIST_FACTOR * max(max_words, 1)))
                 .orderBy(F.desc("count"), "word")
                 .limit(max_words)
                 .repartition(docs.sparkSession.sparkContext.defaultParallelism)
-                .select(_word_bucket(F.col("word")).alias("id"), "word", ids.alias("ids")),
+                .select(_word_bucket(F.col("word")).alias("id"), "word", "count", ids.alias("ids")),
                 "folded-words",
             )
 
-        entries = F.map_from_entries(F.collect_list(F.struct("word", "ids"))).alias("entries")
+        frequent_first = F.sort_array(F.collect_list(F.struct("count", "word", "ids")), asc=False)
+        entries = F.map_from_arrays(frequent_first["word"], frequent_first["ids"]).alias("entries")
         buckets = docs.sparkSession.range(_WORD_BUCKETS)
         filled = buckets.join(folded.groupBy("id").agg(entries), "id", "left")
         listed = F.collect_list(F.struct(F.col("id").cast("int").alias("id"), "entries"))
@@ -166,22 +153,6 @@ def _word_bucket(word: Column) -> Column:
     return F.pmod(F.hash(word), _WORD_BUCKETS)
 
 
-def _spliced(items: Column, start: Column, count: int, replacement: Column) -> Column:
-    """An array in which ``count`` elements, from index ``start`` on, give way to others."""
-    rest = F.slice(items, start + count + 1, F.size(items))
-    return F.concat(F.slice(items, 1, start), replacement, rest)
-
-
-def _with_pair_replaced(ids: Column, at: Column, merged: Column) -> Column:
-    """Replace the pair at an index wherever it occurs: from the left, never overlapping."""
-
-    def spelt(some: Column) -> Column:
-        return F.concat(F.lit("<"), F.array_join(some.cast("array<string>"), "><"), F.lit(">"))
-
-    replaced = F.replace(spelt(ids), spelt(F.slice(ids, at + 1, 2)), spelt(F.array(merged)))
-    return F.split(F.btrim(replaced, F.lit("<>")), "><").cast("array<int>")
-
-
 def _concatenate(token_ids: Column | str, pieces: Sequence[bytes]) -> Column:
     """Join each id's piece. Casts between binary and text keep the bytes, valid UTF-8 or not."""
     table = literal([b64encode(piece).decode() for piece in pieces], "array<binary>")

@@ -43,7 +43,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def literal(value: Any, data_type: str) -> Column:
     """A large constant, sent to the JVM in one call and parsed once by the optimizer."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)
 
 
 def hash_slice(hash_value: Column | str, at_least: int) -> Column:
