@@ -26,7 +26,7 @@ class LikelihoodRatio:
 
     @classmethod
     def fit(
-        cls, trusted: DataFrame, raw: DataFrame, *, buckets: int = 1 << 15, smoothing: float = 2.0
+        cls, trusted: DataFrame, raw: DataFrame, *, buckets: int = 1 << 15, smoothing: float = 10
     ) -> Self:
         """Count every n-gram of both tables. Only one count per bucket leaves a task.
 

@@ -16,21 +16,22 @@ def apply_quality_rules(
     *,
     min_words: int = 10,
     max_repeat_percent: int = 20,
-    min_log_ratio: float = -0.1,
+    min_log_ratio: float = -0.4,
 ) -> DataFrame:
     """Add the :func:`text_measures`, the model's ``log_ratio``, ``base_failed`` and ``kept``.
 
     A text fails the base rules if it is too short, as null and empty ones are, or too repetitive.
-    Any other is kept if its log ratio reaches ``min_log_ratio``. That is a little below zero because
-    good text scores around zero, not above it, once the raw corpus holds little junk. Each row is
-    judged on its own, so repeated rows get the same verdict.
+    Any other is kept if its log ratio reaches ``min_log_ratio``: by default, if its n-grams are two
+    thirds as likely in trusted text. A limit of zero would halve the good text of a corpus that holds
+    no junk. Each row is judged on its own, so repeated rows get the same verdict.
     """
-    measured = with_fields(docs, text_measures("text").withField("log_ratio", model.score("text")))
+    log_ratio = model.score("text")
+    scored = let(text_measures("text"), lambda measures: measures.withField("log_ratio", log_ratio))
     too_short = F.col("n_words") < min_words
     repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     failed = too_short | repetitive
     kept = ~failed & (F.col("log_ratio") >= min_log_ratio)
-    return measured.withColumns({"base_failed": failed, "kept": kept})
+    return with_fields(docs, scored).withColumns({"base_failed": failed, "kept": kept})
 
 
 def text_measures(text: Column | str) -> Column:
