@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from sluiceway.llm.batches import row_chunks
-from sluiceway.llm.columns import with_fields
+from sluiceway.llm.columns import or_empty, with_fields
 from sluiceway.llm.edits import Edit, in_order, splice
 from sluiceway.llm.vocabulary import SPLIT_PATTERN, Ranks
 
@@ -53,8 +53,8 @@ def recount_tokens(
 
     ``text``, ``token_tree`` and ``n_tokens`` are brought up to date, and ``reencoded_chars`` tells
     how much had to be encoded for that. :func:`sluiceway.llm.edits.in_order` says how odd edits are
-    read. Rows with no or null edits stay as they are, and their texts are not sent to Python. A tree
-    that is missing, or was made for a text of another length, is built anew.
+    read. A tree that is missing, or was made for a text of another length, is built anew. Other
+    rows with no or null edits stay as they are, and their texts are not sent to Python.
     """
 
     @F.arrow_udf(from_arrow_type(_UPDATE))
@@ -64,10 +64,11 @@ def recount_tokens(
             rows = (row for chunk in row_chunks([pa.record_batch({"": work})]) for (row,) in chunk)
             yield pa.array([row and counter.edit(**row) for row in rows], _UPDATE)
 
-    has_edits = F.size(edits) > 0
-    work = F.when(has_edits, F.struct("text", "token_tree", edits.alias("edits")))
+    fits_text = F.get("token_tree.chars", 1).eqNullSafe(F.length(or_empty("text")))
+    outdated = (F.size(edits) > 0) | ~fits_text
+    work = F.when(outdated, F.struct("text", "token_tree", edits.alias("edits")))
     unchanged = F.struct("text", "token_tree", F.lit(0).cast("long").alias("reencoded_chars"))
-    return _with_total(with_fields(counted, F.when(has_edits, update(work)).otherwise(unchanged)))
+    return _with_total(with_fields(counted, F.when(outdated, update(work)).otherwise(unchanged)))
 
 
 def _with_total(docs: DataFrame) -> DataFrame:
@@ -158,8 +159,8 @@ class _Counter:
     def tree(self, text: str) -> _SegmentTree:
         return _SegmentTree.over(self._leaves(text, self._leaf_chars))
 
-    def edit(self, text: str | None, token_tree: dict | None, edits: list[dict]) -> tuple:
-        text, reencoded = text or "", 0
+    def edit(self, text: str | None, token_tree: dict | None, edits: list[dict] | None) -> tuple:
+        given, text, reencoded = text, text or "", 0
         if token_tree and token_tree["chars"][1] == len(text):
             tree = _SegmentTree(**token_tree)
         else:
@@ -174,7 +175,7 @@ class _Counter:
             leaves = self._leaves(changed, size if fits else self._leaf_chars)
             tree = tree.replace(region.slots, leaves)
             reencoded += len(changed)
-        return splice(text, ordered), vars(tree), reencoded
+        return splice(text, ordered) if edits else given, vars(tree), reencoded
 
     def _leaves(self, text: str, least_chars: int) -> list[tuple[int, int]]:
         leaves, start = [], 0

@@ -19,7 +19,7 @@ from sluiceway.llm.labels import MAX_TRAINING_ROWS, training_sample
 from sluiceway.llm.logistic import fit_logistic, sigmoid
 from sluiceway.scratch import workspace
 
-SHORTEST_NGRAM, LONGEST_NGRAM = 3, 5
+SHORTEST_NGRAM, LONGEST_NGRAM = 4, 8
 
 _BUCKET_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -43,7 +43,7 @@ class ToxicityModel:
         *,
         max_rows: int = MAX_TRAINING_ROWS,
         max_features: int = 4096,
-        l1: float = 2.0,
+        l1: float = 0.5,
         l2: float = 4.0,
     ) -> Self:
         """Learn from the whole texts of a :func:`training_sample` of at most ``max_rows``.
