@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Store = Callable[[DataFrame], DataFrame]
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder that the session names in ``spark.checkpoint.dir``.
 
     A local session without that setting gets a temporary folder. Lazy results may still read what
-    is written here, so it is not removed; give the shared folder a retention rule.
+    is written here, so outside a :func:`self_contained` step it stays; give it a retention rule.
     """
-    return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_step_folder.get() or _scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -49,6 +52,18 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield store(rows)
 
 
+@contextmanager
+def self_contained(spark: SparkSession) -> Iterator[None]:
+    """A step that hands on no lazy result. What it materializes is removed at its end."""
+    root = _scratch_root(spark)
+    with FileSystem(spark, root).temporary_folder(root) as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
+
+
 def _through_files(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
