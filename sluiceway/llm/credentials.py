@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sluiceway.llm.batches import row_chunks
 from sluiceway.llm.columns import columns_except, fingerprint, quotient
 from sluiceway.llm.edits import edited
-from sluiceway.llm.sparse_joins import sparse_left_join
+from sluiceway.operators.sparse_joins import sparse_left_join
 from sluiceway.scratch import materialize, materialized
 
 REACH = 200

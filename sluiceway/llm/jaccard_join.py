@@ -29,8 +29,8 @@ from sluiceway.llm.shingles import (
     shingle_set,
     utf8,
 )
-from sluiceway.llm.sparse_joins import possible_matches, sparse_left_join
 from sluiceway.operators.skew import HotKeys, hot_keys_apart, lookup_join
+from sluiceway.operators.sparse_joins import possible_matches, sparse_left_join
 from sluiceway.scratch import Store, materialize, workspace
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.llm.sparse_joins import possible_matches
+from sluiceway.operators.sparse_joins import possible_matches
 
 FOLDS = 5
 MAX_TRAINING_ROWS = 50_000
