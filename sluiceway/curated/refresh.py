@@ -11,6 +11,7 @@ from sluiceway.operators.calendar import date_literal, on_days
 from sluiceway.plans.loader import load_staged
 from sluiceway.telemetry import KEY
 from sluiceway.warehouse import Partitioning, Table, TableSpec, Warehouse
+from sluiceway.warehouse.census import Census
 from sluiceway.warehouse.layers import CURATED
 from sluiceway.warehouse.schemas import BY_LOAD
 
@@ -58,6 +59,7 @@ def load_and_refresh(logical_date: date, warehouse: Warehouse, now: datetime) ->
     mart = open_mart(warehouse)
     days = sorted(mart.partitions_of(affected.read([logical_date])))
     if days:
-        changed = warehouse.core.read().where(on_days("event_date", days))
+        partitions = Census.of(warehouse.core, "event_date").partitions_with(days)
+        changed = warehouse.core.read(partitions).where(on_days("event_date", days))
         mart.replace_partitions(metric_totals(changed), days)
     return days

@@ -1,6 +1,8 @@
 """What the loader must know about a feed: its fields, key, critical columns and master table."""
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -85,6 +87,8 @@ class Dataset:
         max_null_ratio: The greatest share of rows with a blank critical field that still passes.
         staging_only: Further text columns that staging starts with and core does not take.
         partition_by_day_of: A time field of the key, whose calendar day divides core's storage.
+        partition_by_range_of: Failing that, a whole-number field of the key, and how many of its
+            values make a partition.
         quarantine_invalid: Reject rows that cannot be typed or lack a required value.
         latest_by: Of a load's rows with one key, keep the one that is greatest in these columns.
         count_column: A column of core that records how many rows of the load had the key.
@@ -98,6 +102,7 @@ class Dataset:
     max_null_ratio: float = 0.05
     staging_only: tuple[str, ...] = ()
     partition_by_day_of: str | None = None
+    partition_by_range_of: tuple[str, int] | None = None
     quarantine_invalid: bool = False
     latest_by: tuple[str, ...] = ()
     count_column: str | None = None
@@ -109,7 +114,8 @@ class Dataset:
             raise ValueError(f"{self.name} has no fields named {sorted(unknown)}")
         if not self.key:
             raise ValueError(f"{self.name} needs a key")
-        if self.partition_by_day_of not in (None, *self.key):
+        ranged = self.partition_by_range_of and self.partition_by_range_of[0]
+        if (self.partition_by_day_of or ranged) not in (None, *self.key):
             raise ValueError("core must be divided by a key field, or an update could move a row")
         if not 0 <= self.max_null_ratio <= 1:
             raise ValueError(f"max_null_ratio must lie between 0 and 1, not {self.max_null_ratio}")
@@ -134,6 +140,12 @@ class Dataset:
         """The fields that do not pass to core as they are."""
         return tuple(field for field in self.fields if field.is_converted)
 
+    def widened(self, promoted: Iterable[Field]) -> Self:
+        """The dataset with further fields, whose blank or unfit values fault no row."""
+        new = {f.name: replace(f, lenient=True) for f in promoted if f.name not in self.field_names}
+        remaining = tuple(name for name in self.staging_only if name not in new)
+        return replace(self, fields=(*self.fields, *new.values()), staging_only=remaining)
+
     def field(self, name: str) -> Field:
         """The field with this name."""
         return self.fields[self.field_names.index(name)]

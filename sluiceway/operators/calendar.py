@@ -1,17 +1,20 @@
 """Reports with a row for every day, also for days without data."""
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.dataset import LOGICAL_DATE
 from sluiceway.functions.casts import cast_date
-from sluiceway.functions.text import column, quote_name
+from sluiceway.functions.clock import wall_clock
+from sluiceway.functions.text import any_of, column, quote_name
 
 # Pushed down to Parquet, a filter misses the days between these. An expression keeps it in Spark.
 _LAST_JULIAN_DAY, _FIRST_GREGORIAN_DAY = date(1582, 10, 4), date(1582, 10, 15)
+_MAX_RANGES = 32
 
 
 def date_range(first: date, last: date) -> list[date]:
@@ -49,9 +52,24 @@ def on_days(time_column: str, days: Iterable[date]) -> Column:
     return F.expr(f"{tested} IN ({_literals(days)})") if days else F.lit(False)
 
 
+def during_days(time_column: str, days: Iterable[date]) -> Column:
+    """True where a time falls on one of these days. It has ranges that a scan can skip files by."""
+    days = sorted(days)
+    by_gap = sorted(range(1, len(days)), key=lambda at: days[at - 1] - days[at])
+    breaks = sorted(at for at in by_gap[: _MAX_RANGES - 1] if (days[at] - days[at - 1]).days > 1)
+    ranges = (
+        column(time_column).between(
+            wall_clock(datetime.combine(days[start], time.min)),
+            wall_clock(datetime.combine(days[end - 1], time.max)),
+        )
+        for start, end in pairwise([0, *breaks, len(days)] if days else [])
+    )
+    return any_of(ranges) & on_days(time_column, days)
+
+
 def within_reach(history: DataFrame, rows: DataFrame, time_column: str) -> DataFrame:
     """The part of a long history that lies on the same days as ``rows``, and so can match them."""
-    return history.where(on_days(time_column, days_of(rows, time_column)))
+    return history.where(during_days(time_column, days_of(rows, time_column)))
 
 
 def load_turn(dates: Iterable[date]) -> Column:

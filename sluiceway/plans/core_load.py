@@ -1,8 +1,8 @@
 """The upsert step: type the survivors of validated loads and merge them into core."""
 
 import logging
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
@@ -25,13 +25,14 @@ from sluiceway.scratch import materialized
 from sluiceway.session import in_background
 from sluiceway.telemetry import TELEMETRY
 from sluiceway.warehouse import ExternalTable, Table
+from sluiceway.warehouse.census import Census
 from sluiceway.warehouse.table import PartitionValue
 
 log = logging.getLogger(__name__)
 
 BeforeWrite = Callable[[DataFrame, DataFrame], None]
 
-_TURN = "_turn"
+TURN = "_turn"
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ def upsert_loads(
 
     Rows are excluded by the reject table as it stands. Each load is checked on its own before
     anything is written; one that breaks a constraint writes nothing and holds up no other. The rest
-    go into core in one write, which reads and replaces only the partitions that they touch.
+    go into core in one merge, which opens only the partitions that they touch.
 
     Args:
         before_write: Called with the stored rows of the touched partitions and the rows about to be
@@ -84,45 +85,30 @@ def upsert_loads(
     staged = declared_columns(staging.read().where(in_loads(dates)), dataset)
     survivors = exclude_rejected(staged, rejects.read(dates), dataset.key)
     core.recover()
-    counting = in_background(core.spark, lambda: core_counts(core, dates))
+    counting = in_background(core.spark, lambda: Census.of(core, LOGICAL_DATE))
     with materialized(core_candidates(survivors, dataset)) as candidates:
         checks = _check(candidates, dates, core, dataset)
-        held = now_held = counting.result()
+        before = after = counting.result()
         if sound := [day for day in dates if not checks[day].violations]:
             touched = {partition for day in sound for partition in checks[day].partitions}
             written = core_project(candidates, sound, now, dataset)
             if before_write:
                 before_write(core.read(touched), written)
-            core.merge_versions(written, [_TURN], touched)
-            now_held = held | core_counts(core, dates, touched)
+            core.merge_versions(written, [TURN], touched)
+            after = Census.of(core, LOGICAL_DATE, touched)
 
-    before, after = (sum(counts.values(), Counter()) for counts in (held, now_held))
     outcomes = {}
     for day, check in checks.items():
-        outcomes[day] = Upsert(check.survivor_rows, dict(check.violations), before[day], after[day])
+        counts = before.rows_on(day), after.rows_on(day)
+        outcomes[day] = Upsert(check.survivor_rows, dict(check.violations), *counts)
         if not check.violations:
             log.info(
                 "core_upsert_complete logical_date=%s before_count=%d after_count=%d",
-                *(day, before[day], after[day]),
+                *(day, *counts),
             )
     return outcomes
 
 
-def core_counts(
-    core: Table, dates: Sequence[date], partitions: Iterable[PartitionValue] | None = None
-) -> dict[PartitionValue, Counter[date]]:
-    """Per partition of core, how many of its rows were last written by each of these loads.
-
-    Parquet's statistics skip the files that only other loads wrote to.
-    """
-    carried = core.read(partitions).where(in_loads(dates))
-    counted = carried.groupBy(core.spec.partitioning.value().alias("part"), LOGICAL_DATE).count()
-    counts = defaultdict(Counter)
-    for partition, day, rows in counted.collect():
-        counts[partition][day] = rows
-    return dict(counts)
-
-
 def core_project(
     candidates: DataFrame, dates: Sequence[date], now: datetime, dataset: Dataset
 ) -> DataFrame:
@@ -133,7 +119,7 @@ def core_project(
         *counted,
         LOGICAL_DATE,
         wall_clock(now).alias("updated_at"),
-        load_turn(dates).alias(_TURN),
+        load_turn(dates).alias(TURN),
     )
 
 

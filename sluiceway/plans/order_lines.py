@@ -28,6 +28,7 @@ ORDER_LINES = Dataset(
         referenced_by="l_orderkey",
         reject_reason="ORPHAN_ORDER",
     ),
+    partition_by_range_of=("l_orderkey", 10_000_000),
     latest_by=("l_shipdate", "l_partkey", "l_quantity", "l_extendedprice"),
     count_column="source_rows",
 )

@@ -1,7 +1,6 @@
 """Changes to core outside the daily load: recovering rejects and promoting added columns."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluiceway.dataset import LOGICAL_DATE, Dataset, Field
+from sluiceway.errors import LoadError
 from sluiceway.functions.clock import wall_clock
 from sluiceway.operators.merge import dedup_latest
 from sluiceway.operators.quality import drop_orphans
 from sluiceway.operators.schema import declared_columns, schema_diff, usable_rows
-from sluiceway.scratch import materialize, materialized
+from sluiceway.scratch import materialize, self_contained
 from sluiceway.telemetry import VERSION_ORDER
 from sluiceway.warehouse import Warehouse
 
@@ -58,19 +58,16 @@ def promote_columns(
     applies. An approved value that is blank or cannot be typed becomes null and costs no row.
     Columns that are not approved stay in staging.
 
-    Returns the dataset with the new fields. Run later loads with it, since a load replaces whole
-    rows and leaves null in the columns that its dataset does not know.
+    The approval is stored with core, so later loads fill the columns too. Returns the wider dataset.
     """
-    names = [field.name for field in approved]
-    dataset = replace(
-        warehouse.dataset,
-        fields=(*warehouse.dataset.fields, *(replace(field, lenient=True) for field in approved)),
-        staging_only=tuple(schema_diff(warehouse.dataset.staging_only, names)),
-    )
+    if unknown := schema_diff((field.name for field in approved), warehouse.staging.read().columns):
+        raise LoadError(f"staging has no columns named {unknown}")
+    warehouse.promote(approved)
+    dataset = warehouse.dataset
     staged = declared_columns(warehouse.staging.read(), dataset).drop("source_file")
-    usable = usable_rows(drop_orphans(staged, warehouse.master.read(), dataset), dataset)
-    winners = dedup_latest(usable, dataset.key, [*order, *names])
-    with materialized(winners.drop("ingestion_ts")) as promoted:
-        warehouse.core.add_columns(T.StructField(f.name, f.core_type) for f in approved)
+    with self_contained(warehouse.spark):
+        usable = usable_rows(drop_orphans(staged, warehouse.master.read(), dataset), dataset)
+        winners = dedup_latest(usable, dataset.key, [*order, *(field.name for field in approved)])
+        promoted = materialize(winners.drop("ingestion_ts"), "promoted")
         warehouse.core.merge_versions(promoted.withColumn("updated_at", wall_clock(now)))
     return dataset

@@ -17,6 +17,7 @@ from sluiceway.operators.quality import (
     reject_records,
 )
 from sluiceway.operators.schema import declared_columns
+from sluiceway.scratch import self_contained
 from sluiceway.telemetry import TELEMETRY
 from sluiceway.warehouse import ExternalTable, Table, Warehouse
 from sluiceway.warehouse.layers import STAGING
@@ -64,8 +65,9 @@ def validate_loads(
     if not dates:
         return {}
     staged = declared_columns(staging.read().where(in_loads(dates)), dataset)
-    flagged = flag_faults(staged, master.read(), dataset)
-    rejects.replace_partitions(reject_records(flagged, dataset, now), dates)
+    with self_contained(rejects.spark):
+        flagged = flag_faults(staged, master.read(), dataset)
+        rejects.replace_partitions(reject_records(flagged, dataset, now), dates)
 
     counted = quality_metrics(staged, rejects.read(dates), dataset)
     limit = dataset.max_null_ratio if max_null_ratio is None else max_null_ratio

@@ -1,10 +1,12 @@
 """Small file operations on any storage that Spark can reach (HDFS, S3, ABFS, local, ...)."""
 
+import io
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -29,10 +31,6 @@ class FileSystem:
         """The path in full, with its scheme, as Spark reports it."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def size(self, path: str) -> int:
-        """A file's length in bytes."""
-        return self._fs.getFileStatus(self._path(path)).getLen()
-
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, if absent."""
         self._fs.mkdirs(self._path(path))
@@ -52,9 +50,14 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(pattern)) or ()
         return {m.getPath().toString(): m.getModificationTime() for m in matches if m.isFile()}
 
+    def entries(self, folder: str) -> dict[str, int]:
+        """The names in a folder that Spark does not hide, each with its time of modification."""
+        listed = ((status.getPath().getName(), status) for status in self._statuses(folder))
+        return {name: s.getModificationTime() for name, s in listed if name[0] not in "_."}
+
     def files_under(self, folder: str) -> Iterator[str]:
         """Walk the files beneath a folder lazily, leaving out the hidden ones as Spark does."""
-        for status in self._fs.listStatus(self._path(folder)):
+        for status in self._statuses(folder):
             path = status.getPath().toString()
             if path.rpartition("/")[2].startswith(("_", ".")):
                 continue
@@ -65,21 +68,44 @@ class FileSystem:
 
     @contextmanager
     def open_lines(self, path: str) -> Iterator[Iterator[str]]:
-        """Read a UTF-8 file lazily, line by line. Each line ends with a line feed."""
-        io = self._jvm.java.io
-        reader = io.BufferedReader(io.InputStreamReader(self._fs.open(self._path(path)), "UTF-8"))
+        """Read a UTF-8 file lazily, line by line. Each line keeps its LF, CRLF or CR."""
+        stream = self._fs.open(self._path(path))
         try:
-            yield (line + "\n" for line in iter(reader.readLine, None))
+            yield io.TextIOWrapper(_JavaBytes(stream), "utf-8", "replace", newline="")
         finally:
-            reader.close()
+            stream.close()
 
     def create(self, path: str, text: str, modified_millis: int | None = None) -> None:
         """Write a short UTF-8 file, which must not exist yet, and optionally set its time."""
-        target = self._path(path)
-        stream = self._fs.create(target, False)
+        self._write(path, text, overwrite=False)
+        if modified_millis is not None:
+            self._fs.setTimes(self._path(path), modified_millis, -1)
+
+    def rewrite(self, path: str, text: str) -> None:
+        """Write a short UTF-8 file that may exist already."""
+        self._write(path, text, overwrite=True)
+
+    def _write(self, path: str, text: str, overwrite: bool) -> None:
+        stream = self._fs.create(self._path(path), overwrite)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if modified_millis is not None:
-            self._fs.setTimes(target, modified_millis, -1)
+
+    def _statuses(self, folder: str) -> list[JavaObject]:
+        return self._fs.listStatus(self._path(folder))
+
+
+class _JavaBytes(io.RawIOBase):
+    """A Java input stream as a Python one."""
+
+    def __init__(self, stream: JavaObject) -> None:
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: bytearray) -> int:
+        chunk = self._stream.readNBytes(len(buffer))
+        buffer[: len(chunk)] = chunk
+        return len(chunk)

@@ -1,6 +1,7 @@
 """What a table's folder holds besides rows."""
 
 import json
+from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -21,10 +22,29 @@ class TableFolder:
         self._files = FileSystem(spark, location)
         self._files.make_folder(location)
 
+    def partition_times(self, column: str) -> dict[str, int]:
+        """The value of each partition by ``column``, with the time its folder last changed."""
+        entries, prefix = self._files.entries(self.location), f"{column}="
+        return {n.removeprefix(prefix): time for n, time in entries.items() if n.startswith(prefix)}
+
+    def foreign_entries(self, column: str) -> list[str]:
+        """The files, and folders with files, that are not partitions by ``column``."""
+        others = (n for n in self._files.entries(self.location) if not n.startswith(f"{column}="))
+        return sorted(n for n in others if any(self._files.files_under(f"{self.location}/{n}")))
+
     def has_rows(self) -> bool:
         """Whether there is any data file."""
         return any(self._files.files_under(self.location))
 
+    def write_note(self, name: str, contents: dict[str, Any]) -> None:
+        """Keep a small JSON object beside the rows."""
+        self._files.rewrite(f"{self.location}/_{name}.json", json.dumps(contents))
+
+    def read_note(self, name: str) -> dict[str, Any]:
+        """What was noted under this name; nothing if the note is absent or was cut short."""
+        path = f"{self.location}/_{name}.json"
+        return self._read_json(path) if self._files.exists(path) else {}
+
     def record_columns(self, schema: StructType) -> None:
         """Note the table's columns for sessions whose catalog does not know the table.
 
@@ -35,13 +55,9 @@ class TableFolder:
             self._files.create(note, schema.json())
 
     def recorded_columns(self) -> StructType | None:
-        """The columns that were noted last, unless there is no whole note."""
-        notes = self._find("_columns-*.json")
-        try:
-            with self._files.open_lines(max(notes)) as lines:
-                return StructType.fromJson(json.loads("".join(lines)))
-        except ValueError:
-            return None
+        """The columns in the latest whole note, if there is one."""
+        notes = map(self._read_json, sorted(self._find("_columns-*.json"), reverse=True))
+        return next(map(StructType.fromJson, filter(None, notes)), None)
 
     def interrupted_swaps(self) -> list[str]:
         """The folders with new partitions that a writer did not live to move into the table."""
@@ -59,3 +75,10 @@ class TableFolder:
 
     def _find(self, pattern: str) -> list[str]:
         return list(self._files.modification_times(f"{escape_glob(self.location)}/{pattern}"))
+
+    def _read_json(self, path: str) -> dict[str, Any]:
+        try:
+            with self._files.open_lines(path) as lines:
+                return json.loads("".join(lines))
+        except ValueError:
+            return {}

@@ -1,14 +1,16 @@
 """A warehouse: three layers of tables under one location."""
 
 import hashlib
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sluiceway.dataset import LOGICAL_DATE, Dataset
+from sluiceway.dataset import LOGICAL_DATE, Dataset, Field
 from sluiceway.functions.text import quote_name
 from sluiceway.operators.calendar import date_literal, logical_dates
 from sluiceway.scratch import scratch_folder
@@ -16,6 +18,8 @@ from sluiceway.session import in_background
 from sluiceway.sources.filesystem import FileSystem
 from sluiceway.telemetry import TELEMETRY
 from sluiceway.warehouse import schemas
+from sluiceway.warehouse.column_notes import noted, notes_of
+from sluiceway.warehouse.folder import TableFolder
 from sluiceway.warehouse.table import (
     UNDIVIDED,
     ExternalTable,
@@ -33,6 +37,7 @@ class Warehouse:
 
     Args:
         location: The folder that holds the layers.
+        dataset: The feed. Fields that were promoted into this warehouse's core are added to it.
         prefix: Put before each layer's name to make its database name. With ``""``, core's table is
             ``core.telemetry``. The default is derived from the location, so that one session can
             have several warehouses open.
@@ -52,7 +57,7 @@ class Warehouse:
     ) -> None:
         self.spark = spark
         self.location = FileSystem(spark, location).qualified(location)
-        self.dataset = dataset
+        self.dataset = dataset.widened(self._promoted_fields(dataset.name))
         if prefix is None:
             prefix = f"w{hashlib.sha256(self.location.encode()).hexdigest()[:12]}_"
         else:
@@ -103,6 +108,19 @@ class Warehouse:
         location = f"{self.location}/{layer}/{spec.name}"
         return Table.open(self.spark, self.layer(layer), location, spec)
 
+    def has_table(self, layer: str, name: str) -> bool:
+        """Whether a table was ever opened in this location."""
+        return FileSystem(self.spark, self.location).exists(f"{self.location}/{layer}/{name}")
+
+    def promote(self, fields: Sequence[Field]) -> None:
+        """Add staged columns to core, so that this and every later load fills them."""
+        self.rejects.add_columns(T.StructField(f.name, f.staged_type) for f in fields)
+        self.core.add_columns(
+            noted(f.name, f.core_type, promoted_from=f.staged_type.simpleString(), pattern=f.pattern)
+            for f in fields
+        )
+        self.dataset = self.dataset.widened(fields)
+
     def publish(
         self, name: str, rows: DataFrame, partitioning: Partitioning = UNDIVIDED
     ) -> DataFrame:
@@ -111,6 +129,16 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def _promoted_fields(self, core_name: str) -> list[Field]:
+        if not self.has_table(CORE, core_name):
+            return []
+        columns = TableFolder(self.spark, f"{self.location}/{CORE}/{core_name}").recorded_columns()
+        return [
+            Field(field.name, field.dataType, T.DataType.fromDDL(staged_type), notes["pattern"])
+            for field in columns or ()
+            if (staged_type := (notes := notes_of(field)).get("promoted_from"))
+        ]
+
     def _check_prefix(self, prefix: str) -> None:
         for layer in LAYERS:
             if self.spark.catalog.databaseExists(database := prefix + layer):

@@ -45,8 +45,11 @@ def core_spec(dataset: Dataset) -> TableSpec:
         schema.add(dataset.count_column, T.LongType())
     schema.add(LOGICAL_DATE, T.DateType(), nullable=False)
     schema.add("updated_at", T.TimestampNTZType(), nullable=False)
-    time_field = dataset.partition_by_day_of
-    partitioning = Partitioning.by_day_of(time_field) if time_field else UNDIVIDED
+    partitioning = UNDIVIDED
+    if dataset.partition_by_day_of:
+        partitioning = Partitioning.by_day_of(dataset.partition_by_day_of)
+    elif dataset.partition_by_range_of:
+        partitioning = Partitioning.by_range_of(*dataset.partition_by_range_of)
     return TableSpec(dataset.name, schema, dataset.key, partitioning, audit_column="updated_at")
 
 

@@ -3,7 +3,7 @@
 Every replacement is a dynamic partition overwrite: Spark writes the new files aside and swaps the
 partitions in only when the job has succeeded. A table can therefore be read and replaced in one
 job, and a job that fails leaves it as it was. If the application dies during the swap, the next
-write completes it first. One job writes to a table at a time.
+job that opens the table completes it. One job works on a table at a time.
 """
 
 from collections.abc import Collection, Iterable, Sequence
@@ -15,16 +15,18 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluiceway.errors import ConstraintError
+from sluiceway.errors import ConstraintError, LoadError
 from sluiceway.functions.clock import utc_now, wall_clock
 from sluiceway.functions.text import quote_name
 from sluiceway.operators.constraints import check_not_null, check_unique
 from sluiceway.operators.merge import latest_in_key_order, upsert
-from sluiceway.operators.schema import align_by_name, apply_defaults
+from sluiceway.operators.schema import align_by_name, apply_defaults, schema_diff
+from sluiceway.operators.sparse_joins import certain_misses, possible_matches
+from sluiceway.scratch import materialized
 from sluiceway.sources.filesystem import escape_glob
 from sluiceway.warehouse.folder import TableFolder
 
-PartitionValue = date | int
+PartitionValue = date | int | str
 
 
 @dataclass(frozen=True)
@@ -49,6 +51,16 @@ class Partitioning:
         """Divide by the calendar month of a time."""
         return cls("key_month", "date", f"trunc(CAST({quote_name(time_column)} AS DATE), 'month')")
 
+    @classmethod
+    def by_range_of(cls, number_column: str, width: int) -> Self:
+        """Divide by ranges of a whole number, so that rising keys touch only the last few."""
+        return cls("key_range", "bigint", f"{quote_name(number_column)} DIV {width:d}")
+
+    @classmethod
+    def by_hash_of(cls, key_column: str, buckets: int) -> Self:
+        """Divide into equal buckets, for keys that have no useful order."""
+        return cls("key_bucket", "int", f"pmod(hash({quote_name(key_column)}), {buckets:d})")
+
     def value(self) -> Column:
         """The partition that a row belongs to."""
         return F.expr(self.derived_as or quote_name(self.column))
@@ -100,19 +112,27 @@ class Table:
 
     @classmethod
     def open(cls, spark: SparkSession, database: str, location: str, spec: TableSpec) -> Self:
-        """Create the table if the catalog lacks it, taking over any files at ``location``."""
+        """Create the table if the catalog lacks it, taking over any files at ``location``.
+
+        Raises ``LoadError`` if there are files that cannot be taken over, so none is ever ignored.
+        """
         name = f"{quote_name(database)}.{quote_name(spec.name)}"
         table = cls(spark, name, spec, TableFolder(spark, location))
-        if not spark.catalog.tableExists(name):
+        if spark.catalog.tableExists(name):
+            table.add_columns(spec.schema)
+        else:
             table._create()
+        table.recover()
+        table._take_over_foreign_files()
         return table
 
     @property
     def schema(self) -> T.StructType:
         """The declared columns, followed by those added since."""
         declared = {*self.spec.schema.names, self.spec.partitioning.column}
-        added = [field for field in self._stored().schema if field.name not in declared]
-        return T.StructType([*self.spec.schema, *added])
+        stored = self._stored().schema
+        added = [field for field in stored if field.name not in declared]
+        return T.StructType([*_with_comments(self.spec.schema, stored), *added])
 
     def read(self, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
         """All rows, or those of some partitions."""
@@ -148,14 +168,7 @@ class Table:
         if self.spec.audit_column:
             rows = apply_defaults(rows, {self.spec.audit_column: wall_clock(now or utc_now())})
         rows = align_by_name(rows, self.schema)
-        if required := [field.name for field in self.spec.schema if not field.nullable]:
-            nulls = check_not_null(rows, required).first().asDict()
-            if broken := {name: count for name, count in nulls.items() if count}:
-                raise ConstraintError(f"nulls in required columns of {self.spec.name}: {broken}")
-        if self.spec.key:
-            together = self.read(self.partitions_of(rows)).unionByName(rows)
-            if repeated := check_unique(together, self.spec.key).count():
-                raise ConstraintError(f"{repeated} keys of {self.spec.name} would be repeated")
+        self._check(rows, beside_stored=True)
         self.append(rows)
 
     def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
@@ -194,45 +207,88 @@ class Table:
     ) -> None:
         """Of a key's stored row and its few versions in ``rows``, keep the greatest by ``order``.
 
-        A stored row reads null in columns that only ``rows`` have, and loses a tie. Only the
-        partitions that ``rows`` touch are rewritten, so the cost does not grow with the table's
-        history. Their files come out sorted by key and of even size, however uneven the days are.
+        A stored row reads null in columns that only ``rows`` have, and loses a tie. A partition that
+        gets only new keys is appended to. One with a key of ``rows`` is rewritten, but of its other
+        rows only the keys are shuffled. If a job dies between these two writes, run it again.
 
         Args:
             partitions: The touched partitions if they are known, which saves a pass over the rows.
         """
         self.recover()
-        touched = self.partitions_of(rows) if partitions is None else partitions
-        if not touched:
+        layout, key = self.spec.partitioning, list(self.spec.key)
+        touched = set(map(str, self.partitions_of(rows) if partitions is None else partitions))
+        occupied = touched & self._stored_partitions()
+        incoming = rows.withColumns({"_incoming": F.lit(True), layout.column: layout.value()})
+
+        def winners(versions: DataFrame) -> DataFrame:
+            latest = latest_in_key_order(versions, [layout.column, *key], [*order, "_incoming"])
+            return align_by_name(latest, self._stored().schema)
+
+        if not occupied:
+            self._write(winners(incoming), overwrite=True)
             return
-        layout = self.spec.partitioning
-        versions = (
-            self.read(touched)
-            .unionByName(rows.withColumn("_incoming", F.lit(True)), allowMissingColumns=True)
-            .withColumn(layout.column, layout.value())
-        )
-        place = [layout.column, *self.spec.key]
-        merged = latest_in_key_order(versions, place, [*order, "_incoming"])
-        self._write(align_by_name(merged, self._stored().schema), overwrite=True)
+        stored_keys = self._stored().where(layout.among(occupied)).select(*{layout.column, *key})
+        with materialized(stored_keys.join(rows, key, "left_semi")) as contested:
+            corrected = contested.select(F.col(layout.column).cast("string")).distinct().collect()
+            extended = occupied - {row[0] for row in corrected}
+            if rewritten := touched - extended:
+                stored = self._stored().where(layout.among(rewritten))
+                arriving = incoming.where(layout.among(rewritten))
+                rivals = possible_matches(stored, contested, *key).unionByName(arriving, True)
+                unchanged = certain_misses(stored, contested, *key)
+                self._write(winners(rivals).union(unchanged), overwrite=True)
+        if extended:
+            self._write(winners(incoming.where(layout.among(extended))), overwrite=False)
+
+    def _check(self, rows: DataFrame, *, beside_stored: bool) -> None:
+        if required := [field.name for field in self.spec.schema if not field.nullable]:
+            nulls = check_not_null(rows, required).first().asDict()
+            if broken := {name: count for name, count in nulls.items() if count}:
+                raise ConstraintError(f"nulls in required columns of {self.spec.name}: {broken}")
+        if self.spec.key:
+            if beside_stored:
+                rows = self.read(self.partitions_of(rows)).unionByName(rows)
+            if repeated := check_unique(rows, self.spec.key).count():
+                raise ConstraintError(f"{repeated} keys of {self.spec.name} would be repeated")
 
     def _create(self) -> None:
         layout, location = self.spec.partitioning, self.folder.location
-        columns = _column_list([f for f in self.spec.schema if f.name != layout.column])
+        known = self.folder.recorded_columns()
+        declared = _with_comments(self.spec.schema, known or ())
+        columns = _column_list([field for field in declared if field.name != layout.column])
         # The overwrite mode is declared on the table because insertInto ignores it as an option.
         self.spark.sql(
             f"CREATE TABLE {self.name} ({columns}, {layout.column} {layout.sql_type}) "
             f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') "
             f"PARTITIONED BY ({layout.column}) LOCATION {sql_string(location)}"
         )
-        known = self.folder.recorded_columns()
-        if self.folder.has_rows():
+        if self.folder.has_rows() and self.folder.partition_times(layout.column):
             self.spark.catalog.recoverPartitions(self.name)
             # Only files that someone else wrote have to be opened to learn their columns.
-            merging = self.spark.read.option("mergeSchema", True)
-            known = known or merging.parquet(escape_glob(location)).schema
+            known = known or self._read_files(f"{layout.column}=*").schema
         self.add_columns(known or ())
         self.folder.record_columns(self.schema)
 
+    def _take_over_foreign_files(self) -> None:
+        """Copy Parquet files in another layout into the partitions, once. They are left in place."""
+        note = self.folder.read_note("taken-over")
+        done = note.get("done", [])
+        foreign = schema_diff(self.folder.foreign_entries(self.spec.partitioning.column), done)
+        if not foreign:
+            return
+        if foreign != note.get("begun") and not self.read().isEmpty():
+            raise LoadError(f"{self.folder.location} has files beside its partitions: {foreign[:3]}")
+        rows = self._read_files(*map(escape_glob, foreign))
+        self._check(align_by_name(rows, self.schema), beside_stored=False)
+        self.folder.write_note("taken-over", {"done": done, "begun": foreign})
+        self.add_columns(rows.schema)
+        self._write(self._arranged(rows, clustered=False), overwrite=True)
+        self.folder.write_note("taken-over", {"done": done + foreign})
+
+    def _read_files(self, *patterns: str) -> DataFrame:
+        reader = self.spark.read.options(mergeSchema=True, basePath=self.folder.location)
+        return reader.parquet(*(f"{escape_glob(self.folder.location)}/{one}" for one in patterns))
+
     def _stored(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -278,4 +334,14 @@ def sql_string(text: str) -> str:
 
 
 def _column_list(fields: Sequence[T.StructField]) -> str:
-    return ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in fields)
+    def declaration(field: T.StructField) -> str:
+        typed = f"{quote_name(field.name)} {field.dataType.simpleString()}"
+        comment = field.metadata.get("comment")
+        return f"{typed} COMMENT {sql_string(comment)}" if comment else typed
+
+    return ", ".join(map(declaration, fields))
+
+
+def _with_comments(fields: T.StructType, stored: Iterable[T.StructField]) -> list[T.StructField]:
+    metadata = {field.name: field.metadata for field in stored}
+    return [T.StructField(f.name, f.dataType, f.nullable, metadata.get(f.name)) for f in fields]

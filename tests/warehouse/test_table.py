@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluiceway.errors import ConstraintError
+from sluiceway.errors import ConstraintError, LoadError
 from sluiceway.warehouse import Partitioning, TableSpec, Warehouse
 from tests.support.feeds import march
 from tests.support.frames import bag, frame
@@ -99,6 +99,23 @@ def test_files_that_someone_else_wrote_are_taken_over(spark, tmp_path):
     assert bag(open_table(spark, tmp_path).read()) == bag(rows)
 
 
+@pytest.mark.parametrize("layout", [[], ["value"]], ids=["plain", "other partitions"])
+def test_files_in_another_layout_are_taken_over_once(spark, tmp_path, layout):
+    rows = frame(spark, [(1, "old", march(1), "theirs")], f"{SCHEMA}, extra string")
+    folder = str(tmp_path / LAKE / "core" / "items")
+    rows.write.partitionBy(*layout).parquet(folder)
+    table = open_table(spark, tmp_path)
+    assert bag(table.read()) == bag(rows)
+    table.merge_versions(frame(spark, [(1, "new", march(1))], SCHEMA))
+    assert bag(open_table(spark, tmp_path).read(), "value") == {"new": 1}
+
+
+def test_files_that_cannot_be_taken_over_are_not_ignored(spark, tmp_path, table):
+    frame(spark, STORED, SCHEMA).write.parquet(str(tmp_path / LAKE / "core" / "items"), "append")
+    with pytest.raises(LoadError, match="beside its partitions"):
+        open_table(spark, tmp_path)
+
+
 def test_a_swap_that_was_cut_short_is_completed_once(spark, tmp_path, table):
     # The state after a crash: the old partition is gone, and the new one is not yet in its place.
     folder = tmp_path / LAKE / "core" / "items"
@@ -107,6 +124,7 @@ def test_a_swap_that_was_cut_short_is_completed_once(spark, tmp_path, table):
     shutil.rmtree(folder / f"day={march(1)}")
 
     restarted = open_table(spark, tmp_path, prefix="restarted_")
+    assert bag(restarted.read(), "value") == {"swapped": 2, "old": 1}
     for key in (4, 5):
         restarted.merge_versions(frame(spark, [(key, "new", march(1))], SCHEMA))
     values = {1: "swapped", 2: "old", 4: "new", 5: "new"}
