@@ -37,11 +37,14 @@ def apply_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame
     return rows.withColumns({name: defaults[name] for name in schema_diff(defaults, rows.columns)})
 
 
-def add_lineage(rows: DataFrame, logical_date: date, source_file: str, now: datetime) -> DataFrame:
+def add_lineage(
+    rows: DataFrame, logical_date: date | Column, source_file: str | Column, now: datetime
+) -> DataFrame:
     """Record which load and file each row came with, and when."""
+    day = date_literal(logical_date) if isinstance(logical_date, date) else logical_date
     return rows.withColumns(
         {
-            LOGICAL_DATE: date_literal(logical_date),
+            LOGICAL_DATE: day,
             "ingestion_ts": wall_clock(now),
             "source_file": F.lit(source_file),
         }
