@@ -11,6 +11,7 @@ from sluiceway.functions.clock import wall_clock
 from sluiceway.functions.numbers import ratio
 from sluiceway.functions.text import any_of, column
 from sluiceway.operators.skew import lookup_join
+from sluiceway.operators.sparse_joins import certain_misses, possible_matches
 from sluiceway.scratch import materialize
 from sluiceway.session import fits_broadcast
 
@@ -37,7 +38,7 @@ def flag_orphans(rows: DataFrame, master: DataFrame, dataset: Dataset) -> DataFr
     """
     pointer = dataset.field(dataset.master.referenced_by)
     known = _master_keys(master, dataset.master)
-    if rows.isStreaming or fits_broadcast(known):
+    if fits_broadcast(known):
         listed, is_orphan = known, F.col("_listed").isNull() & ~pointer.blank()
     else:
         unknown = find_orphans(rows.select(column(pointer.name)).distinct(), master, dataset)
@@ -96,11 +97,16 @@ def exclude_rejected(staged: DataFrame, rejects: DataFrame, keys: Sequence[str])
     """The survivors: staged rows whose raw key no reject record of the same load has.
 
     Exclusion goes by key and not by row, so a sound row falls together with a rejected twin. Keys
-    compare as staged: null equals null, and two spellings of one instant differ.
+    compare as staged: null equals null, and two spellings of one instant differ. If the rejects are
+    too many to broadcast, a bitmap of their keys still lets most rows pass without a shuffle.
     """
     scoped = [LOGICAL_DATE, *keys]
     rejected_keys = rejects.select(*map(column, scoped)).distinct()
-    return lookup_join(staged, rejected_keys, scoped, "left_anti", null_safe=True)
+    if fits_broadcast(rejected_keys):
+        return lookup_join(staged, rejected_keys, scoped, "left_anti", null_safe=True)
+    suspects = possible_matches(staged, rejects, *scoped)
+    cleared = lookup_join(suspects, rejected_keys, scoped, "left_anti", null_safe=True)
+    return certain_misses(staged, rejects, *scoped).union(cleared)
 
 
 def quality_metrics(staged: DataFrame, rejects: DataFrame, dataset: Dataset) -> DataFrame:

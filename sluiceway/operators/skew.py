@@ -14,7 +14,6 @@ from sluiceway.session import fits_broadcast, shuffle_partitions
 MIN_HOT_ROWS = 1_000
 MIN_FANOUT = 16
 MAX_FANOUT = 10_000
-STREAM_FANOUT = 16
 
 _COUNTERS_PER_KEY = 8
 _SALT = "_salt"
@@ -79,7 +78,7 @@ def lookup_join(
 
     A lookup within the session's broadcast limit is left for Spark to broadcast. A larger one is
     shuffled, with the facts of hot keys dealt over many tasks and only those keys' lookup rows
-    copied to each. A stream cannot be searched for hot keys, so all of its keys are dealt out.
+    copied to each.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -88,11 +87,8 @@ def lookup_join(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    if not fits_broadcast(lookup):
-        if facts.isStreaming:
-            facts, lookup = _salted(facts, lookup, F.lit(True), STREAM_FANOUT)
-        elif (hot := hot or HotKeys.find(facts, keys)).hashes:
-            facts, lookup = _salted(facts, lookup, hot.matches(), hot.fanout)
+    if not fits_broadcast(lookup) and (hot := hot or HotKeys.find(facts, keys)).hashes:
+        facts, lookup = _salted(facts, lookup, hot.matches(), hot.fanout)
 
     joined_on = [*keys, _SALT] if _SALT in lookup.columns else keys
     twins = {name: f"_lookup_{position}" for position, name in enumerate(joined_on)}
@@ -109,11 +105,8 @@ def _salted(
     # A lost task that runs again must send every row where it went before, so the salt cannot be
     # random. A counter is safe on sorted rows, and unlike a hash it also separates identical ones.
     content = [column(name) for name in facts.columns]
-    if facts.isStreaming:
-        salt = F.pmod(F.hash(F.spark_partition_id(), *content), F.lit(fanout))
-    else:
-        facts = facts.sortWithinPartitions(F.xxhash64(*content), *content)
-        salt = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(fanout))
+    facts = facts.sortWithinPartitions(F.xxhash64(*content), *content)
+    salt = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(fanout))
     last_salt = F.when(is_hot, fanout - 1).otherwise(0)
     return (
         facts.withColumn(_SALT, F.when(is_hot, salt).otherwise(0)),

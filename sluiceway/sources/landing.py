@@ -13,7 +13,7 @@ from sluiceway.sources.filesystem import FileSystem, escape_glob
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 # A stream would otherwise ignore a file that is dated a week before the newest one it has seen.
-_REMEMBER_FILES_FOR = "36500d"
+REMEMBER_FILES_FOR = "36500d"
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ class LandingFolder:
         return (
             self.spark.readStream.format("binaryFile")
             .schema(_LISTING_SCHEMA)
-            .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_REMEMBER_FILES_FOR)
+            .options(maxFilesPerTrigger=files_per_batch, maxFileAge=REMEMBER_FILES_FOR)
             .load(self._pattern())
             .select("path", F.unix_millis("modificationTime"))
         )

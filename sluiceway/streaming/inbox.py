@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from sluiceway.dataset import Dataset
 from sluiceway.operators.schema import declared_columns
 from sluiceway.scratch import scratch_folder
+from sluiceway.session import estimated_bytes
+from sluiceway.sources.landing import REMEMBER_FILES_FOR
 from sluiceway.telemetry import TELEMETRY
 from sluiceway.warehouse.schemas import staging_spec
 
 REPLAY_BATCHES = 3
+MAX_BATCH_BYTES = 64 << 30
 
 
 def read_inbox(
@@ -18,14 +21,14 @@ def read_inbox(
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, with staging's declared schema."""
     reader = spark.readStream.schema(staging_spec(dataset).schema)
-    stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-    return declared_columns(stream, dataset)
+    reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=REMEMBER_FILES_FOR)
+    return declared_columns(reader.parquet(folder), dataset)
 
 
 def replay(
     spark: SparkSession, path: str, batches: int = REPLAY_BATCHES, dataset: Dataset = TELEMETRY
 ) -> DataFrame:
-    """Stream a Parquet table of staged rows in about ``batches`` batches.
+    """Stream a Parquet table of staged rows in ``batches``, or more to stay near 64 GB each.
 
     A batch is made of whole files, so a table with too few is first copied into more of them.
     """
@@ -35,4 +38,5 @@ def replay(
         rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         rows = spark.read.schema(rows.schema).parquet(path)
+    batches = max(batches, math.ceil(estimated_bytes(rows) / MAX_BATCH_BYTES))
     return read_inbox(spark, path, max(math.ceil(len(rows.inputFiles()) / batches), 1), dataset)

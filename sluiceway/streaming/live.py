@@ -1,58 +1,74 @@
 """Running figures for live dashboards.
 
-Spark keeps the aggregates in its state store, exactly once. Each batch upserts the groups that
-changed into a curated table; those carry totals and not increments, so repeating one is harmless.
+Each batch is reduced to partial figures, which are added to those in the touched partitions of a
+curated table. The rows note their batch, so one that is repeated after a restart is not added twice.
+Unlike a stream, a batch can be reduced before it meets the master, however large that is.
 """
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.dataset import LOGICAL_DATE
 from sluiceway.functions.casts import cast_timestamp
 from sluiceway.functions.clock import DAY, interval
-from sluiceway.operators.quality import drop_orphans, flag_faults, quality_gate
+from sluiceway.operators.quality import drop_orphans, flag_orphans, quality_gate
 from sluiceway.operators.schema import usable_rows
+from sluiceway.scratch import materialize, self_contained
+from sluiceway.session import small_frame
 from sluiceway.streaming.runner import drain
-from sluiceway.warehouse import Table, TableSpec, Warehouse
+from sluiceway.warehouse import Partitioning, Table, TableSpec, Warehouse
 from sluiceway.warehouse.layers import CURATED
 
+SIGHTING_BUCKETS = 16
+
 
 def track_quality(staged: DataFrame, warehouse: Warehouse) -> Table:
     """Keep each load's blank ratio and gate verdict current while its rows are still arriving."""
     dataset = warehouse.dataset
-    counts = (
-        flag_faults(staged, warehouse.master.read(), dataset)
-        .groupBy(LOGICAL_DATE)
-        .agg(
+
+    def count_rows(batch: DataFrame) -> DataFrame:
+        flagged = flag_orphans(batch, warehouse.master.read(), dataset)
+        return flagged.groupBy(LOGICAL_DATE).agg(
             F.count("*").alias("total_rows"),
-            F.count_if("is_critical").alias("null_rows"),
+            F.count_if(dataset.any_blank()).alias("null_rows"),
             F.count_if("is_orphan").alias("orphan_rows"),
             F.max("ingestion_ts").alias("last_ingestion_ts"),
         )
-    )
-    verdicts = quality_gate(counts, dataset.max_null_ratio).select(
-        *counts.columns[:-1], "null_ratio", "passed", "last_ingestion_ts"
-    )
-    return _publish_updates(verdicts, "live_quality", (LOGICAL_DATE,), warehouse)
+
+    def judge(counts: DataFrame) -> DataFrame:
+        verdicts = quality_gate(counts, dataset.max_null_ratio)
+        return verdicts.select(*counts.columns[:-1], "null_ratio", "passed", "last_ingestion_ts")
+
+    figures = dict(total_rows=F.sum, null_rows=F.sum, orphan_rows=F.sum, last_ingestion_ts=F.max)
+    by_month = Partitioning.by_month_of(LOGICAL_DATE)
+    return _Tally("live_quality", by_month, count_rows, figures, judge).follow(staged, warehouse)
 
 
 def track_hours(staged: DataFrame, warehouse: Warehouse) -> Table:
     """Keep hourly figures per metric by event time, revising an hour when late rows come."""
     dataset, metric = warehouse.dataset, F.col("metric_value")
-    figures = (
-        usable_rows(drop_orphans(staged, warehouse.master.read(), dataset), dataset)
-        .groupBy(F.window("event_timestamp", "1 hour")["start"].alias("window_start"), "event_type")
-        .agg(
+
+    def sum_up(batch: DataFrame) -> DataFrame:
+        usable = usable_rows(drop_orphans(batch, warehouse.master.read(), dataset), dataset)
+        hour = F.window("event_timestamp", "1 hour")["start"].alias("window_start")
+        return usable.groupBy(hour, "event_type").agg(
             F.count("*").alias("readings"),
             F.count_if(metric.isNull()).alias("null_metrics"),
             F.min(metric).alias("min_value"),
             F.max(metric).alias("max_value"),
-            F.avg(metric.cast("double")).alias("avg_value"),
+            F.sum(metric.cast("double")).alias("total"),
         )
-    )
-    return _publish_updates(figures, "live_hours", ("window_start", "event_type"), warehouse)
+
+    def average(sums: DataFrame) -> DataFrame:
+        return sums.withColumn("avg_value", F.expr("try_divide(total, readings - null_metrics)"))
+
+    figures = dict(readings=F.sum, null_metrics=F.sum, min_value=F.min, max_value=F.max, total=F.sum)
+    by_day = Partitioning.by_day_of("window_start")
+    return _Tally("live_hours", by_day, sum_up, figures, average).follow(staged, warehouse)
 
 
 def track_sightings(staged: DataFrame, warehouse: Warehouse) -> Table:
@@ -62,18 +78,23 @@ def track_sightings(staged: DataFrame, warehouse: Warehouse) -> Table:
     """
     moment = F.col("moment")
     sighting = F.when(F.col("device_id").isNotNull() & (moment <= F.col("ingestion_ts")), moment)
-    sightings = (
-        staged.withColumn("moment", cast_timestamp("event_timestamp"))
-        .withColumn("sighting", sighting)
-        .fillna({"device_id": ""})
-        .groupBy("device_id")
-        .agg(
-            F.count("sighting").alias("readings"),
-            F.max("sighting").alias("last_event_at"),
-            F.max("ingestion_ts").alias("last_ingestion_ts"),
+
+    def latest(batch: DataFrame) -> DataFrame:
+        return (
+            batch.withColumn("moment", cast_timestamp("event_timestamp"))
+            .withColumn("sighting", sighting)
+            .fillna({"device_id": ""})
+            .groupBy("device_id")
+            .agg(
+                F.count("sighting").alias("readings"),
+                F.max("sighting").alias("last_event_at"),
+                F.max("ingestion_ts").alias("last_ingestion_ts"),
+            )
         )
-    )
-    return _publish_updates(sightings, "last_sightings", ("device_id",), warehouse)
+
+    figures = dict(readings=F.sum, last_event_at=F.max, last_ingestion_ts=F.max)
+    by_device = Partitioning.by_hash_of("device_id", SIGHTING_BUCKETS)
+    return _Tally("last_sightings", by_device, latest, figures).follow(staged, warehouse)
 
 
 def judge_freshness(sightings: DataFrame, master: DataFrame, max_lag: timedelta = DAY) -> DataFrame:
@@ -89,9 +110,42 @@ def judge_freshness(sightings: DataFrame, master: DataFrame, max_lag: timedelta
     )
 
 
-def _publish_updates(
-    figures: DataFrame, name: str, key: tuple[str, ...], warehouse: Warehouse
-) -> Table:
-    table = warehouse.table(CURATED, TableSpec(name, figures.schema, key))
-    drain(figures, name, warehouse, lambda changed, _batch_id: table.upsert(changed), "update")
-    return table
+@dataclass(frozen=True)
+class _Tally:
+    """A table of figures that can be put together from those of batches.
+
+    Attributes:
+        reduce: Gives a batch's figures. Its other columns are the key.
+        figures: For each figure, the aggregate that combines its partial values.
+        derive: Adds the columns that follow from the combined figures.
+    """
+
+    name: str
+    partitioning: Partitioning
+    reduce: Callable[[DataFrame], DataFrame]
+    figures: Mapping[str, Callable[[str], Column]]
+    derive: Callable[[DataFrame], DataFrame] = lambda totals: totals
+
+    def follow(self, staged: DataFrame, warehouse: Warehouse) -> Table:
+        with self_contained(warehouse.spark):
+            nothing = self.reduce(small_frame(warehouse.spark, [], staged.schema.toDDL()))
+        key = tuple(name for name in nothing.columns if name not in self.figures)
+
+        def totals(parts: DataFrame, batch_id: int) -> DataFrame:
+            combined = (combine(name).alias(name) for name, combine in self.figures.items())
+            derived = self.derive(parts.groupBy(*key).agg(*combined))
+            return derived.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+        spec = TableSpec(self.name, totals(nothing, 0).schema, key, self.partitioning)
+        table = warehouse.table(CURATED, spec)
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            arriving = materialize(self.reduce(batch), self.name)
+            touched = table.partitions_of(arriving)
+            stored = table.read(touched)
+            if touched and stored.where(F.col("batch_id") >= batch_id).isEmpty():
+                parts = stored.select(*arriving.columns).union(arriving)
+                table.replace_partitions(totals(parts, batch_id), touched)
+
+        drain(staged, self.name, warehouse, add)
+        return table

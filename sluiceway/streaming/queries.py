@@ -48,14 +48,14 @@ def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each load's blank ratio and gate verdict up to date. Returns the final figures."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = Sandbox(spark, master=snapshot.master)
-    return live.track_quality(_staged_stream(snapshot), warehouse).read()
+    return live.track_quality(_staged_stream(snapshot), warehouse).read().drop("batch_id")
 
 
 def stream_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly figures per metric by event time. Returns the final figures."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = Sandbox(spark, master=snapshot.master)
-    return live.track_hours(_staged_stream(snapshot), warehouse).read()
+    return live.track_hours(_staged_stream(snapshot), warehouse).read().drop("total", "batch_id")
 
 
 def stream_device_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from sluiceway.scratch import self_contained
 from sluiceway.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -16,11 +17,16 @@ def drain(
 
     Progress is kept inside the warehouse, beside the tables that it describes.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with self_contained(warehouse.spark):
+            handle(batch, batch_id)
+
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{warehouse.location}/checkpoints/{job}")
         .trigger(availableNow=True)
-        .foreachBatch(handle)
+        .foreachBatch(handle_and_tidy)
         .start()
     )
     try:

@@ -29,20 +29,22 @@ def track_sessions(staged: DataFrame, warehouse: Warehouse, gap: timedelta = SES
     A pause longer than ``gap`` ends a session, and a late row can join two. Spark's own session
     windows would emit nothing without a watermark, and send all of a device's rows to one task.
     Here a batch is first reduced to spans, and only the months within their reach are rewritten.
-    Rewritten rows note the batch, so a repeated batch is not counted twice.
+    Rewritten rows note the batch, so a repeated batch is not counted twice. It only empties the
+    months whose sessions have all moved on, in case the first attempt died before that.
     """
     spec = TableSpec("device_sessions", StructType.fromDDL(_SESSIONS_SCHEMA), (), _BY_MONTH)
     sessions = warehouse.table(CURATED, spec)
-    sessions.recover()
     moments = staged.where(key_present("device_id")).select(
         "device_id", cast_timestamp("event_timestamp").alias("moment")
     )
 
     def extend(batch: DataFrame, batch_id: int) -> None:
         with materialized(_spans(batch, gap)) as spans:
-            if months := _months_to_rewrite(sessions.read(), spans, gap, batch_id):
+            months, is_repeat = _outdated_months(sessions.read(), spans, gap, batch_id)
+            if months:
                 joined = join_spans(sessions.read(months).drop("batch_id").unionByName(spans), gap)
-                sessions.replace_partitions(joined.withColumn("batch_id", F.lit(batch_id)), months)
+                numbered = joined.withColumn("batch_id", F.lit(batch_id))
+                sessions.replace_partitions(numbered.where(F.lit(not is_repeat)), months)
 
     drain(moments, spec.name, warehouse, extend)
     return sessions
@@ -79,10 +81,10 @@ def _spans(moments: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
-def _months_to_rewrite(
+def _outdated_months(
     stored: DataFrame, spans: DataFrame, gap: timedelta, batch_id: int
-) -> set[date]:
-    """The months in which the spans end or can join a session; none if the batch is stored."""
+) -> tuple[set[date], bool]:
+    """The months within the spans' reach that the batch has yet to write, and whether it wrote any."""
     extents = (
         stored.unionByName(spans, allowMissingColumns=True)
         .groupBy(_BY_MONTH.value().alias("month"), F.col("batch_id").isNull().alias("is_new"))
@@ -93,11 +95,11 @@ def _months_to_rewrite(
         )
         .collect()
     )
-    if any(extent.has_batch for extent in extents):
-        return set()
+    written = {extent.month for extent in extents if extent.has_batch}
     arriving = [extent for extent in extents if extent.is_new]
-    return {
+    in_reach = {
         extent.month
         for extent in extents
         if any(max(extent.start - new.end, new.start - extent.end) <= gap for new in arriving)
     }
+    return in_reach - written, bool(written)

@@ -3,6 +3,7 @@
 More rows arrive in between. The result must be that of the same computation as one batch.
 """
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from sluiceway.streaming import equivalent_sql as sql
 from sluiceway.streaming.inbox import read_inbox
 from sluiceway.warehouse import Sandbox
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.feeds import NOW, deliver, good_lines, march, master_of
+from tests.support.feeds import NOW, deliver, good_lines, march, master_of, staged_rows
 from tests.support.frames import bag
 
 
@@ -82,6 +83,22 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, odd_dir, tmp_path, name
     assert_same_rows(run().select(expected.column_names).toArrow(), expected)
 
 
+def test_a_file_dated_long_ago_is_read_once_and_rewrites_only_its_own_day(spark, tmp_path):
+    warehouse = Sandbox(spark, master=master_of(spark, "S01"))
+
+    def receive(day, modified):
+        path = tmp_path / f"{day}.parquet"
+        pq.write_table(staged_rows(spark, {day: good_lines(day)}).toArrow(), path)
+        os.utime(path, (modified, modified))
+        hours = live.track_hours(read_inbox(spark, str(tmp_path), 9), warehouse).read()
+        return bag(hours, "readings"), set(hours.inputFiles())
+
+    _, first_files = receive(march(2), 1_700_000_000)
+    readings, files = receive(march(1), 1_600_000_000)
+    assert readings == {20: 2}
+    assert set() < first_files < files
+
+
 def test_a_catch_up_loads_each_file_once_and_gets_past_failures(spark, tmp_path):
     warehouse = Sandbox(spark, master=master_of(spark, "S01"))
 

@@ -1,23 +1,45 @@
 from datetime import datetime
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from sluiceway.streaming.inbox import read_inbox
 from sluiceway.streaming.sessions import track_sessions
-from sluiceway.warehouse import Warehouse
+from sluiceway.warehouse import Table, Warehouse
 from tests.support.feeds import march, staged_rows
 from tests.support.frames import bag
 
 
-def test_a_late_row_joins_sessions_across_months_and_leaves_older_ones_in_place(spark, tmp_path):
+@pytest.fixture
+def receive(spark, tmp_path):
     warehouse, inbox = Warehouse(spark, str(tmp_path / "warehouse")), str(tmp_path / "inbox")
 
-    def receive(*moments):
+    def run(*moments):
         rows = staged_rows(spark, {march(1): [f"S01,{moment},,," for moment in moments]})
         rows.write.parquet(inbox, mode="append")
         sessions = track_sessions(read_inbox(spark, inbox, files_per_batch=99), warehouse)
         return set(bag(sessions.read(), "session_start", "session_end", "readings"))
 
+    return run
+
+
+def test_a_late_row_joins_sessions_across_months_and_leaves_older_ones_in_place(receive, tmp_path):
     old, evening, noon = datetime(2023, 6, 1), datetime(2024, 2, 29, 12), datetime(2024, 3, 1, 12)
     assert receive(old, evening, noon) == {(old, old, 1), (evening, evening, 1), (noon, noon, 1)}
     untouched = set(tmp_path.rglob("key_month=2023-06-01/*.parquet"))
     assert receive(datetime(2024, 3, 1)) == {(old, old, 1), (evening, noon, 3)}
     assert set(tmp_path.rglob("key_month=2023-06-01/*.parquet")) == untouched != set()
+
+
+def test_a_stop_before_the_old_month_is_emptied_doubles_no_session(receive, monkeypatch):
+    evening, morning = datetime(2024, 2, 29, 23), datetime(2024, 3, 1, 1)
+    receive(evening)
+
+    def write_and_die(table, rows, _partitions):
+        table._write(rows, overwrite=True)
+        raise InterruptedError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "_replace", write_and_die)
+        receive(morning)
+    assert receive() == {(evening, morning, 2)}
