@@ -1,7 +1,7 @@
 """A backfill that records its progress, so that a second run takes up where the first one ended."""
 
 from collections.abc import Iterable
-from dataclasses import asdict, fields
+from dataclasses import asdict
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from sluiceway.dataset import LOGICAL_DATE
 from sluiceway.plans.loader import LoadOutcome, upsert_validated, validate_staged
-from sluiceway.plans.validation import VALIDATION_SCHEMA, Validation
+from sluiceway.plans.validation import VALIDATION_SCHEMA
 from sluiceway.session import small_frame
 from sluiceway.warehouse import TableSpec, Warehouse
 from sluiceway.warehouse.layers import STAGING
@@ -57,7 +57,8 @@ def resume_backfill(
 
     A step is recorded after its tables are written. A run that dies in between repeats the step,
     which is harmless: validation replaces a date's rejects, and an upsert writes the same rows
-    again. A date that fails is finished as well. Returns the outcomes of this run's dates.
+    again. An unfinished date is always validated anew, as it may have been staged again meanwhile.
+    A date that fails is finished as well. Returns the outcomes of this run's dates.
 
     Args:
         stop_before_upsert_of: End the run once this date's rejects are stored, for instance to look
@@ -67,20 +68,14 @@ def resume_backfill(
     done = progress.read().collect()
     run_no = 1 + max((row.run_no for row in done), default=0)
     finished = {row.logical_date for row in done if row.step == FINISHED}
-    validated = {
-        row.logical_date: Validation(*(row[field.name] for field in fields(Validation)))
-        for row in done
-        if row.step == VALIDATED
-    }
 
     staged = warehouse.staged_dates(first, min(last, stop_before_upsert_of or last))
     pending = [day for day in staged if day not in finished]
     outcomes = []
     for start in range(0, len(pending), dates_per_commit):
         dates = pending[start : start + dates_per_commit]
-        fresh = validate_staged([day for day in dates if day not in validated], warehouse, now)
-        progress.record(run_no, VALIDATED, map(asdict, fresh.values()))
-        validated |= fresh
+        validated = validate_staged(dates, warehouse, now)
+        progress.record(run_no, VALIDATED, map(asdict, validated.values()))
 
         ready = {day: validated[day] for day in dates if day != stop_before_upsert_of}
         loaded = upsert_validated(ready, warehouse, now)

@@ -59,3 +59,14 @@ def test_an_upsert_that_was_never_recorded_is_safely_repeated(spark, unbroken, m
         resume_backfill("march", *RANGE, warehouse, NOW, dates_per_commit=3)
     assert days(resume_backfill("march", *RANGE, warehouse, NOW)) == [1, 2, 3, 4]
     assert contents(warehouse) == unbroken
+
+
+def test_a_date_that_was_staged_again_after_the_stop_is_validated_again(spark):
+    day, warehouse = march(1), Sandbox(spark, master=master_of(spark, "S01"))
+    warehouse.staging.append(staged_rows(spark, {day: good_lines(day)}))
+    resume_backfill("march", *RANGE, warehouse, NOW, stop_before_upsert_of=day)
+
+    nameless = [line.removeprefix("S01") for line in good_lines(day)]
+    warehouse.staging.replace_partitions(staged_rows(spark, {day: nameless}), [day])
+    (load,) = resume_backfill("march", *RANGE, warehouse, NOW)
+    assert (load.status, warehouse.core.read().count()) == ("gate_failed", 0)
