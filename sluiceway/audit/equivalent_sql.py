@@ -317,10 +317,11 @@ UNBACKED_CORE_ROWS = f"""
 WITH {loaded(BACKLOG)},
 sent AS (SELECT DISTINCT logical_date, device_id, ts AS event_timestamp, event_type FROM judged),
 kept AS (SELECT logical_date, device_id, ts AS event_timestamp, event_type FROM survivors)
-SELECT {SOURCE_FIELDS}, logical_date, coalesce(cause, 'withdrawn') AS cause
+SELECT {SOURCE_FIELDS}, logical_date, coalesce(failed, cause, 'withdrawn') AS cause
 FROM (FROM telemetry_core SEMI JOIN telemetry_raw USING (logical_date))
 LEFT JOIN (SELECT *, 'rejected' AS cause FROM sent) USING (logical_date, {KEY})
-ANTI JOIN kept USING (logical_date, {KEY})
+LEFT JOIN (SELECT DISTINCT *, 'load_failed' AS failed FROM kept) USING (logical_date, {KEY})
+ANTI JOIN writes USING (logical_date, {KEY})
 """
 
 QUARANTINE_DRIFT = f"""
@@ -351,7 +352,7 @@ REJECT_REMEDIATION = f"""
 WITH {judged("telemetry_rejects")},
 states AS (
     SELECT r.logical_date, reject_reason,
-        CASE WHEN c.device_id IS NOT NULL THEN 'resolved'
+        CASE WHEN c.updated_at >= r.rejected_at THEN 'resolved'
             WHEN coalesce(r.device_id, '') = '' OR ts IS NULL OR r.event_type IS NULL
                 THEN 'untraceable'
             WHEN critical OR orphan OR malformed THEN 'open' ELSE 'replayable' END AS state

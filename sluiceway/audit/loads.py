@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.dataset import LOGICAL_DATE, Dataset
 from sluiceway.functions.text import column
-from sluiceway.operators.calendar import days_of, in_loads, logical_dates, on_days
+from sluiceway.operators.calendar import days_of, during_days, in_loads, logical_dates
 from sluiceway.operators.constraints import core_candidates, load_violations
 from sluiceway.operators.quality import (
     exclude_rejected,
@@ -78,7 +78,7 @@ class DryRun:
         A row that core starts with keeps its date until the first load that writes its key.
         """
         if time_field := self.dataset.partition_by_day_of:
-            in_reach = on_days(time_field, days_of(self._stored_candidates, time_field))
+            in_reach = during_days(time_field, days_of(self._stored_candidates, time_field))
             core = core.where(in_reach | in_loads(self._statuses))
         in_core = F.col("core_date").isNotNull()
         days_kept = F.coalesce(F.datediff("first_write", "core_date"), F.lit(1))
@@ -131,6 +131,12 @@ class DryRun:
             )
         )
 
+    def surviving_keys(self) -> DataFrame:
+        """The keys that survive in each load, and whether it succeeds so that they are ``written``."""
+        loaded = [day for day, status in self._statuses.items() if status == Status.LOADED]
+        key = map(column, self.dataset.key)
+        return self._stored_candidates.select(LOGICAL_DATE, *key, in_loads(loaded).alias("written"))
+
     def _violations(self, candidates: DataFrame) -> DataFrame:
         metrics = quality_metrics(self.staged, self.rejects, self.dataset)
         return (
@@ -161,8 +167,8 @@ class DryRun:
     def _key_fates(self, core: DataFrame | None = None) -> DataFrame:
         """Per key: its date in the starting core, and the first and last load that write it."""
         key = [column(name) for name in self.dataset.key]
-        loaded = [day for day, status in self._statuses.items() if status == Status.LOADED]
-        versions = self._stored_candidates.where(in_loads(loaded)).select(
+        writes = self.surviving_keys().where("written")
+        versions = writes.select(
             *key, F.col(LOGICAL_DATE).alias("write"), F.lit(None).cast("date").alias("core_date")
         )
         if core is not None:
@@ -181,17 +187,20 @@ def unbacked_rows(
     """The core rows that their own load, as it is staged now, would no longer write.
 
     An upsert never deletes, so these outlive the delivery that brought them. ``cause`` is
-    'rejected' if the load still has the key but turns it away, and 'withdrawn' if it is gone.
+    'load_failed' if the key survives in a load that fails as a whole, 'rejected' if the load has the
+    key but turns it away, and 'withdrawn' if it is gone.
     """
     carried = core.where(in_loads(logical_dates(staged)))
     run = DryRun.of(staged.where(in_loads(logical_dates(carried))), master, dataset)
     grain = [LOGICAL_DATE, *dataset.key]
     rejected = keyed_rows(run.rejects, dataset).select(*grain, F.lit("rejected").alias("cause"))
+    cause = F.when(~F.col("written"), "load_failed").otherwise(F.col("cause"))
     return (
-        carried.join(run.candidates, grain, "left_anti")
+        carried.join(run.surviving_keys(), grain, "left")
+        .where(~F.col("written").eqNullSafe(True))
         .join(rejected.distinct(), grain, "left")
+        .select(*dataset.field_names, LOGICAL_DATE, cause.alias("cause"))
         .fillna({"cause": "withdrawn"})
-        .select(*dataset.field_names, LOGICAL_DATE, "cause")
     )
 
 

@@ -101,17 +101,19 @@ def stale_rejects(staged: DataFrame, master: DataFrame, rejects: DataFrame) -> D
 def remediation_status(rejects: DataFrame, master: DataFrame, core: DataFrame) -> DataFrame:
     """Per load and reason, how many reject records still need work, and whose.
 
-    A record is resolved if its reading has reached core since, and replayable if it would pass
+    A record is resolved if core's row for its key was written at or after the rejection; an older
+    row is what a rejected correction failed to replace. It is replayable if it would pass
     validation today. Of the others, the untraceable ones lack part of their key, so only a new file
     can replace them. The rest are open: their readings can be asked for by name.
     """
     group = [LOGICAL_DATE, "reject_reason"]
     judged = type_fields(flag_faults(rejects, master, TOLERANT_TELEMETRY), TELEMETRY)
-    keys = judged.groupBy(*group, *KEY, "is_rejected").agg(F.count("*").alias("records"))
-    stored = within_reach(core, rejects, "event_timestamp").select(*KEY, F.lit(True).alias("held"))
+    alike = judged.groupBy(*group, *KEY, "is_rejected", "rejected_at")
+    keys = alike.agg(F.count("*").alias("records"))
+    stored = within_reach(core, rejects, "event_timestamp").select(*KEY, "updated_at")
     has_key = key_present("device_id") & F.isnotnull("event_timestamp") & F.isnotnull("event_type")
     state = (
-        F.when(F.col("held"), "resolved")
+        F.when(F.col("updated_at") >= F.col("rejected_at"), "resolved")
         .when(~F.col("is_rejected"), "replayable")
         .when(~has_key, "untraceable")
         .otherwise("open")

@@ -49,7 +49,7 @@ def score_staged(staged: DataFrame, core: DataFrame) -> DataFrame:
     scores = {
         "spike_score": F.abs(residual - offset) / SPIKE_SIGMAS,
         "drift_score": F.abs(offset) / DRIFT_SIGMAS,
-        "stuck_score": (F.col("run_readings") - 1) / (STUCK_READINGS - 1),
+        "stuck_score": (F.col("run_length") - 1) / (STUCK_READINGS - 1),
     }
     finding = (
         F.when(F.col("stuck_score") >= 1, "stuck")

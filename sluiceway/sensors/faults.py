@@ -15,6 +15,7 @@ from sluiceway.operators.windows import (
     next_row,
     previous_row,
     running_max,
+    running_min,
     running_sum,
 )
 from sluiceway.sensors.trends import measured
@@ -46,8 +47,8 @@ def find_gaps(core: DataFrame, factor: int = 3, min_gap: timedelta = HOUR) -> Da
 def with_runs(readings: DataFrame, window: SlicedWindow, **more: WindowFunction) -> DataFrame:
     """Place each reading in its run of equal values.
 
-    Adds ``run_start``, ``run_readings`` (the run's length up to this reading) and ``ends_run``.
-    Any ``more`` window functions are computed in the same pass.
+    Adds ``run_start``, ``run_readings`` (the run's length up to this reading), ``run_length`` (its
+    whole length) and ``ends_run``. Any ``more`` window functions are computed in the same pass.
     """
     metric = F.col("metric_value")
     neighbours = window.with_columns(
@@ -59,16 +60,19 @@ def with_runs(readings: DataFrame, window: SlicedWindow, **more: WindowFunction)
     )
     starts_run = ~F.col("_before.metric_value").eqNullSafe(metric)
     first = running_max(F.when(starts_run, F.struct("_number", "event_timestamp")))
+    ends_run = ~F.col("_after.metric_value").eqNullSafe(metric)
+    last = running_min(F.when(ends_run, F.col("_number")), reverse=True)
     return (
-        window.with_columns(neighbours, _first=first)
+        window.with_columns(neighbours, _first=first, _last=last)
         .withColumns(
             {
                 "run_start": F.col("_first.event_timestamp"),
                 "run_readings": F.col("_number") - F.col("_first._number") + 1,
-                "ends_run": ~F.col("_after.metric_value").eqNullSafe(metric),
+                "run_length": F.col("_last") - F.col("_first._number") + 1,
+                "ends_run": ends_run,
             }
         )
-        .drop("_before", "_after", "_number", "_first")
+        .drop("_before", "_after", "_number", "_first", "_last")
     )
 
 

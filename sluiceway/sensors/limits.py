@@ -2,9 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.functions.numbers import UNITS_PER_ONE, exact_units
 from sluiceway.operators.skew import HotKeys, lookup_join
 from sluiceway.scratch import materialize
 from sluiceway.sensors.trends import measured
@@ -14,6 +15,8 @@ from sluiceway.telemetry import SERIES
 _ROUNDING_ALLOWANCE = 1 + 1e-10
 # Once no more than this share of the scanned values is unsettled, later passes read a copy of it.
 _NARROWING_SHARE = 0.1
+# Values whose range is less than this share of their size lose their differences as doubles.
+_FINE_RANGE = 1e-4
 
 
 def clipped_limits(core: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
@@ -28,21 +31,23 @@ def clipped_limits(core: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -
     state = _describe(values).withColumn("readings", F.col("kept_readings"))
     state = materialize(state.where(F.col("readings") >= 2), "clipping")
 
-    def deviation(name: str):
-        return F.abs(F.col(name).cast("double") - F.col("mean_value"))
+    def deviation(name: str) -> Column:
+        return F.abs(_above_least(name) - F.col("mean_above_least"))
 
     reach = sigmas * _ROUNDING_ALLOWANCE * F.col("stddev_value")
     has_extremes = F.greatest(deviation("min_value"), deviation("max_value")) > reach
-    still_kept = F.col("metric_value").between(F.col("min_value"), F.col("max_value"))
+    sizes = F.sum("kept_readings"), F.sum(F.when(has_extremes, F.col("kept_readings")))
     settled, scanned = [], None
-    while len(settled) < max_passes:
-        sizes = F.sum("kept_readings"), F.sum(F.when(has_extremes, F.col("kept_readings")))
-        described, unsettled = state.agg(*sizes).first()
-        if not unsettled:
+    while True:
+        described, unsettled, any_fine = state.agg(*sizes, F.bool_or(_is_fine())).first()
+        if any_fine:
+            state = materialize(_with_exact_moments(state, values, hot), "clipping")
+            described, unsettled = state.agg(*sizes).first()
+        if not unsettled or len(settled) == max_passes:
             break
         settled.append(state.where(~has_extremes))
         judged = lookup_join(values, state.where(has_extremes), SERIES, "inner", hot=hot)
-        kept = judged.where(still_kept & (deviation("metric_value") <= reach))
+        kept = judged.where(_still_kept() & (deviation("metric_value") <= reach))
         scanned = scanned or described
         if unsettled <= _NARROWING_SHARE * scanned:
             kept = materialize(kept.select(*values.columns, "readings"), "unsettled-values")
@@ -59,10 +64,39 @@ def clipped_limits(core: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -
 def _describe(values: DataFrame, *carried: str) -> DataFrame:
     number = F.col("metric_value").cast("double")
     constant = F.min(number) == F.max(number)
+    mean = F.when(constant, F.min(number)).otherwise(F.avg(number))
     return values.groupBy(*SERIES, *carried).agg(
         F.count("*").alias("kept_readings"),
-        F.when(constant, F.min(number)).otherwise(F.avg(number)).alias("mean_value"),
+        mean.alias("mean_value"),
+        (mean - F.min(number)).alias("mean_above_least"),
         F.when(constant, 0.0).otherwise(F.stddev_samp(number)).alias("stddev_value"),
         F.min("metric_value").alias("min_value"),
         F.max("metric_value").alias("max_value"),
     )
+
+
+def _with_exact_moments(state: DataFrame, values: DataFrame, hot: HotKeys) -> DataFrame:
+    """Describe the sensors with a fine range again, by differences that are taken as decimals."""
+    fine = state.where(_is_fine()).drop("mean_above_least", "stddev_value")
+    kept = lookup_join(values, fine, SERIES, "inner", hot=hot).where(_still_kept())
+    difference = _above_least("metric_value")
+    exact = kept.groupBy(*fine.columns).agg(
+        F.avg(difference).alias("mean_above_least"), F.stddev_samp(difference).alias("stddev_value")
+    )
+    return state.where(~_is_fine()).unionByName(exact)
+
+
+def _is_fine() -> Column:
+    least, greatest = F.col("min_value"), F.col("max_value")
+    span = greatest.cast("double") - least.cast("double")
+    return (least < greatest) & (span < _FINE_RANGE * F.abs(least.cast("double")))
+
+
+def _still_kept() -> Column:
+    return F.col("metric_value").between(F.col("min_value"), F.col("max_value"))
+
+
+def _above_least(name: str) -> Column:
+    exact = F.try_subtract(exact_units(name), exact_units("min_value")).cast("double")
+    rounded = F.col(name).cast("double") - F.col("min_value").cast("double")
+    return F.when(_is_fine(), exact / UNITS_PER_ONE).otherwise(rounded)

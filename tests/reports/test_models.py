@@ -163,5 +163,5 @@ def test_planted_faults_are_told_apart(spark):
     assert findings[0] == "no_history"
     assert findings[210] == "spike"
     assert {findings[hour] for hour in range(230, 240)} == {"drift"}
-    assert {findings[hour] for hour in range(265, 270)} == {"stuck"}
+    assert {findings[hour] for hour in range(260, 270)} == {"stuck"}
     assert {findings[hour] for hour in (*range(211, 230), *range(271, 300))} == {"normal"}
