@@ -14,21 +14,23 @@ from dataclasses import asdict, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sluiceway.audit import queries as audit_queries
 from sluiceway.curated import queries as curated_queries
+from sluiceway.dataset import Field
 from sluiceway.errors import LoadError
 from sluiceway.functions.clock import utc_now
 from sluiceway.models import queries as model_queries
 from sluiceway.monitoring import queries as monitoring_queries
 from sluiceway.plans import loader
 from sluiceway.plans import queries as load_queries
-from sluiceway.plans.core_load import upsert_loads
 from sluiceway.plans.master import sync_master
-from sluiceway.plans.repairs import replay_rejects
+from sluiceway.plans.repairs import promote_columns, replay_rejects
 from sluiceway.plans.resumable import resume_backfill
 from sluiceway.plans.setup import init_warehouse
 from sluiceway.plans.staging import stage_file
+from sluiceway.plans.withdrawal import UndoLog, withdraw_load
 from sluiceway.sensors import queries as sensor_queries
 from sluiceway.session import build_session
 from sluiceway.sources.landing import LandingFolder
@@ -58,6 +60,7 @@ _ARGUMENTS = {
     "file": {"help": "a CSV file with a header"},
     "landing": {"help": "the folder in which the daily files arrive"},
     "extracts": {"help": "a Parquet table of changes from the device register"},
+    "columns": {"help": "staged columns with their types in core: 'firmware string, battery int'"},
     "query": {"help": "its name"},
     "snapshot": {"help": "a folder with one <name>.parquet per table"},
     "--warehouse": {"required": True, "help": "the folder that holds the layers"},
@@ -66,6 +69,7 @@ _ARGUMENTS = {
     "--mode": {"choices": ("replace", "append"), "help": "what becomes of a date's staged rows"},
     "--max-null-ratio": {"type": float, "help": "the quality gate's limit (default: 0.05)"},
     "--tolerant": {"action": "store_true", "help": "quarantine untypeable rows, resolve repeats"},
+    "--undo-log": {"action": "store_true", "help": "log what loads replace, to allow withdrawals"},
     "--resume": {"metavar": "NAME", "help": "keep progress under this name, and go on from it"},
     "--output": {"help": "a new folder for the result as Parquet; without it, some rows are shown"},
 }
@@ -106,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
         for argument in arguments:
             options.add_argument(argument, **_ARGUMENTS[argument])
 
-    add("init", _init, "--warehouse", "--prefix")
+    add("init", _init, "--warehouse", "--prefix", "--undo-log")
     add("sync-master", _sync_master, "extracts", *_TABLES)
     add("load", _load, "date", "landing", "--mode", *_RULES)
     add("stage", _stage, "date", "file", "--mode", *_TABLES)
@@ -116,13 +120,17 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill-staged", _backfill_staged, "first", "last", "--resume", *_RULES)
     add("catch-up", _catch_up, "landing", *_RULES)
     add("replay-rejects", _replay_rejects, *_TABLES)
+    add("promote", _promote, "columns", *_TABLES)
+    add("withdraw", _withdraw, "date", "--warehouse", "--prefix")
     add("query", _query, "query", "snapshot", "--output")
     return parser
 
 
 def _init(spark: SparkSession, options: argparse.Namespace) -> int:
     """Create the layers and their tables where absent."""
-    init_warehouse(spark, options.warehouse, prefix=options.prefix)
+    warehouse = init_warehouse(spark, options.warehouse, prefix=options.prefix)
+    if options.undo_log:
+        UndoLog(warehouse)
     return SUCCEEDED
 
 
@@ -156,8 +164,7 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> int:
     """Merge a staged date into core, going by its rejects as they stand and not by the gate."""
     warehouse = _warehouse(spark, options)
-    tables = warehouse.staging, warehouse.rejects, warehouse.core
-    (upsert,) = upsert_loads([options.date], *tables, options.run_time, warehouse.dataset).values()
+    (upsert,) = loader.upsert_staged([options.date], warehouse, options.run_time).values()
     _emit(asdict(upsert))
     return REFUSED if upsert.violations else SUCCEEDED
 
@@ -189,6 +196,18 @@ def _replay_rejects(spark: SparkSession, options: argparse.Namespace) -> int:
     return _tally(replay_rejects(warehouse.rejects.read(), warehouse, options.run_time))
 
 
+def _promote(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Take columns that the source added into core, for the staged rows and all later loads."""
+    approved = [Field(field.name, field.dataType) for field in StructType.fromDDL(options.columns)]
+    promote_columns(_warehouse(spark, options), approved, options.run_time)
+    return SUCCEEDED
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Take a date's load back out of core, keeping what later loads wrote."""
+    return _tally(withdraw_load(options.date, _warehouse(spark, options)))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a report, or rehearse a job, on a snapshot folder, which is only read."""
     queries = snapshot_queries()

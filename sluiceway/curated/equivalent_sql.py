@@ -72,3 +72,22 @@ SELECT r.device_id, event_timestamp, event_type, metric_value, change_id, status
 FROM telemetry_core r
 ASOF LEFT JOIN changes c ON r.device_id = c.device_id AND r.event_timestamp >= c.updated_at
 """
+
+CURATED_FRESHNESS_CHECK = """
+WITH sides AS (
+    SELECT event_date, device_id, event_type, count(*) AS held, max(updated_at) AS held_at,
+        count(*) FILTER (updated_at <= '2025-02-24 06:00:00') AS shown,
+        max(updated_at) FILTER (updated_at <= '2025-02-24 06:00:00') AS shown_at
+    FROM telemetry_core GROUP BY ALL
+),
+days AS (
+    SELECT event_date, event_type FROM sides UNION SELECT DATE '2025-02-24', event_type FROM sides
+)
+SELECT event_date, event_type, coalesce(sum(held), 0)::BIGINT AS core_readings,
+    coalesce(sum(shown), 0)::BIGINT AS mart_readings, count(*) FILTER (shown = 0) AS missing_groups,
+    count(*) FILTER (shown BETWEEN 1 AND held - 1) AS stale_groups,
+    (epoch_us(max(held_at)) - epoch_us(max(shown_at))) // 1000000 AS lag_seconds,
+    CASE WHEN core_readings = 0 THEN 'no_data' WHEN mart_readings = 0 THEN 'unpublished'
+        WHEN mart_readings < core_readings THEN 'behind' ELSE 'current' END AS finding
+FROM days LEFT JOIN sides USING (event_date, event_type) GROUP BY event_date, event_type
+"""

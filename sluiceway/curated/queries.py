@@ -3,14 +3,17 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sluiceway.curated import device_history, marts
+from sluiceway.curated import device_history, freshness, marts
 from sluiceway.curated.refresh import BY_EVENT_DATE, build_mart, load_and_refresh
 from sluiceway.curated.star import publish_star
+from sluiceway.functions.clock import wall_clock
 from sluiceway.sources.snapshot import RUN_TIME, Snapshot
 from sluiceway.warehouse import Sandbox
 
 LATEST_READINGS_TIME = datetime(2025, 2, 25, 6)
+DEADLINE = datetime(2025, 2, 24, 6)
 
 
 def curated_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +47,14 @@ def curated_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read().withColumn("refreshed", BY_EVENT_DATE.among(refreshed))
 
 
+def curated_freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a mart as core stood at the last deadline. Returns how far it is behind core now."""
+    core = Snapshot(spark, data_dir).core
+    published = freshness.reading_counts(core.where(F.col("updated_at") <= wall_clock(DEADLINE)))
+    mart = Sandbox(spark).publish("reading_counts", published, BY_EVENT_DATE)
+    return freshness.mart_freshness(mart, core, DEADLINE.date())
+
+
 def curated_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish core as a star schema. Returns the facts joined back to their dimensions."""
     snapshot = Snapshot(spark, data_dir)

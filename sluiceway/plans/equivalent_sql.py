@@ -245,3 +245,83 @@ SELECT logical_date, count(*) // 5 AS staged_rows, count(*) - count(cell) AS nul
     count(*) FILTER (orphan) // 5 AS orphan_rows, max(ingestion_ts) AS last_ingestion_ts
 FROM cells GROUP BY ALL
 """
+
+STAGE_LONG_FILE = f"""
+WITH {DELIVERIES},
+numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM file_rows),
+extras AS (
+    SELECT row_id, string_agg(name || '=' || value, '|' ORDER BY name) AS pairs
+    FROM (SELECT row_id, unnest(names) AS name, unnest(fields) AS value FROM numbered)
+    WHERE name NOT IN ('device_id', 'event_timestamp', 'event_date', 'event_type', 'metric_value')
+    GROUP BY row_id
+)
+SELECT {SOURCE_FIELDS}, {LINEAGE}, coalesce(pairs, '') AS extra_fields
+FROM numbered LEFT JOIN extras USING (row_id)
+"""
+
+DATABASE_STAGE_WIDENING = f"""
+WITH {DELIVERIES},
+fresh AS (FROM file_rows WHERE is_current),
+cells AS (
+    FROM (UNPIVOT (SELECT * EXCLUDE (ingestion_ts, source_file) FROM telemetry_raw)
+        ON COLUMNS(* EXCLUDE logical_date))
+    UNION ALL
+    SELECT logical_date, unnest(names), unnest(fields) FROM fresh
+),
+all_columns AS (
+    SELECT name, NULL::DATE AS added_on FROM staged_names
+    WHERE name NOT IN ('logical_date', 'ingestion_ts', 'source_file')
+    UNION ALL
+    SELECT name, min(logical_date) FROM cells WHERE name NOT IN (FROM staged_names) GROUP BY name
+),
+sizes AS (
+    SELECT logical_date, count(*) AS all_rows
+    FROM (SELECT logical_date FROM telemetry_raw UNION ALL SELECT logical_date FROM fresh) GROUP BY 1
+)
+SELECT logical_date, name AS column_name, added_on, all_rows - count(value) AS null_rows,
+    count(*) FILTER (value = '') AS empty_rows, count(*) FILTER (value <> '') AS filled_rows,
+    coalesce(sum(length(value)), 0)::BIGINT AS text_length
+FROM (FROM sizes, all_columns) LEFT JOIN cells USING (logical_date, name)
+GROUP BY logical_date, name, added_on, all_rows
+"""
+
+DATA_CONTRACT_CHECK = f"""
+WITH {typed("telemetry_raw")},
+breaches AS (
+    SELECT 'known_type' AS rule_name, * FROM typed WHERE coalesce(event_type, '')
+        NOT IN ('AIR_TEMP', 'REL_HUMIDITY', 'LINE_VOLTS', 'VIBRATION', 'CO2_PPM', 'PRESSURE_HPA')
+    UNION ALL SELECT 'humidity_range', * FROM typed
+    WHERE event_type = 'REL_HUMIDITY' AND metric NOT BETWEEN 0 AND 100
+    UNION ALL SELECT 'not_in_future', * FROM typed WHERE ts > ingestion_ts
+    UNION ALL SELECT 'firmware_format', * FROM typed
+    WHERE firmware <> '' AND NOT regexp_full_match(firmware, '[0-9]+[.][0-9]+[.][0-9]+')
+)
+SELECT rule_name, {SOURCE_FIELDS}, {LINEAGE}, firmware, battery_pct, note FROM breaches
+"""
+
+LOAD_ROLLBACK = f"""
+WITH {loaded(BACKLOG)},
+withdrawn AS (SELECT {KEY} FROM writes WHERE turn = (SELECT min(turn) FROM writes)),
+remaining AS (
+    FROM (
+        SELECT *, 'kept' AS outcome FROM writes WHERE turn > (SELECT min(turn) FROM writes)
+        UNION ALL BY NAME SELECT *, 'restored' AS outcome FROM telemetry_core)
+    QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY turn DESC NULLS LAST) = 1
+)
+SELECT {KEY}, event_date, metric_value, logical_date, coalesce(outcome, 'deleted') AS outcome
+FROM withdrawn LEFT JOIN remaining USING ({KEY})
+"""
+
+# Without the load ids, which are new in every run.
+LOAD_RUN_LINEAGE = f"""
+WITH {DELIVERIES},
+{loaded("(SELECT *, arrival AS turn FROM file_rows)")},
+last_writes AS (SELECT max(turn) AS turn FROM writes GROUP BY {KEY})
+SELECT file_id, logical_date,
+    (SELECT count(*) FROM judged WHERE turn = files.arrival) AS staged_rows,
+    (SELECT count(*) FROM judged WHERE turn = files.arrival AND (critical OR orphan))
+        AS rejected_rows,
+    (SELECT count(*) FROM writes WHERE turn = files.arrival) AS written_rows,
+    (SELECT count(*) FROM last_writes WHERE turn = files.arrival) AS core_rows
+FROM files
+"""

@@ -10,11 +10,14 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from enum import StrEnum
 
+from pyspark.sql import DataFrame
+
 from sluiceway.errors import BadHeaderError, ConstraintError, QualityGateError
 from sluiceway.operators.calendar import date_range
 from sluiceway.plans.core_load import BeforeWrite, Upsert, upsert_loads
 from sluiceway.plans.staging import StagingMode, stage_deliveries
 from sluiceway.plans.validation import Validation, validate_loads
+from sluiceway.plans.withdrawal import UndoLog
 from sluiceway.sources.landing import Delivery, LandingFolder
 from sluiceway.warehouse import Warehouse
 
@@ -119,7 +122,7 @@ def load_deliveries(
     again, unless ``skip_empty`` is set.
     """
     outcomes = []
-    for wave in _waves(deliveries):
+    for wave in waves(deliveries):
         staged = stage_deliveries(wave, warehouse.staging, now, mode)
         dates = [
             file.delivery.logical_date
@@ -155,6 +158,25 @@ def validate_staged(
     return validate_loads(dates, *tables, now, warehouse.dataset)
 
 
+def upsert_staged(
+    dates: Sequence[date],
+    warehouse: Warehouse,
+    now: datetime,
+    before_write: BeforeWrite | None = None,
+) -> dict[date, Upsert]:
+    """The upsert step on a warehouse's own tables, with entries in its undo log if it keeps one."""
+    undo_log = UndoLog.if_kept(warehouse)
+
+    def announce(stored: DataFrame, written: DataFrame) -> None:
+        if undo_log:
+            undo_log.record(stored, written)
+        if before_write:
+            before_write(stored, written)
+
+    tables = warehouse.staging, warehouse.rejects, warehouse.core
+    return upsert_loads(dates, *tables, now, warehouse.dataset, announce)
+
+
 def upsert_validated(
     validations: Mapping[date, Validation],
     warehouse: Warehouse,
@@ -163,11 +185,22 @@ def upsert_validated(
 ) -> list[LoadOutcome]:
     """Upsert the loads that passed the gate, in the order given, and give every load its status."""
     passed = [day for day, validation in validations.items() if validation.passed]
-    tables = warehouse.staging, warehouse.rejects, warehouse.core
-    upserts = upsert_loads(passed, *tables, now, warehouse.dataset, before_write)
+    upserts = upsert_staged(passed, warehouse, now, before_write)
     return [_outcome(validation, upserts.get(day)) for day, validation in validations.items()]
 
 
+def waves(deliveries: Sequence[Delivery]) -> Iterator[list[Delivery]]:
+    """Split at each file whose date came before, since staging holds one load per date."""
+    wave: dict[date, Delivery] = {}
+    for delivery in deliveries:
+        if delivery.logical_date in wave:
+            yield list(wave.values())
+            wave = {}
+        wave[delivery.logical_date] = delivery
+    if wave:
+        yield list(wave.values())
+
+
 def _outcome(validation: Validation, upsert: Upsert | None) -> LoadOutcome:
     day = validation.logical_date
     if upsert is None:
@@ -189,15 +222,3 @@ def _failure(
 ) -> LoadOutcome:
     log.warning("load_failed logical_date=%s status=%s cause=%s", day, status, cause)
     return LoadOutcome(day, status, cause, validation, upsert)
-
-
-def _waves(deliveries: Sequence[Delivery]) -> Iterator[list[Delivery]]:
-    """Split at each file whose date came before, since staging holds one load per date."""
-    wave: dict[date, Delivery] = {}
-    for delivery in deliveries:
-        if delivery.logical_date in wave:
-            yield list(wave.values())
-            wave = {}
-        wave[delivery.logical_date] = delivery
-    if wave:
-        yield list(wave.values())

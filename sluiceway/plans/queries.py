@@ -18,17 +18,25 @@ from sluiceway.errors import LoadError
 from sluiceway.operators.calendar import date_range, in_loads, logical_dates
 from sluiceway.operators.schema import add_lineage
 from sluiceway.plans import loader, summaries
-from sluiceway.plans.database import stage_in_database
+from sluiceway.plans.database import stage_file_in_database, stage_in_database, stored_column_fill
 from sluiceway.plans.master import sync_master
 from sluiceway.plans.order_lines import ORDER_LINES
 from sluiceway.plans.repairs import promote_columns, replay_rejects
 from sluiceway.plans.resumable import FINISHED, Progress, resume_backfill
+from sluiceway.plans.runs import LOAD_ID, load_as_runs, run_counts
 from sluiceway.plans.setup import init_warehouse, rewrite_core, warehouse_inventory
+from sluiceway.plans.source_rules import quarantine_breaches, telemetry_rules
 from sluiceway.plans.staging import StagedFile, StagingMode, stage_deliveries
 from sluiceway.plans.validation import VALIDATION_SCHEMA, quarantine_invalid_types
+from sluiceway.plans.withdrawal import UndoLog, withdraw_load
 from sluiceway.scratch import scratch_folder
 from sluiceway.session import concurrently, small_frame
-from sluiceway.sources.archive import current_files, restore_deliveries
+from sluiceway.sources.archive import (
+    current_files,
+    in_order_of_arrival,
+    restore_deliveries,
+    restore_whole_files,
+)
 from sluiceway.sources.jdbc import session_database
 from sluiceway.sources.landing import LandingFolder
 from sluiceway.sources.snapshot import RUN_TIME, Snapshot
@@ -79,7 +87,16 @@ def stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage each date's current file in place of its old rows. Returns all staged rows."""
     snapshot = Snapshot(spark, data_dir)
     staging, _ = _stage_on_copy(snapshot, current_files(snapshot.feed_files), "replace")
-    return summaries.with_extra_fields(staging.read(), TELEMETRY)
+    return summaries.with_extra_fields(staging, TELEMETRY)
+
+
+def stage_long_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append every delivery, each one ordinary file, to an empty staging. Returns its rows."""
+    snapshot, staging = Snapshot(spark, data_dir), Sandbox(spark).staging
+    folder = scratch_folder(spark, "landing")
+    deliveries = restore_whole_files(snapshot.feed_files, snapshot.feed_records, folder)
+    stage_deliveries(deliveries, staging, RUN_TIME, "append")
+    return summaries.with_extra_fields(staging, TELEMETRY)
 
 
 def staging_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +139,12 @@ def invalid_type_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read().drop("rejected_at")
 
 
+def data_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the staged rows that break a rule agreed with the source. Returns the breaches."""
+    warehouse = Sandbox(spark, staging=Snapshot(spark, data_dir).staging)
+    return quarantine_breaches(warehouse.staged_dates(), warehouse, telemetry_rules()).read()
+
+
 def upsert_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and upsert the newest staged day. Returns core."""
     warehouse = _with_backlog(Snapshot(spark, data_dir))
@@ -155,6 +178,34 @@ def rerun_past_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.core.read()
 
 
+def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every staged day and withdraw the oldest that succeeded. Returns the fate of its keys."""
+    warehouse = _with_backlog(Snapshot(spark, data_dir))
+    UndoLog(warehouse)
+    loads = loader.backfill_from_staging(date.min, date.max, warehouse, RUN_TIME)
+    succeeded = (load.logical_date for load in loads if load.status == loader.Status.LOADED)
+    reopened = Warehouse(spark, warehouse.location)
+    return withdraw_load(min(succeeded, default=date.max), reopened).drop("updated_at")
+
+
+def load_run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every delivery as a run with an id of its own. Returns the rows that each run left."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = Sandbox(spark, master=snapshot.master, core=snapshot.core)
+    landing = LandingFolder(spark, scratch_folder(spark, "landing"))
+    deliveries = restore_deliveries(snapshot.feed_files, snapshot.feed_records, landing)
+    load_ids = load_as_runs(deliveries, warehouse, RUN_TIME)
+
+    pairs = zip(in_order_of_arrival(snapshot.feed_files), load_ids, strict=True)
+    files = ({"file_id": file.file_id, LOAD_ID: load_id} for file, load_id in pairs)
+    counts = "staged_rows", "rejected_rows", "written_rows", "core_rows"
+    return (
+        run_counts(warehouse)
+        .join(small_frame(spark, files, "file_id bigint, load_id string"), LOAD_ID)
+        .select("file_id", LOGICAL_DATE, LOAD_ID, *counts)
+    )
+
+
 def resume_stopped_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a backfill halfway, between a date's validation and its upsert, and resume it.
 
@@ -248,6 +299,25 @@ def database_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_in_database(snapshot.staging, snapshot.master, session_database(spark), *tables)
 
 
+def database_stage_widening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each date's current file to staging in a database. Returns how full its columns are."""
+    snapshot, database = Snapshot(spark, data_dir), session_database(spark)
+    table = f"telemetry_raw_{uuid.uuid4().hex[:12]}"
+    landing = LandingFolder(spark, scratch_folder(spark, "landing"))
+    deliveries, _ = concurrently(
+        spark,
+        lambda: restore_deliveries(current_files(snapshot.feed_files), snapshot.feed_records, landing),
+        lambda: database.insert(snapshot.staging, table),
+    )
+    staged = [
+        stage_file_in_database(spark, delivery, database, table, RUN_TIME)
+        for delivery in sorted(deliveries, key=lambda delivery: delivery.logical_date)
+    ]
+    fill = stored_column_fill(spark, database, table)
+    dated = fill.join(summaries.added_columns(spark, staged), "column_name", "left")
+    return dated.select(*fill.columns[:2], "added_on", *fill.columns[2:])
+
+
 def _with_backlog(snapshot: Snapshot, dataset: Dataset = TELEMETRY) -> Warehouse:
     return Sandbox(
         snapshot.spark,

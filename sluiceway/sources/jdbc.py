@@ -1,19 +1,23 @@
 """Bulk transfer to and from a relational database."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from pathlib import Path
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 
 from sluiceway.functions.text import column
+from sluiceway.operators.schema import schema_diff
 from sluiceway.scratch import scratch_folder
 from sluiceway.session import in_one_process
 
 URL_SETTING = "spark.sluiceway.jdbc.url"
+CONNECTIONS_SETTING = "spark.sluiceway.jdbc.connections"
 
 # The rows that go to the database, or come from it, in one round trip.
 PAGE_ROWS = 5_000
@@ -55,12 +59,48 @@ class Database:
 
         The rows are sorted first, so that a repeated task gives each the same number again.
         """
-        content = map(column, rows.columns)
-        in_order = rows.repartition(self.connections).sortWithinPartitions(*content)
+        content = [column(name) for name in rows.columns]
+        dealt = rows.repartition(self.connections)
+        in_order = dealt.sortWithinPartitions(F.xxhash64(*content), *content)
         transfer = F.lit(uuid.uuid4().int >> 65).cast("long")
         numbers = {_ROW: F.monotonically_increasing_id(), _TRANSFER: transfer}
         self.insert(in_order.withColumns(numbers), table)
 
+    def append_widening(self, rows: DataFrame, table: str) -> int:
+        """Add rows, and the columns that an existing table lacks, together or not at all.
+
+        Tasks fill a transfer table in parallel. One transaction then widens the table and moves the
+        rows over, unless a repeated task has inserted some twice. Returns the number of rows.
+        """
+        spark, transfer = rows.sparkSession, f"transfer_{uuid.uuid4().hex[:16]}"
+        expected, names = rows.count(), ", ".join(map(self._quoted, rows.columns))
+        self.insert(rows.limit(0), transfer)
+        try:
+            self.insert(rows, transfer)
+            existing, types = self.column_types(spark, table), self.column_types(spark, transfer)
+            with self._transaction(spark) as sql:
+                for name in schema_diff(types, existing):
+                    sql.execute(f"ALTER TABLE {table} ADD COLUMN {self._quoted(name)} {types[name]}")
+                move = f"INSERT INTO {table} ({names}) SELECT {names} FROM {transfer}"
+                if (moved := sql.executeLargeUpdate(move)) != expected:
+                    raise RuntimeError(f"{moved} rows arrived instead of {expected}; try again")
+        finally:
+            with self._transaction(spark) as sql:
+                sql.execute(f"DROP TABLE {transfer}")
+        return expected
+
+    def column_types(self, spark: SparkSession, table: str) -> dict[str, str]:
+        """A table's columns as the database spells them, each with its name for their type."""
+        with self._transaction(spark) as sql:
+            found = sql.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            places = range(1, found.getColumnCount() + 1)
+            return {found.getColumnName(at): found.getColumnTypeName(at) for at in places}
+
+    def renamed(self, table: str, names: Mapping[str, str]) -> str:
+        """A table to read some columns under new names, as Spark needs if two differ only in case."""
+        listed = ", ".join(f"{self._quoted(old)} AS {self._quoted(new)}" for old, new in names.items())
+        return f"(SELECT {listed} FROM {table}) renamed"
+
     def read_appended(self, spark: SparkSession, table: str) -> DataFrame:
         """The rows that :meth:`append` has put into a table."""
         numbered = self.read(spark, table, split_by=_ROW)
@@ -79,10 +119,27 @@ class Database:
         )
 
     def _bounds(self, spark: SparkSession, table: str, name: str) -> Row:
-        quoted = f"{self.quote}{name}{self.quote}"
+        quoted = self._quoted(name)
         query = f"(SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}) bounds"
         return self._reader(spark, query).load().first()
 
+    def _quoted(self, name: str) -> str:
+        return self.quote + name.replace(self.quote, 2 * self.quote) + self.quote
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A JDBC statement whose work is committed only if the block ends well."""
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(dict(self.options))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection.createStatement()
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
     def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
         return (
             spark.read.format("jdbc")
@@ -98,7 +155,8 @@ def session_database(spark: SparkSession) -> Database:
     process can see that one, so a cluster must name a real database.
     """
     if url := spark.conf.get(URL_SETTING, None):
-        return Database(url)
+        connections = spark.conf.get(CONNECTIONS_SETTING, str(Database.connections))
+        return Database(url, connections=int(connections))
     if not in_one_process(spark):
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     folder = scratch_folder(spark, "derby").removeprefix("file:")

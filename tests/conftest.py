@@ -46,6 +46,8 @@ def no_broadcast(spark):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder with the snapshots ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the snapshots")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

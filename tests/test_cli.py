@@ -3,8 +3,8 @@ import json
 import pytest
 
 from sluiceway import cli
-from tests.support.feeds import deliver, good_lines, march
-from tests.support.frames import frame
+from tests.support.feeds import HEADER, deliver, good_lines, march
+from tests.support.frames import bag, frame
 
 DAY = march(10)
 
@@ -51,6 +51,23 @@ def test_the_status_tells_refused_data_from_a_missing_file(run, tmp_path, extrac
     assert (status, load["status"]) == (cli.SUCCEEDED, "loaded")
 
 
+def test_loads_fill_promoted_columns_and_can_be_withdrawn(spark, run, tmp_path, extracts):
+    def load(day, values, *options):
+        deliver(tmp_path / "in", day, good_lines(DAY, 2, values), f"{HEADER},firmware,battery_pct")
+        assert run("load", day, tmp_path / "in", *options)[0] == cli.SUCCEEDED
+
+    run("init", "--undo-log")
+    run("sync-master", extracts)
+    load(DAY, "1,v1,80")
+    assert run("promote", "firmware string, battery_pct int") == (cli.SUCCEEDED,)
+
+    # Under another prefix the tables are reopened from their files, as in a new session.
+    load(march(11), "2,v2,low", "--prefix", "later_")
+    assert bag(spark.table("later_core.telemetry"), "firmware", "battery_pct") == {("v2", None): 2}
+    assert run("withdraw", march(11), "--prefix", "later_") == (cli.SUCCEEDED, {"restored": 2})
+    assert bag(spark.table("later_core.telemetry"), "firmware", "battery_pct") == {("v1", 80): 2}
+
+
 def test_a_query_writes_its_result(spark, tmp_path, small_dir):
     output = str(tmp_path / "result")
     assert cli.main(["query", "freshness_check", small_dir, "--output", output]) == cli.SUCCEEDED

@@ -7,6 +7,7 @@ from importlib.util import find_spec
 import pytest
 
 from sluiceway.cli import snapshot_queries
+from sluiceway.plans.runs import LOAD_ID
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.frames import configured, plan_of
 
@@ -46,7 +47,7 @@ def snapshot(spark, request):
 
     def run(name):
         result = QUERIES[name](spark, folder)
-        return result.toArrow(), result
+        return result.drop(LOAD_ID).toArrow(), result
 
     with configured(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
         yield folder, {name: pool.submit(run, name) for name in selected}
