@@ -5,15 +5,13 @@ map of ranks. The corpus's frequent words are folded once each and then looked u
 folded where they stand, so texts and ids are never shuffled. No Python runs on the executors.
 """
 
-from base64 import b64encode
 from collections.abc import Sequence
-from functools import cached_property
 from zlib import crc32
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.llm.columns import columns_except, let, literal, or_empty
+from sluiceway.llm.columns import large_literal, let, or_empty, with_lookup
 from sluiceway.llm.vocabulary import SPLIT_PATTERN, Ranks
 from sluiceway.scratch import materialize, materialized
 
@@ -46,46 +44,41 @@ class ByteBpe:
         Unicode. ``max_table_words`` bounds the table of folded words that each task gets, at about
         80 bytes a word; it changes the speed and never the ids.
         """
+        merges = self._merges(docs.sparkSession)
 
-        def encode_words(tables: Column) -> Column:
+        def encode_words(words: Column, tables: Column) -> Column:
             def encode_word(word: Column) -> Column:
                 stored = tables["known"][_word_bucket(word)][word]
-                return F.coalesce(stored, self._fold(word, tables["merges"]))
+                return F.coalesce(stored, self._fold(word, tables))
 
-            return F.flatten(F.transform(with_table["words"], encode_word))
+            return F.flatten(F.transform(words, encode_word))
 
-        # A subquery cannot be written inside a higher-order function, so it is a column first. Spark
-        # inlines that column, as it must, because the generator below keeps other expressions apart.
-        row = F.struct(*columns_except(docs, "token_ids")).alias("row")
-        split = docs.select(row, F.explode(F.array(_split("text"))).alias("words"))
-        with_table = split.withColumn("known", self._word_table(docs, max_table_words).scalar())
-        tables = F.struct(with_table["known"], self._merges.alias("merges"))
-        return with_table.select("row.*", let(tables, encode_words).alias("token_ids"))
+        known = self._word_table(docs, merges, max_table_words)
+        return with_lookup(docs, "token_ids", _split("text"), encode_words, known=known, merges=merges)
 
-    def decode(self, token_ids: Column | str) -> Column:
-        """The bytes that ids stand for. Null and unknown ids give none; a null array gives null."""
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """Add ``decoded``, the bytes of the ``token_ids``. Null and unknown ids give none."""
         tokens = {rank: token for token, rank in self._ranks.items()}
-        return _concatenate(token_ids, [tokens.get(rank, b"") for rank in self._ids])
+        return _concatenate(encoded, "decoded", [tokens.get(rank, b"") for rank in self._ids])
 
-    def pack(self, token_ids: Column | str) -> Column:
-        """Ids as little-endian unsigned 32-bit integers, the form that training loaders map."""
-        return _concatenate(token_ids, [rank.to_bytes(4, "little") for rank in self._ids])
+    def pack(self, encoded: DataFrame) -> DataFrame:
+        """Add ``packed``: the ids as little-endian 32-bit integers, as training loaders map them."""
+        return _concatenate(encoded, "packed", [rank.to_bytes(4, "little") for rank in self._ids])
 
-    @cached_property
-    def _merges(self) -> Column:
+    def _merges(self, spark: SparkSession) -> DataFrame:
         """The rank map. Two tokens that make a third map to that one, followed by themselves."""
-        buckets: list[dict[str, str]] = [{} for _ in range(_PAIR_BUCKETS)]
+        buckets: list[dict[bytes, str]] = [{} for _ in range(_PAIR_BUCKETS)]
         for token in self._ranks:
             for left, right in ((token[:cut], token[cut:]) for cut in range(1, len(token))):
                 if left in self._ranks and right in self._ranks:
-                    pair = self._spelt(left, right)
-                    buckets[crc32(pair.encode()) % _PAIR_BUCKETS][pair] = self._spelt(token) + pair
-        return literal(buckets, "array<map<string, string>>").cast("array<map<binary, string>>")
+                    pair = self._spelt(left, right).encode()
+                    buckets[crc32(pair) % _PAIR_BUCKETS][pair] = self._spelt(token, left, right)
+        return large_literal(spark, buckets, "array<map<binary, string>>")
 
     def _spelt(self, *tokens: bytes) -> str:
         return "".join(chr(_FIRST_CHARACTER + self._ranks[token]) for token in tokens)
 
-    def _fold(self, word: Column, merges: Column) -> Column:
+    def _fold(self, word: Column, tables: Column) -> Column:
         """Merge the adjacent pair of least rank, wherever it occurs, until no pair has a rank.
 
         That takes a step per byte or per rank, whichever are fewer, and each step reads the word.
@@ -94,7 +87,8 @@ class ByteBpe:
         def merge_best(tokens: Column, _step: Column) -> Column:
             def merge_at(start: Column) -> Column:
                 pair = F.substring(tokens.cast("binary"), start, 2 * _CHARACTER_BYTES)
-                return merges[F.crc32(pair).bitwiseAND(_PAIR_BUCKETS - 1).cast("int")][pair]
+                bucket = F.crc32(pair).bitwiseAND(_PAIR_BUCKETS - 1)
+                return tables["merges"][bucket][pair]
 
             def apply(merge: Column) -> Column:
                 merged = F.replace(tokens, merge.substr(2, 2), merge.substr(1, 1))
@@ -116,7 +110,7 @@ class ByteBpe:
         steps = F.sequence(F.lit(1), F.least(F.octet_length(word), F.lit(len(self._ranks))))
         return F.aggregate(steps, unmerged, merge_best, ids)
 
-    def _word_table(self, docs: DataFrame, max_words: int) -> DataFrame:
+    def _word_table(self, docs: DataFrame, merges: DataFrame, max_words: int) -> DataFrame:
         """A single value: by hash bucket, maps from the most frequent words to their ids."""
         counted = (
             docs.select(F.explode(_split("text")).alias("word"))
@@ -126,15 +120,15 @@ class ByteBpe:
         )
         with materialized(counted.where("count > 1")) as counts:
             total = counts.agg(F.sum("count")).first()[0] or 0
-            ids = let(self._merges, lambda merges: self._fold(F.col("word"), merges))
-            folded = materialize(
+            frequent = (
                 counts.where(F.col("count") >= total / (_SHORTLIST_FACTOR * max(max_words, 1)))
                 .orderBy(F.desc("count"), "word")
                 .limit(max_words)
                 .repartition(docs.sparkSession.sparkContext.defaultParallelism)
-                .select(_word_bucket(F.col("word")).alias("id"), "word", "count", ids.alias("ids")),
-                "folded-words",
+                .withColumn("id", _word_bucket(F.col("word")))
             )
+            folded = with_lookup(frequent, "ids", F.col("word"), self._fold, merges=merges)
+            folded = materialize(folded, "folded-words")
 
         frequent_first = F.sort_array(F.collect_list(F.struct("count", "word", "ids")), asc=False)
         entries = F.map_from_arrays(frequent_first["word"], frequent_first["ids"]).alias("entries")
@@ -153,8 +147,12 @@ def _word_bucket(word: Column) -> Column:
     return F.pmod(F.hash(word), _WORD_BUCKETS)
 
 
-def _concatenate(token_ids: Column | str, pieces: Sequence[bytes]) -> Column:
+def _concatenate(encoded: DataFrame, name: str, pieces: Sequence[bytes]) -> DataFrame:
     """Join each id's piece. Casts between binary and text keep the bytes, valid UTF-8 or not."""
-    table = literal([b64encode(piece).decode() for piece in pieces], "array<binary>")
-    chosen = F.transform(token_ids, lambda token: F.get(table.cast("array<string>"), token))
-    return F.array_join(chosen, "").cast("binary")
+
+    def joined(token_ids: Column, tables: Column) -> Column:
+        chosen = F.transform(token_ids, lambda token: F.get(tables["pieces"], token).cast("string"))
+        return F.array_join(chosen, "").cast("binary")
+
+    table = large_literal(encoded.sparkSession, pieces, "array<binary>")
+    return with_lookup(encoded, name, F.col("token_ids"), joined, pieces=table)

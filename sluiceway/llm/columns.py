@@ -4,10 +4,11 @@ import json
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluiceway.functions.text import column
+from sluiceway.session import small_frame
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -42,10 +43,35 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def literal(value: Any, data_type: str) -> Column:
-    """A large constant, sent to the JVM in one call and parsed once by the optimizer."""
+    """A long constant, sent to the JVM in one call and parsed once by the optimizer."""
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)
 
 
+def large_literal(spark: SparkSession, value: Any, data_type: str) -> DataFrame:
+    """A constant of megabytes for :func:`with_lookup`. An expression would be printed in each plan."""
+    return small_frame(spark, [{"value": value}], f"value {data_type}")
+
+
+def with_lookup(
+    rows: DataFrame,
+    name: str,
+    value: Column,
+    compute: Callable[[Column, Column], Column],
+    **tables: DataFrame,
+) -> DataFrame:
+    """Add ``compute(value, tables)``, where each table is a single value that every task gets once.
+
+    A subquery cannot be written inside a higher-order function, so it is a column first. Spark must
+    inline that and not copy it into each row. It does, as the generator keeps other expressions apart.
+    """
+    row = F.struct(*columns_except(rows, name)).alias("row")
+    both = rows.select(row, F.explode(F.array(value)).alias("value")).withColumn(
+        "tables", F.struct(*(table.scalar().alias(key) for key, table in tables.items()))
+    )
+    computed = let(both["tables"], lambda bound: compute(both["value"], bound))
+    return both.select("row.*", computed.alias(name))
+
+
 def hash_slice(hash_value: Column | str, at_least: int) -> Column:
     """Cut the range of a 64-bit hash into equal slices, numbered in the order of the hash."""
     return F.shiftright(hash_value, 64 - at_least.bit_length())

@@ -99,11 +99,11 @@ def credential_findings(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     tokenizer = ByteBpe(read_ranks())
-    return tokenizer.encode(_texts(spark, folder)).select(
+    return tokenizer.decode(tokenizer.pack(tokenizer.encode(_texts(spark, folder)))).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(tokenizer.pack("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -33,20 +33,22 @@ def test_the_fold_alone_gives_the_same_ids(spark, ranks, tiktoken_ids):
 
 def test_odd_rows_make_the_round_trip(odd_docs, no_docs, ranks, tiktoken_ids):
     tokenizer = ByteBpe(ranks)
-    encoded = tokenizer.encode(odd_docs).withColumn("decoded", tokenizer.decode("token_ids"))
-    rows = encoded.collect()
+    rows = tokenizer.decode(tokenizer.encode(odd_docs)).collect()
     assert [row.token_ids for row in rows] == [tiktoken_ids(row[1]) for row in ODD_ROWS]
     assert all(row.decoded == (row.text or "").encode() and row.words == "extra" for row in rows)
     assert tokenizer.encode(no_docs).collect() == []
 
 
-def test_the_word_table_is_not_copied_into_each_row(spark):
-    single_bytes = {bytes([value]): value for value in range(256)}
+def test_tables_are_neither_copied_into_each_row_nor_printed(spark, ranks):
+    tokenizer = ByteBpe(ranks)
     docs = spark.range(3).select(F.sha1(F.col("id").cast("string")).alias("text"))
-    assert "AS known" not in plan_of(ByteBpe(single_bytes).encode(docs))
+    plan = plan_of(tokenizer.decode(tokenizer.encode(docs)))
+    assert "AS tables" not in plan
+    assert "Python" not in plan
+    assert len(plan) < 100_000
 
 
 def test_parts_of_characters_decode_and_unknown_ids_give_nothing(spark, ranks):
     ids = frame(spark, [([ranks[b"\xc3"], None, -1, 10**6],), ([],), (None,)], "ids array<int>")
-    decoded = ids.select(ByteBpe(ranks).decode("ids").alias("data"))
-    assert [row.data for row in decoded.collect()] == [b"\xc3", b"", None]
+    decoded = ByteBpe(ranks).decode(ids.toDF("token_ids"))
+    assert [row.decoded for row in decoded.collect()] == [b"\xc3", b"", None]
