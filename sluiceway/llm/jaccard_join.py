@@ -47,9 +47,10 @@ class JaccardJoin:
     block_texts: int = tiles.BLOCK_TEXTS
 
     def components(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size`` in rows.
+        """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``component_size`` and ``copy_of``.
 
-        The component's id is the least ``doc_id`` that links lead to, and null if all are null.
+        The component's id is the least ``doc_id`` that links lead to, and null if all are null. Its
+        size counts rows. ``copy_of`` is the least id with the very same text, if that has words.
         """
         rows, texts = self._labelled(docs)
         is_empty = F.col("n_shingles") == 0
@@ -58,6 +59,7 @@ class JaccardJoin:
             "n_shingles",
             F.when(is_empty, F.col("doc_id")).otherwise(F.col("least_id")).alias("component_id"),
             F.coalesce("component_size", F.lit(1)).alias("component_size"),
+            "copy_of",
         )
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ class JaccardJoin:
     def pairs(self, docs: DataFrame) -> DataFrame:
         """Every link between different texts: ``doc_id``, ``other_id`` and their ``similarity``.
 
-        A text is named by the least id of its copies. A crowd of n near copies has n squared links;
+        A text is named by its ``copy_of``. A crowd of n near copies has n squared links;
         :meth:`components` finds the crowd without them.
         """
         with workspace(docs.sparkSession) as store:
@@ -197,6 +199,7 @@ def _describe(texts: DataFrame, nodes: DataFrame, components: DataFrame, store:
     linked = lookup_join(rooted.select("text_key", "root"), summaries, ["root"])
     return texts.join(linked, "text_key", "left").select(
         "text_key",
+        F.col("least_id").alias("copy_of"),
         F.coalesce("leader.least_id", "least_id").alias("least_id"),
         F.coalesce("all_copies", "copies").alias("component_size"),
         (F.coalesce("leader.text_key", "text_key") == F.col("text_key")).alias("leads"),

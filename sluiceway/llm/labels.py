@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.llm.sampling import least_by_hash
 from sluiceway.operators.sparse_joins import possible_matches
 
 FOLDS = 5
@@ -22,14 +23,11 @@ def training_sample(
     They are chosen by a hash of the id. Null ids and labels other than 0 or 1 are ignored. An id
     that occurs more than once counts once, with its greatest label and its greatest text.
     """
-    chosen = (
-        labels.select("doc_id", F.col(label).cast("int").alias("label"))
-        .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1) & ~held_out())
-        .groupBy("doc_id")
-        .agg(F.max("label").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-    )
+    given = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    usable = given.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1) & ~held_out())
+    ids = usable.agg(F.approx_count_distinct("doc_id")).first()[0]
+    by_id = usable.groupBy("doc_id").agg(F.max("label").alias("label"))
+    chosen = least_by_hash(by_id, ids, max_rows, F.xxhash64("doc_id"), F.col("doc_id"))
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import elements, list_column
 from sluiceway.llm.projection_forest import ProjectionForest
+from sluiceway.llm.sampling import least_by_hash
 from sluiceway.scratch import materialize
 
 MAX_SAMPLE_VALUES = 2_000_000
@@ -53,10 +54,11 @@ class ForestIndex:
         the forest too, which each task gets.
         """
         usable = _usable(vectors)
-        length = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
+        lengths = usable.groupBy(F.size("embedding").alias("length")).count()
+        length, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = usable.where(F.size("embedding") == length)
-        shuffled = usable.orderBy(F.xxhash64(F.lit(seed), "vec_id"), F.xxhash64("embedding"))
-        drawn = shuffled.limit(max(max_sample_values // length, 1)).toArrow()
+        shuffled = F.xxhash64(F.lit(seed), "vec_id"), F.xxhash64("embedding")
+        drawn = least_by_hash(usable, total, max(max_sample_values // length, 1), *shuffled).toArrow()
         _, once_each = np.unique(drawn["vec_id"].to_numpy(), return_index=True)
         sample = _matrix(drawn["embedding"], length)[np.sort(once_each)]
         forest = ProjectionForest.grow(sample, trees, leaf_rows, seed)

@@ -22,6 +22,7 @@ from sluiceway.llm.token_counts import count_tokens, recount_tokens
 from sluiceway.llm.toxicity import ToxicityModel
 from sluiceway.llm.vocabulary import read_ranks
 from sluiceway.scratch import materialize
+from sluiceway.session import estimated_bytes, split_bytes
 from sluiceway.sources.snapshot import Snapshot
 
 SHARDS = 8
@@ -34,7 +35,7 @@ QUERY_EVERY = 100
 
 def kd_tree_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in eight shards of equal bytes, cut by source, language and length."""
-    metadata = _documents(spark, folder).select(
+    metadata = read_documents(spark, folder).select(
         "doc_id",
         stored_bytes().alias("size"),
         F.crc32(or_empty("text")).alias("text_crc32"),
@@ -53,7 +54,7 @@ def kd_tree_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the training mix takes from each document, and its source's target."""
-    return training_mix(_documents(spark, folder).select("doc_id", "source", "text")).usage()
+    return training_mix(read_documents(spark, folder).select("doc_id", "source", "text")).usage()
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,12 +140,16 @@ def training_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, cyclic_weights(SOURCE_WEIGHTS), budget=MIX_BUDGET, max_epochs=2)
 
 
-def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return Snapshot(spark, folder).table("documents")
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot's documents. A table that fits one split is first dealt out to all cores."""
+    docs = Snapshot(spark, folder).table("documents")
+    if estimated_bytes(docs) > split_bytes(spark):
+        return docs
+    return docs.repartition(spark.sparkContext.defaultParallelism)
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return _documents(spark, folder).select("doc_id", "text")
+    return read_documents(spark, folder).select("doc_id", "text")
 
 
 def _labels(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,8 +55,11 @@ def drifting_copies(seed, count, length):
 
 
 def test_the_corpus_has_the_components_that_brute_force_finds(spark, medium_dir):
-    expected = brute_force({doc["doc_id"]: doc["text"] for doc in read_table(medium_dir, "documents")})
-    assert bag(near_duplicate_components(spark, medium_dir)) == expected
+    texts = {doc["doc_id"]: doc["text"] for doc in read_table(medium_dir, "documents")}
+    found = near_duplicate_components(spark, medium_dir)
+    assert bag(found.drop("copy_of")) == brute_force(texts)
+    first_with = {texts[key]: key for key in sorted(texts, reverse=True)}
+    assert bag(found, "doc_id", "copy_of") == {(key, first_with[texts[key]]): 1 for key in texts}
 
 
 def test_groups_larger_than_a_block_lose_no_link(spark, no_broadcast):
@@ -64,7 +67,7 @@ def test_groups_larger_than_a_block_lose_no_link(spark, no_broadcast):
     texts += [f"{prose(3, 100)} {prose(seed, 10 + seed % 15)}" for seed in range(10, 60)]
     random.Random(0).shuffle(texts)
     found = JaccardJoin(block_texts=3).components(documents(spark, texts))
-    assert bag(found) == brute_force(dict(enumerate(texts)))
+    assert bag(found.drop("copy_of")) == brute_force(dict(enumerate(texts)))
 
 
 def test_all_pairs_are_found_up_to_the_exact_threshold(spark):
@@ -119,7 +122,7 @@ def test_a_chain_collapses_to_its_least_node(spark):
 
 
 def test_odd_rows_get_components(odd_docs):
-    assert bag(JaccardJoin().components(odd_docs)) == {
+    assert bag(JaccardJoin().components(odd_docs).drop("copy_of")) == {
         **{(doc_id, 0, doc_id, 1): 1 for doc_id in (1, 2, 3)},
         **{(4, 26, 4, 3): 2, (None, 26, 4, 3): 1, (4, 26, 4, 1): 1, (None, 16, None, 1): 1},
         **{(5, 29_996, 5, 1): 1, (6, 1, 6, 1): 1, (7, 1, 7, 1): 1},
