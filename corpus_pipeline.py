@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sluiceway.llm.bpe import ByteBpe
 from sluiceway.llm.credentials import redact_credentials
 from sluiceway.llm.jaccard_join import JaccardJoin
-from sluiceway.llm.queries import MIN_QUALITY, training_mix
+from sluiceway.llm.queries import MIN_QUALITY, read_documents, training_mix
 from sluiceway.llm.rule_ensemble import RuleEnsemble
 from sluiceway.llm.vocabulary import read_ranks
 from sluiceway.scratch import materialize
@@ -55,7 +55,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the snapshot's documents, handing each result on as Parquet."""
-    docs = Snapshot(spark, sf_dir).table("documents")
+    docs = read_documents(spark, sf_dir)
     *earlier, (_, last_stage) = STAGES
     for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)
