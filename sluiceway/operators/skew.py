@@ -1,5 +1,6 @@
 """Finding the keys that are too large for one task, and joining in spite of them."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -16,6 +17,7 @@ MIN_FANOUT = 16
 MAX_FANOUT = 10_000
 
 _COUNTERS_PER_KEY = 8
+_SKETCHES_PER_LANE = 64
 _SALT = "_salt"
 
 
@@ -36,14 +38,22 @@ class HotKeys:
         """Run a frequent-items sketch over the key columns. No rows are shuffled."""
         tasks = shuffle_partitions(rows.sparkSession)
         fanout = min(max(2 * tasks, MIN_FANOUT), MAX_FANOUT)
-        total, frequent = (
+        # Several tasks share the merging of many sketches, and report only their likely keys.
+        lanes = -(-tasks // _SKETCHES_PER_LANE)
+        sketch = f"approx_top_k(key, {fanout}, {fanout * _COUNTERS_PER_KEY})"
+        found = (
             rows.select(F.xxhash64(*map(column, keys)).alias("key"))
             .coalesce(max(tasks, fanout))
-            .selectExpr("count(*)", f"approx_top_k(key, {fanout}, {fanout * _COUNTERS_PER_KEY})")
-            .first()
+            .withColumn("lane", F.spark_partition_id() % lanes)
+            .groupBy("lane")
+            .agg(F.count("*").alias("size"), F.expr(sketch).alias("frequent"))
+            .selectExpr("size", f"filter(frequent, key -> key.count * {2 * fanout} >= size)")
+            .collect()
         )
-        least = max(total / fanout, MIN_HOT_ROWS)
-        return cls(tuple(keys), tuple(key for key, count in frequent if count >= least), fanout)
+        counts = sum((Counter(dict(frequent)) for _, frequent in found), Counter())
+        least = max(sum(size for size, _ in found) / fanout, MIN_HOT_ROWS)
+        hot = (key for key, count in counts.most_common(fanout) if count >= least)
+        return cls(tuple(keys), tuple(hot), fanout)
 
     def matches(self) -> Column:
         """True for rows with a hot key."""
