@@ -132,7 +132,7 @@ class DryRun:
         )
 
     def surviving_keys(self) -> DataFrame:
-        """The keys that survive in each load, and whether it succeeds so that they are ``written``."""
+        """The keys that survive in each load, and whether it succeeds and has them ``written``."""
         loaded = [day for day, status in self._statuses.items() if status == Status.LOADED]
         key = map(column, self.dataset.key)
         return self._stored_candidates.select(LOGICAL_DATE, *key, in_loads(loaded).alias("written"))
@@ -187,8 +187,8 @@ def unbacked_rows(
     """The core rows that their own load, as it is staged now, would no longer write.
 
     An upsert never deletes, so these outlive the delivery that brought them. ``cause`` is
-    'load_failed' if the key survives in a load that fails as a whole, 'rejected' if the load has the
-    key but turns it away, and 'withdrawn' if it is gone.
+    'load_failed' if the key survives in a load that fails as a whole, 'rejected' if the load has
+    the key but turns it away, and 'withdrawn' if it is gone.
     """
     carried = core.where(in_loads(logical_dates(staged)))
     run = DryRun.of(staged.where(in_loads(logical_dates(carried))), master, dataset)

@@ -276,7 +276,8 @@ all_columns AS (
 ),
 sizes AS (
     SELECT logical_date, count(*) AS all_rows
-    FROM (SELECT logical_date FROM telemetry_raw UNION ALL SELECT logical_date FROM fresh) GROUP BY 1
+    FROM (SELECT logical_date FROM telemetry_raw UNION ALL SELECT logical_date FROM fresh)
+    GROUP BY logical_date
 )
 SELECT logical_date, name AS column_name, added_on, all_rows - count(value) AS null_rows,
     count(*) FILTER (value = '') AS empty_rows, count(*) FILTER (value <> '') AS filled_rows,

@@ -179,7 +179,7 @@ def rerun_past_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every staged day and withdraw the oldest that succeeded. Returns the fate of its keys."""
+    """Load every staged day and withdraw the oldest that succeeded. Returns its keys' fates."""
     warehouse = _with_backlog(Snapshot(spark, data_dir))
     UndoLog(warehouse)
     loads = loader.backfill_from_staging(date.min, date.max, warehouse, RUN_TIME)
@@ -300,13 +300,14 @@ def database_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_stage_widening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each date's current file to staging in a database. Returns how full its columns are."""
+    """Append each date's current file to staging in a database. Returns its columns' fill."""
     snapshot, database = Snapshot(spark, data_dir), session_database(spark)
     table = f"telemetry_raw_{uuid.uuid4().hex[:12]}"
     landing = LandingFolder(spark, scratch_folder(spark, "landing"))
+    files = current_files(snapshot.feed_files)
     deliveries, _ = concurrently(
         spark,
-        lambda: restore_deliveries(current_files(snapshot.feed_files), snapshot.feed_records, landing),
+        lambda: restore_deliveries(files, snapshot.feed_records, landing),
         lambda: database.insert(snapshot.staging, table),
     )
     staged = [

@@ -5,7 +5,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sluiceway.dataset import LOGICAL_DATE, Dataset, Field
 from sluiceway.errors import LoadError
@@ -58,7 +57,8 @@ def promote_columns(
     applies. An approved value that is blank or cannot be typed becomes null and costs no row.
     Columns that are not approved stay in staging.
 
-    The approval is stored with core, so later loads fill the columns too. Returns the wider dataset.
+    The approval is stored with core, so later loads fill the columns too. Returns the wider
+    dataset.
     """
     if unknown := schema_diff((field.name for field in approved), warehouse.staging.read().columns):
         raise LoadError(f"staging has no columns named {unknown}")

@@ -1,7 +1,7 @@
 """Taking a load back out of core, after later loads have run.
 
-An upsert keeps no history, so this needs a log of what each load replaced. A warehouse keeps one from
-the moment that :class:`UndoLog` is first opened on it.
+An upsert keeps no history, so this needs a log of what each load replaced. A warehouse keeps one
+from the moment that :class:`UndoLog` is first opened on it.
 """
 
 from datetime import date
@@ -30,14 +30,15 @@ _ENTRY_COLUMNS = "load_date date, load_no bigint, withdrawn boolean"
 class UndoLog:
     """One entry per load and key that it wrote, divided like core.
 
-    An entry has core's columns, with the row that the load replaced; they are null beside the key if
-    it inserted one. ``load_no`` rises from one load of a key to the next.
+    An entry has core's columns, with the row that the load replaced; they are null beside the key
+    if it inserted one. ``load_no`` rises from one load of a key to the next.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         core = core_spec(warehouse.dataset)
         schema = T.StructType([*core.schema.toNullable(), *T.StructType.fromDDL(_ENTRY_COLUMNS)])
-        self.table = warehouse.table(CORE, TableSpec(_name(warehouse), schema, (), core.partitioning))
+        spec = TableSpec(_name(warehouse), schema, partitioning=core.partitioning)
+        self.table = warehouse.table(CORE, spec)
         self._key = list(core.key)
 
     @classmethod

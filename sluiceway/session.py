@@ -78,7 +78,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def with_fixed_partitions(rows: DataFrame) -> DataFrame:
     """Plan a scan once, so that later jobs split its files alike even if executors come and go."""
     spark = rows.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+    planned = spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema())
+    return DataFrame(planned, spark)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -80,7 +80,7 @@ class Database:
             existing, types = self.column_types(spark, table), self.column_types(spark, transfer)
             with self._transaction(spark) as sql:
                 for name in schema_diff(types, existing):
-                    sql.execute(f"ALTER TABLE {table} ADD COLUMN {self._quoted(name)} {types[name]}")
+                    sql.execute(f"ALTER TABLE {table} ADD {self._quoted(name)} {types[name]}")
                 move = f"INSERT INTO {table} ({names}) SELECT {names} FROM {transfer}"
                 if (moved := sql.executeLargeUpdate(move)) != expected:
                     raise RuntimeError(f"{moved} rows arrived instead of {expected}; try again")
@@ -97,9 +97,9 @@ class Database:
             return {found.getColumnName(at): found.getColumnTypeName(at) for at in places}
 
     def renamed(self, table: str, names: Mapping[str, str]) -> str:
-        """A table to read some columns under new names, as Spark needs if two differ only in case."""
-        listed = ", ".join(f"{self._quoted(old)} AS {self._quoted(new)}" for old, new in names.items())
-        return f"(SELECT {listed} FROM {table}) renamed"
+        """Some columns of a table under new names, as Spark needs if two differ only in case."""
+        listed = (f"{self._quoted(old)} AS {self._quoted(new)}" for old, new in names.items())
+        return f"(SELECT {', '.join(listed)} FROM {table}) renamed"
 
     def read_appended(self, spark: SparkSession, table: str) -> DataFrame:
         """The rows that :meth:`append` has put into a table."""

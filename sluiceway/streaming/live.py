@@ -1,8 +1,8 @@
 """Running figures for live dashboards.
 
 Each batch is reduced to partial figures, which are added to those in the touched partitions of a
-curated table. The rows note their batch, so one that is repeated after a restart is not added twice.
-Unlike a stream, a batch can be reduced before it meets the master, however large that is.
+curated table. The rows note their batch, so one that is repeated after a restart is not added
+twice. Unlike a stream, a batch can be reduced before it meets the master, however large that is.
 """
 
 from collections.abc import Callable, Mapping
@@ -66,7 +66,9 @@ def track_hours(staged: DataFrame, warehouse: Warehouse) -> Table:
     def average(sums: DataFrame) -> DataFrame:
         return sums.withColumn("avg_value", F.expr("try_divide(total, readings - null_metrics)"))
 
-    figures = dict(readings=F.sum, null_metrics=F.sum, min_value=F.min, max_value=F.max, total=F.sum)
+    figures = dict(
+        readings=F.sum, null_metrics=F.sum, min_value=F.min, max_value=F.max, total=F.sum
+    )
     by_day = Partitioning.by_day_of("window_start")
     return _Tally("live_hours", by_day, sum_up, figures, average).follow(staged, warehouse)
 

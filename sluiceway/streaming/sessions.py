@@ -84,7 +84,7 @@ def _spans(moments: DataFrame, gap: timedelta) -> DataFrame:
 def _outdated_months(
     stored: DataFrame, spans: DataFrame, gap: timedelta, batch_id: int
 ) -> tuple[set[date], bool]:
-    """The months within the spans' reach that the batch has yet to write, and whether it wrote any."""
+    """The months in the spans' reach that the batch has yet to write, and whether it wrote any."""
     extents = (
         stored.unionByName(spans, allowMissingColumns=True)
         .groupBy(_BY_MONTH.value().alias("month"), F.col("batch_id").isNull().alias("is_new"))

@@ -1,8 +1,9 @@
 """Which partitions of a table hold which dates, without opening the table's whole history.
 
-Core is divided by the day of the reading, but is also asked by load and by reported date. The counts
-are kept in a note beside the rows, each with the time at which its partition's folder last changed.
-Only partitions whose time differs are counted again, so no writer has to keep the note up to date.
+Core is divided by the day of the reading, but is also asked by load and by reported date. The
+counts are kept in a note beside the rows, each with the time at which its partition's folder last
+changed. Only partitions whose time differs are counted again, so no writer has to keep the note up
+to date.
 """
 
 from collections.abc import Iterable

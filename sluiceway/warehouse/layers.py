@@ -115,10 +115,9 @@ class Warehouse:
     def promote(self, fields: Sequence[Field]) -> None:
         """Add staged columns to core, so that this and every later load fills them."""
         self.rejects.add_columns(T.StructField(f.name, f.staged_type) for f in fields)
-        self.core.add_columns(
-            noted(f.name, f.core_type, promoted_from=f.staged_type.simpleString(), pattern=f.pattern)
-            for f in fields
-        )
+        for field in fields:
+            notes = {"promoted_from": field.staged_type.simpleString(), "pattern": field.pattern}
+            self.core.add_columns([noted(field.name, field.core_type, **notes)])
         self.dataset = self.dataset.widened(fields)
 
     def publish(

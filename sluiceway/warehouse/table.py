@@ -207,9 +207,9 @@ class Table:
     ) -> None:
         """Of a key's stored row and its few versions in ``rows``, keep the greatest by ``order``.
 
-        A stored row reads null in columns that only ``rows`` have, and loses a tie. A partition that
-        gets only new keys is appended to. One with a key of ``rows`` is rewritten, but of its other
-        rows only the keys are shuffled. If a job dies between these two writes, run it again.
+        A stored row reads null in columns that only ``rows`` have, and loses a tie. A partition
+        that gets only new keys is appended to. One with a key of ``rows`` is rewritten, but of its
+        other rows only the keys are shuffled. If a job dies between these two writes, run it again.
 
         Args:
             partitions: The touched partitions if they are known, which saves a pass over the rows.
@@ -270,14 +270,14 @@ class Table:
         self.folder.record_columns(self.schema)
 
     def _take_over_foreign_files(self) -> None:
-        """Copy Parquet files in another layout into the partitions, once. They are left in place."""
+        """Copy Parquet files in another layout into the partitions, once. They stay in place."""
         note = self.folder.read_note("taken-over")
         done = note.get("done", [])
         foreign = schema_diff(self.folder.foreign_entries(self.spec.partitioning.column), done)
         if not foreign:
             return
         if foreign != note.get("begun") and not self.read().isEmpty():
-            raise LoadError(f"{self.folder.location} has files beside its partitions: {foreign[:3]}")
+            raise LoadError(f"{self.folder.location} has {foreign[:3]} beside its partitions")
         rows = self._read_files(*map(escape_glob, foreign))
         self._check(align_by_name(rows, self.schema), beside_stored=False)
         self.folder.write_note("taken-over", {"done": done, "begun": foreign})

@@ -24,6 +24,7 @@ CORE = (
     "device_id string, event_timestamp timestamp_ntz, event_date date, event_type string, "
     "metric_value decimal(38,18), logical_date date, updated_at timestamp_ntz"
 )
+LOGS = "attempt_id long, logged_at timestamp_ntz, severity string, message string"
 RUNS = (
     "attempt_id long, feed_name string, logical_date date, step string, try_number int, "
     "state string, finished_at timestamp_ntz"
@@ -142,7 +143,10 @@ def test_a_type_is_suggested_if_exactly_enough_values_fit(spark):
     values = [(march(1), "7", "7")] * 18 + [(march(1), "7", ""), (march(2), "x", "x")]
     staged = frame(spark, values, "logical_date date, enough string, too_few string")
     found = suggest_types(staged, ["enough", "too_few"])
-    assert rows(found) == [("enough", march(1), 20, 2, "int", 1), ("too_few", march(1), 19, 2, "string", 0)]
+    assert rows(found) == [
+        ("enough", march(1), 20, 2, "int", 1),
+        ("too_few", march(1), 19, 2, "string", 0),
+    ]
 
 
 def test_six_o_clock_sharp_is_in_time(spark):
@@ -164,7 +168,7 @@ def test_only_a_last_try_that_failed_raises_an_alert(spark):
     states = [("a", 1, "failed"), ("a", 2, "running"), ("b", 1, "failed"), ("b", 2, "failed")]
     tries = [(n, feed, march(1), "upsert", *rest, NOW) for n, (feed, *rest) in enumerate(states)]
     lines = [(3, at(0), "ERROR", "first"), (3, at(1), "ERROR", "last"), (3, at(2), "INFO", "bye")]
-    logs = frame(spark, lines, "attempt_id long, logged_at timestamp_ntz, severity string, message string")
+    logs = frame(spark, lines, LOGS)
     alerts = final_failures(frame(spark, tries, RUNS), logs)
     assert rows(alerts) == [("b", march(1), "upsert", 3, 2, NOW, "last")]
 
@@ -198,7 +202,8 @@ def test_breaches_are_stored_per_rule_and_replaced_by_a_rerun(spark):
     warehouse = Sandbox(spark, staging=staged)
 
     def breaches(rules):
-        return rows(quarantine_breaches([march(1)], warehouse, rules).read(), "device_id", "rule_name")
+        stored = quarantine_breaches([march(1)], warehouse, rules)
+        return rows(stored.read(), "device_id", "rule_name")
 
     expected = [("b", "humidity_range"), ("b", "not_in_future"), ("c", "known_type")]
     assert breaches(telemetry_rules()) == expected
