@@ -48,7 +48,7 @@ def literal(value: Any, data_type: str) -> Column:
 
 
 def large_literal(spark: SparkSession, value: Any, data_type: str) -> DataFrame:
-    """A constant of megabytes for :func:`with_lookup`. An expression would be printed in each plan."""
+    """A constant of megabytes for :func:`with_lookup`. An expression would be in each plan."""
     return small_frame(spark, [{"value": value}], f"value {data_type}")
 
 
@@ -62,7 +62,8 @@ def with_lookup(
     """Add ``compute(value, tables)``, where each table is a single value that every task gets once.
 
     A subquery cannot be written inside a higher-order function, so it is a column first. Spark must
-    inline that and not copy it into each row. It does, as the generator keeps other expressions apart.
+    inline that and not copy it into each row. It does, as the generator keeps other expressions
+    apart.
     """
     row = F.struct(*columns_except(rows, name)).alias("row")
     both = rows.select(row, F.explode(F.array(value)).alias("value")).withColumn(

@@ -48,7 +48,7 @@ def _looks_random(value: str) -> bool:
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _SECRET = rf"(?i:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"
 _LOGIN = rf"(?i:user(?:_?name)?|login|(?:user|client|app|account|key)_?s?id){_IS}([\w@.+-]{{3,}})"
-_ENDPOINT = rf"""(?i:(?:host|server|endpoint){_IS}|\b[a-z][a-z0-9+]{{1,14}}://)([\w.:@/%+~-]{{4,}})"""
+_ENDPOINT = rf"(?i:(?:host|server|endpoint){_IS}|\b[a-z][a-z0-9+]{{1,14}}://)([\w.:@/%+~-]{{4,}})"
 
 KINDS = (
     Kind("assign", _SECRET, lambda value: len(value) >= 12),
@@ -118,7 +118,7 @@ def redact_credentials(docs: DataFrame, mask: str = MASK, reach: int = REACH) ->
 def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Arrow's automaton picks out the few texts that have a match; Python then locates them."""
     anything = "|".join(dict.fromkeys(kind.pattern for kind in KINDS))
-    suspects = (batch.filter(pc.match_substring_regex(batch["text"], anything)) for batch in batches)
+    suspects = (rows.filter(pc.match_substring_regex(rows["text"], anything)) for rows in batches)
     for chunk in row_chunks(suspects):
         if rows := [(key, *part) for key, text in dict(chunk).items() for part in _parts(text)]:
             yield pa.record_batch(list(zip(*rows, strict=True)), schema=_CANDIDATES)

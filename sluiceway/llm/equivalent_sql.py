@@ -1,4 +1,4 @@
-"""DuckDB SQL for the parts of the corpus reports that plain SQL can state. Tests compare with it."""
+"""DuckDB SQL for the parts of the corpus reports that SQL can state. Tests compare with it."""
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 

@@ -2,8 +2,8 @@
 
 1. Copies of a text become one, and texts with too many shingles of their own to be similar to any
    other are set aside (:mod:`.shingles`).
-2. The rest get signatures (:mod:`.partenum`). Each text keeps its rarest ones, so a passage that many
-   texts share brings them together only if they have little else.
+2. The rest get signatures (:mod:`.partenum`). Each text keeps its rarest ones, so a passage that
+   many texts share brings them together only if they have little else.
 3. Texts that kept the same signature are compared exactly (:mod:`.tiles`).
 
 No step loses a similar pair. Shingles and texts are told apart by hashes of 64 bits or more.
@@ -47,10 +47,11 @@ class JaccardJoin:
     block_texts: int = tiles.BLOCK_TEXTS
 
     def components(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``component_size`` and ``copy_of``.
+        """Gives ``doc_id``, ``n_shingles``, ``component_id``, ``component_size`` and ``copy_of``.
 
-        The component's id is the least ``doc_id`` that links lead to, and null if all are null. Its
-        size counts rows. ``copy_of`` is the least id with the very same text, if that has words.
+        There is a row for each document. Its component's id is the least ``doc_id`` that links lead
+        to, and null if all are null. The size counts rows. ``copy_of`` is the least id with the
+        very same text, if that has words.
         """
         rows, texts = self._labelled(docs)
         is_empty = F.col("n_shingles") == 0
@@ -119,14 +120,15 @@ class JaccardJoin:
         )
         keyed = docs.select(fingerprint("text").alias("text_key"), utf8("text").alias("text"))
         found = possible_matches(keyed, hopeful, "text_key").dropDuplicates(["text_key"])
-        numbered = found.join(hopeful, "text_key").withColumn("node", F.monotonically_increasing_id())
-        return store(numbered)
+        nodes = found.join(hopeful, "text_key")
+        return store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     def _candidate_groups(self, nodes: DataFrame, store: Store) -> DataFrame:
         """Rows of ``group`` and ``node`` such that any two similar nodes share a group.
 
-        Signatures are ordered by how many nodes have them, and then by the least of those nodes. That
-        node names the group, so the many signatures of a few near copies come down to one group.
+        Signatures are ordered by how many nodes have them, and then by the least of those nodes.
+        That node names the group, so the many signatures of a few near copies come down to one
+        group.
         """
         signatures = _signatures(nodes, PartEnum(self.threshold), self.width)
         rarest_first = Window.partitionBy("node", "band").orderBy("frequency", "group")
@@ -142,7 +144,7 @@ class JaccardJoin:
         return store(tiles.with_block_counts(members, self.block_texts).where("texts > 1"))
 
     def _connect(self, nodes: DataFrame, groups: DataFrame, store: Store) -> DataFrame:
-        """Compare within blocks, and then across blocks wherever that could still join two parts."""
+        """Compare within blocks, and then across blocks where that could still join two parts."""
         within = self._verify(tiles.sampling_tiles(groups), nodes, spanning=True)
         components = connected_components(within, store)
         large = groups.where("blocks > 1")

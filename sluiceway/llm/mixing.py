@@ -104,9 +104,9 @@ def mix_sources(
 def schedule(sources: DataFrame) -> DataFrame:
     """Give each ``slot`` a ``source_rank``, and the number of the ``block`` that it takes there.
 
-    The sources divide the whole numbers into ranges from ``low`` up to ``high``, a number per block.
-    The first 2^k van der Corput points, scaled by 2^k, visit each number once, so that each source
-    gets exactly its blocks. Points past the last range are skipped.
+    The sources divide the whole numbers into ranges from ``low`` up to ``high``, a number per
+    block. The first 2^k van der Corput points, scaled by 2^k, visit each number once, so that each
+    source gets exactly its blocks. Points past the last range are skipped.
     """
     total = sources.agg(F.max("high")).first()[0] or 0
     bits = max(total - 1, 1).bit_length()

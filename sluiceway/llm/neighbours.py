@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance, through a random-projection forest.
 
-The forest is fitted on a bounded sample, and every row is filed under one leaf of each tree. A query
-picks its leaves from a priority queue, meets their rows in a join, and ranks them by exact distance.
+The forest is fitted on a bounded sample, and every row is filed under one leaf of each tree. A
+query picks its leaves from a priority queue, meets their rows in a join, and ranks them by exact
+distance.
 """
 
 from dataclasses import dataclass
@@ -58,7 +59,8 @@ class ForestIndex:
         length, total = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = usable.where(F.size("embedding") == length)
         shuffled = F.xxhash64(F.lit(seed), "vec_id"), F.xxhash64("embedding")
-        drawn = least_by_hash(usable, total, max(max_sample_values // length, 1), *shuffled).toArrow()
+        sample_rows = max(max_sample_values // length, 1)
+        drawn = least_by_hash(usable, total, sample_rows, *shuffled).toArrow()
         _, once_each = np.unique(drawn["vec_id"].to_numpy(), return_index=True)
         sample = _matrix(drawn["embedding"], length)[np.sort(once_each)]
         forest = ProjectionForest.grow(sample, trees, leaf_rows, seed)
@@ -73,11 +75,11 @@ class ForestIndex:
     def search(
         self, queries: DataFrame, k: int = 10, *, recall: float = 0.98, tile_rows: int = TILE_ROWS
     ) -> DataFrame:
-        """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+        """Each query's ``k`` nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         The score is the exact distance in double precision, and ties go to the smaller id. A query
-        never finds its own id, and gets fewer than ``k`` rows only if the index has no more. As many
-        leaves are visited as it takes to reach ``recall`` on the sample.
+        never finds its own id, and gets fewer than ``k`` rows only if the index has no more. As
+        many leaves are visited as it takes to reach ``recall`` on the sample.
         """
         forest, length = self.forest, self.sample.shape[1]
         leaves = forest.leaves_for_recall(self.sample, k, recall)

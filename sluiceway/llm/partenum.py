@@ -43,8 +43,8 @@ class PartEnum:
     def signatures(self, features: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         """For each band of a non-empty set: the band, a prefix length, and the set's signatures.
 
-        However all signatures are ordered, two similar sets share one within their prefixes. Subsets
-        without features would match unrelated sets, so they serve only to fill up a prefix.
+        However all signatures are ordered, two similar sets share one within their prefixes.
+        Subsets without features would match unrelated sets, so they serve only to fill up a prefix.
         """
         subsets = list(itertools.combinations(range(self.cells), self.chosen))
         subsets_per_cell = math.comb(self.cells - 1, self.chosen - 1)

@@ -27,7 +27,7 @@ class ProjectionForest:
 
     @classmethod
     def grow(cls, sample: np.ndarray, trees: int, leaf_rows: int, seed: int) -> Self:
-        """Halve each node along the line through two of its vectors, down to ``leaf_rows`` or so."""
+        """Halve each node along the line through two of its vectors, down to ``leaf_rows``."""
         random = np.random.default_rng(seed)
         width = 1 << (max(len(sample) // leaf_rows, 1).bit_length() - 1)
         normals = np.zeros((trees, width, sample.shape[1]))

@@ -22,8 +22,8 @@ def apply_quality_rules(
 
     A text fails the base rules if it is too short, as null and empty ones are, or too repetitive.
     Any other is kept if its log ratio reaches ``min_log_ratio``: by default, if its n-grams are two
-    thirds as likely in trusted text. A limit of zero would halve the good text of a corpus that holds
-    no junk. Each row is judged on its own, so repeated rows get the same verdict.
+    thirds as likely in trusted text. A limit of zero would halve the good text of a corpus that
+    holds no junk. Each row is judged on its own, so repeated rows get the same verdict.
     """
     log_ratio = model.score("text")
     scored = let(text_measures("text"), lambda measures: measures.withField("log_ratio", log_ratio))

@@ -187,6 +187,7 @@ def _weighted_medians(
     value, low, high = F.col("point")[F.col("axis")], F.col("low"), F.col("high")
     bin_number = quotient(value - low, quotient(high - low, _BINS) + 1)
     before = F.sum("bytes").over(Window.partitionBy("shard").orderBy("low")) - F.col("bytes")
+    contents = F.min(value).alias("low"), F.max(value).alias("high"), F.sum("bytes").alias("bytes")
     cuts = []
     while searches:
         ranges = small_frame(placed.sparkSession, map(_Search._asdict, searches), schema)
@@ -194,7 +195,7 @@ def _weighted_medians(
             placed.join(F.broadcast(ranges), "shard")
             .where(value.between(low, high))
             .groupBy("shard", "upper", "axis", "wanted", bin_number)
-            .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.sum("bytes").name("bytes"))
+            .agg(*contents)
             .withColumn("wanted", F.col("wanted") - before)
             .where("wanted >= 0 AND wanted < bytes")
             .select("bytes", *_Search._fields)

@@ -60,9 +60,10 @@ def shingle_count(text: Column | str, width: int = SHINGLE_WORDS) -> Column:
 def private_shingles(docs: DataFrame, owner: Column, total: int, width: int) -> DataFrame:
     """For each ``owner``, a hash of a text, ``n_private``: its shingles that no other text has.
 
-    Owners without any are left out. ``total``, about how many shingles there are, sizes the buckets.
-    A bucket's shingles travel as arrays of 32 bits each, since a row for each would be several times
-    the corpus. Two that agree in those bits pass for shared, so a count is never too high.
+    Owners without any are left out. ``total``, about how many shingles there are, sizes the
+    buckets. A bucket's shingles travel as arrays of 32 bits each, since a row for each would be
+    several times the corpus. Two that agree in those bits pass for shared, so a count is never too
+    high.
     """
     buckets = max(total // _SHINGLES_PER_BUCKET, _MIN_BUCKETS)
 

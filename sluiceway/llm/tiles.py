@@ -82,7 +82,8 @@ def verified_links(
 ) -> DataFrame:
     """Rows of ``node``, ``smaller`` and ``similarity`` for the similar pairs within tiles.
 
-    With ``spanning``, only as many as it takes to connect what is similar: fewer than a tile's texts.
+    With ``spanning``, only as many as it takes to connect what is similar: fewer than a tile's
+    texts.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

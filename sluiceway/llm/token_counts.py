@@ -1,8 +1,8 @@
 """Token counts that follow edits without encoding a whole text again.
 
 A text is cut into leaves of whole pre-tokens, and a segment tree sums their code points and tokens.
-The tree is a column, to be stored with the documents. After an edit, only the leaves that it touches
-are encoded again, and the sums above them are corrected.
+The tree is a column, to be stored with the documents. After an edit, only the leaves that it
+touches are encoded again, and the sums above them are corrected.
 """
 
 import re

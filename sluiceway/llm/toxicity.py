@@ -48,9 +48,9 @@ class ToxicityModel:
     ) -> Self:
         """Learn from the whole texts of a :func:`training_sample` of at most ``max_rows``.
 
-        Spark counts the n-grams and picks the ``max_features`` that differ most between the classes.
-        What is collected for the regression is one bit per row and feature. Without labels of both
-        classes, all texts get the same score; without any, that is 0.1.
+        Spark counts the n-grams and picks the ``max_features`` that differ most between the
+        classes. What is collected for the regression is one bit per row and feature. Without labels
+        of both classes, all texts get the same score; without any, that is 0.1.
         """
         with workspace(docs.sparkSession) as store:
             sample = store(training_sample(docs, labels, label, max_rows))
@@ -129,8 +129,8 @@ def _document_counts(sample: DataFrame) -> DataFrame:
 def _log_count_ratios(counts: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets with the greatest chi-square between the classes, and their log-count ratios.
 
-    The two pseudo-counts of a bucket are shared in the proportion of the classes. One for each would
-    make every rare n-gram look like evidence for the smaller class.
+    The two pseudo-counts of a bucket are shared in the proportion of the classes. One for each
+    would make every rare n-gram look like evidence for the smaller class.
     """
     all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     if not all_clean or not all_toxic:

@@ -15,8 +15,8 @@ Ranks = dict[bytes, int]
 def read_ranks(path: str | Path | None = None) -> Ranks:
     """Each token's bytes with its rank, which is also its id.
 
-    The file is ``DEFAULT_FILE`` in the folder ``$TOKENIZER_DIR``, unless a path is given. It is read
-    where the job is submitted and travels with the job.
+    The file is ``DEFAULT_FILE`` in the folder ``$TOKENIZER_DIR``, unless a path is given. It is
+    read where the job is submitted and travels with the job.
     """
     path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
     lines = (line.split() for line in path.read_bytes().splitlines() if line)

@@ -19,7 +19,8 @@ def scores(model, docs):
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "least_f1"), [(toxicity_scores, "toxic", 0.9), (quality_scores, "quality", 0.99)]
+    ("query", "label", "least_f1"),
+    [(toxicity_scores, "toxic", 0.9), (quality_scores, "quality", 0.99)],
 )
 def test_held_out_documents_are_classified_well(spark, data_dir, query, label, least_f1):
     folder = str(data_dir / "sf0.1")

@@ -11,8 +11,9 @@ from tests.support.frames import bag
 ACCESS = "AKIA" + "MADEUP00" * 2
 TOKEN = "MadeUp/0" * 5
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 STRONG_PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+    "assign": (ASSIGNMENT, 12),
     "access": ("(AKIA[A-Z0-9]+)", 18),
     "hex": ("([0-9a-f]+)", 16),
 }

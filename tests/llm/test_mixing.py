@@ -48,7 +48,7 @@ def test_the_schedule_is_the_van_der_corput_sequence_and_stays_near_the_weights(
     blocks = [700, 0, 1, 290, 109]
     ends = list(accumulate(blocks))
     ranges = [(rank, end - blocks[rank], end) for rank, end in enumerate(ends)]
-    slots = sorted(schedule(frame(spark, ranges, "source_rank long, low long, high long")).collect())
+    slots = schedule(frame(spark, ranges, "source_rank long, low long, high long")).collect()
 
     expected, given = [], Counter()
     for point in (int(f"{step:011b}"[::-1], 2) for step in range(2048)):
@@ -57,7 +57,7 @@ def test_the_schedule_is_the_van_der_corput_sequence_and_stays_near_the_weights(
             expected.append((len(expected), rank, given[rank]))
             given[rank] += 1
             assert abs(given[rank] - len(expected) * blocks[rank] / ends[-1]) < 4
-    assert list(map(tuple, slots)) == expected
+    assert sorted(map(tuple, slots)) == expected
 
 
 def test_blocks_are_full_and_the_order_does_not_depend_on_partitions(spark, no_broadcast):

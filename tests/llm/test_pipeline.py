@@ -48,7 +48,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_dir, tiktoken
 
 
 def test_odd_rows_pass_through_every_stage(spark, odd_docs, tmp_path, tiktoken_ids):
-    frame(spark, [(None, None, None)], LABELS_SCHEMA).write.parquet(str(tmp_path / "labels.parquet"))
+    labels = frame(spark, [(None, None, None)], LABELS_SCHEMA)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
     *kept, mixed, encoded = stage_results(spark, odd_docs, str(tmp_path))
     assert list(map(len, kept)) == [13, 10, 10]
     assert {row.doc_id for row in mixed} == {None, 4, 5, 6, 7, -8}

@@ -33,7 +33,8 @@ def test_stored_trees_follow_several_waves_of_random_edits(spark, ranks, tiktoke
 
     def edits_of(text):
         cuts = sorted(draw.choices(range(len(text) + 1), k=2 * draw.randrange(4)))
-        return [(*cuts[at : at + 2], snippet(draw.choice([2, 4, 90]))) for at in range(0, len(cuts), 2)]
+        spans = zip(cuts[::2], cuts[1::2], strict=True)
+        return [(*span, snippet(draw.choice([2, 4, 90]))) for span in spans]
 
     texts = [snippet(120) for _ in range(300)]
     counted = count_tokens(documents(spark, texts), ranks, leaf_chars=3)
