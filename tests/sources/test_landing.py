@@ -37,5 +37,5 @@ def test_a_long_archived_file_is_restored_in_pieces(spark, tmp_path):
         (delivery,) = restore_deliveries(files, records, LandingFolder(spark, f"{tmp_path}/in"))
     rows = csv_scan(spark, inspect_csv(spark, delivery.path))
     assert delivery.source_file == "original.csv"
-    assert len(rows.inputFiles()) >= 4
+    assert len(list(tmp_path.rglob("piece=*/part-*"))) >= 4
     assert bag(rows) == {(str(n), "a\nb"): 1 for n in range(500)}
