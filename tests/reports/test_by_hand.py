@@ -6,16 +6,24 @@ from decimal import Decimal
 import pytest
 
 from sluiceway.audit.columns import suggest_types
-from sluiceway.audit.keys import pending_changes, repeated_keys, version_history
+from sluiceway.audit.devices import quality_scorecard, unknown_devices
+from sluiceway.audit.files import arrival_findings, header_findings, record_findings
+from sluiceway.audit.keys import dependent_loads, pending_changes, repeated_keys, version_history
+from sluiceway.audit.lateness import arrival_delays
 from sluiceway.audit.loads import DryRun, unbacked_rows
-from sluiceway.audit.rejects import remediation_status, shadowed_rows, stale_rejects
+from sluiceway.audit.rejects import gate_failures, remediation_status, shadowed_rows, stale_rejects
+from sluiceway.curated.device_history import attach_status, validity_periods
 from sluiceway.curated.freshness import mart_freshness, reading_counts
+from sluiceway.curated.marts import daily_figures, last_known_values
 from sluiceway.functions.clock import DAY, HOUR, MICROSECOND
-from sluiceway.monitoring.completeness import device_freshness
-from sluiceway.monitoring.runs import final_failures, missed_deadlines
+from sluiceway.monitoring.completeness import device_freshness, volume_findings
+from sluiceway.monitoring.logs import run_metrics
+from sluiceway.monitoring.runs import final_failures, missed_deadlines, step_statistics
 from sluiceway.plans.source_rules import Rule, quarantine_breaches, telemetry_rules
 from sluiceway.sensors.faults import find_gaps, find_outliers, find_stuck_runs
 from sluiceway.sensors.limits import clipped_limits
+from sluiceway.sensors.trends import resample, trailing_statistics
+from sluiceway.telemetry import SOURCE_FIELDS
 from sluiceway.warehouse import Sandbox
 from tests.support.feeds import NOW, good_lines, march, master_of, staged_rows
 from tests.support.frames import bag, frame
@@ -24,6 +32,14 @@ CORE = (
     "device_id string, event_timestamp timestamp_ntz, event_date date, event_type string, "
     "metric_value decimal(38,18), logical_date date, updated_at timestamp_ntz"
 )
+EXTRACTS = (
+    "change_id long, device_id string, device_name string, status string, updated_at timestamp_ntz"
+)
+FILES = (
+    "file_id long, file_path string, logical_date date, arrived_at timestamp_ntz, "
+    "header_line string"
+)
+RECORDS = "record_id long, file_id long, record_text string"
 LOGS = "attempt_id long, logged_at timestamp_ntz, severity string, message string"
 RUNS = (
     "attempt_id long, feed_name string, logical_date date, step string, try_number int, "
@@ -44,7 +60,7 @@ def line(minute, value="1", device="S01", day="2024-03-01"):
 
 
 def reading(minute, load=1, value=1, device="S01", kind="TEMP", updated=NOW):
-    return device, at(minute), march(1), kind, Decimal(value), march(load), updated
+    return device, at(minute), march(1), kind, value and Decimal(value), march(load), updated
 
 
 def series(spark, **values):
@@ -231,3 +247,118 @@ def test_an_outlier_exceeds_six_median_deviations(spark):
     values = [9, 9, 9, 10, 10, 10, 11, 11, 11, 4, 17]
     found = find_outliers(series(spark, a=values, too_few=values[2:]))
     assert rows(found) == [("a", at(10), "TEMP", 17, 10, 1, 7)]
+
+
+def test_a_value_is_carried_for_less_than_six_hours(spark):
+    core = frame(spark, [reading(0), reading(30, value=None), reading(421, value=2)], CORE)
+    expected = [(at(60 * hour), 1 if hour < 6 else 2) for hour in (*range(6), *range(8, 14))]
+    assert rows(resample(core), "grid_time", "metric_value") == expected
+
+
+def test_a_trailing_day_leaves_out_what_is_exactly_a_day_old(spark):
+    values = {0: 9, 1: 1, 1440: 3, 2880: None}
+    core = frame(spark, (reading(minute, value=value) for minute, value in values.items()), CORE)
+    windows = [row[-4:] for row in rows(trailing_statistics(core))]
+    assert windows == [(1, 9, 9, 9), (2, 1, 9, 5), (2, 1, 3, 2), (0, None, None, None)]
+
+
+def test_marts_skip_null_values_and_those_from_the_future(spark):
+    core = series(spark, a=[4, 1, 7, None])
+    names = frame(spark, [], "device_id string, device_name string, status string")
+    (daily,) = rows(daily_figures(core, names))
+    assert daily == (march(1), "a", "TEMP", None, None, 4, 1, 1, 7, 4, 7)
+    assert rows(last_known_values(core, names, at(1))) == [("a", "TEMP", None, at(1), 1, at(0), 4)]
+
+
+def test_the_last_change_of_a_moment_counts_from_that_moment(spark):
+    states = [("lost", at(1)), ("on", at(1)), ("on", at(2)), (None, at(3)), ("undated", None)]
+    extracts = frame(spark, ((n, "a", "x", *state) for n, state in enumerate(states)), EXTRACTS)
+    assert rows(validity_periods(extracts)) == [
+        ("a", 1, "x", "on", at(1), at(3), False),
+        ("a", 2, "x", None, at(3), None, True),
+    ]
+    found = [row[-3:] for row in rows(attach_status(series(spark, a=[0] * 4), extracts))]
+    assert found == [(None, None, None), (1, "on", at(1)), (2, "on", at(2)), (3, None, at(3))]
+
+
+def test_exactly_half_and_one_and_a_half_times_the_usual_volume_are_normal(spark):
+    sizes = {1: 4, 2: 6, 3: 2, 5: 7, 6: 1}
+    staged = staged_rows(spark, {march(day): good_lines(march(1), n) for day, n in sizes.items()})
+    assert [row[1:] for row in rows(volume_findings(staged))] == [
+        (4, 1, 0, None, "no_baseline"),
+        (6, 1, 0, 4, "normal"),
+        (2, 1, 0, 4, "normal"),
+        (0, 0, 1, 4, "missing"),
+        (7, 1, 0, 4, "high"),
+        (1, 1, 0, 4, "low"),
+    ]
+
+
+def test_a_failure_after_exactly_45_minutes_is_a_time_out(spark):
+    ends = [("failed", at(45)), ("failed", at(45) - MICROSECOND), ("running", None)]
+    ends += [("success", at(minutes)) for minutes in (1, 2, -1)]
+    runs = frame(spark, ((n, "a", march(1), "upsert", n, *end) for n, end in enumerate(ends)), RUNS)
+    runs = runs.selectExpr("*", f"TIMESTAMP_NTZ '{at(0)}' AS started_at")
+    assert rows(step_statistics(runs)) == [("a", "upsert", 6, 2, 1, 1, 1, 60, 120)]
+
+
+def test_the_last_whole_log_line_gives_a_metric(spark):
+    start = "dq_rejections logical_date=2024-03-01 rejected_rows="
+    lines = ((1, at(n), "INFO", start + end) for n, end in enumerate(["3", "4", ""]))
+    logs = frame(spark, lines, LOGS)
+    runs = frame(spark, [(1, "a", march(1), "validate", 1, "success", NOW)], RUNS)
+    assert rows(run_metrics(logs, runs)) == [("a", march(1), None, None, None, 4, None, None)]
+
+
+def test_a_group_is_to_blame_if_the_rest_is_exactly_at_the_limit(spark):
+    lines = [*good_lines(march(1), 19), line(19, day=""), ",,,OLD,"]
+    staged = staged_rows(spark, {march(1): lines, march(2): lines[:-1]})
+    assert rows(gate_failures(staged, by="event_type")) == [
+        (march(1), "OLD", 1, 1, 1, 1, 1, 0.5, True),
+        (march(1), "TEMP", 20, 1, 0, 0, 1, 0.5, False),
+    ]
+
+
+def test_devices_are_listed_as_unknown_or_ranked_by_their_faults(spark):
+    faulty = [line(0, day=""), line(0, day=""), line(1, "abc"), line(2, ""), " ,,,T,", ",,,T,"]
+    staged = staged_rows(spark, {march(1): faulty, march(3): [" ,,,,"]})
+    devices = master_of(spark, "S01", "S02", "S03")
+    unknown = unknown_devices(staged, devices, frame(spark, [(1, " ", "", "", None)], EXTRACTS))
+    assert rows(unknown) == [(" ", 2, 2, march(1), march(3), 1, True)]
+    assert rows(quality_scorecard(staged, devices)) == [
+        ("S01", 4, 2, 1, 1, 1, 0.5, 1),
+        ("S02", 0, 0, 0, 0, 0, 0, 2),
+        ("S03", 0, 0, 0, 0, 0, 0, 2),
+    ]
+
+
+def test_delays_and_the_loads_that_a_rerun_affects(spark):
+    early = "S01,2024-03-05,2024-03-04,TEMP,1"
+    loads = {march(1): [line(0)], march(2): [line(0), line(1)], march(3): [line(1), early]}
+    staged = staged_rows(spark, loads)
+    delays = rows(arrival_delays(staged))
+    assert delays[2:] == [(march(3), -2, 1, 1, 1, 0.5), (march(3), 2, 1, 1, 0, 1)]
+    links = [(1, 2, 1, 1), (1, 3, 2, 0), (2, 3, 1, 1)]
+    assert rows(dependent_loads(staged)) == [(march(a), march(b), *rest) for a, b, *rest in links]
+
+
+def test_files_are_audited_by_header_records_and_arrival(spark):
+    due, header = datetime(2024, 3, 2, 4), "device_id,Device_ID,,Source_File,event_type"
+    deliveries = [
+        (1, "sharp", march(1), due, header),
+        (2, "again", march(1), due + MICROSECOND, ""),
+        (3, "third", march(3), due + 2 * DAY, ""),
+    ]
+    texts = ["", '"a,\nb",""', "1,2,3,4,5,"]
+    files = frame(spark, deliveries, FILES)
+    records = frame(spark, ((n, 1, text) for n, text in enumerate(texts)), RECORDS)
+
+    findings = bag(header_findings(files, records, list(SOURCE_FIELDS)), "field_number", "finding")
+    named = enumerate(["known", "repeated", "unnamed", "reserved", "known"], 1)
+    assert findings == dict.fromkeys(named, 1) | {(None, "missing"): 3}
+    assert rows(record_findings(files, records))[0] == (1, march(1), 5, 1, 2, 1, 1, 1, 1)
+    assert rows(arrival_findings(files, records, staged_rows(spark, {march(2): [line(0)]}))) == [
+        (march(1), 2, "again", 0, 0, "replaced"),
+        (march(2), 0, None, None, 1, "missing"),
+        (march(3), 1, "third", 0, 0, "on_time"),
+    ]
