@@ -8,14 +8,20 @@ import pyarrow as pa
 CHUNK_BYTES = 2 << 20
 
 
-def row_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """The rows as tuples, in lists that hold a single row or at most ``CHUNK_BYTES`` of input."""
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in slices that hold a single row or at most ``CHUNK_BYTES``."""
     for batch in batches:
         if batch.nbytes > CHUNK_BYTES and batch.num_rows > 1:
             middle = batch.num_rows // 2
-            yield from row_chunks([batch.slice(0, middle), batch.slice(middle)])
+            yield from small_batches([batch.slice(0, middle), batch.slice(middle)])
         elif batch.num_rows:
-            yield list(zip(*(values.to_pylist() for values in batch.columns), strict=True))
+            yield batch
+
+
+def row_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """The rows of each of the :func:`small_batches`, as tuples."""
+    for batch in small_batches(batches):
+        yield list(zip(*(values.to_pylist() for values in batch.columns), strict=True))
 
 
 def list_column(arrays: Sequence[np.ndarray]) -> pa.ListArray:

@@ -1,17 +1,20 @@
 """Byte-level BPE as Spark expressions, giving the ids that tiktoken gives.
 
-A word, here a match of the split pattern, is encoded by folding merges over its bytes with a literal
-map of ranks. The corpus's frequent words are folded once each and then looked up. The rest are
-folded where they stand, so texts and ids are never shuffled. No Python runs on the executors.
+A word, here a match of the split pattern, is encoded by folding merges over its bytes with a
+literal map of ranks. The corpus's frequent words are folded once each and then looked up. The rest
+are folded where they stand, so texts and ids are never shuffled. Only decoding uses Arrow.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluiceway.llm.columns import large_literal, let, or_empty, with_lookup
+from sluiceway.llm.batches import small_batches
+from sluiceway.llm.columns import columns_except, large_literal, let, or_empty, with_lookup
 from sluiceway.llm.vocabulary import SPLIT_PATTERN, Ranks
 from sluiceway.scratch import materialize, materialized
 
@@ -19,8 +22,8 @@ MAX_TABLE_WORDS = 500_000
 MAX_TABLE_WORD_BYTES = 32
 
 # Spark searches a map from its start, so a large one is kept as an array of small ones.
-_PAIR_BUCKETS = 1 << 15
-_WORD_BUCKETS = 1 << 16
+_PAIR_BUCKETS = 1 << 16
+_WORD_BUCKETS = 1 << 17
 # Before the most frequent words are picked, all but so many times their number are filtered out.
 _SHORTLIST_FACTOR = 64
 
@@ -53,17 +56,29 @@ class ByteBpe:
 
             return F.flatten(F.transform(words, encode_word))
 
-        known = self._word_table(docs, merges, max_table_words)
-        return with_lookup(docs, "token_ids", _split("text"), encode_words, known=known, merges=merges)
+        tables = {"known": self._word_table(docs, merges, max_table_words), "merges": merges}
+        return with_lookup(docs, "token_ids", _split("text"), encode_words, **tables)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
-        """Add ``decoded``, the bytes of the ``token_ids``. Null and unknown ids give none."""
+        """Replace ``token_ids`` by two binary columns, which are empty for a null array.
+
+        ``decoded`` joins the pieces that the ids stand for, and ``packed`` holds the ids as
+        training loaders map them: little-endian, 32 bits each. Null and unknown ids are left out of
+        both.
+        """
         tokens = {rank: token for token, rank in self._ranks.items()}
-        return _concatenate(encoded, "decoded", [tokens.get(rank, b"") for rank in self._ids])
+        pieces = pa.array([tokens.get(rank, b"") for rank in self._ids], pa.binary())
+        numbers = pa.array([rank.to_bytes(4, "little") for rank in self._ids], pa.binary())
+
+        def concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
+                joined = [_concatenated(batch["ids"], table) for table in (pieces, numbers)]
+                yield pa.record_batch([batch["row"], *joined], ["row", "decoded", "packed"])
 
-    def pack(self, encoded: DataFrame) -> DataFrame:
-        """Add ``packed``: the ids as little-endian 32-bit integers, as training loaders map them."""
-        return _concatenate(encoded, "packed", [rank.to_bytes(4, "little") for rank in self._ids])
+        row = F.struct(*columns_except(encoded, "token_ids", "decoded", "packed")).alias("row")
+        given = encoded.select(row, F.coalesce("token_ids", F.array()).alias("ids"))
+        schema = given.select("row").schema.add("decoded", "binary").add("packed", "binary")
+        return given.mapInArrow(concatenate, schema).select("row.*", "decoded", "packed")
 
     def _merges(self, spark: SparkSession) -> DataFrame:
         """The rank map. Two tokens that make a third map to that one, followed by themselves."""
@@ -140,19 +155,19 @@ class ByteBpe:
 
 
 def _split(text: Column | str) -> Column:
-    return F.regexp_extract_all(or_empty(text), F.lit(f"(?U){SPLIT_PATTERN}"), 0)
+    # Runs of letters are tried first. No earlier alternative of the pattern can start like one.
+    return F.regexp_extract_all(or_empty(text), F.lit(rf"(?U) ?+\p{{L}}+|{SPLIT_PATTERN}"), 0)
 
 
 def _word_bucket(word: Column) -> Column:
-    return F.pmod(F.hash(word), _WORD_BUCKETS)
-
-
-def _concatenate(encoded: DataFrame, name: str, pieces: Sequence[bytes]) -> DataFrame:
-    """Join each id's piece. Casts between binary and text keep the bytes, valid UTF-8 or not."""
+    return F.crc32(word).bitwiseAND(_WORD_BUCKETS - 1)
 
-    def joined(token_ids: Column, tables: Column) -> Column:
-        chosen = F.transform(token_ids, lambda token: F.get(tables["pieces"], token).cast("string"))
-        return F.array_join(chosen, "").cast("binary")
 
-    table = large_literal(encoded.sparkSession, pieces, "array<binary>")
-    return with_lookup(encoded, name, F.col("token_ids"), joined, pieces=table)
+def _concatenated(token_ids: pa.ListArray, pieces: pa.BinaryArray) -> pa.BinaryArray:
+    """Arrow lays the chosen pieces end to end, so joining a row's pieces only takes new offsets."""
+    ids = token_ids.flatten().fill_null(-1).to_numpy()
+    chosen = pieces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(pieces))))
+    _, piece_starts, data = chosen.buffers()
+    first_pieces = token_ids.offsets.to_numpy()
+    starts = np.frombuffer(piece_starts, np.int32)[first_pieces - first_pieces[0]]
+    return pa.Array.from_buffers(pa.binary(), len(token_ids), [None, pa.py_buffer(starts), data])

@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, on the whole tables of a snapshot folder.
 
-Each returns a narrow report per document. Digests stand in for texts and token ids, so that two runs
-are cheap to compare.
+Each returns a narrow report per document. Digests stand in for texts and token ids, so that two
+runs are cheap to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,9 +85,11 @@ def credential_findings(spark: SparkSession, folder: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
+    def span(finding: Column) -> Column:
+        return F.concat_ws(":", finding["kind"], finding["start"], finding["end"])
+
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.transform(findings, span), ",")
 
     return scan_credentials(_texts(spark, folder)).select(
         "doc_id",
@@ -100,9 +102,11 @@ def credential_findings(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     tokenizer = ByteBpe(read_ranks())
-    return tokenizer.decode(tokenizer.pack(tokenizer.encode(_texts(spark, folder)))).select(
+    encoded = tokenizer.encode(_texts(spark, folder))
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return tokenizer.decode(encoded.select("doc_id", n_tokens, "token_ids")).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
+        "n_tokens",
         F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -28,21 +28,21 @@ def test_the_fold_alone_gives_the_same_ids(spark, ranks, tiktoken_ids):
     texts += ["a" * 1001, " " * 5000 + "x"]
     texts.append("\n".join(token.decode(errors="ignore") for token in ranks))
     encoded = ByteBpe(ranks).encode(documents(spark, texts), max_table_words=0)
-    assert {row.text: row.token_ids for row in encoded.collect()} == {t: tiktoken_ids(t) for t in texts}
+    assert [row.token_ids for row in encoded.collect()] == list(map(tiktoken_ids, texts))
 
 
 def test_odd_rows_make_the_round_trip(odd_docs, no_docs, ranks, tiktoken_ids):
     tokenizer = ByteBpe(ranks)
     rows = tokenizer.decode(tokenizer.encode(odd_docs)).collect()
-    assert [row.token_ids for row in rows] == [tiktoken_ids(row[1]) for row in ODD_ROWS]
+    unpacked = [list(memoryview(row.packed).cast("I")) for row in rows]
+    assert unpacked == [tiktoken_ids(row[1]) for row in ODD_ROWS]
     assert all(row.decoded == (row.text or "").encode() and row.words == "extra" for row in rows)
-    assert tokenizer.encode(no_docs).collect() == []
+    assert tokenizer.decode(tokenizer.encode(no_docs)).collect() == []
 
 
 def test_tables_are_neither_copied_into_each_row_nor_printed(spark, ranks):
-    tokenizer = ByteBpe(ranks)
     docs = spark.range(3).select(F.sha1(F.col("id").cast("string")).alias("text"))
-    plan = plan_of(tokenizer.decode(tokenizer.encode(docs)))
+    plan = plan_of(ByteBpe(ranks).encode(docs))
     assert "AS tables" not in plan
     assert "Python" not in plan
     assert len(plan) < 100_000
@@ -51,4 +51,4 @@ def test_tables_are_neither_copied_into_each_row_nor_printed(spark, ranks):
 def test_parts_of_characters_decode_and_unknown_ids_give_nothing(spark, ranks):
     ids = frame(spark, [([ranks[b"\xc3"], None, -1, 10**6],), ([],), (None,)], "ids array<int>")
     decoded = ByteBpe(ranks).decode(ids.toDF("token_ids"))
-    assert [row.decoded for row in decoded.collect()] == [b"\xc3", b"", None]
+    assert [row.decoded for row in decoded.collect()] == [b"\xc3", b"", b""]
