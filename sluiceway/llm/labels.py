@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.llm.sampling import least_by_hash
-from sluiceway.operators.sparse_joins import possible_matches
+from sluiceway.operators.sparse_joins import sparse_left_join
+from sluiceway.scratch import materialize
 
 FOLDS = 5
 MAX_TRAINING_ROWS = 50_000
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def held_out() -> Column:
@@ -32,9 +34,17 @@ def training_sample(
     return labelled.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
 
-def marked_documents(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``doc_id`` and ``text`` of all documents that have a ``label`` of 1."""
+def with_mark(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """The ``text`` of every document, and whether it is ``marked`` by a ``label`` of 1.
+
+    Up to ``MAX_BROADCAST_IDS`` marked ids are broadcast. With more, the texts that may be marked
+    are shuffled to meet them.
+    """
     doc_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType)
-    marked = labels.where(F.col(label).cast("int") == 1).select(doc_id)
-    likely = possible_matches(docs.select("doc_id", "text"), marked, "doc_id")
-    return likely.join(marked, "doc_id", "left_semi")
+    marked = labels.where(F.col(label).cast("int") == 1).select(doc_id, F.lit(True).alias("marked"))
+    texts = docs.select("doc_id", "text")
+    if marked.count() <= MAX_BROADCAST_IDS:
+        joined = texts.join(F.broadcast(marked.distinct()), "doc_id", "left")
+    else:
+        joined = sparse_left_join(texts, materialize(marked.distinct(), "marked"), "doc_id")
+    return joined.select("text", F.isnotnull("marked").alias("marked"))

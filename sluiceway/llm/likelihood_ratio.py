@@ -11,8 +11,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluiceway.functions.text import column
 from sluiceway.llm.columns import let, literal, or_empty
-from sluiceway.session import concurrently
 
 # Runs of punctuation are tokens of their own, and case is kept: both tell junk from prose.
 _TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
@@ -26,47 +26,47 @@ class LikelihoodRatio:
 
     @classmethod
     def fit(
-        cls, trusted: DataFrame, raw: DataFrame, *, buckets: int = 1 << 15, smoothing: float = 10
+        cls, docs: DataFrame, trusted: Column | str, *, bucket_bits: int = 15, smoothing: float = 10
     ) -> Self:
-        """Count every n-gram of both tables. Only one count per bucket leaves a task.
+        """Count every n-gram of ``docs``, and of those that are ``trusted``, in one pass.
 
         The raw counts are scaled to the trusted total, and both get ``smoothing`` more per bucket.
         So a bucket with little evidence is neutral, and without trusted text all of them are.
         """
-        in_trusted, in_raw = concurrently(
-            raw.sparkSession, lambda: _counts(trusted, buckets), lambda: _counts(raw, buckets)
-        )
-        scale = sum(in_trusted.values()) / max(sum(in_raw.values()), 1)
-        ratios = (
-            (in_trusted.get(bucket, 0) + smoothing) / (scale * in_raw.get(bucket, 0) + smoothing)
-            for bucket in range(buckets)
-        )
-        return cls(tuple(map(math.log, ratios)))
+        buckets = 1 << bucket_bits
+        hashed = ngram_buckets("text", buckets)
+        listed = docs.select(column(trusted).alias("trusted"), hashed.alias("all"))
+        # An inner generator would add a filter, which Spark pushes down by hashing the text again.
+        ngrams = listed.select("trusted", F.explode_outer("all").alias("bucket"))
+        by_bucket = ngrams.groupBy("bucket").agg(F.count_if("trusted"), F.count("*"))
+        counts = [row for row in by_bucket.collect() if row.bucket is not None]
+
+        scale = sum(row[1] for row in counts) / max(sum(row[2] for row in counts), 1)
+        log_ratios = [0.0] * buckets
+        for bucket, in_trusted, in_raw in counts:
+            log_ratios[bucket] = math.log((in_trusted + smoothing) / (scale * in_raw + smoothing))
+        return cls(tuple(log_ratios))
 
     def score(self, text: Column | str) -> Column:
         """The mean log-likelihood ratio of the text's n-grams; 0 if it is null or has none."""
         table = literal(self.log_ratios, "array<double>")
 
-        def add(total: Column, ngram: Column) -> Column:
-            return total + table[F.pmod(ngram, len(self.log_ratios))]
-
         def mean(ngrams: Column) -> Column:
-            return F.aggregate(ngrams, F.lit(0.0), add) / F.greatest(F.size(ngrams), F.lit(1))
+            total = F.aggregate(ngrams, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
+            return total / F.greatest(F.size(ngrams), F.lit(1))
+
+        return let(ngram_buckets(text, len(self.log_ratios)), mean)
 
-        return let(hashed_ngrams(text), mean)
 
+def ngram_buckets(text: Column | str, buckets: int) -> Column:
+    """A bucket, of a power of two, for each token of a text and each pair of adjacent tokens."""
 
-def hashed_ngrams(text: Column | str) -> Column:
-    """A 32-bit hash for each token of a text and for each pair of adjacent tokens."""
+    def bucket(hashed: Column) -> Column:
+        return hashed.bitwiseAND(buckets - 1)
 
     def with_pairs(tokens: Column) -> Column:
         seconds = F.slice(tokens, 2, F.size(tokens))
-        return F.concat(tokens, F.transform(seconds, lambda second, i: F.hash(tokens[i], second)))
+        return F.concat(tokens, F.transform(seconds, lambda it, at: bucket(F.hash(tokens[at], it))))
 
     tokens = F.regexp_extract_all(or_empty(text), F.lit(_TOKEN), 0)
-    return let(F.transform(tokens, lambda token: F.hash(token)), with_pairs)
-
-
-def _counts(docs: DataFrame, buckets: int) -> dict[int, int]:
-    ngrams = docs.select(F.explode(hashed_ngrams("text")).alias("ngram"))
-    return dict(ngrams.groupBy(F.pmod("ngram", buckets)).count().collect())
+    return let(F.transform(tokens, lambda token: bucket(F.hash(token))), with_pairs)

@@ -11,7 +11,7 @@ from sluiceway.llm.bpe import ByteBpe
 from sluiceway.llm.columns import or_empty
 from sluiceway.llm.credentials import STRONG_KINDS, masking_edits, scan_credentials
 from sluiceway.llm.jaccard_join import JaccardJoin
-from sluiceway.llm.labels import held_out, marked_documents
+from sluiceway.llm.labels import held_out, with_mark
 from sluiceway.llm.likelihood_ratio import LikelihoodRatio
 from sluiceway.llm.mixing import Mix, cyclic_weights, mix_sources
 from sluiceway.llm.neighbours import ForestIndex
@@ -60,7 +60,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures and verdict, with the documents labelled good as trusted text."""
     docs = _texts(spark, folder)
-    model = LikelihoodRatio.fit(marked_documents(docs, _labels(spark, folder), "quality"), docs)
+    model = LikelihoodRatio.fit(with_mark(docs, _labels(spark, folder), "quality"), "marked")
     return apply_quality_rules(docs, model).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "log_ratio"),

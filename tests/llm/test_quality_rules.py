@@ -3,20 +3,24 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from sluiceway.llm import labels
 from sluiceway.llm.equivalent_sql import TEXT_MEASURES
 from sluiceway.llm.likelihood_ratio import LikelihoodRatio
 from sluiceway.llm.quality_rules import apply_quality_rules
 from sluiceway.llm.queries import quality_verdicts
 from tests.llm.corpus import documents, read_table
 from tests.support.compare import assert_same_rows, run_sql
-from tests.support.frames import bag, plan_of
+from tests.support.frames import bag, configured, frame, plan_of
 
 NEUTRAL = LikelihoodRatio((0.0,))
 
 
 def test_good_documents_of_the_corpus_stay_and_junk_goes(spark, medium_dir):
-    verdicts = quality_verdicts(spark, medium_dir)
+    # As with any corpus that is larger than one split, and so needs no dealing out.
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "512k"}):
+        verdicts = quality_verdicts(spark, medium_dir)
     assert not any(word in plan_of(verdicts) for word in ("Python", "Exchange"))
     judged, measures = verdicts.toArrow(), run_sql(TEXT_MEASURES, medium_dir)
     assert_same_rows(judged.select(measures.column_names), measures)
@@ -59,14 +63,22 @@ def test_the_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
         ratios = [math.log((good[gram] + 10) / (scale * seen[gram] + 10)) for gram in ngrams(text)]
         return sum(ratios) / max(len(ratios), 1)
 
-    model = LikelihoodRatio.fit(documents(spark, trusted), documents(spark, raw))
+    model = LikelihoodRatio.fit(documents(spark, raw), F.col("doc_id") < len(trusted))
     texts = ["the cat sat", "buy now", "the unseen", ""]
     scored = documents(spark, texts).select("text", model.score("text").alias("score"))
     assert dict(scored.collect()) == pytest.approx({text: expected(text) for text in texts})
 
 
-def test_odd_rows_are_measured_and_nothing_trusted_rejects_nothing(odd_docs, no_docs, tmp_path):
-    judged = apply_quality_rules(odd_docs, LikelihoodRatio.fit(no_docs, odd_docs))
+@pytest.mark.parametrize("limit", [0, 99], ids=["shuffled", "broadcast"])
+def test_every_marked_document_is_trusted_once(spark, monkeypatch, limit):
+    monkeypatch.setattr(labels, "MAX_BROADCAST_IDS", limit)
+    given = frame(spark, [(0, 1), (0, 1), (1, 0), (2, None), (None, 1)], "doc_id int, quality int")
+    marked = labels.with_mark(documents(spark, "abcd"), given, "quality")
+    assert bag(marked) == {("a", True): 1, ("b", False): 1, ("c", False): 1, ("d", False): 1}
+
+
+def test_odd_rows_are_measured_and_nothing_trusted_rejects_nothing(odd_docs, tmp_path):
+    judged = apply_quality_rules(odd_docs, LikelihoodRatio.fit(odd_docs, F.lit(False)))
     measures = run_sql(TEXT_MEASURES, tmp_path, documents=odd_docs["doc_id", "text"].toArrow())
     assert_same_rows(judged.select(measures.column_names).toArrow(), measures)
     verdicts = bag(judged, "base_failed", "kept", "log_ratio", "score")
@@ -74,4 +86,4 @@ def test_odd_rows_are_measured_and_nothing_trusted_rejects_nothing(odd_docs, no_
 
 
 def test_an_empty_table_gives_no_rows(no_docs):
-    assert apply_quality_rules(no_docs, LikelihoodRatio.fit(no_docs, no_docs)).count() == 0
+    assert apply_quality_rules(no_docs, LikelihoodRatio.fit(no_docs, F.lit(True))).count() == 0
