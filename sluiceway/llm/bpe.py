@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import small_batches
 from sluiceway.llm.columns import columns_except, large_literal, let, or_empty, with_lookup
-from sluiceway.llm.vocabulary import SPLIT_PATTERN, Ranks
+from sluiceway.llm.vocabulary import SPLIT_PATTERN, Ranks, with_pinned_classes
 from sluiceway.scratch import materialize, materialized
 
 MAX_TABLE_WORDS = 500_000
@@ -32,6 +32,9 @@ _SHORTLIST_FACTOR = 64
 _FIRST_CHARACTER, _CHARACTER_BYTES = 0x10000, 4
 _FINISHED = "."
 
+# The JVM tries ranges one by one, so it gets to them only for characters that it does not know.
+_JVM_CLASS = r"[{name}[\p{{Cn}}&&[{ranges}]]]"
+
 
 class ByteBpe:
     """The encoder and decoder of one vocabulary, whose ranks are the order of its merges."""
@@ -43,9 +46,9 @@ class ByteBpe:
     def encode(self, docs: DataFrame, max_table_words: int = MAX_TABLE_WORDS) -> DataFrame:
         """Add the ``token_ids`` of each whole text; null and empty texts have none.
 
-        There are no special tokens. What counts as a letter or digit follows the JVM's version of
-        Unicode. ``max_table_words`` bounds the table of folded words that each task gets, at about
-        80 bytes a word; it changes the speed and never the ids.
+        There are no special tokens. Letters and digits that are newer than the JVM count as such.
+        ``max_table_words`` bounds the table of folded words that each task gets, at about 80 bytes
+        a word; it changes the speed and never the ids.
         """
         merges = self._merges(docs.sparkSession)
 
@@ -156,7 +159,8 @@ class ByteBpe:
 
 def _split(text: Column | str) -> Column:
     # Runs of letters are tried first. No earlier alternative of the pattern can start like one.
-    return F.regexp_extract_all(or_empty(text), F.lit(rf"(?U) ?+\p{{L}}+|{SPLIT_PATTERN}"), 0)
+    pattern = with_pinned_classes(rf"(?U) ?+\p{{L}}+|{SPLIT_PATTERN}", _JVM_CLASS)
+    return F.regexp_extract_all(or_empty(text), F.lit(pattern), 0)
 
 
 def _word_bucket(word: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from sluiceway.llm.batches import row_chunks
 from sluiceway.llm.columns import or_empty, with_fields
 from sluiceway.llm.edits import Edit, in_order, splice
-from sluiceway.llm.vocabulary import SPLIT_PATTERN, Ranks
+from sluiceway.llm.vocabulary import SPLIT_PATTERN, Ranks, with_pinned_classes
 
 LEAF_CHARS = 256
 
@@ -189,5 +189,5 @@ class _Counter:
     def _count(self, leaf: str) -> int:
         if len(leaf) < _LONG_LEAF_CHARS:
             return len(self._encoding.encode_ordinary(leaf))
-        pre_tokens = regex.findall(SPLIT_PATTERN, leaf)
+        pre_tokens = regex.findall(with_pinned_classes(SPLIT_PATTERN), leaf, regex.VERSION1)
         return sum(len(self._encoding._encode_single_piece(piece)) for piece in pre_tokens)

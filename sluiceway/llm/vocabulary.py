@@ -2,8 +2,14 @@
 
 import base64
 import os
+import re
+import sys
+from functools import cache
 from pathlib import Path
 
+import numpy as np
+import tiktoken
+
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 
 # GPT-2's pattern, which splits a text into pre-tokens. No token reaches across two of them.
@@ -24,3 +30,30 @@ def read_ranks(path: str | Path | None = None) -> Ranks:
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError(f"{path} lacks a token for some byte")
     return ranks
+
+
+def with_pinned_classes(pattern: str, form: str = "[{ranges}]") -> str:
+    """The pattern, with its classes of letters and digits spelt out as tiktoken knows them.
+
+    Each regex engine follows its own version of Unicode, and would split recent scripts in its own
+    way. ``form`` writes a class from its ``name`` and ``ranges``. The engine must let classes nest.
+    """
+
+    def spelt_out(match: re.Match) -> str:
+        return form.format(name=match[0], ranges=_ranges(match[0]))
+
+    return re.sub(r"\\p\{[LN]\}", spelt_out, pattern)
+
+
+@cache
+def _ranges(unicode_class: str) -> str:
+    """An encoder skips what its pattern does not match, so it leaves just the class's members."""
+    single_bytes = {bytes([value]): value for value in range(256)}
+    sieve = tiktoken.Encoding(
+        "sieve", pat_str=unicode_class, mergeable_ranks=single_bytes, special_tokens={}
+    )
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    members = sieve.decode(sieve.encode_ordinary(everything))
+    points = np.frombuffer(members.encode("utf-32-le"), "<u4")
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)

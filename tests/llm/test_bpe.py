@@ -52,3 +52,10 @@ def test_parts_of_characters_decode_and_unknown_ids_give_nothing(spark, ranks):
     ids = frame(spark, [([ranks[b"\xc3"], None, -1, 10**6],), ([],), (None,)], "ids array<int>")
     decoded = ByteBpe(ranks).decode(ids.toDF("token_ids"))
     assert [row.decoded for row in decoded.collect()] == [b"\xc3", b"", b""]
+
+
+def test_letters_and_digits_newer_than_the_jvm_split_as_with_tiktoken(spark, ranks, tiktoken_ids):
+    points = [*range(0x80, 0xD800, 7), *range(0xE000, 0x33500, 31), 0x870, 0x11F50, 0x1C89]
+    texts = [f"{chr(point)}'s 1{chr(point)}'d a{chr(point)}" for point in points]
+    encoded = ByteBpe(ranks).encode(documents(spark, texts), max_table_words=0)
+    assert [row.text for row in encoded.collect() if row.token_ids != tiktoken_ids(row.text)] == []

@@ -80,3 +80,9 @@ def test_odd_rows_are_counted(spark, odd_docs, no_docs, ranks, tiktoken_ids):
     assert count_tokens(no_docs, ranks).collect() == []
     blank = count_tokens(documents(spark, [" " * 1_100_000]), ranks)
     assert bag(blank, "n_tokens") == {1_100_000: 1}
+
+
+def test_a_long_run_of_recent_scripts_counts_as_with_tiktoken(spark, ranks, tiktoken_ids):
+    text = "".join(f"{chr(point)}'s" for point in range(0x10000, 0x34000, 5))
+    counted = count_tokens(documents(spark, [text]), ranks)
+    assert bag(counted, "n_tokens") == {len(tiktoken_ids(text)): 1}
