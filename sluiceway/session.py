@@ -78,7 +78,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def with_fixed_partitions(rows: DataFrame) -> DataFrame:
     """Plan a scan once, so that later jobs split its files alike even if executors come and go."""
     spark = rows.sparkSession
-    planned = spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema())
+    planned = spark._jsparkSession.createDataFrame(rows._jdf.toDF().rdd(), rows._jdf.schema())
     return DataFrame(planned, spark)
 
 

@@ -11,19 +11,20 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 
-from sluiceway.functions.text import column
 from sluiceway.operators.schema import schema_diff
 from sluiceway.scratch import scratch_folder
-from sluiceway.session import in_one_process
+from sluiceway.session import estimated_bytes, in_one_process, split_bytes, with_fixed_partitions
 
 URL_SETTING = "spark.sluiceway.jdbc.url"
 CONNECTIONS_SETTING = "spark.sluiceway.jdbc.connections"
 
 # The rows that go to the database, or come from it, in one round trip.
 PAGE_ROWS = 5_000
+# How often a part of a transfer is sent before the transfer is given up.
+MAX_SENDINGS = 3
 
 _TRANSFER = "transfer_id"
-_ROW = "transfer_row"
+_PART = "transfer_part"
 
 
 @dataclass(frozen=True)
@@ -54,40 +55,56 @@ class Database:
             .save(mode="append")
         )
 
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Insert rows with two numbering columns, by which :meth:`read_appended` gives each once.
+    def append(self, rows: DataFrame, table: str) -> int:
+        """Insert each row once, whatever tasks are repeated, and return their number.
 
-        The rows are sorted first, so that a repeated task gives each the same number again.
+        Two further columns name the transfer and the part, one per task, that a row came in. A part
+        of which the database does not hold the right number of rows is deleted and sent again.
         """
-        content = [column(name) for name in rows.columns]
-        dealt = rows.repartition(self.connections)
-        in_order = dealt.sortWithinPartitions(F.xxhash64(*content), *content)
-        transfer = F.lit(uuid.uuid4().int >> 65).cast("long")
-        numbers = {_ROW: F.monotonically_increasing_id(), _TRANSFER: transfer}
-        self.insert(in_order.withColumns(numbers), table)
+        spark, transfer = rows.sparkSession, uuid.uuid4().int >> 65
+        if estimated_bytes(rows) < self.connections * split_bytes(spark):
+            rows = rows.repartition(self.connections)
+        origin = {_TRANSFER: F.lit(transfer).cast("long"), _PART: F.spark_partition_id()}
+        due = parts = with_fixed_partitions(rows).withColumns(origin)
+        expected = dict(parts.groupBy(_PART).count().collect())
+
+        part = self._quoted(_PART)
+        sent = f"FROM {table} WHERE {self._quoted(_TRANSFER)} = {transfer}"
+        counts = f"(SELECT {part}, COUNT(*) AS arrived {sent} GROUP BY {part}) counts"
+        for _ in range(MAX_SENDINGS):
+            self.insert(due, table)
+            arrived = dict(self._reader(spark, counts).load().collect())
+            spoilt = [number for number, count in expected.items() if arrived.get(number) != count]
+            if not spoilt:
+                return sum(expected.values())
+            with self._transaction(spark) as sql:
+                sql.execute(f"DELETE {sent} AND {part} IN ({', '.join(map(str, spoilt))})")
+            due = parts.where(F.col(_PART).isin(spoilt))
+        with self._transaction(spark) as sql:
+            sql.execute(f"DELETE {sent}")
+        raise RuntimeError(f"{len(spoilt)} parts never reached {table} intact; nothing was added")
 
     def append_widening(self, rows: DataFrame, table: str) -> int:
         """Add rows, and the columns that an existing table lacks, together or not at all.
 
-        Tasks fill a transfer table in parallel. One transaction then widens the table and moves the
-        rows over, unless a repeated task has inserted some twice. Returns the number of rows.
+        Tasks fill a transfer table in parallel, as in :meth:`append`. One transaction then widens
+        the table and moves the rows over, without further columns. Returns the number of rows.
         """
         spark, transfer = rows.sparkSession, f"transfer_{uuid.uuid4().hex[:16]}"
-        expected, names = rows.count(), ", ".join(map(self._quoted, rows.columns))
-        self.insert(rows.limit(0), transfer)
+        names = ", ".join(map(self._quoted, rows.columns))
+        origin = dict.fromkeys([_TRANSFER, _PART], F.lit(None).cast("long"))
+        self.insert(rows.limit(0).withColumns(origin), transfer)
         try:
-            self.insert(rows, transfer)
+            count = self.append(rows, transfer)
             existing, types = self.column_types(spark, table), self.column_types(spark, transfer)
             with self._transaction(spark) as sql:
-                for name in schema_diff(types, existing):
+                for name in schema_diff(rows.columns, existing):
                     sql.execute(f"ALTER TABLE {table} ADD {self._quoted(name)} {types[name]}")
-                move = f"INSERT INTO {table} ({names}) SELECT {names} FROM {transfer}"
-                if (moved := sql.executeLargeUpdate(move)) != expected:
-                    raise RuntimeError(f"{moved} rows arrived instead of {expected}; try again")
+                sql.execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {transfer}")
         finally:
             with self._transaction(spark) as sql:
                 sql.execute(f"DROP TABLE {transfer}")
-        return expected
+        return count
 
     def column_types(self, spark: SparkSession, table: str) -> dict[str, str]:
         """A table's columns as the database spells them, each with its name for their type."""
@@ -103,14 +120,16 @@ class Database:
 
     def read_appended(self, spark: SparkSession, table: str) -> DataFrame:
         """The rows that :meth:`append` has put into a table."""
-        numbered = self.read(spark, table, split_by=_ROW)
-        return numbered.dropDuplicates([_TRANSFER, _ROW]).drop(_TRANSFER, _ROW)
+        return self.read(spark, table, split_by=_PART).drop(_TRANSFER, _PART)
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Any table. Name a whole-number or date column in ``split_by`` to read it in parallel."""
         lowest, highest = self._bounds(spark, table, split_by) if split_by else (None, None)
         if lowest is None:
             return self._reader(spark, table).load()
+        if isinstance(highest, int):
+            # Spark opens no more connections than the bounds differ by.
+            highest = min(highest + 1, 2**63 - 1)
         return (
             self._reader(spark, table)
             .options(partitionColumn=split_by, numPartitions=self.connections)

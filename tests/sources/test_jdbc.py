@@ -4,8 +4,8 @@ from datetime import date, datetime
 
 import pytest
 
-from sluiceway.sources.jdbc import session_database
-from tests.support.frames import bag, frame
+from sluiceway.sources.jdbc import MAX_SENDINGS, Database, session_database
+from tests.support.frames import bag, busiest_task_share, frame, plan_of
 
 ROWS = [
     (None, None, None),
@@ -26,15 +26,61 @@ def rows(spark):
     return frame(spark, ROWS, "text string, day date, moment timestamp_ntz")
 
 
+@pytest.fixture
+def repeat(monkeypatch):
+    """Let a task of the next inserts commit twice. Gives a list of the rows sent in each insert."""
+    insert, sendings = Database.insert, []
+
+    def arm(times):
+        def with_repeated_task(database, rows, table):
+            insert(database, rows, table)
+            if first := rows.first():
+                sendings.append(rows.count())
+                if len(sendings) <= times:
+                    insert(database, rows.where(rows.transfer_part == first.transfer_part), table)
+
+        monkeypatch.setattr(Database, "insert", with_repeated_task)
+        return sendings
+
+    return arm
+
+
 def test_a_round_trip_changes_nothing(spark, database, rows):
     database.append(rows, "twice")
     database.append(rows, "twice")
     assert bag(database.read_appended(spark, "twice")) == bag(rows) + bag(rows)
 
 
-def test_rows_that_a_repeated_task_inserted_again_are_read_once(spark, database, rows):
-    database.append(rows, "retried")
-    inserted = database.read(spark, "retried")
-    database.insert(spark.createDataFrame(inserted.toArrow(), inserted.schema), "retried")
-    assert database.read(spark, "retried").count() == 2 * len(ROWS)
+def test_rows_that_a_repeated_task_inserted_again_are_stored_once(spark, database, rows, repeat):
+    sendings = repeat(times=1)
+    assert database.append(rows, "retried") == len(ROWS)
+    assert database.read(spark, "retried").count() == len(ROWS)
     assert bag(database.read_appended(spark, "retried")) == bag(rows)
+    assert len(sendings) == 2 and sendings[1] < sendings[0]
+
+
+def test_a_transfer_that_keeps_failing_leaves_only_earlier_rows(spark, database, rows, repeat):
+    database.append(rows, "failing")
+    repeat(times=MAX_SENDINGS)
+    with pytest.raises(RuntimeError, match="nothing was added"):
+        database.append(rows, "failing")
+    assert bag(database.read_appended(spark, "failing")) == bag(rows)
+
+
+def test_widening_survives_a_repeated_task(spark, database, rows, repeat):
+    database.insert(rows.select("text").limit(0), "widened")
+    repeat(times=1)
+    assert database.append_widening(rows, "widened") == len(ROWS)
+    assert bag(database.read(spark, "widened")) == bag(rows)
+
+
+def test_appended_rows_are_read_in_parallel_without_a_shuffle(spark, database):
+    database.append(spark.range(1000), "numbers")
+    numbers = database.read_appended(spark, "numbers")
+    assert "Exchange" not in plan_of(numbers)
+    assert busiest_task_share(numbers) < 0.2
+
+
+def test_no_rows_make_an_empty_table(spark, database, rows):
+    assert database.append(rows.limit(0), "vacant") == 0
+    assert database.read_appended(spark, "vacant").collect() == []
