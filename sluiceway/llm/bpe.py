@@ -5,7 +5,10 @@ literal map of ranks. The corpus's frequent words are folded once each and then
 are folded where they stand, so texts and ids are never shuffled. Only decoding uses Arrow.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
@@ -31,6 +34,8 @@ _SHORTLIST_FACTOR = 64
 # the ranks, so a pair is a substring and a merge is a replacement.
 _FIRST_CHARACTER, _CHARACTER_BYTES = 0x10000, 4
 _FINISHED = "."
+# Cutting a shorter word into runs would cost more than it saves.
+_LONG_WORD_BYTES = 64
 
 # The JVM tries ranges one by one, so it gets to them only for characters that it does not know.
 _JVM_CLASS = r"[{name}[\p{{Cn}}&&[{ranges}]]]"
@@ -99,7 +104,8 @@ class ByteBpe:
     def _fold(self, word: Column, tables: Column) -> Column:
         """Merge the adjacent pair of least rank, wherever it occurs, until no pair has a rank.
 
-        That takes a step per byte or per rank, whichever are fewer, and each step reads the word.
+        That takes a step per byte or per rank, whichever are fewer, and each step reads all bytes.
+        So a long word is folded in runs, cut where no token could reach across.
         """
 
         def merge_best(tokens: Column, _step: Column) -> Column:
@@ -121,12 +127,27 @@ class ByteBpe:
             characters = F.split(F.replace(tokens, F.lit(_FINISHED)), "")
             return F.transform(characters, lambda one: F.ascii(one) - _FIRST_CHARACTER)
 
-        all_bytes = bytes(range(256))
-        byte_tokens = self._spelt(*(bytes([value]) for value in all_bytes))
+        def fold_run(run: Column) -> Column:
+            all_bytes = bytes(range(256))
+            byte_tokens = self._spelt(*(bytes([value]) for value in all_bytes))
+            unmerged = F.translate(run, all_bytes.decode("ISO-8859-1"), byte_tokens)
+            steps = F.sequence(F.lit(1), F.least(F.length(run), F.lit(len(self._ranks))))
+            return F.aggregate(steps, unmerged, merge_best, ids)
+
         character_per_byte = F.decode(word.cast("binary"), "ISO-8859-1")
-        unmerged = F.translate(character_per_byte, all_bytes.decode("ISO-8859-1"), byte_tokens)
-        steps = F.sequence(F.lit(1), F.least(F.octet_length(word), F.lit(len(self._ranks))))
-        return F.aggregate(steps, unmerged, merge_best, ids)
+        cut = F.regexp_extract_all(character_per_byte, F.lit(self._run_pattern), 0)
+        is_long = F.octet_length(word) > _LONG_WORD_BYTES
+        runs = F.when(is_long, cut).otherwise(F.array(character_per_byte))
+        return F.flatten(F.transform(runs, fold_run))
+
+    @cached_property
+    def _run_pattern(self) -> str:
+        """Matches bytes for as long as each stands before the next in some token."""
+        followers = defaultdict(str)
+        for first, second in sorted({pair for token in self._ranks for pair in pairwise(token)}):
+            followers[first] += rf"\x{second:02x}"
+        joined = "|".join(rf"\x{first:02x}(?=[{after}])" for first, after in followers.items())
+        return f"(?s)(?:{joined})*+."
 
     def _word_table(self, docs: DataFrame, merges: DataFrame, max_words: int) -> DataFrame:
         """A single value: by hash bucket, maps from the most frequent words to their ids."""

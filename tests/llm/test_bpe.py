@@ -2,6 +2,7 @@ import hashlib
 import random
 import struct
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluiceway.llm.bpe import ByteBpe
@@ -59,3 +60,10 @@ def test_letters_and_digits_newer_than_the_jvm_split_as_with_tiktoken(spark, ran
     texts = [f"{chr(point)}'s 1{chr(point)}'d a{chr(point)}" for point in points]
     encoded = ByteBpe(ranks).encode(documents(spark, texts), max_table_words=0)
     assert [row.text for row in encoded.collect() if row.token_ids != tiktoken_ids(row.text)] == []
+
+
+@pytest.mark.parametrize("letters", [range(0x61, 0x7B), range(0x4E00, 0x9FA0)], ids=["a-z", "Han"])
+def test_a_very_long_word_encodes_as_with_tiktoken(spark, ranks, tiktoken_ids, letters):
+    text = "".join(map(chr, random.Random(0).choices(letters, k=30_000)))
+    encoded = ByteBpe(ranks).encode(documents(spark, [text]))
+    assert [row.token_ids for row in encoded.collect()] == [tiktoken_ids(text)]
