@@ -67,6 +67,7 @@ class Database:
         origin = {_TRANSFER: F.lit(transfer).cast("long"), _PART: F.spark_partition_id()}
         due = parts = with_fixed_partitions(rows).withColumns(origin)
         expected = dict(parts.groupBy(_PART).count().collect())
+        total = sum(expected.values())
 
         part = self._quoted(_PART)
         sent = f"FROM {table} WHERE {self._quoted(_TRANSFER)} = {transfer}"
@@ -76,13 +77,14 @@ class Database:
             arrived = dict(self._reader(spark, counts).load().collect())
             spoilt = [number for number, count in expected.items() if arrived.get(number) != count]
             if not spoilt:
-                return sum(expected.values())
+                return total
             with self._transaction(spark) as sql:
                 sql.execute(f"DELETE {sent} AND {part} IN ({', '.join(map(str, spoilt))})")
             due = parts.where(F.col(_PART).isin(spoilt))
         with self._transaction(spark) as sql:
             sql.execute(f"DELETE {sent}")
-        raise RuntimeError(f"{len(spoilt)} parts never reached {table} intact; nothing was added")
+        found = sum(arrived.values())
+        raise RuntimeError(f"{found} rows arrived instead of {total}; nothing was added")
 
     def append_widening(self, rows: DataFrame, table: str) -> int:
         """Add rows, and the columns that an existing table lacks, together or not at all.
@@ -123,7 +125,11 @@ class Database:
         return self.read(spark, table, split_by=_PART).drop(_TRANSFER, _PART)
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        """Any table. Name a whole-number or date column in ``split_by`` to read it in parallel."""
+        """Any table. Name a whole-number or date column in ``split_by`` to read it in parallel.
+
+        Filters stay in Spark, because databases may ignore case or trailing spaces, or refuse to
+        compare long text. Set the option ``pushDownPredicate`` for one that compares text exactly.
+        """
         lowest, highest = self._bounds(spark, table, split_by) if split_by else (None, None)
         if lowest is None:
             return self._reader(spark, table).load()
@@ -163,6 +169,7 @@ class Database:
         return (
             spark.read.format("jdbc")
             .options(url=self.url, dbtable=table, fetchsize=PAGE_ROWS, preferTimestampNTZ=True)
+            .options(pushDownPredicate=False)
             .options(**self.options)
         )
 

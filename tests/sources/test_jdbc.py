@@ -81,6 +81,12 @@ def test_appended_rows_are_read_in_parallel_without_a_shuffle(spark, database):
     assert busiest_task_share(numbers) < 0.2
 
 
+def test_text_is_compared_by_spark(spark, database, rows):
+    database.append(rows, "compared")
+    stored = database.read(spark, "compared")
+    assert bag(stored.where("text IN ('padded', '')"), "text") == {"": 1}
+
+
 def test_no_rows_make_an_empty_table(spark, database, rows):
     assert database.append(rows.limit(0), "vacant") == 0
     assert database.read_appended(spark, "vacant").collect() == []
