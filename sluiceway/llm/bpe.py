@@ -179,8 +179,9 @@ class ByteBpe:
 
 
 def _split(text: Column | str) -> Column:
-    # Runs of letters are tried first. No earlier alternative of the pattern can start like one.
-    pattern = with_pinned_classes(rf"(?U) ?+\p{{L}}+|{SPLIT_PATTERN}", _JVM_CLASS)
+    # Whole runs of letters that the JVM knows are tried first, as that is quickest. No earlier
+    # alternative of the pattern can start like one.
+    pattern = r"(?U) ?+\p{L}++(?!\p{Cn})|" + with_pinned_classes(SPLIT_PATTERN, _JVM_CLASS)
     return F.regexp_extract_all(or_empty(text), F.lit(pattern), 0)
 
 
