@@ -7,7 +7,7 @@ grows with the logarithm of a component's size, and no pass adds links.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluiceway.operators.skew import lookup_join
+from sluiceway.llm.id_joins import id_lookup, shuffled_unless_small
 from sluiceway.scratch import Store
 
 
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
 
 def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add ``root``, the least node of the component of each row's ``node``."""
-    joined = rows.join(components, "node", "left")
+    joined = rows.join(shuffled_unless_small(components), "node", "left")
     return joined.withColumn("root", F.coalesce("smaller", "node")).drop("smaller")
 
 
@@ -43,13 +43,13 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand the larger neighbours of each node over to its least one."""
     least = _least_neighbours(links).withColumnRenamed("node", "smaller")
-    moved = lookup_join(links, least, ["smaller"])
+    moved = id_lookup(links, least, ["smaller"])
     return moved.select("node", F.coalesce("least", "smaller").alias("smaller"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    moved = lookup_join(links, _least_neighbours(links), ["node"]).select(
+    moved = id_lookup(links, _least_neighbours(links), ["node"]).select(
         F.explode(F.array("node", "smaller")).alias("node"), F.col("least").alias("smaller")
     )
     return moved.where("node != smaller").distinct()

@@ -21,6 +21,7 @@ from sluiceway.llm import tiles
 from sluiceway.llm.batches import list_column, row_chunks
 from sluiceway.llm.columns import fingerprint
 from sluiceway.llm.components import connected_components, with_roots
+from sluiceway.llm.id_joins import id_lookup, shuffled_unless_small
 from sluiceway.llm.partenum import PartEnum
 from sluiceway.llm.shingles import (
     SHINGLE_WORDS,
@@ -29,7 +30,7 @@ from sluiceway.llm.shingles import (
     shingle_set,
     utf8,
 )
-from sluiceway.operators.skew import HotKeys, hot_keys_apart, lookup_join
+from sluiceway.operators.skew import HotKeys, hot_keys_apart
 from sluiceway.operators.sparse_joins import possible_matches, sparse_left_join
 from sluiceway.scratch import Store, materialize, workspace
 
@@ -55,7 +56,7 @@ class JaccardJoin:
         """
         rows, texts = self._labelled(docs)
         is_empty = F.col("n_shingles") == 0
-        return lookup_join(rows, texts, ["text_key"]).select(
+        return id_lookup(rows, texts, ["text_key"]).select(
             "doc_id",
             "n_shingles",
             F.when(is_empty, F.col("doc_id")).otherwise(F.col("least_id")).alias("component_id"),
@@ -68,13 +69,14 @@ class JaccardJoin:
         _, texts = self._labelled(docs)
         shared = texts.where("component_size > 1")
         keyed = docs.select(fingerprint("text").alias("text_key"), F.struct("*").alias("row"))
-        single = sparse_left_join(keyed, shared, "text_key").where("component_size IS NULL")
+        sized = sparse_left_join(keyed, shuffled_unless_small(shared), "text_key")
+        single = sized.where("component_size IS NULL")
         leading = shared.where("leads")
         firsts = (
             possible_matches(keyed, leading, "text_key")
             .groupBy("text_key")
             .agg(F.min_by("row", F.struct(F.isnull("row.doc_id"), "row.doc_id")).alias("row"))
-            .join(leading, "text_key", "left_semi")
+            .join(shuffled_unless_small(leading), "text_key", "left_semi")
         )
         return single.select("row.*").union(firsts.select("row.*"))
 
@@ -90,7 +92,7 @@ class JaccardJoin:
             links = self._verify(everything, nodes, spanning=False).distinct()
             for end in ("node", "smaller"):
                 names = nodes.select(F.col("node").alias(end), F.col("least_id").alias(f"{end}_id"))
-                links = lookup_join(store(links), names, [end])
+                links = id_lookup(store(links), names, [end])
             ends = F.sort_array(F.array("node_id", "smaller_id"))
             named = links.select(ends[0].alias("doc_id"), ends[1].alias("other_id"), "similarity")
             return materialize(named, "similar-pairs")
@@ -113,14 +115,15 @@ class JaccardJoin:
         total = texts.agg(F.sum("n_shingles")).first()[0] or 0
         private = private_shingles(docs, F.xxhash64(fingerprint("text")), total, self.width)
         size, shared = F.col("n_shingles"), F.col("n_shingles") - F.zeroifnull("n_private")
+        is_owner = F.xxhash64("text_key") == F.col("owner")
         hopeful = store(
-            texts.join(private, F.xxhash64("text_key") == F.col("owner"), "left")
+            texts.join(shuffled_unless_small(private), is_owner, "left")
             .where(shared * self.threshold.denominator >= size * self.threshold.numerator)
             .select(*texts.columns)
         )
         keyed = docs.select(fingerprint("text").alias("text_key"), utf8("text").alias("text"))
         found = possible_matches(keyed, hopeful, "text_key").dropDuplicates(["text_key"])
-        nodes = found.join(hopeful, "text_key")
+        nodes = found.join(shuffled_unless_small(hopeful), "text_key")
         return store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     def _candidate_groups(self, nodes: DataFrame, store: Store) -> DataFrame:
@@ -198,8 +201,8 @@ def _describe(texts: DataFrame, nodes: DataFrame, components: DataFrame, store:
     summaries = rooted.groupBy("root").agg(
         F.min(precedence).alias("leader"), F.sum("copies").alias("all_copies")
     )
-    linked = lookup_join(rooted.select("text_key", "root"), summaries, ["root"])
-    return texts.join(linked, "text_key", "left").select(
+    linked = id_lookup(rooted.select("text_key", "root"), summaries, ["root"])
+    return texts.join(shuffled_unless_small(linked), "text_key", "left").select(
         "text_key",
         F.col("least_id").alias("copy_of"),
         F.coalesce("leader.least_id", "least_id").alias("least_id"),

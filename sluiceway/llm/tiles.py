@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluiceway.llm.batches import row_chunks
+from sluiceway.llm.id_joins import id_lookup, shuffled_unless_small
 from sluiceway.llm.shingles import shingle_set
-from sluiceway.operators.skew import lookup_join
 
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 500_000
@@ -34,7 +34,7 @@ def with_block_counts(members: DataFrame, block_texts: int, *within: str) -> Dat
     sizes = members.groupBy(*keys).agg(
         texts.alias("texts"), F.least(F.ceil(fill), texts).alias("blocks")
     )
-    return lookup_join(members, sizes, keys)
+    return id_lookup(members, sizes, keys)
 
 
 def sampling_tiles(members: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def open_tiles(members: DataFrame, block_texts: int) -> DataFrame:
     members = members.select("group", "node", "n_shingles", "root")
     largest = members.groupBy("group").agg(F.mode("root", deterministic=True).alias("largest"))
     is_settled = F.col("root") == F.col("largest")
-    sided = lookup_join(members, largest, ["group"]).withColumn("settled", is_settled)
+    sided = id_lookup(members, largest, ["group"]).withColumn("settled", is_settled)
     sized = with_block_counts(sided, block_texts, "settled")
 
     def blocks_where(condition: Column) -> Column:
@@ -73,7 +73,7 @@ def open_tiles(members: DataFrame, block_texts: int) -> DataFrame:
         blocks_where(settled).alias("settled_blocks"), blocks_where(~settled).alias("blocks")
     )
     placed = sized.withColumn("block", F.when(settled, -1 - _block()).otherwise(_block()))
-    unsettled = lookup_join(placed.drop("blocks"), counts.where("blocks > 0"), ["group"], "inner")
+    unsettled = id_lookup(placed.drop("blocks"), counts.where("blocks > 0"), ["group"], "inner")
     return _paired(unsettled, F.when(settled, 0).otherwise(-F.col("settled_blocks")))
 
 
@@ -98,7 +98,8 @@ def verified_links(
 
     tile = ("group", "first", "second")
     return (
-        tiles.join(texts.select("node", "text"), "node")
+        shuffled_unless_small(tiles)
+        .join(texts.select("node", "text"), "node")
         .select(*tile, "block", "node", "text")
         .repartition(*tile)
         .sortWithinPartitions(*tile, "node")

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sluiceway.llm.components import connected_components
+from sluiceway.llm import tiles
+from sluiceway.llm.components import connected_components, with_roots
 from sluiceway.llm.jaccard_join import JaccardJoin
 from sluiceway.llm.partenum import PartEnum
 from sluiceway.llm.queries import near_duplicate_components
@@ -15,7 +16,7 @@ from sluiceway.llm.shingles import private_shingles
 from sluiceway.operators import skew
 from sluiceway.scratch import workspace
 from tests.llm.corpus import documents, prose, read_table
-from tests.support.frames import bag, frame
+from tests.support.frames import bag, frame, plan_of
 
 
 def shingles(text):
@@ -138,3 +139,18 @@ def test_one_row_of_each_component_stays(odd_docs):
 
 def test_an_empty_table_gives_no_rows(no_docs):
     assert JaccardJoin().deduplicate(no_docs).count() == 0
+
+
+def test_ids_that_are_small_only_on_disk_are_not_broadcast(spark):
+    ids = spark.range(300_000)
+    with workspace(spark) as store:
+        members = store(ids.selectExpr("id DIV 2 AS group", "id AS node", "9L AS n_shingles"))
+        links = store(ids.selectExpr("id + 1 AS node", "id AS smaller"))
+        texts = store(ids.selectExpr("id AS node", "binary('a b c') AS text"))
+        tiled = tiles.sampling_tiles(members.withColumn("blocks", F.lit(1)))
+        for joined in (
+            with_roots(members, links),
+            tiles.with_block_counts(members, tiles.BLOCK_TEXTS),
+            tiles.verified_links(tiled, texts, Fraction(3, 4), 5, spanning=True),
+        ):
+            assert "BroadcastExchange" not in plan_of(joined)
