@@ -153,7 +153,7 @@ class JaccardJoin:
         large = groups.where("blocks > 1")
         if large.isEmpty():
             return components
-        remaining = tiles.open_tiles(store(with_roots(large, components)), self.block_texts)
+        remaining = tiles.open_tiles(store(with_roots(large, components)), self.block_texts, store)
         across = self._verify(remaining, nodes, spanning=True).drop("similarity")
         return connected_components(components.unionByName(across), store)
 

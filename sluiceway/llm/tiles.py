@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sluiceway.llm.batches import row_chunks
 from sluiceway.llm.id_joins import id_lookup, shuffled_unless_small
 from sluiceway.llm.shingles import shingle_set
+from sluiceway.scratch import Store
 
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 500_000
@@ -53,17 +54,20 @@ def all_tiles(members: DataFrame) -> DataFrame:
     return _paired(members.withColumn("block", _block()), F.lit(0))
 
 
-def open_tiles(members: DataFrame, block_texts: int) -> DataFrame:
+def open_tiles(members: DataFrame, block_texts: int, store: Store) -> DataFrame:
     """The tiles that can still connect something, given the ``root`` of each member's component.
 
     A group's largest component gets blocks of its own, numbered below 0, which are not paired with
     each other. Any pair in them that is similar is connected already.
+
+    Each step reads the one before it twice, so it is stored. Otherwise the plan would double with
+    each, and every task that compares texts would report the metrics of all of it.
     """
     members = members.select("group", "node", "n_shingles", "root")
     largest = members.groupBy("group").agg(F.mode("root", deterministic=True).alias("largest"))
     is_settled = F.col("root") == F.col("largest")
-    sided = id_lookup(members, largest, ["group"]).withColumn("settled", is_settled)
-    sized = with_block_counts(sided, block_texts, "settled")
+    sided = store(id_lookup(members, largest, ["group"]).withColumn("settled", is_settled))
+    sized = store(with_block_counts(store(_pooled(sided)), block_texts, "settled"))
 
     def blocks_where(condition: Column) -> Column:
         return F.max(F.when(condition, F.col("blocks")).otherwise(0))
@@ -74,7 +78,8 @@ def open_tiles(members: DataFrame, block_texts: int) -> DataFrame:
     )
     placed = sized.withColumn("block", F.when(settled, -1 - _block()).otherwise(_block()))
     unsettled = id_lookup(placed.drop("blocks"), counts.where("blocks > 0"), ["group"], "inner")
-    return _paired(unsettled, F.when(settled, 0).otherwise(-F.col("settled_blocks")))
+    paired = _paired(unsettled, F.when(settled, 0).otherwise(-F.col("settled_blocks")))
+    return store(paired.select("group", "first", "second", "block", "node"))
 
 
 def verified_links(
@@ -107,6 +112,26 @@ def verified_links(
     )
 
 
+def _pooled(members: DataFrame) -> DataFrame:
+    """Unite the groups with the same ``largest`` component, if that leaves fewer pairs to compare.
+
+    A crowd of near copies meets in many groups, each of which would compare much the same pairs.
+    """
+    pairs = F.count("*").cast("double") * F.count_if(~F.col("settled"))
+    apart = members.groupBy("largest", "group").agg(pairs.alias("pairs"))
+    once_each = members.select("largest", "node", "settled").distinct()
+    pools = (
+        apart.unionByName(once_each.groupBy("largest").agg((-pairs).alias("pairs")), True)
+        .groupBy("largest")
+        .agg(F.when(F.sum("pairs") > 0, F.min("group")).alias("pool"))
+    )
+    return (
+        id_lookup(members, pools, ["largest"])
+        .select(F.coalesce("pool", "group").alias("group"), "node", "n_shingles", "settled")
+        .distinct()
+    )
+
+
 def _block(*salt: str) -> Column:
     return F.pmod(F.xxhash64("group", "node", *salt), F.col("blocks"))
 

@@ -154,3 +154,22 @@ def test_ids_that_are_small_only_on_disk_are_not_broadcast(spark):
             tiles.verified_links(tiled, texts, Fraction(3, 4), 5, spanning=True),
         ):
             assert "BroadcastExchange" not in plan_of(joined)
+
+
+def test_tiles_across_blocks_bring_no_joins_into_the_comparison(spark, no_broadcast):
+    rows = [(0, node, 9, 0) for node in range(3)] + [(0, 3, 9, 3)]
+    members = frame(spark, rows, "group long, node long, n_shingles long, root long")
+    with workspace(spark) as store:
+        remaining = tiles.open_tiles(members, 3, store)
+        assert "Join" not in plan_of(remaining)
+        expected = {(-1, 0, node): 1 for node in range(4)} | {(0, 0, 3): 1}
+        assert bag(remaining, "first", "second", "node") == expected
+
+
+def test_overlapping_groups_are_compared_once_and_separate_ones_stay_apart(spark):
+    crowd = [(group, node, 9, 3 * (node // 3)) for group in range(3) for node in range(4)]
+    chain = [(node // 3, node, 9, 30 if node % 3 < 2 else node) for node in range(30, 36)]
+    members = frame(spark, crowd + chain, "group long, node long, n_shingles long, root long")
+    with workspace(spark) as store:
+        across = tiles.open_tiles(members, 9, store).where("first < second")
+        assert bag(across, "group") == {0: 4, 10: 3, 11: 3}
