@@ -24,16 +24,20 @@ def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where(F.col("row_count") > 1)
 
 
-def core_candidates(survivors: DataFrame, dataset: Dataset) -> DataFrame:
+def core_candidates(survivors: DataFrame, dataset: Dataset, tasks: int | None = None) -> DataFrame:
     """Type the survivors and reduce them to one row per load and key.
 
     Each row has the values to write, the number of survivors behind it, and how many of those
     break each constraint. One shuffle thus serves both the checks and the merge.
+
+    Args:
+        tasks: Deal the rows to so many tasks before they are reduced, which bounds a task's memory.
     """
     typed = type_fields(survivors, dataset)
     counts = [F.count("*").alias(SOURCE_ROWS)]
     counts += [F.count_if(broken).alias(name) for name, broken in _row_faults(dataset).items()]
-    by_key = typed.groupBy(*times_first(typed, [*dataset.key, LOGICAL_DATE]))
+    grain = times_first(typed, [*dataset.key, LOGICAL_DATE])
+    by_key = (typed.repartition(tasks, *grain) if tasks else typed).groupBy(*grain)
     if not dataset.latest_by:
         # A repeated key fails its load, so which of its values is kept does not matter.
         return by_key.agg(*counts, *(F.max(column(n)).alias(n) for n in dataset.value_names))

@@ -21,6 +21,7 @@ from sluiceway.operators.constraints import (
 )
 from sluiceway.operators.quality import exclude_rejected
 from sluiceway.operators.schema import declared_columns
+from sluiceway.operators.task_sizes import tasks_for
 from sluiceway.scratch import materialized
 from sluiceway.session import in_background
 from sluiceway.telemetry import TELEMETRY
@@ -86,7 +87,7 @@ def upsert_loads(
     survivors = exclude_rejected(staged, rejects.read(dates), dataset.key)
     core.recover()
     counting = in_background(core.spark, lambda: Census.of(core, LOGICAL_DATE))
-    with materialized(core_candidates(survivors, dataset)) as candidates:
+    with materialized(core_candidates(survivors, dataset, tasks_for(staged))) as candidates:
         checks = _check(candidates, dates, core, dataset)
         before = after = counting.result()
         if sound := [day for day in dates if not checks[day].violations]:

@@ -3,11 +3,13 @@
 import os
 from collections.abc import Iterable
 from datetime import date, datetime
+from functools import reduce
 from itertools import count
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sluiceway.scratch import materialize
 from sluiceway.telemetry import SOURCE_FIELDS
 from tests.support.frames import frame
 
@@ -49,3 +51,21 @@ def staged_rows(spark: SparkSession, loads: dict[date, list[str]]) -> DataFrame:
     """Unquoted records as they would lie in staging."""
     rows = ((*line.split(","), day, NOW, "file") for day, lines in loads.items() for line in lines)
     return frame(spark, rows, STAGED)
+
+
+def many_staged_rows(spark: SparkSession, loads: dict[date, range]) -> DataFrame:
+    """Stored readings of S01, so many seconds into March. Their metric is their load's day."""
+    parts = (
+        spark.range(seconds.start, seconds.stop, 1, 1).selectExpr(
+            "'S01' AS device_id",
+            "string(timestampadd(SECOND, id, TIMESTAMP_NTZ '2024-03-01')) AS event_timestamp",
+            "'2024-03-01' AS event_date",
+            "sha2(string(id), 256) AS event_type",
+            f"'{day.day}' AS metric_value",
+            f"DATE '{day}' AS logical_date",
+            f"TIMESTAMP_NTZ '{NOW}' AS ingestion_ts",
+            "'file' AS source_file",
+        )
+        for day, seconds in loads.items()
+    )
+    return materialize(reduce(DataFrame.union, parts), "staged")
