@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from sluiceway.functions.text import column, quote_name
 
+KEY_HASH = "_key_hash"
+
 
 def upsert(
     target: DataFrame,
@@ -51,6 +53,14 @@ def dedup_latest(
     return winners.select(*kept, *([F.col("_rows").alias(count_as)] if count_as else []))
 
 
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``KEY_HASH``: eight bytes that are quicker to shuffle and compare than the keys.
+
+    Different keys may share a hash, so it can only single out rows for an exact step.
+    """
+    return rows.withColumn(KEY_HASH, F.xxhash64(*map(column, keys)))
+
+
 def times_first(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
     """The keys in the order that is quickest to group by, for aggregates that Spark has to sort.
 

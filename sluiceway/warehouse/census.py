@@ -30,9 +30,10 @@ class Census:
         trusted -= set(map(str, changed))
         counts = {name: noted[name][1] if name in trusted else {} for name in times}
         if outdated := set(times) - trusted:
-            place = layout.value().cast("string"), column(date_column).cast("string")
+            place = layout.value().alias("place"), column(date_column).alias("day")
             counted = table.read(outdated if trusted else None).groupBy(*place).count()
-            for partition, day, rows in counted.collect():
+            as_text = counted.selectExpr("string(place)", "string(day)", "count")
+            for partition, day, rows in as_text.collect():
                 counts[partition][day] = rows
             table.folder.write_note(note, {name: (times[name], counts[name]) for name in times})
         return cls(counts)

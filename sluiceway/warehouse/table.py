@@ -19,7 +19,7 @@ from sluiceway.errors import ConstraintError, LoadError
 from sluiceway.functions.clock import utc_now, wall_clock
 from sluiceway.functions.text import quote_name
 from sluiceway.operators.constraints import check_not_null, check_unique
-from sluiceway.operators.merge import latest_in_key_order, upsert
+from sluiceway.operators.merge import KEY_HASH, latest_in_key_order, upsert, with_key_hash
 from sluiceway.operators.schema import align_by_name, apply_defaults, schema_diff
 from sluiceway.operators.sparse_joins import certain_misses, possible_matches
 from sluiceway.scratch import materialized
@@ -209,7 +209,7 @@ class Table:
 
         A stored row reads null in columns that only ``rows`` have, and loses a tie. A partition
         that gets only new keys is appended to. One with a key of ``rows`` is rewritten, but of its
-        other rows only the keys are shuffled. If a job dies between these two writes, run it again.
+        other rows only hashes are shuffled. If a job dies between these two writes, run it again.
 
         Args:
             partitions: The touched partitions if they are known, which saves a pass over the rows.
@@ -221,21 +221,25 @@ class Table:
         incoming = rows.withColumns({"_incoming": F.lit(True), layout.column: layout.value()})
 
         def winners(versions: DataFrame) -> DataFrame:
+            versions = versions.drop(KEY_HASH)
             latest = latest_in_key_order(versions, [layout.column, *key], [*order, "_incoming"])
             return align_by_name(latest, self._stored().schema)
 
         if not occupied:
             self._write(winners(incoming), overwrite=True)
             return
-        stored_keys = self._stored().where(layout.among(occupied)).select(*{layout.column, *key})
-        with materialized(stored_keys.join(rows, key, "left_semi")) as contested:
+        hashed, incoming = with_key_hash(self._stored(), key), with_key_hash(incoming, key)
+        stored_keys = hashed.where(layout.among(occupied)).select(layout.column, KEY_HASH)
+        # Spark takes the hashes for a fraction of their true size, and would broadcast millions.
+        incoming_keys = incoming.select(KEY_HASH).hint("merge")
+        with materialized(stored_keys.join(incoming_keys, KEY_HASH, "left_semi")) as contested:
             corrected = contested.select(F.col(layout.column).cast("string")).distinct().collect()
             extended = occupied - {row[0] for row in corrected}
             if rewritten := touched - extended:
-                stored = self._stored().where(layout.among(rewritten))
+                stored = hashed.where(layout.among(rewritten))
                 arriving = incoming.where(layout.among(rewritten))
-                rivals = possible_matches(stored, contested, *key).unionByName(arriving, True)
-                unchanged = certain_misses(stored, contested, *key)
+                rivals = possible_matches(stored, contested, KEY_HASH).unionByName(arriving, True)
+                unchanged = certain_misses(stored, contested, KEY_HASH).drop(KEY_HASH)
                 self._write(winners(rivals).union(unchanged), overwrite=True)
         if extended:
             self._write(winners(incoming.where(layout.among(extended))), overwrite=False)
