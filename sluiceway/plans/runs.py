@@ -99,8 +99,10 @@ class _StampedTable(Table):
         rows: DataFrame,
         order: Sequence[str] = (),
         partitions: Collection[PartitionValue] | None = None,
+        *,
+        reduced: bool = False,
     ) -> None:
-        super().merge_versions(self._stamped(rows), order, partitions)
+        super().merge_versions(self._stamped(rows), order, partitions, reduced=reduced)
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(LOAD_ID, F.lit(list(self.ids.values()))[load_turn(self.ids) - 1])

@@ -8,10 +8,12 @@ from pyspark.sql import types as T
 
 from sluiceway.dataset import LOGICAL_DATE
 from sluiceway.functions.clock import wall_clock
-from sluiceway.operators.merge import dedup_latest
+from sluiceway.operators.merge import dedup_latest, times_first
 from sluiceway.operators.quality import drop_orphans, flag_faults, reject_records
 from sluiceway.operators.schema import usable_rows
-from sluiceway.scratch import materialized
+from sluiceway.operators.skew import HotKeys, hot_keys_apart
+from sluiceway.operators.task_sizes import tasks_for
+from sluiceway.scratch import workspace
 from sluiceway.session import concurrently
 from sluiceway.streaming.runner import drain
 from sluiceway.telemetry import VERSION_ORDER
@@ -32,10 +34,19 @@ def upsert_stream(staged: DataFrame, warehouse: Warehouse, now: datetime) -> Tab
     dataset, core = warehouse.dataset, warehouse.core
     core.add_columns([T.StructField("ingestion_ts", T.TimestampNTZType())])
 
+    def latest_of(versions: DataFrame, hot: HotKeys) -> DataFrame:
+        if not hot.hashes:
+            # One shuffle both brings a key's versions together and gathers each day for writing.
+            by_time = times_first(versions, dataset.key)
+            versions = versions.repartitionByRange(tasks_for(versions), *by_time)
+        return dedup_latest(versions, dataset.key, VERSION_ORDER)
+
     def merge(batch: DataFrame, _batch_id: int) -> None:
         usable = usable_rows(drop_orphans(batch, warehouse.master.read(), dataset), dataset)
-        with materialized(dedup_latest(usable, dataset.key, VERSION_ORDER)) as latest:
-            core.merge_versions(latest.withColumn("updated_at", wall_clock(now)), VERSION_ORDER)
+        with workspace(warehouse.spark) as store:
+            latest = store(hot_keys_apart(store(usable), dataset.key, latest_of))
+            stamped = latest.withColumn("updated_at", wall_clock(now))
+            core.merge_versions(stamped, VERSION_ORDER, reduced=True)
 
     drain(staged.drop("source_file"), "core_upsert", warehouse, merge)
     return core

@@ -204,6 +204,8 @@ class Table:
         rows: DataFrame,
         order: Sequence[str] = (),
         partitions: Collection[PartitionValue] | None = None,
+        *,
+        reduced: bool = False,
     ) -> None:
         """Of a key's stored row and its few versions in ``rows``, keep the greatest by ``order``.
 
@@ -213,6 +215,8 @@ class Table:
 
         Args:
             partitions: The touched partitions if they are known, which saves a pass over the rows.
+            reduced: ``rows`` have each key once, and each task's rows belong to few partitions.
+                Those with a new key are then written without a shuffle.
         """
         self.recover()
         layout, key = self.spec.partitioning, list(self.spec.key)
@@ -220,13 +224,16 @@ class Table:
         occupied = touched & self._stored_partitions()
         incoming = rows.withColumns({"_incoming": F.lit(True), layout.column: layout.value()})
 
+        def as_stored(versions: DataFrame) -> DataFrame:
+            return align_by_name(versions, self._stored().schema)
+
         def winners(versions: DataFrame) -> DataFrame:
-            versions = versions.drop(KEY_HASH)
-            latest = latest_in_key_order(versions, [layout.column, *key], [*order, "_incoming"])
-            return align_by_name(latest, self._stored().schema)
+            place, rank = [layout.column, *key], [*order, "_incoming"]
+            return as_stored(latest_in_key_order(versions.drop(KEY_HASH), place, rank))
 
+        unopposed = as_stored if reduced else winners
         if not occupied:
-            self._write(winners(incoming), overwrite=True)
+            self._write(unopposed(incoming), overwrite=True)
             return
         hashed, incoming = with_key_hash(self._stored(), key), with_key_hash(incoming, key)
         stored_keys = hashed.where(layout.among(occupied)).select(layout.column, KEY_HASH)
@@ -236,13 +243,15 @@ class Table:
             corrected = contested.select(F.col(layout.column).cast("string")).distinct().collect()
             extended = occupied - {row[0] for row in corrected}
             if rewritten := touched - extended:
-                stored = hashed.where(layout.among(rewritten))
+                settled = hashed.where(layout.among(rewritten))
                 arriving = incoming.where(layout.among(rewritten))
-                rivals = possible_matches(stored, contested, KEY_HASH).unionByName(arriving, True)
-                unchanged = certain_misses(stored, contested, KEY_HASH).drop(KEY_HASH)
-                self._write(winners(rivals).union(unchanged), overwrite=True)
+                if reduced:
+                    settled, arriving = settled.unionByName(arriving, True), arriving.limit(0)
+                rivals = possible_matches(settled, contested, KEY_HASH).unionByName(arriving, True)
+                unchanged = certain_misses(settled, contested, KEY_HASH)
+                self._write(winners(rivals).union(as_stored(unchanged)), overwrite=True)
         if extended:
-            self._write(winners(incoming.where(layout.among(extended))), overwrite=False)
+            self._write(unopposed(incoming.where(layout.among(extended))), overwrite=False)
 
     def _check(self, rows: DataFrame, *, beside_stored: bool) -> None:
         if required := [field.name for field in self.spec.schema if not field.nullable]:
