@@ -12,7 +12,9 @@ from sluiceway.operators.merge import dedup_latest, times_first
 from sluiceway.operators.quality import drop_orphans
 from sluiceway.operators.schema import keyed_rows, usable_rows
 from sluiceway.operators.skew import lookup_join
+from sluiceway.operators.sparse_joins import possible_matches
 from sluiceway.scratch import materialize
+from sluiceway.session import fits_broadcast
 from sluiceway.telemetry import KEY, SOURCE_FIELDS, TELEMETRY, VERSION_ORDER
 
 _BEFORE_ALL_LOADS = -(2**31)
@@ -136,5 +138,8 @@ def _suspects(rows: DataFrame, keys: Sequence[str], having: Column) -> DataFrame
 
 
 def _among(rows: DataFrame, keys: Sequence[str], suspects: DataFrame) -> DataFrame:
+    """The suspects' rows. If they are too many to broadcast, a bitmap spares others the shuffle."""
     hashed = rows.withColumn("key_hash", F.xxhash64(*keys))
+    if not fits_broadcast(suspects):
+        hashed = possible_matches(hashed, suspects, "key_hash")
     return lookup_join(hashed, suspects, ["key_hash"], "left_semi").drop("key_hash")
