@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from sluiceway.session import in_background
 from sluiceway.sources.jdbc import MAX_SENDINGS, Database, session_database
 from tests.support.frames import bag, busiest_task_share, frame, plan_of
 
@@ -81,6 +82,17 @@ def test_appended_rows_are_read_in_parallel_without_a_shuffle(spark, database):
     assert busiest_task_share(numbers) < 0.2
 
 
+def test_parallel_writers_do_not_fill_the_heap_with_a_lock_per_row(spark, database):
+    numbers = spark.range(100_000, numPartitions=4)
+    writing = in_background(spark, lambda: database.insert(numbers, "crowded"))
+    locks, held = database.read(spark, "SYSCS_DIAG.LOCK_TABLE"), [0]
+    while not writing.done():
+        held.append(locks.count())
+    writing.result()
+    assert max(held) < 100
+    assert bag(database.read(spark, "crowded")) == bag(numbers)
+
+
 def test_text_is_compared_by_spark(spark, database, rows):
     database.append(rows, "compared")
     stored = database.read(spark, "compared")
